@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, measure
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A shuffled table is hashed, which spares sorting the rows, if its partitions are no larger than this.
+MAX_PARTITION_HASH_BYTES = 128 * 1024 * 1024
+
 # Hot keys are spotted in a sample. It only decides where rows are sent, never which are kept.
 PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 2000
@@ -62,11 +66,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     rows: DataFrame, *tables: LookupTable, how: str = "left", like: DataFrame | None = None, even: bool = False
 ) -> DataFrame:
@@ -80,28 +79,30 @@ def lookup(
     spark = rows.sparkSession
     limit = broadcast_limit(spark)
     like = rows if like is None else like
-    salts: dict[tuple[str, ...], tuple[str, str]] = {}
+    ways: dict[str, str] = {}
     for position, table in enumerate(tables):
-        renamed = {key: f"_{key}_sought" for key in table.keys}
-        right = table.frame.withColumnsRenamed(renamed)
-        conditions = [f"`{key}` <=> `{other}`" for key, other in renamed.items()]
+        right, keys = table.frame, table.keys
         if table.size() <= limit:
-            right = F.broadcast(right)
+            strategy = "broadcast"
         else:
+            hashable = not table.repeats and table.size() <= MAX_PARTITION_HASH_BYTES * shuffle_partitions(spark)
+            strategy = "shuffle_hash" if hashable else "merge"
             if not even:
-                if table.keys not in salts:
-                    has_keys = set(table.keys) <= set(like.columns)
-                    ways = _ways_sql(like if has_keys else lookup(like, *tables[:position]), table.keys)
-                    salts[table.keys] = (f"_salt_{position}", ways)
+                salt = f"_{'_'.join(keys)}_salt"
+                if salt not in ways:
+                    ways[salt] = _ways_sql(like if set(keys) <= set(like.columns) else lookup(like, *tables[:position]), keys)
                     # The source partition is the same when a task is retried, and tells copies apart.
-                    rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {ways}) AS _salt_{position}")
-                salt, ways = salts[table.keys]
-                right = right.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _way")
-                conditions.append(f"{salt} = _way")
-            hashable = not table.repeats and table.size() <= DEFAULT_BROADCAST_LIMIT * shuffle_partitions(spark)
-            right = right.hint("shuffle_hash" if hashable else "merge")
-        rows = rows.join(right, F.expr(" AND ".join(conditions)), how).drop(*renamed.values(), "_way")
-    return rows.drop(*(salt for salt, _ in salts.values())) if salts else rows
+                    rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {ways[salt]}) AS `{salt}`")
+                right = right.selectExpr("*", f"explode(sequence(0, {ways[salt]} - 1)) AS `{salt}`")
+                keys = (*keys, salt)
+        rows = _null_safe_join(rows, right.hint(strategy), keys, how)
+    return rows.drop(*ways) if ways else rows
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_sought_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def _ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import LookupTable, lookup, shuffle_partitions
+from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import top_per_group
 from halfstar.operators.vectors import Points, local_kmeans, remoteness, to_lists, to_matrix
+from halfstar.session import task_count
 from halfstar.sources.scratch import materialize, stage
 
 CELL_SIZE = 500
@@ -92,6 +93,6 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, width: int, othe
         *both.columns, f"explode(if(seeks, {along}, {down})) AS tile"
     )
     # Tiles are costly for their size in bytes, so their partitions must not be merged as small.
-    tiles = tiled.repartition(shuffle_partitions(both.sparkSession), "cell", "tile").groupBy("cell", "tile")
+    tiles = tiled.repartition(task_count(both.sparkSession), "cell", "tile").groupBy("cell", "tile")
     found = tiles.applyInArrow(compare, "id BIGINT, other_id BIGINT, distance DOUBLE")
     return top_per_group(found.where("id != other_id") if others_only else found, ["id"], ["distance", "other_id"], count)

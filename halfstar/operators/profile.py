@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import row_count
 from halfstar.functions.stars import on_scale
-from halfstar.operators.lookup import LookupTable, lookup, shuffle_partitions
+from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import number_rows, stack
-from halfstar.session import concurrently
+from halfstar.session import concurrently, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 # What ratings are grouped by: the name used in results, and the column behind it.

@@ -27,6 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for work that is costly for its size in bytes, which Spark would merge into too few tasks."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time and return their results in order.
 

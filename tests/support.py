@@ -3,13 +3,16 @@
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.sources.tables import RATINGS_SCHEMA, SCHEMAS
 
@@ -34,7 +37,7 @@ def query(data_dir: str, sql: str) -> pd.DataFrame:
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = RATINGS_SCHEMA) -> DataFrame:
     """A small DataFrame that lives in the JVM, so that reading it starts no Python worker."""
-    layout = spark.createDataFrame([], schema).limit(0).toArrow().schema
+    layout = to_arrow_schema(StructType.fromDDL(schema))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout), schema)
 
 
@@ -43,6 +46,13 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal column names, types and rows, in any row order; fractions within ``tolerance``."""
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
