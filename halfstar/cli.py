@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans import (
     diagnostics,
@@ -22,6 +22,7 @@ from halfstar.plans import (
     study,
 )
 from halfstar.session import build_session
+from halfstar.sources.scratch import discard_intermediates
 from halfstar.sources.store import write_table
 from halfstar.streaming import jobs as streaming_jobs
 
@@ -86,13 +87,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     spark = build_session(options.master)
+    try:
+        _run(spark, options).show(options.show, truncate=60)
+    finally:
+        discard_intermediates(spark)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "study":
         analysis = study.Study(spark, options.ratings, options.movies, options.output)
-        result = analysis.model_report() if options.report else analysis.holdout_score()
-    elif "output_dir" in inspect.signature(JOBS[options.job]).parameters:
-        result = JOBS[options.job](spark, options.data, options.output)
-    else:
-        result = JOBS[options.job](spark, options.data)
-        if options.output:
-            result = write_table(result, f"{options.output}/{options.job}")
-    result.show(options.show, truncate=60)
+        return analysis.model_report() if options.report else analysis.holdout_score()
+    job = JOBS[options.job]
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, options.data, options.output)
+    result = job(spark, options.data)
+    return write_table(result, f"{options.output}/{options.job}") if options.output else result

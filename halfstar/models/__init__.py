@@ -1 +1 @@
-"""Rating models, with the means to tune and judge them."""
+"""Rating models, with the means to tune and evaluate them."""

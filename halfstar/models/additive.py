@@ -63,7 +63,8 @@ class AdditiveModel:
 
     def settings(self) -> dict:
         """Everything but the effect tables."""
-        return {"mean": self.mean, "n": self.n, "order": [*self.effects], "penalty": self.penalty, "bounds": self.bounds}
+        order = list(self.effects)
+        return {"mean": self.mean, "n": self.n, "order": order, "penalty": self.penalty, "bounds": self.bounds}
 
     def save(self, spark: SparkSession, path: str, **notes) -> "AdditiveModel":
         """Replace the model at ``path`` as a whole, and return it as loaded from there."""

@@ -59,11 +59,7 @@ def _reassign(rows: DataFrame, key: str, means: np.ndarray) -> tuple[LookupTable
         *(F.expr(f"sum(if(other = {no}, 1L, 0L)) AS n{no}") for no in others),
         *(F.expr(f"sum(if(other = {no}, residual, 0D)) AS total{no}") for no in others),
     )
-    costs = ", ".join(
-        " + ".join(f"n{no} * {double_sql(mean**2)} + total{no} * {double_sql(-2 * mean)}" for no, mean in enumerate(row))
-        for row in means
-    )
-    chosen = sums.selectExpr("*", f"array({costs}) AS costs").selectExpr(
+    chosen = sums.selectExpr("*", f"array({', '.join(map(_cost_sql, means))}) AS costs").selectExpr(
         key,
         f"{' + '.join(f'n{no}' for no in others)} AS n",
         "int(array_position(costs, array_min(costs)) - 1) AS cluster_no",
@@ -78,6 +74,12 @@ def _reassign(rows: DataFrame, key: str, means: np.ndarray) -> tuple[LookupTable
     return table, means, explained
 
 
+def _cost_sql(means: np.ndarray) -> str:
+    """By how much a key's squared residuals change if these block means are taken off them."""
+    terms = (f"n{no} * {double_sql(mean**2)} + total{no} * {double_sql(-2 * mean)}" for no, mean in enumerate(means))
+    return " + ".join(terms)
+
+
 def _block_totals(members: LookupTable) -> DataFrame:
     cells = members.frame.selectExpr("cluster_no", "totals", "posexplode(counts) AS (other, n)").where("n > 0")
     return cells.groupBy("cluster_no", "other").agg(F.expr("sum(n) AS n"), F.expr("sum(totals[other]) AS total"))

@@ -15,7 +15,8 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import EFFECT_ORDER, PENALTY, ModelFamily, Recipe
 from halfstar.operators.lookup import LookupTable
 from halfstar.operators.profile import summarize
-from halfstar.session import concurrently
+from halfstar.operators.rows import aggregate_rows
+from halfstar.sources.scratch import materialize
 
 # The holdout error that a model must stay below to be accepted.
 TARGET_RMSE = 0.8649
@@ -88,16 +89,13 @@ def by_error(errors: Mapping) -> list:
 
 
 def compare_models(
-    train: DataFrame, test: DataFrame, holdout: DataFrame, genres: LookupTable | None = None
+    family: ModelFamily, train: DataFrame, test: DataFrame, holdout: DataFrame, genres: LookupTable | None = None
 ) -> DataFrame:
-    """``step``, ``model_name`` and the standard metrics of nine models on ``test``, then the last on ``holdout``."""
-    median, family = concurrently(
-        train.sparkSession,
-        [
-            lambda: summarize(train, "rating").first().median_value,
-            lambda: ModelFamily.fit(train, COMPARED.values(), genres),
-        ],
-    )
+    """``step``, ``model_name`` and the standard metrics of nine models on ``test``, then the last on ``holdout``.
+
+    ``family`` must have been fitted on ``train`` and include the ``COMPARED`` recipes.
+    """
+    median = summarize(train, "rating").first().median_value
     steps = {(step, name): recipe for step, (name, recipe) in enumerate(COMPARED.items(), start=1)}
     adjusted = (
         F.when(F.expr("model_no = 0"), F.expr(double_sql(median)))
@@ -137,7 +135,7 @@ def paired_gains(scored: DataFrame, start: str, steps: Mapping[str, str]) -> Dat
         )
         for name, gain in gains.items()
     ]
-    return scored.agg(F.array(*rows).alias("steps")).select(F.inline("steps"))
+    return aggregate_rows(scored, rows)
 
 
 def backtest_by_year(ratings: DataFrame, genres: LookupTable | None = None, penalty: float = PENALTY) -> DataFrame:
@@ -153,9 +151,9 @@ def backtest_by_year(ratings: DataFrame, genres: LookupTable | None = None, pena
         return ratings.sparkSession.createDataFrame([], schema)
     recipes = [Recipe.of(EFFECT_ORDER, penalty, f"rating_year < {year}") for year in years]
     family = ModelFamily.fit(dated, recipes, genres)
-    own_model = f"array(int(array_position(array({', '.join(map(str, years))}), rating_year)) - 1)"
-    scored = family.predict_each(dated.where(f"rating_year >= {years[0]}"), recipes, genres, own_model)
-    cold_share = F.expr("avg(double(movie_id_n = 0 OR user_id_n = 0)) AS cold_share")
+    own_model = f"int(array_position(array({', '.join(map(str, years))}), rating_year)) - 1"
+    scored = family.predict_each(dated.where(f"rating_year >= {years[0]}"), recipes, genres, own_model, count=1)
+    cold_share = F.expr("avg(double(movie_id_effect IS NULL OR user_id_effect IS NULL)) AS cold_share")
     sizes = ", ".join(f"{family.count(recipe.where)}L" for recipe in recipes)
     return (
         scored.groupBy("model_no", "rating_year")
@@ -172,22 +170,26 @@ def rmse_interval(
     One user's errors are alike, so whole users are resampled. They are first dealt at random into a
     fixed number of bundles, which leaves the variance of the sums as it is and makes the cost of
     resampling independent of the data's size. Each replicate weights a bundle by a Poisson(1) draw.
+    The bounds lie 1.96 standard deviations of the replicates to either side. Their percentiles would
+    jump about when one user has a large share of the rows.
     """
     bundle = F.pmod(F.xxhash64(F.lit(seed), unit), F.lit(bundles)).alias("bundle")
-    totals = scored.groupBy(bundle).agg(row_count(), F.sum(squared_error()).alias("loss"))
+    losses = scored.groupBy(bundle).agg(row_count(), F.sum(squared_error()).alias("loss"))
+    totals, overall = materialize(losses, n="coalesce(sum(n), 0)", rmse="sqrt(sum(loss) / sum(n))")
+    error = double_sql(overall["rmse"])
+
     cumulative = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))
-    poisson = " + ".join(f"int(chance > {probability}D)" for probability in cumulative)
-    weighted = (
-        totals.selectExpr("*", f"explode(sequence(0, {replicates})) AS replicate")
+    weight = " + ".join(f"int(chance > {probability}D)" for probability in cumulative)
+    pull = f"coalesce(try_divide(loss - n * {error} * {error}, 2 * {error} * {overall['n']}), 0D)"
+    shifts = (
+        totals.selectExpr("bundle", f"{pull} AS pull", f"explode(sequence(1, {replicates})) AS replicate")
         .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, bundle, replicate), 11) / {2.0**53}D AS chance")
-        .selectExpr("*", f"if(replicate = 0, 1, {poisson}) AS weight")
-    )
-    errors = weighted.groupBy("replicate").agg(
-        F.expr("sum(n) AS n"), F.expr("sqrt(try_divide(sum(weight * loss), sum(weight * n))) AS rmse")
+        .groupBy("replicate")
+        .agg(F.expr(f"sum(({weight}) * pull) AS shift"))
     )
-    return errors.selectExpr(
-        "coalesce(max(n), 0) AS n",
-        "max(rmse) FILTER (WHERE replicate = 0) AS rmse",
-        "percentile(rmse, 0.025) FILTER (WHERE replicate > 0) AS lower_bound",
-        "percentile(rmse, 0.975) FILTER (WHERE replicate > 0) AS upper_bound",
+    return shifts.selectExpr(
+        f"{overall['n']}L AS n",
+        f"{error} AS rmse",
+        f"{error} - 1.96D * stddev(shift) AS lower_bound",
+        f"{error} + 1.96D * stddev(shift) AS upper_bound",
     )

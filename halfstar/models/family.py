@@ -29,6 +29,9 @@ PENALTY = 4.755
 
 ALL_ROWS = "true"
 
+# What an array takes in a row besides its elements, in words of eight bytes.
+ARRAY_OVERHEAD_WORDS = 3
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -131,44 +134,50 @@ class ModelFamily:
         )
 
     def predict_each(
-        self, rows: DataFrame, recipes: Sequence[Recipe], genres: LookupTable | None = None, which: str | None = None
+        self,
+        rows: DataFrame,
+        recipes: Sequence[Recipe],
+        genres: LookupTable | None = None,
+        first: str = "0",
+        count: int | None = None,
     ) -> DataFrame:
-        """One row per row and recipe, with ``model_no``, the unlimited ``prediction`` and each ``<key>_n``.
+        """One row per row and recipe, with ``model_no``, the unlimited ``prediction`` and each ``<key>_effect``.
 
-        ``model_no`` is a position in ``recipes``, and ``which`` is SQL for the array of those that apply
-        to a row (by default, all). The models' settings are data to one short formula: a formula per
-        model would soon be too long for the JVM to compile.
+        ``model_no`` is a position in ``recipes``. A row meets ``count`` of them (by default, all), from
+        the position that the SQL expression ``first`` gives. The models are data to one short formula,
+        because a formula per model soon gets too long for the JVM to compile.
         """
-        last_steps = [{(len(step.stages), step.key): step for step in recipe.steps()} for recipe in recipes]
-        places = list(dict.fromkeys(place for steps in last_steps for place in steps))
-        fields, settings = ["mean DOUBLE"], [[self.mean(recipe.where)] for recipe in recipes]
-        tables, terms, supports = [], ["_model.mean"], defaultdict(list)
-        for no, place in enumerate(places):
-            table, counts, sums = self._stages[place]
-            tables.append(
-                table.select(
-                    f"array({', '.join(counts.values())}) AS _counts{no}",
-                    f"array({', '.join(sums.values())}) AS _sums{no}",
-                )
-            )
-            fields.append(f"count{no} INT, sum{no} INT, penalty{no} DOUBLE")
-            for values, step in zip(settings, (steps.get(place) for steps in last_steps)):
-                values += [[*counts].index(step.where), [*sums].index(step.parent), step.penalty] if step else [None] * 3
-            count, total = f"_counts{no}[_model.count{no}]", f"_sums{no}[_model.sum{no}]"
-            terms.append(f"coalesce(try_divide({total} - {count} * _model.mean, {count} + _model.penalty{no}), 0D)")
-            supports[place[1]].append(count)
-        return (
-            lookup(rows, *join_order(tables, genres))
-            .selectExpr("*", f"explode({which or f'sequence(0, {len(recipes) - 1})'}) AS model_no")
-            .withColumn("_model", F.get(struct_array(settings, ", ".join(fields)), "model_no"))
-            .selectExpr(
-                *rows.columns,
-                "model_no",
-                f"{' + '.join(terms)} AS prediction",
-                *(f"coalesce({', '.join(counts)}, 0) AS {key}_n" for key, counts in supports.items()),
-            )
+        grouped = defaultdict(list)
+        for step in dict.fromkeys(step for recipe in recipes for step in recipe.steps()):
+            grouped[len(step.stages), step.key].append(step)
+        groups = list(grouped.values())
+
+        # Each table becomes an array of effects, and each model names its slot in each array, or none.
+        tables = [self._effect_array(steps, f"_effects{no}") for no, steps in enumerate(groups)]
+        models = struct_array(
+            [(no, self.mean(recipe.where), *_slots(recipe, groups)) for no, recipe in enumerate(recipes)],
+            ", ".join(["model_no INT", "_mean DOUBLE", *(f"_slot{no} INT" for no in range(len(groups)))]),
+        )
+        picks = defaultdict(list)
+        for no, steps in enumerate(groups):
+            picks[steps[0].key].append(f"get(_effects{no}, _slot{no})")
+        effects = {key: f"coalesce({', '.join(options)})" for key, options in picks.items()}
+
+        met = F.inline(F.slice(models, F.expr(f"{first} + 1"), count or len(recipes)))
+        paired = lookup(rows, *join_order(tables, genres)).select("*", met)
+        return paired.selectExpr(
+            *rows.columns,
+            "model_no",
+            " + ".join(["_mean", *(f"coalesce({effect}, 0D)" for effect in effects.values())]) + " AS prediction",
+            *(f"{effect} AS {key}_effect" for key, effect in effects.items()),
         )
 
+    def _effect_array(self, steps: Sequence[Recipe], name: str) -> LookupTable:
+        table = self._stage(steps[0]).table
+        frame = table.frame.selectExpr(*table.keys, f"array({', '.join(map(self._effect_sql, steps))}) AS {name}")
+        added_words = len(steps) + ARRAY_OVERHEAD_WORDS - (len(table.frame.columns) - 1)
+        return LookupTable(frame, *table.keys, size=table.size() + 8 * added_words * table.stats["rows"])
+
     def _fit_stage(
         self, ratings: DataFrame, label: str, key: str, parents: list[Recipe], genres: LookupTable | None
     ) -> None:
@@ -223,6 +232,12 @@ class ModelFamily:
         return f"({' + '.join(f'coalesce({self._effect_sql(step)}, 0D)' for step in steps) or '0D'})"
 
 
+def _slots(recipe: Recipe, groups: Sequence[list[Recipe]]) -> list[int]:
+    """The position of the recipe's step in each group of steps, or -1 if it has none there."""
+    own = set(recipe.steps())
+    return [next((slot for slot, step in enumerate(steps) if step in own), -1) for steps in groups]
+
+
 def join_order(tables: Sequence[LookupTable], genres: LookupTable | None) -> list[LookupTable]:
     """``tables`` with equal keys side by side, after ``genres`` if one of them needs that column."""
     if genres is not None and any("genres" in table.keys for table in tables):

@@ -47,8 +47,8 @@ def genre_tastes(ratings: DataFrame, tags: LookupTable, min_ratings: int = 1, pe
     There is one axis per genre: the shrunk mean of how far the user's ratings in it lie above their own mean.
     """
     names = number_rows(tags.frame.select("genre").distinct(), ["genre"])
-    numbered = lookup(tags.frame, LookupTable(names, "genre"))
-    axes = LookupTable.materialize(numbered.groupBy("movie_id").agg(F.expr("collect_list(int(nr - 1)) AS axes")), "movie_id")
+    by_movie = lookup(tags.frame, LookupTable(names, "genre")).groupBy("movie_id")
+    axes = LookupTable.materialize(by_movie.agg(F.expr("collect_list(int(nr - 1)) AS axes")), "movie_id")
 
     # Every rating also counts on axis -1, which gives the user's own mean in the same pass.
     rows = lookup(ratings.where("user_id IS NOT NULL"), axes).selectExpr(

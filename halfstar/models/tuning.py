@@ -26,6 +26,8 @@ COARSE_GRID = grid(1, 11, 1)
 FINE_GRID = grid(4, 6, 0.25)
 FINEST_GRID = grid(4.7, 4.9, 0.025)
 
+GRID_LABELS = "grid STRING, nr INT, penalty DOUBLE"
+
 
 def try_recipes(
     train: DataFrame,
@@ -48,16 +50,13 @@ def sweep(
     return try_recipes(train, test, recipes, "penalty DOUBLE", genres)
 
 
-def sweep_grids(
-    train: DataFrame, test: DataFrame, grids: Mapping[str, Sequence[float]], genres: LookupTable | None = None
-) -> DataFrame:
-    """:func:`sweep` over several named grids at once, with each penalty's ``grid`` and place ``nr`` in it."""
-    recipes = {
+def grid_recipes(**grids: Sequence[float]) -> dict[tuple, Recipe]:
+    """The three-effect model at each penalty of the named grids, keyed as ``GRID_LABELS`` declares."""
+    return {
         (name, nr, penalty): Recipe.of(EFFECT_ORDER, penalty)
         for name, penalties in grids.items()
         for nr, penalty in enumerate(penalties, start=1)
     }
-    return try_recipes(train, test, recipes, "grid STRING, nr INT, penalty DOUBLE", genres)
 
 
 def tune(
@@ -106,7 +105,7 @@ def cross_validate(
     size = len(penalties)
     recipes = [Recipe.of(EFFECT_ORDER, penalty, f"fold != {fold}") for fold in range(folds) for penalty in penalties]
     family = ModelFamily.fit(folded, recipes, genres)
-    scored = family.predict_each(folded, recipes, genres, f"sequence(fold * {size}, (fold + 1) * {size} - 1)")
+    scored = family.predict_each(folded, recipes, genres, first=f"fold * {size}", count=size)
     per_fold = scored.groupBy("model_no").agg(row_count(), F.sum(squared_error()).alias("loss"))
     label = F.get(struct_array([(recipe.penalty,) for recipe in recipes], "penalty DOUBLE"), "model_no")
     return per_fold.groupBy(label["penalty"].alias("penalty")).agg(
@@ -114,3 +113,26 @@ def cross_validate(
         F.expr("sqrt(min(loss / n)) AS min_fold_rmse"),
         F.expr("sqrt(max(loss / n)) AS max_fold_rmse"),
     )
+
+
+def variance_components(residuals: DataFrame, key: str) -> DataFrame:
+    """Split the variance of ``residual`` into ``noise_variance`` and the ``effect_variance`` between ``n_keys`` keys.
+
+    These are the one-way analysis of variance estimates for groups of unequal size. Their ratio is
+    the ``penalty`` that makes a shrunk effect the best linear predictor; it is null if keys do not differ.
+    """
+    groups = residuals.groupBy(key).agg(
+        F.expr("double(count(1)) AS n"), F.expr("sum(residual) AS total"), F.expr("sum(residual * residual) AS squares")
+    )
+    sums = groups.selectExpr(
+        "count(1) AS n_keys",
+        "try_divide(sum(squares - total * total / n), sum(n - 1)) AS noise_variance",
+        "sum(total * total / n) - sum(total) * sum(total) / sum(n) AS between",
+        "sum(n) - sum(n * n) / sum(n) AS weight",
+    )
+    return sums.selectExpr(
+        "n_keys",
+        "noise_variance",
+        "try_divide(between - (n_keys - 1) * noise_variance, weight) AS effect_variance",
+        "if(effect_variance > 0, noise_variance / effect_variance, NULL) AS penalty",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from halfstar.session import shuffle_partitions
+from halfstar.session import once, shuffle_partitions
 from halfstar.sources.scratch import materialize, measure
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
@@ -38,6 +38,7 @@ class LookupTable:
         self.repeats = repeats
         self.stats: dict = {}
         self._size = size
+        self._measure = once(lambda: measure(frame, size=_size_sql(frame.schema))["size"])
 
     @classmethod
     def materialize(cls, frame: DataFrame, *keys: str, **metrics: str) -> "LookupTable":
@@ -49,9 +50,7 @@ class LookupTable:
 
     def size(self) -> int:
         """Uncompressed bytes, measured over all rows the first time they are asked for."""
-        if self._size is None:
-            self._size = measure(self.frame, size=_size_sql(self.frame.schema))["size"]
-        return self._size
+        return self._measure() if self._size is None else self._size
 
     def select(self, *values: str) -> "LookupTable":
         """The keys with the given SQL expressions, which must hold no more values than the present columns."""
@@ -76,36 +75,38 @@ def lookup(
     DataFrame with a similar spread of keys, needed if ``rows`` is a stream and useful if it is
     costly. ``even`` skips the search when no key can be hot, as after grouping by it.
     """
-    spark = rows.sparkSession
-    limit = broadcast_limit(spark)
     like = rows if like is None else like
     ways: dict[str, str] = {}
     for position, table in enumerate(tables):
-        right, keys = table.frame, table.keys
-        if table.size() <= limit:
-            strategy = "broadcast"
-        else:
-            hashable = not table.repeats and table.size() <= MAX_PARTITION_HASH_BYTES * shuffle_partitions(spark)
-            strategy = "shuffle_hash" if hashable else "merge"
-            if not even:
-                salt = f"_{'_'.join(keys)}_salt"
-                if salt not in ways:
-                    ways[salt] = _ways_sql(like if set(keys) <= set(like.columns) else lookup(like, *tables[:position]), keys)
-                    # The source partition is the same when a task is retried, and tells copies apart.
-                    rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {ways[salt]}) AS `{salt}`")
-                right = right.selectExpr("*", f"explode(sequence(0, {ways[salt]} - 1)) AS `{salt}`")
-                keys = (*keys, salt)
+        right, keys, strategy = table.frame, table.keys, _strategy(table)
+        if strategy != "broadcast" and not even:
+            salt = f"_{'_'.join(keys)}_salt"
+            if salt not in ways:
+                keyed = like if set(keys) <= set(like.columns) else lookup(like, *tables[:position])
+                ways[salt] = ways_sql(keyed, keys)
+                # The source partition is the same when a task is retried, and tells copies apart.
+                rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {ways[salt]}) AS `{salt}`")
+            right = right.selectExpr("*", f"explode(sequence(0, {ways[salt]} - 1)) AS `{salt}`")
+            keys = (*keys, salt)
         rows = _null_safe_join(rows, right.hint(strategy), keys, how)
     return rows.drop(*ways) if ways else rows
 
 
+def _strategy(table: LookupTable) -> str:
+    spark = table.frame.sparkSession
+    if table.size() <= broadcast_limit(spark):
+        return "broadcast"
+    fits_partitions = table.size() <= MAX_PARTITION_HASH_BYTES * shuffle_partitions(spark)
+    return "shuffle_hash" if fits_partitions and not table.repeats else "merge"
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_sought_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:
+def ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL for the number of partitions to spread a key over: a power of two, and 1 unless it is hot."""
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     probe = rows.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=1)

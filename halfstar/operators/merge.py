@@ -11,6 +11,11 @@ from halfstar.functions.stars import on_scale
 PAIR = ("user_id", "movie_id")
 
 
+def counted_events(feed: DataFrame) -> DataFrame:
+    """A feed's star ratings, each event once. On a stream there is no watermark: a repeat may come at any time."""
+    return feed.where(on_scale()).dropDuplicates(["event_id"])
+
+
 def latest_ratings(events: DataFrame) -> DataFrame:
     """Each user's current star rating of each movie, and the ``n_events`` it was chosen from.
 

@@ -95,4 +95,6 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, width: int, othe
     # Tiles are costly for their size in bytes, so their partitions must not be merged as small.
     tiles = tiled.repartition(task_count(both.sparkSession), "cell", "tile").groupBy("cell", "tile")
     found = tiles.applyInArrow(compare, "id BIGINT, other_id BIGINT, distance DOUBLE")
-    return top_per_group(found.where("id != other_id") if others_only else found, ["id"], ["distance", "other_id"], count)
+    if others_only:
+        found = found.where("id != other_id")
+    return top_per_group(found, ["id"], ["distance", "other_id"], count)

@@ -1,7 +1,7 @@
 """Descriptive statistics of ratings: totals per key, exact summaries, histograms and long-tail curves."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import row_count
 from halfstar.functions.stars import on_scale
 from halfstar.operators.lookup import LookupTable, lookup
-from halfstar.operators.rows import number_rows, stack
+from halfstar.operators.rows import aggregate_rows, number_rows, stack
 from halfstar.session import concurrently, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def describe_columns(frame: DataFrame) -> DataFrame:
         )
         for no, (name, kind) in enumerate(frame.dtypes, start=1)
     ]
-    return frame.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return aggregate_rows(frame, columns)
 
 
 def key_totals(ratings: DataFrame, genres: LookupTable | None = None) -> dict[str, DataFrame]:
@@ -53,6 +53,16 @@ def key_totals(ratings: DataFrame, genres: LookupTable | None = None) -> dict[st
     return {name: frame.withColumnRenamed(DIMENSIONS[name], "key") for name, frame in totals.items()}
 
 
+def materialize_dimensions(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Compute each dimension's frame once, for several tables to be made from it."""
+    return _each(frames, lambda frame: materialize(frame).frame)
+
+
+def _each(frames: Mapping[str, DataFrame], work: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, concurrently(spark, (partial(work, frame) for frame in frames.values()))))
+
+
 def stack_dimensions(frames: Mapping[str, DataFrame], label: str = "dimension") -> DataFrame:
     """Stack frames whose ``key`` columns differ in type, giving the key as text in ``key_value``."""
     as_text = {name: frame.selectExpr("string(key) AS key_value", "* EXCEPT (key)") for name, frame in frames.items()}
@@ -148,6 +158,4 @@ def popularity_curves(totals: Mapping[str, DataFrame]) -> DataFrame:
         ranked = number_rows(counts, [F.desc("rating_count"), F.asc_nulls_last("key")])
         return ranked.withColumn("mean_count", F.lit(stats["mean"]).cast("double"))
 
-    spark = next(iter(totals.values())).sparkSession
-    curves = concurrently(spark, (partial(curve, frame) for frame in totals.values()))
-    return stack_dimensions(dict(zip(totals, curves)))
+    return stack_dimensions(_each(totals, curve))

@@ -23,13 +23,18 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def spread(scan: DataFrame, *columns: str) -> DataFrame:
-    """Deal a file scan out to all cores, by a hash of ``columns``, if it has too few splits to occupy them.
+def aggregate_rows(frame: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, all from one pass, and also if ``frame`` is empty."""
+    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
-    Worthwhile before costly per-row work. Any large input has enough splits and is left as it is.
+
+def spread(scan: DataFrame, column: str = "user_id") -> DataFrame:
+    """Deal a file scan of at most three splits out to all cores, by a hash of ``column``.
+
+    Worthwhile before costly per-row work on a small input. A large one has splits enough and is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *columns) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() <= min(3, cores // 2) else scan
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -7,7 +7,7 @@ stratum up to an exact quota. The result depends on the rows alone, not on their
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import row_count
-from halfstar.functions.stars import on_scale
+from halfstar.functions.stars import STAR_SCALE, on_scale
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import repeat_rows
 from halfstar.session import concurrently
@@ -26,17 +26,16 @@ from halfstar.sources.scratch import stage
 ID_KEYS = ("movie_id", "user_id")
 HELD_OUT_SHARE = Fraction(1, 10)
 
-LOT_BITS = 48
-# Lots are counted by their leading bits: this many in the first pass, and more in each further one.
-PASS_BITS = (8, 14, 13, 13)
-# Counting stops once this few rows per stratum are left to be sorted.
-MAX_BORDER_ROWS = 2_000_000
+# Lots are first counted by this many leading hex digits, and by so many more in each further pass.
+LEAD_DIGITS = 2
+DIGITS_PER_PASS = 3
+LOT_DIGITS = 32
 
 
 class _Border(NamedTuple):
-    """The bucket of lots in which a stratum's quota runs out: its rows, and how many of them are drawn."""
+    """The leading digits at which a stratum's quota runs out, their rows, and how many of those are drawn."""
 
-    bucket: int
+    digits: str
     rows: int
     quota: int
 
@@ -48,8 +47,9 @@ def stratified_split(ratings: DataFrame, share: Fraction = HELD_OUT_SHARE, seed:
     """
     columns = ratings.columns
     numbered = repeat_rows(ratings.where(on_scale()).groupBy(*columns).agg(row_count("_copies")), "_copies")
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, "copy_no"), 64 - LOT_BITS)
-    drawn = _draw(numbered.select(*columns, lot.alias("_lot")), "_lot", columns, share)
+    rows = numbered.select(*columns, F.xxhash64(F.lit(seed), *columns, "copy_no").alias("_hash"))
+    lot = F.expr("lpad(hex(_hash), 16, '0')")
+    drawn = _draw(rows.withColumn("_lead", _lead(lot)), lot, "_lead", columns, share)
     return drawn.select(*columns, "stratum", F.expr("if(drawn, 'test', 'train') AS set_name"))
 
 
@@ -60,19 +60,16 @@ def three_way_split(ratings: DataFrame, share: Fraction = HELD_OUT_SHARE, seed:
     of their other columns, so that any engine with MD5 can reproduce the sets.
     """
     columns = ratings.columns
-    digests = {name: row_digest(f"{seed}:{name}") for name in ("holdout", "test")}
-    lots = {
-        f"_{name}_lot": F.conv(F.substring(digest, 1, LOT_BITS // 4), 16, 10).cast("bigint")
-        for name, digest in digests.items()
-    }
-    rows, _ = stage(ratings.where(on_scale()).withColumns(lots))
-
-    first = _draw(rows, "_holdout_lot", [digests["holdout"], *columns], share)
-    kept, candidates = (first.where(test).select(*columns, "_test_lot") for test in ("NOT drawn", "drawn"))
+    holdout_lot, test_lot = (row_digest(f"{seed}:{name}") for name in ("holdout", "test"))
+    leads = {"_holdout_lead": _lead(holdout_lot), "_test_lead": _lead(test_lot)}
+    rows, _ = stage(ratings.where(on_scale()).withColumns(leads))
+
+    first = _draw(rows, holdout_lot, "_holdout_lead", columns, share)
+    kept, candidates = (first.where(test).select(*columns, "_test_lead") for test in ("NOT drawn", "drawn"))
     checked, _ = stage(_mark_moved(candidates, kept, ID_KEYS))
     development = kept.unionByName(checked.where("moved").drop("moved"))
 
-    second = _draw(development, "_test_lot", [digests["test"], *columns], share)
+    second = _draw(development, test_lot, "_test_lead", columns, share)
     holdout = checked.where("NOT moved").select(*columns, F.lit("holdout").alias("set_name"))
     return second.select(*columns, F.expr("if(drawn, 'test', 'train') AS set_name")).unionByName(holdout)
 
@@ -129,17 +126,21 @@ def _mark_moved(holdout: DataFrame, development: DataFrame, keys: Sequence[str])
     return flag_unseen(holdout, development, keys).select(*holdout.columns, moved)
 
 
-def _draw(rows: DataFrame, lot: str, ties: Sequence[Column | str], share: Fraction) -> DataFrame:
-    """Add ``stratum`` and ``drawn``, true for the first rows of each stratum by ``lot``, then ``ties``.
+def _lead(lot: Column) -> Column:
+    return F.substring(lot, 1, LEAD_DIGITS)
+
+
+def _draw(rows: DataFrame, lot: Column, lead: str, ties: Sequence[str], share: Fraction) -> DataFrame:
+    """Add ``stratum`` and ``drawn``, true for the first rows of each stratum by the hex text ``lot``, then ``ties``.
 
-    Sorting each stratum would leave all the work to four tasks. Instead the lots are counted in
-    buckets, which settles every row but those in the bucket where the quota runs out.
+    Sorting each stratum would leave all the work to four tasks. Instead lots are counted by their
+    leading digits until the last lot within each quota is known, and every row is compared with that.
+    The column ``lead`` holds the first digits, so that few lots have to be computed again.
     """
     share = Fraction(str(share))
     if not 0 < share < 1:
         raise ValueError(f"The share to draw must lie between 0 and 1, not {share}")
-    shift = LOT_BITS - PASS_BITS[0]
-    cells = rows.groupBy("rating", F.shiftright(lot, shift)).count().collect()
+    cells = rows.groupBy("rating", lead).count().collect()
     if not cells:
         return rows.selectExpr("*", "0 AS stratum", "false AS drawn")
 
@@ -147,44 +148,63 @@ def _draw(rows: DataFrame, lot: str, ties: Sequence[Column | str], share: Fracti
     for rating, _, count in cells:
         rating_counts[rating] += count
     breaks = quartile_breaks(rating_counts)
-    buckets = _tally((bisect_left(breaks, rating), bucket, count) for rating, bucket, count in cells)
-    borders = {no: _find_border(counts, math.ceil(share * counts.total())) for no, counts in buckets.items()}
-    rows = rows.selectExpr("*", " + ".join(["0", *(f"int(rating > {point}D)" for point in breaks)]) + " AS stratum")
-
-    def distance() -> str:
-        return f"shiftright({lot}, {shift}) - {_per_stratum({no: border.bucket for no, border in borders.items()})}"
-
-    for bits in PASS_BITS[1:]:
-        if all(border.rows <= MAX_BORDER_ROWS for border in borders.values()):
-            break
-        undecided = rows.where(f"{distance()} = 0")
-        shift -= bits
-        buckets = _tally(undecided.groupBy("stratum", F.shiftright(lot, shift)).count().collect())
-        borders = {no: _find_border(counts, borders[no].quota) for no, counts in buckets.items()}
-
-    # Copies share a lot, so no bucket is fine enough to part them: they are sorted as one row.
-    distinct = rows.where(f"{distance()} = 0").groupBy(*rows.columns).agg(row_count("_copies"))
-    earlier = Window.partitionBy("stratum").orderBy(lot, *ties).rowsBetween(Window.unboundedPreceding, -1)
-    quota = F.expr(_per_stratum({no: border.quota for no, border in borders.items()}))
-    ranked = distinct.withColumn("_open", quota - F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
-    border_rows = repeat_rows(ranked, "_copies").select(*rows.columns, F.expr("copy_no < _open AS drawn"))
-    return rows.where(f"{distance()} != 0").selectExpr("*", f"{distance()} < 0 AS drawn").unionByName(border_rows)
-
-
-def _tally(cells) -> dict[int, Counter]:
-    buckets = defaultdict(Counter)
-    for stratum, bucket, count in cells:
-        buckets[stratum][bucket] += count
-    return buckets
-
-
-def _find_border(counts: Mapping[int, int], quota: int) -> _Border:
-    for bucket in sorted(counts):
-        if quota <= counts[bucket]:
-            return _Border(bucket, counts[bucket], quota)
-        quota -= counts[bucket]
+    strata = _tally((bisect_left(breaks, rating), digits, count) for rating, digits, count in cells)
+    borders = {no: _find_border(counts, math.ceil(share * counts.total())) for no, counts in strata.items()}
+    stratum_of = [bisect_left(breaks, stars) for stars in STAR_SCALE]
+    rows = rows.withColumn("stratum", _by_rating(stratum_of))
+
+    def per_stratum(field: str) -> Column:
+        return _by_rating([getattr(borders[no], field) if no in borders else None for no in stratum_of])
+
+    own, limit = F.col(lead), per_stratum("digits")
+    borders = _narrow(rows.where(own == limit).groupBy("stratum", lot.alias("lot")).agg(row_count()), borders)
+    last_lot = per_stratum("digits")
+    settled = rows.withColumn("drawn", F.when(own == limit, lot <= last_lot).otherwise(own < limit))
+    if all(border.quota == border.rows for border in borders.values()):
+        return settled
+
+    # The quota ends among rows with one lot. They may be a great many copies, which are sorted as one row.
+    is_tied = F.when(own == limit, lot == last_lot).otherwise(False)
+    distinct = rows.where(is_tied).groupBy(*rows.columns).agg(row_count("_copies"))
+    earlier = Window.partitionBy("stratum").orderBy(*ties).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.withColumn("_open", per_stratum("quota") - F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+    tied = repeat_rows(ranked, "_copies").select(*rows.columns, F.expr("copy_no < _open AS drawn"))
+    return settled.where(~is_tied).unionByName(tied)
+
+
+def _narrow(lots: DataFrame, borders: dict[int, _Border]) -> dict[int, _Border]:
+    """Follow each border down to one whole lot, given the ``n`` rows of each ``stratum`` and ``lot`` on it.
+
+    No pass returns more than ``16 ** DIGITS_PER_PASS`` counts per stratum.
+    """
+    length, most = LEAD_DIGITS, max(border.rows for border in borders.values())
+    while length < LOT_DIGITS:
+        if most > 16**DIGITS_PER_PASS:
+            on_border = " OR ".join(f"stratum = {no} AND startswith(lot, '{at.digits}')" for no, at in borders.items())
+            lots, stats = stage(lots.where(on_border))
+            most = stats["rows"]
+        length = length + DIGITS_PER_PASS if most > 16**DIGITS_PER_PASS else LOT_DIGITS
+        prefixed = lots if length >= LOT_DIGITS else lots.groupBy("stratum", F.substring("lot", 1, length)).sum("n")
+        borders = {no: _find_border(counts, borders[no].quota) for no, counts in _tally(prefixed.collect()).items()}
+    return borders
+
+
+def _by_rating(values: Sequence[int | str | None]) -> Column:
+    """The value for a row's rating, given one for each step of the star scale."""
+    listed = ", ".join("NULL" if value is None else repr(value) for value in values)
+    return F.expr(f"get(array(NULL, {listed}), int(2 * rating))")
+
+
+def _tally(cells: Iterable[tuple[int, str, int]]) -> dict[int, Counter]:
+    strata = defaultdict(Counter)
+    for stratum, digits, count in cells:
+        strata[stratum][digits] += count
+    return strata
+
+
+def _find_border(counts: Mapping[str, int], quota: int) -> _Border:
+    for digits in sorted(counts):
+        if quota <= counts[digits]:
+            return _Border(digits, counts[digits], quota)
+        quota -= counts[digits]
     raise RuntimeError("The ratings changed while they were being split")
-
-
-def _per_stratum(values: Mapping[int, int]) -> str:
-    return f"CASE stratum {' '.join(f'WHEN {no} THEN {value}L' for no, value in sorted(values.items()))} END"

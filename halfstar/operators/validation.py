@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import row_count
 from halfstar.functions.stars import on_scale
-from halfstar.functions.text import is_blank
+from halfstar.functions.text import is_blank, split_fields
 from halfstar.operators.lookup import LookupTable, lookup
-from halfstar.sources.delimited import MOVIE_FIELDS, RATING_FIELDS, parse_lines
+from halfstar.operators.rows import aggregate_rows
+from halfstar.sources.delimited import MOVIE_FIELDS, RATING_FIELDS, SEPARATOR, parse_lines
 from halfstar.sources.scratch import stage
 
 
-def judge_rating_lines(lines: DataFrame) -> DataFrame:
+def check_rating_lines(lines: DataFrame) -> DataFrame:
     """Add each ``raw_line``'s typed fields and ``reason``: its first fault, or null if it has none."""
     reason = (
         _shape_fault(RATING_FIELDS)
@@ -25,8 +26,8 @@ def judge_rating_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, RATING_FIELDS).withColumn("reason", reason).drop("field_count")
 
 
-def judge_movie_lines(lines: DataFrame) -> DataFrame:
-    """As :func:`judge_rating_lines`. Of sound lines with one id, all but the last ``line_no`` are ``superseded``."""
+def check_movie_lines(lines: DataFrame) -> DataFrame:
+    """As :func:`check_rating_lines`. Of sound lines with one id, all but the last ``line_no`` are ``superseded``."""
     fault = _shape_fault(MOVIE_FIELDS).when(F.isnull("movie_id"), "movie_id")
     parsed, _ = stage(parse_lines(lines, MOVIE_FIELDS).withColumn("reason", fault).drop("field_count"))
     last = parsed.where("reason IS NULL").groupBy("movie_id").agg(F.max("line_no").alias("last_line_no"))
@@ -38,6 +39,22 @@ def _shape_fault(fields: Mapping[str, str]) -> Column:
     return F.when(is_blank(F.col("raw_line")), "blank").when(F.expr(f"field_count != {len(fields)}"), "field_count")
 
 
+def count_field_outcomes(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """For each ``field_name``, the lines on which it is ``n_missing``, ``n_unreadable`` or ``n_parsed``."""
+    parsed = parse_lines(lines, fields).withColumn("pieces", split_fields("raw_line", SEPARATOR))
+
+    def outcomes(no: int, name: str) -> Column:
+        missing = F.coalesce(is_blank(F.get("pieces", no)), F.lit(True))
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.count_if(missing).alias("n_missing"),
+            F.count_if(~missing & F.isnull(name)).alias("n_unreadable"),
+            F.count_if(~missing & F.isnotnull(name)).alias("n_parsed"),
+        )
+
+    return aggregate_rows(parsed, [outcomes(no, name) for no, name in enumerate(fields)])
+
+
 def audit_ratings(ratings: DataFrame, catalog: LookupTable) -> DataFrame:
     """For each ``check_name``, the ``n_rows`` of ratings that fail it and their ``row_share``.
 

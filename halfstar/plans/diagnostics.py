@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double_sql
-from halfstar.functions.metrics import mean_error, rmse, row_count, squared_error
+from halfstar.functions.metrics import error, mean_error, rmse, row_count, squared_error
 from halfstar.functions.stars import STAR_RANGE, half_stars
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import summarize_predictions
 from halfstar.models.recommend import ndcg_by_user
 from halfstar.operators.lookup import lookup
-from halfstar.operators.rows import top_rows
+from halfstar.operators.rows import aggregate_rows, top_rows
 from halfstar.operators.sketches import approximate_percentiles
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Site
@@ -37,16 +37,16 @@ def clamp_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         "inside": F.expr(f"raw_prediction BETWEEN {low}D AND {high}D"),
         "all": F.lit(True),
     }
-    errors = {"raw_rmse": squared_error("raw_prediction"), "clamped_rmse": squared_error("prediction")}
+    losses = {"raw_rmse": squared_error("raw_prediction"), "clamped_rmse": squared_error("prediction")}
     rows = [
         F.struct(
             F.lit(band).alias("band"),
             F.count_if(inside).alias("n"),
-            *(F.sqrt(F.avg(F.when(inside, error))).alias(name) for name, error in errors.items()),
+            *(F.sqrt(F.avg(F.when(inside, loss))).alias(name) for name, loss in losses.items()),
         )
         for band, inside in bands.items()
     ]
-    return _test_predictions(Site(spark, data_dir)).agg(F.array(*rows).alias("bands")).select(F.inline("bands"))
+    return aggregate_rows(_test_predictions(Site(spark, data_dir)), rows)
 
 
 def rounded_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +60,29 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the test error down by the movie's and user's training ratings: 0, or from a power of ten on."""
 
     def magnitude(count: str) -> str:
-        return f"CASE {' '.join(f'WHEN {count} >= {10**power} THEN {10**power}L' for power in range(18, -1, -1))} ELSE 0 END"
+        cases = " ".join(f"WHEN {count} >= {10**power} THEN {10**power}L" for power in range(18, -1, -1))
+        return f"CASE {cases} ELSE 0 END"
 
     supports = (F.expr(f"{magnitude(f'{side}_id_n')} AS {side}_support") for side in ("movie", "user"))
     return _test_predictions(Site(spark, data_dir)).groupBy(*supports).agg(row_count(), rmse(), mean_error())
 
 
+def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the test error down by single genre, to show which kinds of movie the model serves badly."""
+    site = Site(spark, data_dir)
+    movies = _test_predictions(site).groupBy("movie_id")
+    totals = movies.agg(row_count(), F.sum(error()).alias("total"), F.sum(squared_error()).alias("loss"))
+    figures = ("sum(n) AS n", "sqrt(sum(loss) / sum(n)) AS rmse", "sum(total) / sum(n) AS mean_error")
+    return lookup(totals, site.genre_tags, even=True).groupBy("genre").agg(*map(F.expr, figures))
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare mean prediction and mean rating at each predicted star value, to show shrinkage that is off."""
+    scored = _test_predictions(Site(spark, data_dir))
+    means = (F.expr(f"avg({name}) AS mean_{name}") for name in ("prediction", "rating"))
+    return scored.groupBy(half_stars("prediction").alias("predicted_stars")).agg(row_count(), *means, rmse())
+
+
 def worst_predicted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 100 movies that add most to the squared test error."""
     site = Site(spark, data_dir)

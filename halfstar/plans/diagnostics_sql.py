@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.diagnostics` in DuckDB SQL."""
 
-from halfstar.plans.shared_sql import TESTED, half_stars, rmse
+from halfstar.plans.shared_sql import TAGS, TESTED, half_stars, rmse
 
 PREDICTION_RANGE = f"""
 WITH {TESTED}
@@ -33,6 +33,19 @@ SELECT coalesce(pow(10, length(movie_id_n::VARCHAR) - 1), 0)::BIGINT AS movie_su
 FROM tested GROUP BY ALL
 """
 
+ERROR_BY_GENRE = f"""
+WITH {TESTED}, {TAGS}
+SELECT genre, count(*) AS n, {rmse("prediction")} AS rmse, avg(prediction - rating) AS mean_error
+FROM tested LEFT JOIN tags USING (movie_id) GROUP BY genre
+"""
+
+PREDICTION_CALIBRATION = f"""
+WITH {TESTED}
+SELECT {half_stars("prediction")} AS predicted_stars, count(*) AS n, avg(prediction) AS mean_prediction,
+    avg(rating) AS mean_rating, {rmse("prediction")} AS rmse
+FROM tested GROUP BY ALL
+"""
+
 WORST_PREDICTED_MOVIES = f"""
 WITH {TESTED},
 totals AS (SELECT movie_id, count(*) AS n, sum(pow(prediction - rating, 2)) AS squared_error FROM tested GROUP BY ALL)
@@ -50,6 +63,7 @@ placed AS (
     FROM tested WHERE user_id IS NOT NULL
 )
 SELECT user_id, count(*) AS n,
-    sum(rating / log2(place + 1)) FILTER (place <= 10) / sum(rating / log2(best_place + 1)) FILTER (best_place <= 10) AS ndcg
+    sum(rating / log2(place + 1)) FILTER (place <= 10)
+        / sum(rating / log2(best_place + 1)) FILTER (best_place <= 10) AS ndcg
 FROM placed GROUP BY user_id HAVING n >= 2
 """

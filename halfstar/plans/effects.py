@@ -30,6 +30,12 @@ def single_key_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_dimensions(_effect_tables(Site(spark, data_dir), SINGLE_EFFECTS))
 
 
+def sequential_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unshrunk movie, user and genres effects, each fitted on what the earlier ones leave."""
+    site = Site(spark, data_dir)
+    return AdditiveModel.fit(site.train, site.genres, penalty=0.0).describe()
+
+
 def effect_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the six smallest keys of each unshrunk effect table."""
     recipes = {**SINGLE_EFFECTS, "user_after_movie": Recipe.of(["movie_id", "user_id"])}
@@ -58,13 +64,13 @@ def shrinkage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     movies, overall = materialize(totals, n="sum(n)", total="sum(total)")
 
     # Each effect is first a ratio of two whole numbers, so that equal effects are equal to the last bit and tie.
-    rows, penalty = double_sql(overall["n"]), Fraction(str(PENALTY))
+    rows, (penalty, scale) = double_sql(overall["n"]), Fraction(str(PENALTY)).as_integer_ratio()
     surplus = f"(total * {rows} - n * {double_sql(overall['total'])})"
     ranked = movies.selectExpr(
         "movie_id",
         "n",
         f"{surplus} / n / {rows} AS plain_effect",
-        f"{surplus} / (n * {penalty.denominator} + {penalty.numerator}) * {penalty.denominator} / {rows} AS shrunk_effect",
+        f"{surplus} / (n * {scale} + {penalty}) * {scale} / {rows} AS shrunk_effect",
     )
     for kind in ("plain", "shrunk"):
         ranked = number_rows(ranked, [F.desc(f"{kind}_effect"), F.asc_nulls_last("movie_id")], f"{kind}_rank")

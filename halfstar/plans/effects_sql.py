@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.effects` in DuckDB SQL."""
 
-from halfstar.plans.shared_sql import SETS, by_dimension, fit, scored, with_genres
+from halfstar.plans.shared_sql import SETS, by_dimension, fit, model_rows, scored, with_genres
 
 _SINGLE = f"""single AS (
     SELECT dimension, key_value, key_id, avg(rating - (SELECT avg(rating) FROM train)) AS effect, count(*) AS n
@@ -9,6 +9,8 @@ _SINGLE = f"""single AS (
 
 SINGLE_KEY_EFFECTS = f"WITH {SETS}, {_SINGLE} SELECT dimension, key_value, effect, n FROM single"
 
+SEQUENTIAL_EFFECTS = f"WITH {SETS}, {fit('plain', penalty='0')} SELECT * FROM {model_rows('plain')}"
+
 EFFECT_HEAD = f"""
 WITH {SETS}, {_SINGLE}, {fit("plain", ("movie_id", "user_id"), "0")}
 SELECT dimension AS effect_table,

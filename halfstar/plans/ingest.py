@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import lookup
 from halfstar.operators.merge import latest_ratings, merge_catalog, merge_ratings
-from halfstar.operators.validation import audit_ratings, judge_movie_lines, judge_rating_lines
+from halfstar.operators.rows import stack
+from halfstar.operators.validation import audit_ratings, check_movie_lines, check_rating_lines, count_field_outcomes
 from halfstar.session import concurrently
 from halfstar.sources.delimited import MOVIE_FIELDS, RATING_FIELDS, read_movies, read_ratings
 from halfstar.sources.scratch import output_folder, stage
@@ -30,6 +31,12 @@ def load_movies(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(movies, f"{output_folder(spark, output_dir)}/movies")
 
 
+def unreadable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per export file and field, the values that a load finds missing or silently turns into null."""
+    site, layouts = Site(spark, data_dir), {"rating_lines": RATING_FIELDS, "movie_lines": MOVIE_FIELDS}
+    return stack({name: count_field_outcomes(site.read(name), fields) for name, fields in layouts.items()}, "export")
+
+
 def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every rating with its movie's title and genres (null if unlisted) as ``enriched_ratings``."""
     site = Site(spark, data_dir)
@@ -39,8 +46,8 @@ def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def quarantine_rating_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort rating lines into ``accepted_ratings`` and ``quarantined_ratings``, and list the latter with reasons."""
-    judged = judge_rating_lines(Site(spark, data_dir).read("rating_lines"))
-    return _quarantine(judged, RATING_FIELDS, output_folder(spark, output_dir), "ratings")
+    checked = check_rating_lines(Site(spark, data_dir).read("rating_lines"))
+    return _quarantine(checked, RATING_FIELDS, output_folder(spark, output_dir), "ratings")
 
 
 def quarantine_movie_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,16 +55,16 @@ def quarantine_movie_lines(spark: SparkSession, data_dir: str, output_dir: str |
 
     Accepted ids are distinct, so joining ratings to them cannot multiply rows.
     """
-    judged = judge_movie_lines(Site(spark, data_dir).read("movie_lines"))
-    return _quarantine(judged, MOVIE_FIELDS, output_folder(spark, output_dir), "movies")
+    checked = check_movie_lines(Site(spark, data_dir).read("movie_lines"))
+    return _quarantine(checked, MOVIE_FIELDS, output_folder(spark, output_dir), "movies")
 
 
-def _quarantine(judged: DataFrame, fields: Iterable[str], folder: str, name: str) -> DataFrame:
-    lines, _ = stage(judged.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
+def _quarantine(checked: DataFrame, fields: Iterable[str], folder: str, name: str) -> DataFrame:
+    lines, _ = stage(checked.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
     accepted = lines.where("reason IS NULL").select(*fields)
     rejected = lines.where("reason IS NOT NULL").select("line_no", "raw_line", "reason")
     _, quarantined = concurrently(
-        judged.sparkSession,
+        checked.sparkSession,
         [
             lambda: write_table(accepted, f"{folder}/accepted_{name}"),
             lambda: write_table(rejected, f"{folder}/quarantined_{name}"),
@@ -87,5 +94,5 @@ def merge_new_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
 def merge_catalog_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the sound lines of the catalog export into ``catalog``, which starts as a copy of the movies."""
     site, path = Site(spark, data_dir), f"{output_folder(spark, output_dir)}/catalog"
-    entries = judge_movie_lines(site.read("movie_lines")).where("reason IS NULL")
+    entries = check_movie_lines(site.read("movie_lines")).where("reason IS NULL")
     return write_table(merge_catalog(read_or_create_table(site.read("movies"), path), entries), path)

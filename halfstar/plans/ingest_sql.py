@@ -6,6 +6,17 @@ LOAD_RATINGS = f"WITH {PARSED_RATINGS} SELECT user_id, movie_id, rating, rated_a
 
 LOAD_MOVIES = f"WITH {PARSED_MOVIES} SELECT movie_id, title, genres FROM parsed_movies"
 
+_FIELDS = {"rating": ("user_id", "movie_id", "rating", "rated_at"), "movie": ("movie_id", "title", "genres")}
+
+UNREADABLE_FIELDS = f"WITH {PARSED_RATINGS}, {PARSED_MOVIES}" + " UNION ALL ".join(
+    f"""
+    SELECT '{kind}_lines' AS export, '{name}' AS field_name, count(*) FILTER (piece = '') AS n_missing,
+        count(*) FILTER (piece <> '' AND {name} IS NULL) AS n_unreadable, count({name}) FILTER (piece <> '') AS n_parsed
+    FROM (SELECT *, trim(split_part(raw_line, '::', {no}), ' ' || chr(9)) AS piece FROM parsed_{kind}s)"""
+    for kind, names in _FIELDS.items()
+    for no, name in enumerate(names, start=1)
+)
+
 ENRICH_RATINGS = "SELECT r.*, title, genres FROM ratings r LEFT JOIN movies USING (movie_id)"
 
 QUARANTINE_RATING_LINES = f"""

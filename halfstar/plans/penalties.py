@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import accuracy
 from halfstar.models import tuning
+from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import EFFECT_ORDER, PENALTY, Recipe
 from halfstar.operators.profile import DIMENSIONS
+from halfstar.operators.rows import spread, stack
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import Site
@@ -19,8 +21,8 @@ STAGE_PENALTIES = (1, 3, 5, 7, 9, 11)
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the test error of the three-effect model over a coarse, a fine and a finest grid of penalties."""
     site = Site(spark, data_dir)
-    grids = {"coarse": tuning.COARSE_GRID, "fine": tuning.FINE_GRID, "finest": tuning.FINEST_GRID}
-    return tuning.sweep_grids(site.train, site.test, grids, site.genres)
+    recipes = tuning.grid_recipes(coarse=tuning.COARSE_GRID, fine=tuning.FINE_GRID, finest=tuning.FINEST_GRID)
+    return tuning.try_recipes(spread(site.train), site.test, recipes, tuning.GRID_LABELS, site.genres)
 
 
 def tune_penalty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,18 +39,32 @@ def penalty_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.sweep(site.train, site.test, [tuning.best_penalty(site.train, site.test, site.genres)], site.genres)
 
 
+def penalty_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive a penalty for the movie and the user stage from the history's variance alone, without a test set.
+
+    A cheap check on whether the penalty in use still suits the data.
+    """
+    train = Site(spark, data_dir).train
+    residuals = {
+        "movie": train.withColumn("residual", F.col("rating")),
+        "user": AdditiveModel.fit(train, keys=["movie_id"]).residuals(train),
+    }
+    estimates = {name: tuning.variance_components(rows, DIMENSIONS[name]) for name, rows in residuals.items()}
+    return stack(estimates, "dimension")
+
+
 def per_stage_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try separate penalties for the movie, user and genres stages: 216 models from one set of passes."""
     site = Site(spark, data_dir)
     recipes = {choice: Recipe(tuple(zip(EFFECT_ORDER, choice))) for choice in product(STAGE_PENALTIES, repeat=3)}
     labels = "movie_penalty INT, user_penalty INT, genres_penalty INT"
-    return tuning.try_recipes(site.train, site.test, recipes, labels, site.genres)
+    return tuning.try_recipes(site.train, spread(site.test), recipes, labels, site.genres)
 
 
 def cross_validated_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the penalties 1 to 11 by five-fold cross-validation over the history instead of one test set."""
+    """Assess the penalties 1 to 11 by five-fold cross-validation over the history instead of one test set."""
     site = Site(spark, data_dir)
-    errors = tuning.cross_validate(site.train, tuning.COARSE_GRID, site.genres)
+    errors = tuning.cross_validate(spread(site.train), tuning.COARSE_GRID, site.genres)
     return errors.withColumn("penalty", F.expr("int(penalty)"))
 
 

@@ -21,7 +21,8 @@ grids (grid, nr, penalty) AS (
     UNION ALL SELECT 'fine', range + 1, 4 + range / 4 FROM range(9)
     UNION ALL SELECT 'finest', range + 1, (4700 + 25 * range) / 1000 FROM range(9)
 )
-SELECT grid, nr::INT AS nr, penalty, rmse FROM grids JOIN {_curve("(SELECT DISTINCT penalty FROM grids)")} USING (penalty)
+SELECT grid, nr::INT AS nr, penalty, rmse
+FROM grids JOIN {_curve("(SELECT DISTINCT penalty FROM grids)")} USING (penalty)
 """
 
 _IS_BEST = "row_number() OVER (ORDER BY round(rmse, 12), penalty) = 1 AS is_best"
@@ -35,6 +36,25 @@ SELECT 'coarse' AS stage, * FROM coarse
 UNION ALL SELECT 'fine', penalty, rmse, {_IS_BEST} FROM {_curve("fine_grid")}
 """
 
+PENALTY_ESTIMATES = f"""
+WITH {SETS}, {fit("base", ("movie_id",))},
+residuals AS (
+    SELECT 'movie' AS dimension, movie_id AS member_id, rating AS residual FROM train
+    UNION ALL SELECT 'user', user_id, rating - raw FROM {scored("base", "train", ("movie_id",))}
+),
+centered AS (
+    SELECT *, avg(residual) OVER own AS own_mean, count(*) OVER own AS own_rows,
+        avg(residual) OVER (PARTITION BY dimension) AS overall_mean
+    FROM residuals WINDOW own AS (PARTITION BY dimension, member_id)
+)
+SELECT dimension, count(DISTINCT [member_id]) AS n_keys,
+    sum(pow(residual - own_mean, 2)) / (count(*) - n_keys) AS noise_variance,
+    (sum(pow(own_mean - overall_mean, 2)) - (n_keys - 1) * noise_variance) / (count(*) - avg(own_rows))
+        AS effect_variance,
+    if(effect_variance > 0, noise_variance / effect_variance, NULL) AS penalty
+FROM centered GROUP BY dimension
+"""
+
 _STAGES = ("movie_penalty", "user_penalty", "genres_penalty")
 _PER_STAGE = ", ".join(_STAGES)
 
@@ -54,7 +74,8 @@ losses AS (
     SELECT penalty, fold, count(*) AS n, sum(pow(raw - rating, 2)) AS loss
     FROM {scored("tried", "folded", per="penalty, fold")} GROUP BY ALL
 )
-SELECT penalty, sqrt(sum(loss) / sum(n)) AS rmse, min(sqrt(loss / n)) AS min_fold_rmse, max(sqrt(loss / n)) AS max_fold_rmse
+SELECT penalty, sqrt(sum(loss) / sum(n)) AS rmse,
+    min(sqrt(loss / n)) AS min_fold_rmse, max(sqrt(loss / n)) AS max_fold_rmse
 FROM losses GROUP BY penalty
 """
 

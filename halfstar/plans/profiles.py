@@ -13,7 +13,7 @@ from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.matrix import dense_core
 from halfstar.operators.rows import spread, stack
 from halfstar.operators.sketches import distinct_ids_by_year, frequent_key_counts
-from halfstar.session import concurrently
+from halfstar.session import concurrently, once
 from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import Site
@@ -99,7 +99,7 @@ def single_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count(), F.sum("rating").alias("total"), F.count_if(is_whole()).alias("whole")
     )
     by_movie = lookup(movies, site.genre_tags, even=True)
-    by_user = lookup(spread(site.train, "user_id"), site.genre_tags).select("genre", "user_id").distinct()
+    by_user = lookup(spread(site.train), site.genre_tags).select("genre", "user_id").distinct()
     return (
         by_movie.unionByName(by_user, allowMissingColumns=True)
         .groupBy("genre")
@@ -165,7 +165,7 @@ def exploration_tables(
     Without a ``catalog``, both sets must have title and genres already.
     """
     genres = catalog.select("genres") if catalog else None
-    totals = profile.key_totals(test, genres)
+    totals = once(lambda: profile.materialize_dimensions(profile.key_totals(test, genres)))
 
     def columns() -> DataFrame:
         joined = {name: lookup(rows, catalog) if catalog else rows for name, rows in (("train", train), ("test", test))}
@@ -177,7 +177,7 @@ def exploration_tables(
 
     def summary() -> DataFrame:
         sizes = values(train, profile.key_totals(train, genres)).groupBy("description").agg(row_count("train_n"))
-        figures = profile.summarize(values(test, totals), "value", by=["description"])
+        figures = profile.summarize(values(test, totals()), "value", by=["description"])
         return figures.join(sizes, "description", "full").selectExpr(
             "description",
             "min_value",
@@ -191,7 +191,7 @@ def exploration_tables(
     return {
         "columns": columns,
         "summary": summary,
-        "rating_histogram": partial(profile.rating_histogram, test),
-        "mean_histograms": partial(profile.mean_histograms, totals),
-        "popularity_curves": partial(profile.popularity_curves, totals),
+        "rating_histogram": lambda: profile.rating_histogram(test),
+        "mean_histograms": lambda: profile.mean_histograms(totals()),
+        "popularity_curves": lambda: profile.popularity_curves(totals()),
     }

@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.profiles` in DuckDB SQL."""
 
-from halfstar.plans.shared_sql import SETS, TAGS, by_dimension, with_genres
+from halfstar.plans.shared_sql import ON_SCALE, SETS, TAGS, by_dimension, with_genres
 
 _KEYED = f"history AS {with_genres('ratings', 'true')}, keyed AS {by_dimension('history')}"
 
@@ -34,7 +34,7 @@ FROM ratings WHERE isfinite(rating)
 GROUP_RATING_STATS = f"""
 WITH {_KEYED}
 SELECT dimension, key_value, count(*) AS rating_count,
-    avg(rating) FILTER (rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)) AS mean_rating
+    avg(rating) FILTER ({ON_SCALE}) AS mean_rating
 FROM keyed GROUP BY ALL
 """
 
@@ -65,8 +65,8 @@ means AS (
     FROM {by_dimension("train")} GROUP BY dimension, key_value
 ),
 placed AS (
-    SELECT dimension,
-        (twentieths + n - if(twentieths / n = min(twentieths / n) OVER (PARTITION BY dimension), 0, 1)) // (2 * n) AS bin_no
+    SELECT dimension, twentieths / n = min(twentieths / n) OVER (PARTITION BY dimension) AS smallest,
+        (twentieths + n - if(smallest, 0, 1)) // (2 * n) AS bin_no
     FROM means
 ),
 bins AS (SELECT dimension, unnest(generate_series(min(bin_no), max(bin_no))) AS bin_no FROM placed GROUP BY dimension)
@@ -77,7 +77,9 @@ FROM bins LEFT JOIN placed USING (dimension, bin_no) GROUP BY ALL
 POPULARITY_CURVE = f"""
 WITH {_KEYED}
 SELECT dimension, key_value, rating_count,
-    row_number() OVER (PARTITION BY dimension ORDER BY rating_count DESC, key_id NULLS LAST, key_value NULLS LAST) AS nr,
+    row_number() OVER (
+        PARTITION BY dimension ORDER BY rating_count DESC, key_id NULLS LAST, key_value NULLS LAST
+    ) AS nr,
     avg(rating_count) OVER (PARTITION BY dimension) AS mean_count
 FROM (SELECT dimension, key_value, key_id, count(*) AS rating_count FROM keyed GROUP BY ALL)
 """

@@ -10,7 +10,8 @@ candidates AS (
 )
 SELECT user_id,
     (row_number() OVER (
-        PARTITION BY user_id ORDER BY round(coalesce(movie_id_effect, 0) + coalesce(genres_effect, 0), 12) DESC, movie_id
+        PARTITION BY user_id
+        ORDER BY round(coalesce(movie_id_effect, 0) + coalesce(genres_effect, 0), 12) DESC, movie_id
     ))::INT AS nr,
     movie_id, raw AS score
 FROM {scored("final", "candidates")} QUALIFY nr <= 10
@@ -35,7 +36,9 @@ pairs AS (
     FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
 )
 SELECT movie_id,
-    (row_number() OVER (PARTITION BY movie_id ORDER BY common_users * common_users / sizes DESC, other_movie_id))::INT AS nr,
+    (row_number() OVER (
+        PARTITION BY movie_id ORDER BY common_users * common_users / sizes DESC, other_movie_id
+    ))::INT AS nr,
     other_movie_id, common_users, common_users / sqrt(sizes) AS similarity
 FROM pairs QUALIFY nr <= 10
 """

@@ -4,12 +4,16 @@ from halfstar.plans.shared_sql import RATED_ON, SETS, TAGS, TESTED, THREE_KEYS,
 
 _TWO_KEYS = ("movie_id", "user_id")
 _TAGGED_RESIDUALS = f"""{SETS}, {TAGS}, {fit("base", _TWO_KEYS)},
-tagged AS (SELECT user_id, genre, rating - raw AS residual FROM {scored("base", "train", _TWO_KEYS)} JOIN tags USING (movie_id))"""
+tagged AS (
+    SELECT user_id, genre, rating - raw AS residual FROM {scored("base", "train", _TWO_KEYS)} JOIN tags USING (movie_id)
+)"""
 
 SINGLE_GENRE_MODEL = f"""
 WITH {_TAGGED_RESIDUALS},
 effects AS (SELECT genre, count(*) AS n, sum(residual) / (count(*) + 4.755) AS effect FROM tagged GROUP BY genre),
-bonuses AS (SELECT movie_id, avg(coalesce(effect, 0)) AS bonus FROM tags LEFT JOIN effects USING (genre) GROUP BY movie_id)
+bonuses AS (
+    SELECT movie_id, avg(coalesce(effect, 0)) AS bonus FROM tags LEFT JOIN effects USING (genre) GROUP BY movie_id
+)
 SELECT *, (
     SELECT {rmse("least(greatest(raw + coalesce(bonus, 0), 0.5), 5)")}
     FROM {scored("base", "test", _TWO_KEYS)} LEFT JOIN bonuses USING (movie_id)

@@ -74,7 +74,9 @@ FROM gains GROUP BY step_name
 YEARLY_BACKTEST = f"""
 WITH {SETS},
 dated AS (SELECT *, year({RATED_ON})::INT AS cutoff FROM train WHERE cutoff IS NOT NULL),
-past AS (SELECT d.* EXCLUDE (cutoff), y.cutoff FROM dated d JOIN (SELECT DISTINCT cutoff FROM dated) y ON d.cutoff < y.cutoff),
+past AS (
+    SELECT d.* EXCLUDE (cutoff), y.cutoff FROM dated d JOIN (SELECT DISTINCT cutoff FROM dated) y ON d.cutoff < y.cutoff
+),
 {fit("yearly", rows="past", per="cutoff")}
 SELECT cutoff AS rating_year, n AS n_train, count(*) AS n_test, {rmse("prediction")} AS rmse,
     avg((movie_id_n IS NULL OR user_id_n IS NULL)::DOUBLE) AS cold_share

@@ -21,7 +21,7 @@ CLUSTERS = 8
 def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all users into eight clusters of similar genre taste."""
     site = Site(spark, data_dir)
-    tastes = genre_tastes(spread(site.train, "user_id"), site.genre_tags)
+    tastes = genre_tastes(spread(site.train), site.genre_tags)
     return kmeans(tastes, CLUSTERS).withColumnRenamed("id", "user_id")
 
 
@@ -45,6 +45,6 @@ def cocluster_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Cluster users and movies together by what the final model misses; store the 8 by 8 ``blocks``."""
     site = Site(spark, data_dir)
     base = AdditiveModel.fit(site.train, site.genres)
-    result = cocluster(base.residuals(spread(site.train, "user_id"), site.genres), CLUSTERS)
+    result = cocluster(base.residuals(spread(site.train), site.genres), CLUSTERS)
     write_table(result.blocks, f"{output_folder(spark, output_dir)}/blocks", explained_share=result.explained)
     return result.members

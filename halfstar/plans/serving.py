@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.stars import half_stars, on_scale
+from halfstar.functions.stars import half_stars
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.lookup import LookupTable, lookup
+from halfstar.operators.merge import counted_events
 from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder, stage
 from halfstar.sources.store import current_version, write_table
@@ -44,10 +45,11 @@ def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
     site, folder = Site(spark, data_dir), output_folder(spark, output_dir)
 
     def refit() -> AdditiveModel:
-        events, _ = stage(site.read("rating_feed").where(on_scale()).dropDuplicates(["event_id"]).select(*RATING_COLUMNS))
+        events, _ = stage(counted_events(site.read("rating_feed")).select(*RATING_COLUMNS))
         return AdditiveModel.fit(site.train.unionByName(events), site.genres)
 
     old, new = concurrently(spark, [lambda: stored_model(site, folder), refit])
     after = new.save(spark, f"{folder}/model").describe()
     before = LookupTable(old.describe(), "dimension", "key_value").select("effect AS old_effect")
-    return lookup(after, before, even=True).selectExpr("dimension", "key_value", "old_effect", "effect AS new_effect", "n")
+    both = lookup(after, before, even=True)
+    return both.selectExpr("dimension", "key_value", "old_effect", "effect AS new_effect", "n")

@@ -85,7 +85,9 @@ def scored(name: str, rows: str, keys: tuple[str, ...] = THREE_KEYS, per: str =
 
     raw = "mu" + "".join(f" + coalesce(e{no}.effect, 0)" for no in range(len(keys)))
     columns = "".join(f", e{no}.effect AS {key}_effect, e{no}.n AS {key}_n" for no, key in enumerate(keys))
-    joins = "".join(f" LEFT JOIN {name}_{key} e{no} ON {matches(f'e{no}', [*shared, key])}" for no, key in enumerate(keys))
+    joins = "".join(
+        f" LEFT JOIN {name}_{key} e{no} ON {matches(f'e{no}', [*shared, key])}" for no, key in enumerate(keys)
+    )
     return f"""(
     SELECT r.*, {raw} AS raw, {limited(raw)} AS prediction{columns}
     FROM {rows} r JOIN {name}_mean m ON {matches("m", shared)}{joins}
@@ -133,7 +135,8 @@ PARSED_RATINGS = f"""parsed_ratings AS (
 )"""
 
 PARSED_MOVIES = f"""parsed_movies AS (
-    SELECT *, coalesce(fault, if(line_no < max(line_no) OVER (PARTITION BY movie_id, fault), 'superseded', NULL)) AS reason
+    SELECT *,
+        coalesce(fault, if(line_no < max(line_no) OVER (PARTITION BY movie_id, fault), 'superseded', NULL)) AS reason
     FROM (
         SELECT line_no, raw_line, {_integer("f[1]")} AS movie_id, coalesce(f[2], '') AS title,
             coalesce(f[3], '') AS genres, CASE {_shape_fault(3)} WHEN movie_id IS NULL THEN 'movie_id' END AS fault

@@ -30,7 +30,7 @@ def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None =
     Stores ``sets``, with a folder per set, and their ``set_sizes``.
     """
     folder = output_folder(spark, output_dir)
-    ratings = spread(Site(spark, data_dir).train, "user_id")
+    ratings = spread(Site(spark, data_dir).train)
     sets = write_table(split.three_way_split(ratings), f"{folder}/sets", ["set_name"])
     sizes = write_table(set_sizes(sets), f"{folder}/set_sizes")
     logger.info("Rows per set: %s", dict(sizes.collect()))

@@ -4,18 +4,20 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import rmse
 from halfstar.functions.stars import on_scale
 from halfstar.models import evaluation, tuning
 from halfstar.models.additive import AdditiveModel
+from halfstar.models.family import ModelFamily
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import spread, stack
 from halfstar.operators.split import three_way_split
 from halfstar.plans.profiles import exploration_tables
 from halfstar.plans.splits import set_sizes
-from halfstar.session import concurrently
+from halfstar.session import concurrently, once
 from halfstar.sources.delimited import MOVIE_FIELDS, RATING_FIELDS, parse_lines, read_lines
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import current_version, fingerprint, read_table, write_table
@@ -52,47 +54,56 @@ class Study:
         return self.sets.where(F.col("set_name") == set_name).drop("set_name")
 
     def holdout_score(self) -> DataFrame:
-        """Split, explore and tune, then store the final model and return its test and holdout ``scores``."""
+        """Split, explore and tune, then store the final ``model`` and return its test and holdout ``scores``."""
         train, test, holdout = map(self.rows, ("train", "test", "holdout"))
+        grids = tuning.grid_recipes(coarse=tuning.COARSE_GRID, fine=tuning.FINE_GRID)
+        family = once(lambda: ModelFamily.fit(train, [evaluation.FINAL, *grids.values()]))
 
         def scores() -> DataFrame:
-            model = self._final_model(train)
+            model = self._final_model(family)
             scored = {"test": model.predict(test), "holdout": model.predict(holdout)}
             return stack({name: evaluation.evaluate(rows) for name, rows in scored.items()}, "set_name")
 
-        curves = partial(tuning.sweep_grids, train, test, {"coarse": tuning.COARSE_GRID, "fine": tuning.FINE_GRID})
-        return self._tables({"scores": scores, "tuning_curves": curves, **exploration_tables(train, test)})["scores"]
+        stages = {
+            "scores": scores,
+            "tuning_curves": lambda: evaluation.score_recipes(family(), test, grids, tuning.GRID_LABELS, [rmse()]),
+            **exploration_tables(train, test),
+        }
+        return self._tables(stages)["scores"]
 
     def model_report(self) -> DataFrame:
         """Split, explore and tune, then return the ten-row ``model_comparison``."""
         train, test, holdout = map(self.rows, ("train", "test", "holdout"))
-        grids = {"coarse": tuning.COARSE_GRID, "finest": tuning.FINEST_GRID}
+        grids = tuning.grid_recipes(coarse=tuning.COARSE_GRID, finest=tuning.FINEST_GRID)
+        family = once(lambda: ModelFamily.fit(train, [*evaluation.COMPARED.values(), *grids.values()]))
         stages = {
-            "model_comparison": partial(evaluation.compare_models, train, test, holdout),
-            "finest_tuning_curves": partial(tuning.sweep_grids, train, test, grids),
-            "prediction_range": lambda: evaluation.summarize_predictions(self._final_model(train).predict(test)),
+            "model_comparison": lambda: evaluation.compare_models(family(), train, test, holdout),
+            "report_curves": lambda: evaluation.score_recipes(family(), test, grids, tuning.GRID_LABELS, [rmse()]),
+            "prediction_range": lambda: evaluation.summarize_predictions(self._final_model(family).predict(test)),
             **exploration_tables(train, test),
         }
         return self._tables(stages)["model_comparison"].orderBy("step")
 
     def _split(self) -> DataFrame:
-        def load(path: str, fields: Mapping[str, str], usable) -> DataFrame:
-            lines = parse_lines(spread(read_lines(self.spark, path), "raw_line"), fields)
-            return lines.select(*fields, F.when(usable, None).otherwise(F.col("raw_line")).alias("unusable_line"))
-
-        loaded = self._tables(
-            {
-                "parsed_ratings": partial(load, self.ratings_path, RATING_FIELDS, on_scale()),
-                "parsed_movies": partial(load, self.movies_path, MOVIE_FIELDS, F.isnotnull("movie_id")),
-            }
-        )
-        ratings, movies = (lines.where("unusable_line IS NULL").drop("unusable_line") for lines in loaded.values())
+        stages = {
+            "parsed_ratings": partial(self._parse, self.ratings_path, RATING_FIELDS, on_scale()),
+            "parsed_movies": partial(self._parse, self.movies_path, MOVIE_FIELDS, F.isnotnull("movie_id")),
+        }
+        parsed = self._tables(stages)
+        self._table("unusable_lines", lambda: stack({name: _unusable(rows) for name, rows in parsed.items()}, "stage"))
+        ratings, movies = (rows.where("raw_line IS NULL").drop("raw_line") for rows in parsed.values())
         return three_way_split(lookup(ratings, LookupTable(movies, "movie_id", repeats=True)))
 
-    def _final_model(self, train: DataFrame) -> AdditiveModel:
+    def _parse(self, path: str, fields: Mapping[str, str], usable: Column) -> DataFrame:
+        """A file's typed fields. Only lines that are not usable keep their ``raw_line``."""
+        lines = parse_lines(spread(read_lines(self.spark, path), "raw_line"), fields)
+        return lines.select(*fields, F.when(usable, None).otherwise(F.col("raw_line")).alias("raw_line"))
+
+    def _final_model(self, family: Callable[[], ModelFamily]) -> AdditiveModel:
+        path = f"{self.folder}/model"
         if self._is_finished("model"):
-            return AdditiveModel.load(self.spark, f"{self.folder}/model")
-        return AdditiveModel.fit(train).save(self.spark, f"{self.folder}/model", inputs_id=self.inputs_id)
+            return AdditiveModel.load(self.spark, path)
+        return AdditiveModel.from_family(family(), evaluation.FINAL).save(self.spark, path, inputs_id=self.inputs_id)
 
     def _tables(self, stages: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         return dict(zip(stages, concurrently(self.spark, (partial(self._table, *stage) for stage in stages.items()))))
@@ -108,6 +119,10 @@ class Study:
         return version is not None and version.manifest.get("inputs_id") == self.inputs_id
 
 
+def _unusable(parsed: DataFrame) -> DataFrame:
+    return parsed.select("raw_line").where("raw_line IS NOT NULL")
+
+
 def _archived_study(spark: SparkSession, data_dir: str, output_dir: str | None) -> Study:
     site, tables = Site(spark, data_dir), ("rating_lines", "movie_lines")
     paths = concurrently(spark, (partial(site.unpack, table) for table in tables))

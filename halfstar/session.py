@@ -1,7 +1,9 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,3 +51,14 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def once(compute: Callable[[], T]) -> Callable[[], T]:
+    """A function that computes its value at the first call only, however many threads ask for it."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def value() -> T:
+        with lock:
+            return remembered()
+
+    return value

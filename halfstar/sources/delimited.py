@@ -17,7 +17,7 @@ RATING_FIELDS = {"user_id": "bigint", "movie_id": "bigint", "rating": "double",
 MOVIE_FIELDS = {"movie_id": "bigint", "title": "string", "genres": "string"}
 
 LINE_SCHEMA = "raw_line STRING"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _parse_string(text: Column) -> Column:

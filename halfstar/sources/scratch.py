@@ -8,8 +8,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources.store import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
 
 
@@ -36,13 +39,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path for intermediate data, in this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove what this process has written to paths from :func:`new_folder`. Results not yet stored become unusable."""
+    files, folder = locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    files.delete(folder, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its results: the folder asked for, or else a new one."""
-    return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
+    """Where a job stores its results: the folder asked for, or else a new one in the shared folder."""
+    return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, **metrics: str) -> Materialized:

@@ -40,13 +40,13 @@ def begin_version(spark: SparkSession, path: str) -> str:
 
 def commit_version(spark: SparkSession, folder: str, manifest: dict[str, Any]) -> Version:
     """Make a fully written folder the current version."""
-    files, draft = _locate(spark, f"{folder}/{MANIFEST}.draft")
+    files, draft = locate(spark, f"{folder}/{MANIFEST}.draft")
     stream = files.create(draft)
     try:
         stream.write(json.dumps(manifest).encode())
     finally:
         stream.close()
-    if not files.rename(draft, _locate(spark, f"{folder}/{MANIFEST}")[1]):
+    if not files.rename(draft, locate(spark, f"{folder}/{MANIFEST}")[1]):
         raise OSError(f"Could not commit {folder}")
     return Version(folder, manifest)
 
@@ -54,7 +54,7 @@ def commit_version(spark: SparkSession, folder: str, manifest: dict[str, Any]) -
 def current_version(spark: SparkSession, path: str) -> Version | None:
     """The newest committed version of ``path``, if there is one."""
     for name in reversed(_version_names(spark, path)):
-        files, manifest = _locate(spark, f"{path}/{name}/{MANIFEST}")
+        files, manifest = locate(spark, f"{path}/{name}/{MANIFEST}")
         if files.exists(manifest):
             stream = files.open(manifest)
             try:
@@ -104,7 +104,7 @@ def upsert_table(changes: DataFrame, path: str, keys: Sequence[str]) -> DataFram
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A value that changes when the files at ``path`` (a file, folder or pattern) are replaced or added to."""
-    files, pattern = _locate(spark, path)
+    files, pattern = locate(spark, path)
     entries = [
         (entry.getPath().toString(), entry.getModificationTime(), files.getContentSummary(entry.getPath()).getLength())
         for entry in files.globStatus(pattern) or []
@@ -125,14 +125,14 @@ def _read_version(spark: SparkSession, version: Version) -> DataFrame:
 
 
 def _version_names(spark: SparkSession, path: str) -> list[str]:
-    files, folder = _locate(spark, path)
+    files, folder = locate(spark, path)
     if not files.exists(folder):
         return []
     names = (entry.getPath().getName() for entry in files.listStatus(folder))
     return sorted(name for name in names if VERSION_NAME.fullmatch(name))
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path behind ``path``, so that any storage Spark can write to works."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

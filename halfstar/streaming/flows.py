@@ -15,21 +15,16 @@ from halfstar.functions.metrics import mean_error, rmse, row_count
 from halfstar.functions.stars import on_scale
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import PENALTY
-from halfstar.operators.lookup import LookupTable, lookup
+from halfstar.operators.lookup import LookupTable, lookup, ways_sql
 from halfstar.operators.matrix import with_both_ids
-from halfstar.operators.merge import PAIR, latest_ratings
+from halfstar.operators.merge import PAIR, counted_events, latest_ratings
 from halfstar.operators.rows import top_per_group
 from halfstar.sources.delimited import RATING_FIELDS, parse_lines
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import current_version, read_table, upsert_table, write_table
+from halfstar.sources.store import begin_version, commit_version, current_version, read_table, upsert_table, write_table
 from halfstar.streaming.sinks import append_to, apply_batches
 
 
-def counted_events(feed: DataFrame) -> DataFrame:
-    """The feed's star ratings, each event once. There is no watermark: a repeat may come at any time."""
-    return feed.where(on_scale()).dropDuplicates(["event_id"])
-
-
 def load_lines(
     lines: DataFrame, catalog: LookupTable, like: DataFrame, path: str, quarantine_path: str, every: str | None = None
 ) -> list[StreamingQuery]:
@@ -40,7 +35,9 @@ def load_lines(
     return [append_to(kept, path, every), append_to(rejected, quarantine_path, every)]
 
 
-def track_movie_effects(feed: DataFrame, path: str, penalty: float = PENALTY, every: str | None = None) -> StreamingQuery:
+def track_movie_effects(
+    feed: DataFrame, path: str, penalty: float = PENALTY, every: str | None = None
+) -> StreamingQuery:
     """Keep each movie's ``n``, ``mean_rating`` and shrunk ``effect``.
 
     Every batch moves the overall mean and with it all effects, so the table is replaced each time.
@@ -103,31 +100,36 @@ def track_daily_chart(
 
 
 def pair_outcomes(
-    requests: DataFrame, feed: DataFrame, path: str, hours: int = 168, lanes: int = 4, every: str | None = None
+    requests: DataFrame,
+    feed: DataFrame,
+    like: tuple[DataFrame, DataFrame],
+    path: str,
+    hours: int = 168,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each request with every rating of its user and movie that is received within ``hours`` of it.
 
-    The join key includes a period of that length, so a rating meets only the requests of its own and
-    the previous period. Requests are also dealt into ``lanes``, in all of which a rating waits. Both
-    spread the state of one much requested pair over many partitions.
+    ``like`` resembles the requests and the feed. The rows of a pair that is hot in one of them are dealt
+    into lanes, in all of which the other side's rows wait. The join's state depends on these lanes, so
+    they are fixed at the first start and kept beside the checkpoint.
     """
-
-    def seconds(interval: str) -> str:
-        return f"CAST(CAST({interval} AS INTERVAL SECOND) AS DECIMAL(20, 6))"
-
-    def period(time: str) -> str:
-        since_epoch = seconds(f"{time} - TIMESTAMP_NTZ '1970-01-01'")
-        return f"bigint(floor({since_epoch} / {hours * 3600}))"
-
-    asked = with_both_ids(requests).selectExpr(
-        "*", f"{period('requested_at')} AS period", f"pmod(hash(request_id), {lanes}) AS lane"
-    )
-    rated = (
-        counted_events(with_both_ids(feed).drop("rated_at"))
-        .selectExpr("*", f"explode(sequence({period('received_at')} - 1, {period('received_at')})) AS period")
-        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    spark, lanes_path = feed.sparkSession, f"{path}_lanes"
+    lanes = current_version(spark, lanes_path)
+    if lanes is None:
+        found = {side: ways_sql(with_both_ids(rows), PAIR) for side, rows in zip(("request", "event"), like)}
+        lanes = commit_version(spark, begin_version(spark, lanes_path), found)
+
+    def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"pmod(hash({own}_id), {lanes.manifest[own]}) AS {own}_lane",
+            f"explode(sequence(0, {lanes.manifest[other]} - 1)) AS {other}_lane",
+        )
+
+    asked = in_lanes(with_both_ids(requests), "request", "event")
+    rated = in_lanes(counted_events(with_both_ids(feed).drop("rated_at")), "event", "request")
+    pairs = asked.join(rated, [*PAIR, "request_lane", "event_lane"]).where(
+        f"received_at BETWEEN requested_at AND requested_at + INTERVAL {hours} HOURS"
     )
-    in_time = f"received_at BETWEEN requested_at AND requested_at + INTERVAL {hours} HOURS"
-    wait = f"bigint(floor({seconds('received_at - requested_at')})) AS wait_seconds"
-    pairs = asked.join(rated, [*PAIR, "period", "lane"]).where(in_time)
+    wait = "bigint(CAST(received_at - requested_at AS INTERVAL SECOND)) AS wait_seconds"
     return append_to(pairs.selectExpr("request_id", "event_id", *PAIR, "rating", wait), path, every)

@@ -74,5 +74,6 @@ def stream_daily_popularity(spark: SparkSession, data_dir: str, output_dir: str
 def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair score requests with the ratings that follow within a week, in ``request_outcomes``, for live evaluation."""
     site, path = Site(spark, data_dir), f"{output_folder(spark, output_dir)}/request_outcomes"
-    flows.pair_outcomes(site.stream("score_requests"), site.stream("rating_feed"), path).awaitTermination()
+    like = (site.read("score_requests"), site.read("rating_feed"))
+    flows.pair_outcomes(site.stream("score_requests"), site.stream("rating_feed"), like, path).awaitTermination()
     return spark.read.parquet(path)

@@ -1,4 +1,4 @@
-"""A small site with every oddity that the jobs must bear. All of it, broken lines included, is made up for the tests."""
+"""A small site with every oddity that jobs must bear. All of it, broken lines too, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -15,7 +15,9 @@ ARROW_TYPES = {"BIGINT": pa.int64(), "DOUBLE": pa.float64(), "STRING": pa.string
 USERS = [None, 0, -7, 2**53, 2**53 + 1, 2**63 - 1, -(2**63), *range(1, 70)]
 LISTED_MOVIES = [0, -3, 2**62, 2**62 + 1, *range(1, 90)]
 MOVIES = [None, 500, 501, *LISTED_MOVIES[:-3]]
-GENRES = [None, "", "|", "Noir", "noir", "Noir ", "Noir|Saga", "Saga|Noir", "Saga||Saga", "Épopée", "\U0001f3ac|Noir", "～"]
+# These two sort one way by code point and the other way in UTF-16.
+FAR_LETTERS = ["\U0001f3ac", "\uff5e"]
+GENRES = [None, "", "|", "Noir", "noir", "Noir ", "Noir|Saga", "Saga|Noir", "Saga||Saga", "Épopée", *FAR_LETTERS]
 BAD_RATINGS = [None, float("nan"), float("inf"), -1.0, -0.0, 0.25, 2.25, 3.7, 5.5]
 YEAR = 365 * 86400
 ODD_TIMES = [None, 0, -13, YEAR - 1, YEAR, 2**31, 4102444799, 4102444800, 2**63 - 1, -(2**63)]
@@ -24,7 +26,7 @@ ODD_TIMES = [None, 0, -13, YEAR - 1, YEAR, 2**31, 4102444799, 4102444800, 2**63
 START = datetime(2025, 3, 9, 1, 30)
 
 BROKEN_RATING_LINES = [
-    "﻿1::2::3::4",
+    "\ufeff1::2::3::4",
     "",
     " \t ",
     "user::movie::rating::time",
@@ -59,16 +61,15 @@ BROKEN_MOVIE_LINES = [
     "13::::",
     "1::Again::Saga",
     "1::Again::Saga",
-    "1::\U0001f3ac::Noir",
-    "1::～::Noir",
+    *(f"1::{letter}::Noir" for letter in FAR_LETTERS),
     "900::New::Noir",
 ]
 
 
 def write_site_table(folder: Path, name: str, rows: list[tuple], file_name: str | None = None) -> None:
     """Write rows in the layout of the site table ``name``."""
-    columns = [declaration.split() for declaration in SCHEMAS[name].split(", ")]
-    table = pa.table({column: pa.array([row[no] for row in rows], ARROW_TYPES[kind]) for no, (column, kind) in enumerate(columns)})
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, folder / (file_name or f"{name}.parquet"))
 
@@ -82,17 +83,17 @@ def awkward_tables() -> dict[str, list[tuple]]:
         movie = 1 if chance.random() < 0.3 else chance.choice(movies)
         lean = (user or 0) % 3 + (movie or 0) % 4 * 2 + chance.randint(-2, 3)
         stars = chance.choice(BAD_RATINGS) if chance.random() < 0.05 else STAR_SCALE[min(max(lean, 0), 9)]
-        time = chance.choice(ODD_TIMES) if chance.random() < 0.1 else 50 * YEAR + chance.randrange(30) * (YEAR // 10 + 1)
+        time = chance.choice(ODD_TIMES if chance.random() < 0.1 else range(50 * YEAR, 53 * YEAR, YEAR // 10 + 1))
         return user, movie, stars, time
 
+    def moment() -> datetime:
+        return START + timedelta(hours=12 * chance.randrange(40))
+
     def shuffled(rows: list) -> list:
         return chance.sample(rows, len(rows))
 
     newcomers = (USERS + [1000, 1001], MOVIES + LISTED_MOVIES[-2:] + [777])
-    events = [
-        (no, *rating(*newcomers), START + timedelta(hours=12 * chance.randrange(40), microseconds=chance.randint(-1, 1)))
-        for no in range(300)
-    ]
+    events = [(no, *rating(*newcomers), moment() + timedelta(microseconds=chance.randint(-1, 1))) for no in range(300)]
     rating_lines = ["::".join("" if value is None else str(value) for value in rating(*newcomers)) for _ in range(700)]
     movie_lines = [f"{movie}::Film {movie}::{chance.choice(GENRES) or ''}" for movie in LISTED_MOVIES[:60]]
     history = [rating(USERS, MOVIES) for _ in range(1500)] + [rating(USERS[:20], MOVIES[:20]) for _ in range(900)]
@@ -100,13 +101,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "ratings": shuffled(history + [(9, 2, 4.0, 51 * YEAR)] * 1200),
         "test_ratings": [rating(*newcomers) for _ in range(400)] + [(9, 2, 3.5, None)] * 30,
         "holdout_ratings": [rating(*newcomers) for _ in range(400)] + [(1000, 777, None, None)] * 3,
-        "movies": [(movie, chance.choice([None, "", f"Film {movie}"]), chance.choice(GENRES)) for movie in LISTED_MOVIES],
+        "movies": [(no, chance.choice([None, "", f"Film {no}"]), chance.choice(GENRES)) for no in LISTED_MOVIES],
         "rating_lines": list(enumerate(BROKEN_RATING_LINES + rating_lines + ["3::1::4::1600000000"] * 200)),
         "movie_lines": shuffled([(3 * no, line) for no, line in enumerate(movie_lines + BROKEN_MOVIE_LINES)]),
         "rating_feed": shuffled(events + events[:40] + events[:1] * 100),
-        "score_requests": [
-            (no, *rating(*newcomers)[:2], START + timedelta(hours=12 * chance.randrange(40))) for no in range(300)
-        ],
+        "score_requests": [(no, *rating(*newcomers)[:2], moment()) for no in range(300)],
     }
 
 

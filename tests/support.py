@@ -55,11 +55,13 @@ def plan_of(rows: DataFrame) -> str:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal column names, types and rows, in any row order; fractions within ``tolerance``."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     fractions = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in fractions]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + fractions]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + fractions]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in fractions:

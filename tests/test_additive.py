@@ -81,10 +81,11 @@ def test_model_without_keys_predicts_the_mean(train, held_out):
 
 def test_models_fitted_together_equal_those_fitted_alone(train, held_out, genres):
     orders = list(permutations(EFFECT_ORDER))[::2]
-    recipes = [Recipe.of(order, penalty, where) for order in orders for penalty, where in ((0, "true"), (2, "user_id > 1"))]
+    recipes = [recipe for order in orders for recipe in (Recipe.of(order), Recipe.of(order, 2, "user_id > 1"))]
     together = ModelFamily.fit(train, recipes, genres).predict_each(held_out, recipes, genres).checkpoint()
     for no, recipe in enumerate(recipes):
-        alone = AdditiveModel.fit(lookup(train.where(recipe.where), genres), None, [*dict(recipe.stages)], recipe.penalty)
+        subset = lookup(train.where(recipe.where), genres)
+        alone = AdditiveModel.fit(subset, keys=[key for key, _ in recipe.stages], penalty=recipe.penalty)
         expected = in_test_order(alone.predict(held_out, genres), "raw_prediction")
         assert in_test_order(together.where(f"model_no = {no}")) == pytest.approx(expected)
 
@@ -139,7 +140,8 @@ def test_estimator_can_be_tuned_by_spark(spark):
     rows = spark.range(200).selectExpr("id % 4 AS shelf", "1D + id % 4 AS rating")
     estimator = AdditiveEffects(keyCols=["shelf"])
     grid = ParamGridBuilder().addGrid(estimator.penalty, [50, 0]).build()
-    search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=RegressionEvaluator(labelCol="rating"))
+    evaluator = RegressionEvaluator(labelCol="rating")
+    search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator)
     assert search.fit(rows).bestModel.fitted.penalty == 0
 
 

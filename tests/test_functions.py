@@ -23,7 +23,8 @@ def apply(spark, function, values, kind="DOUBLE"):
     [
         (half_stars, {-0.4: 0, 0.25: 0, 0.75: 1, 3.25: 3, 3.26: 3.5, 3.74: 3.5, 3.75: 4, 4.75: 5, 5.6: 5, None: None}),
         (half_stars, {3.25 + 9e-10: 3, 3.25 + 2e-9: 3.5, 3.75 - 9e-10: 4, 3.75 - 2e-9: 3.5, 2.5: 2.5, 3.5: 3.5}),
-        (whole_stars, {0.5: 1, 1.5: 2, 2.5: 2, 2.5 + 9e-10: 2, 2.51: 3, 3.0: 3, 3.5 - 9e-10: 4, 4.5: 4, 9.0: 5, None: None}),
+        (whole_stars, {0.5: 1, 1.5: 2, 2.5: 2, 2.51: 3, 3.0: 3, 4.5: 4, 9.0: 5, None: None}),
+        (whole_stars, {2.5 + 9e-10: 2, 2.5 + 2e-9: 3, 3.5 - 9e-10: 4, 3.5 - 2e-9: 3}),
         (clamp, {0.2: 0.5, 0.5: 0.5, 3.3: 3.3, 5.4: 5, None: None}),
         (on_scale, {0.5: True, 5.0: True, 0.0: False, 2.25: False, 5.5: False, math.nan: False, None: None}),
     ],
@@ -62,7 +63,8 @@ def test_integers_are_exact_to_64_bits(spark):
         "9223372036854775807": 2**63 - 1,
         "-9.223372036854775808e18": -(2**63),
         **dict.fromkeys(["9223372036854775808", "1e19", "1e" + "9" * 400, "9" * 5000], None),
-        **dict.fromkeys([None, "", ".", "-", "e5", "1e", "NA", "3,5", "4f", "0x1F", '"4"', "４", "1 2", "4\n", "\x0b4"], None),
+        **dict.fromkeys([None, "", ".", "-", "e5", "1e", "NA", "3,5", "4f", "0x1F"], None),
+        **dict.fromkeys(['"4"', "４", "1 2", "4\n", "\x0b4"], None),
     }
     assert apply(spark, parse_long(F.col("x")), cases, "STRING") == list(cases.values())
 
@@ -76,7 +78,8 @@ def test_only_plain_finite_decimals_are_doubles(spark):
 @hypothesis_settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(
-        st.text("019+-.e ", max_size=6) | st.from_regex(r"[+-]?[0-9]{0,21}\.?[0-9]{0,21}(e-?[0-9]{1,2})?", fullmatch=True),
+        st.text("019+-.e ", max_size=6)
+        | st.from_regex(r"[+-]?[0-9]{0,21}\.?[0-9]{0,21}(e-?[0-9]{1,2})?", fullmatch=True),
         min_size=30,
         max_size=60,
     )

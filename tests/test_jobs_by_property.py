@@ -7,18 +7,28 @@ import pandas as pd
 import pytest
 
 from halfstar.functions.stars import STAR_SCALE
-from halfstar.plans import diagnostics, effects, penalties, profiles, recommendations, refinements, scores, segments, splits
+from halfstar.plans import (
+    diagnostics,
+    effects,
+    penalties,
+    profiles,
+    recommendations,
+    refinements,
+    scores,
+    segments,
+    splits,
+)
 from halfstar.plans.profiles_sql import GROUP_RATING_STATS
 from halfstar.plans.shared_sql import BOTH_IDS, FINAL_MODEL, ON_SCALE, RATED_ON, SETS, TAGS, scored
 from halfstar.sources.store import read_table
 from tests.support import assert_same_rows, query, run_sql, sample_dir
 
 PENALTY = 4.755
-DIMENSIONS = ("movie", "user", "genres")
+DIMENSIONS = {"movie": "movie_id", "user": "user_id", "genres": "genres"}
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 # Keys as text with a mark for null, because pandas would round 64-bit ids that sit beside nulls.
-KEYS = "coalesce(movie_id::VARCHAR, '?') AS movie, coalesce(user_id::VARCHAR, '?') AS user, coalesce(genres, '?') AS genres"
+KEYS = ", ".join(f"coalesce({column}::VARCHAR, '?') AS {name}" for name, column in DIMENSIONS.items())
 
 
 @pytest.fixture
@@ -99,16 +109,16 @@ def test_stratified_split_fills_each_quota_without_favor(spark, site):
 
 
 def test_dense_core_equals_plain_peeling(spark, site):
-    cells = query(site, f"SELECT DISTINCT user_id AS user, movie_id AS movie FROM ratings WHERE {BOTH_IDS} AND {ON_SCALE}")
+    cells = query(site, f"SELECT DISTINCT user_id, movie_id FROM ratings WHERE {BOTH_IDS} AND {ON_SCALE}")
     core, size = cells, None
-    while size != (size := len(core)):
-        core = core[(core.groupby("user").movie.transform("size") >= 10) & (core.groupby("movie").user.transform("size") >= 10)]
-    expected = {
-        (side, member, pairs, all_pairs[member])
-        for side in ("user", "movie")
-        for all_pairs in [cells[side].value_counts()]
-        for member, pairs in core[side].value_counts().items()
-    }
+    while size != len(core):
+        size = len(core)
+        for key in cells.columns:
+            core = core[core.groupby(key)[key].transform("size") >= 10]
+    expected = []
+    for side in ("user", "movie"):
+        inside, overall = (pairs[f"{side}_id"].value_counts() for pairs in (core, cells))
+        expected += [(side, member, pairs, overall[member]) for member, pairs in inside.items()]
     assert expected
     assert sorted(map(tuple, profiles.dense_rating_core(spark, site).collect())) == sorted(expected)
 
@@ -155,7 +165,8 @@ def test_no_penalty_beats_the_optimum(spark, site):
     def error(penalty: float) -> float:
         left = np.concatenate([train.rating, test.rating]) - train.rating.mean()
         for code in codes:
-            totals, sizes = (np.bincount(code[: len(train)], weights, code.max() + 1) for weights in (left[: len(train)], None))
+            totals = np.bincount(code[: len(train)], left[: len(train)], minlength=code.max() + 1)
+            sizes = np.bincount(code[: len(train)], minlength=code.max() + 1)
             left -= (totals / np.maximum(sizes + penalty, 1))[code]
         return root_mean_square(left[len(train) :])
 
@@ -238,7 +249,8 @@ def test_refined_model_beats_the_additive_one(spark, sample, job):
     assert_test_rows_unchanged(sample, result)
     rows, additive = result.to_pandas(), keyed(sample, "test")
     assert (rows.groupby(["user_id", "movie_id"], dropna=False).prediction.nunique() == 1).all()
-    assert root_mean_square(rows.prediction - rows.rating) <= 0.98 * root_mean_square(additive.prediction - additive.rating)
+    error, additive_error = (root_mean_square(table.prediction - table.rating) for table in (rows, additive))
+    assert error <= 0.98 * additive_error
 
 
 @pytest.mark.parametrize("job", [refinements.factor_model, refinements.neighbor_model])

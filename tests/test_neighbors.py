@@ -146,10 +146,12 @@ def test_nearest_neighbors_through_several_levels_and_tiles(spark, monkeypatch):
 
 def test_few_points_are_all_neighbors(spark):
     found = nearest.nearest_neighbors(points_of(spark, np.array([[0.0], [1.0], [3.0]])))
-    assert sorted(found.collect()) == [(0, 1, 1, 1), (0, 2, 2, 3), (1, 1, 0, 1), (1, 2, 2, 2), (2, 1, 1, 2), (2, 2, 0, 3)]
+    expected = [(0, 1, 1, 1), (0, 2, 2, 3), (1, 1, 0, 1), (1, 2, 2, 2), (2, 1, 1, 2), (2, 2, 0, 3)]
+    assert sorted(found.collect()) == expected
 
 
 def test_fewer_distinct_points_than_clusters(spark):
-    result = kmeans(points_of(spark, np.array([[0.0, 1.0], [2.0, 0.0], [0.0, 1.0]])), clusters=8).orderBy("id").collect()
+    points = points_of(spark, np.array([[0.0, 1.0], [2.0, 0.0], [0.0, 1.0]]))
+    result = kmeans(points, clusters=8).orderBy("id").collect()
     assert [row.distance for row in result] == [0, 0, 0]
     assert result[0].cluster_no == result[2].cluster_no != result[1].cluster_no

@@ -19,7 +19,8 @@ def test_median_averages_the_middle_and_skips_what_is_not_finite(spark):
 def test_median_of_many_values_is_exact_after_narrowing(spark, monkeypatch, by):
     monkeypatch.setattr(profile, "MAX_MEDIAN_VALUES", 3)
     random = np.random.default_rng(1)
-    groups = {"even": random.normal(size=2000), None: random.normal(size=1001), "hot": [0.0] * 500 + [*random.random(500)]}
+    half_zeros = [0.0] * 500 + [*random.random(500)]
+    groups = {"even": random.normal(size=2000), None: random.normal(size=1001), "hot": half_zeros}
     values = frame(spark, [(kind, float(x)) for kind, group in groups.items() for x in group], "kind STRING, x DOUBLE")
     expected = {(kind,): group for kind, group in groups.items()} if by else {(): np.concatenate([*groups.values()])}
     result = {row[: len(by)]: row[len(by) :] for row in profile.summarize(values, "x", by).collect()}
@@ -51,7 +52,8 @@ def test_popularity_ties_go_by_key_with_null_last(spark):
 
 
 def test_frequent_keys_are_not_missed_among_many_rare_ones(spark):
-    rows = spark.range(0, 20_000, numPartitions=7).selectExpr("CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS k")
+    two_frequent = "CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS k"
+    rows = spark.range(0, 20_000, numPartitions=7).selectExpr(two_frequent)
     counts = dict(frequent_key_counts(rows, "k", share=0.02).collect())
     assert (counts[None], counts[-1]) == (400, 400)
     assert len(counts) <= 100

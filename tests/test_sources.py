@@ -48,7 +48,7 @@ def test_separator_is_literal(spark, tmp_path):
 
 
 def test_lines_survive_a_round_trip(spark, tmp_path):
-    lines = frame(spark, [("﻿first",), ("",), (" \t",), ("﻿later",), ("\0\x85 ",)], "raw_line STRING")
+    lines = frame(spark, [("\ufefffirst",), ("",), (" \t",), ("\ufefflater",), ("\0\x85 ",)], "raw_line STRING")
     write_lines(lines.coalesce(1), f"{tmp_path}/lines")
     assert bag(read_lines(spark, f"{tmp_path}/lines")) == bag(lines)
 

@@ -40,8 +40,8 @@ def test_draw_depends_on_the_seed_but_not_on_row_order(spark, awkward_dir):
 
 
 def test_further_counting_passes_give_the_same_sets(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(split, "PASS_BITS", (1, 3, 4, 40))
-    monkeypatch.setattr(split, "MAX_BORDER_ROWS", 0)
+    monkeypatch.setattr(split, "LEAD_DIGITS", 0)
+    monkeypatch.setattr(split, "DIGITS_PER_PASS", 1)
     sets = split.three_way_split(Site(spark, awkward_dir).read("ratings"))
     assert_same_rows(sets.toArrow(), run_sql(awkward_dir, THREE_WAY_SPLIT))
 

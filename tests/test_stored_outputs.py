@@ -32,7 +32,9 @@ def test_loading_again_adds_no_rows(spark, awkward_dir, tmp_path):
     assert bag(read_table(spark, f"{tmp_path}/movies")) == first
 
 
-@pytest.mark.parametrize("job, kind", [(ingest.quarantine_rating_lines, "rating"), (ingest.quarantine_movie_lines, "movie")])
+@pytest.mark.parametrize(
+    "job, kind", [(ingest.quarantine_rating_lines, "rating"), (ingest.quarantine_movie_lines, "movie")]
+)
 def test_accepted_and_quarantined_lines_add_up(spark, awkward_dir, tmp_path, job, kind):
     job(spark, awkward_dir, str(tmp_path))
     accepted, quarantined = (read_table(spark, f"{tmp_path}/{name}_{kind}s") for name in ("accepted", "quarantined"))
@@ -68,7 +70,8 @@ def test_report_tables_agree_with_its_summary(spark, awkward_dir, tmp_path):
     tables = {name: read_table(spark, f"{tmp_path}/{name}").toPandas() for name in versions(spark, tmp_path)}
     general = summary[profiles.RATINGS_DESCRIPTION]
     keys = {name: summary[description].test_n for name, description in profiles.COUNT_DESCRIPTIONS.items()}
-    assert tables["columns"].groupby("set_name").n_rows.max().to_dict() == {"train": general.train_n, "test": general.test_n}
+    sizes = tables["columns"].groupby("set_name").n_rows.max().to_dict()
+    assert sizes == {"train": general.train_n, "test": general.test_n}
     assert tables["rating_histogram"].n.sum() == general.test_n
     assert tables["mean_histograms"].groupby("dimension").n.sum().to_dict() == keys
     assert tables["popularity_curves"].groupby("dimension").nr.max().to_dict() == keys
