@@ -1,6 +1,6 @@
 """Approximate nearest neighbors of every point, by an inverted file that is itself a DataFrame.
 
-Space is cut into cells by k-means, level by level, until a cell holds a few hundred points. Each
+Space is cut into cells by k-means, level by level, until a cell holds about ``CELL_SIZE`` points. Each
 point follows its nearest cells down the levels and is compared with the members of those it ends in.
 """
 
@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import top_per_group
-from halfstar.operators.vectors import Points, local_kmeans, remoteness, to_lists, to_matrix
+from halfstar.operators.vectors import Points, local_kmeans, to_lists, to_matrix
 from halfstar.session import task_count
 from halfstar.sources.scratch import materialize, stage
 
-CELL_SIZE = 500
-MAX_BRANCHES = 256
+CELL_SIZE = 1_200
+MAX_BRANCHES = 512
+MAX_PROBES = 128
 TRAINING_POINTS_PER_BRANCH = 40
 
 # A cell with more seekers or members than this is cut into tiles, each a task's worth of work.
-TILE_SEEKERS = 10_000
-TILE_MEMBERS = 5_000
-SEEKERS_PER_PRODUCT = 1_000
+TILE_SEEKERS = 8_000
+TILE_MEMBERS = 3_000
+SEEKERS_PER_PRODUCT = 128
 
 VECTOR = ("id", "axes", "coordinates")
 
@@ -33,23 +34,32 @@ def nearest_neighbors(points: Points, count: int = 10, probes: int | None = None
     """``id``, ``nr``, ``other_id`` and the true Euclidean ``distance`` of about the ``count`` nearest others.
 
     ``probes`` is the number of cells searched per point. By default it grows with the number of cells,
-    so as to keep finding more than nine in ten of the true neighbors.
+    so as to keep finding about nine in ten of the true neighbors in some twenty dimensions.
     """
-    cells = max(1.0, points.count / CELL_SIZE)
-    levels = math.ceil(math.log(cells, MAX_BRANCHES))
-    probes = probes or max(count + 1, math.ceil(2 * cells**0.4) if cells < 4096 else 5 * math.ceil(math.log2(cells)))
+    cells = points.count / CELL_SIZE
+    probes = probes or max(count + 1, min(math.ceil(2.25 * cells**0.4), MAX_PROBES))
+    levels = math.ceil(math.log(cells, MAX_BRANCHES)) if cells > probes else 0
 
     vectors = points.frame.select(*VECTOR)
-    seekers = vectors.selectExpr("*", "0L AS cell", "1 AS nr")
+    seekers, search = vectors.selectExpr("*", "array(0L) AS cells"), _search_home
     for _ in range(levels):
-        centers, _ = materialize(_split_cells(seekers.where("nr = 1"), math.ceil(cells ** (1 / levels)), points.width))
-        routes = _search(seekers, centers, probes, points.width, others_only=False)
-        seekers, _ = stage(routes.selectExpr("id", "other_id AS cell", "nr").join(vectors, "id"))
+        centers, _ = materialize(_split_cells(_at_home(seekers), math.ceil(cells ** (1 / levels)), points.width))
+        routes = search(seekers, centers, probes, points.width).groupBy("id")
+        nearest_first = F.expr("sort_array(collect_list(struct(nr, other_id))).other_id AS cells")
+        seekers, search = stage(vectors.join(routes.agg(nearest_first), "id")).frame, _search_everywhere
 
-    # Of many equal points, count + 1 are enough to be everybody's neighbors.
-    members = top_per_group(seekers.where("nr = 1"), ["cell", "axes", "coordinates"], ["id"], count + 1)
-    found = _search(seekers, materialize(members).frame, count, points.width, others_only=True)
-    return found.select("id", "nr", "other_id", "distance")
+    # One more than asked for is sought, as a point finds itself. So many of a set of equal points are enough.
+    members, _ = stage(top_per_group(_at_home(seekers), ["cell", "axes", "coordinates"], ["id"], count + 1))
+    others = search(seekers, members, count + 1, points.width).where("id != other_id")
+    return _closest(others, count).select("id", "nr", "other_id", "distance")
+
+
+def _at_home(seekers: DataFrame) -> DataFrame:
+    return seekers.selectExpr(*VECTOR, "cells[0] AS cell")
+
+
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs, ["id"], ["distance", "other_id"], count)
 
 
 def _split_cells(members: DataFrame, branches: int, width: int) -> DataFrame:
@@ -66,35 +76,60 @@ def _split_cells(members: DataFrame, branches: int, width: int) -> DataFrame:
     return centers.selectExpr("*", "xxhash64(cell, coordinates) AS id", f"sequence(0, {width - 1}) AS axes")
 
 
-def _search(seekers: DataFrame, members: DataFrame, count: int, width: int, others_only: bool) -> DataFrame:
-    """For each seeker id, exactly the ``count`` nearest members of the cells that it is listed under."""
+def _search_home(seekers: DataFrame, members: DataFrame, count: int, width: int) -> DataFrame:
+    """Each seeker's ``count`` nearest members in the first of its ``cells``."""
+    return _closest(_compare(_at_home(seekers).withColumn("radius", F.lit(math.inf)), members, count, width), count)
+
+
+def _search_everywhere(seekers: DataFrame, members: DataFrame, count: int, width: int) -> DataFrame:
+    """Each seeker's ``count`` nearest members in all its ``cells``. Later cells report only what beats the first."""
+    at_home, _ = stage(_search_home(seekers, members, count, width))
+    bounded = seekers.join(at_home.where(f"nr = {count}"), "id", "left").selectExpr(
+        *VECTOR, "coalesce(distance, double('inf')) AS radius", "explode(slice(cells, 2, size(cells))) AS cell"
+    )
+    return _closest(at_home.drop("nr").union(_compare(bounded, members, count, width)), count)
 
-    def compare(table: pa.Table) -> pa.Table:
-        seeks = table["seeks"].to_numpy()
-        ids, matrix = table["id"].to_numpy(), to_matrix(table, width)
-        candidates = np.flatnonzero(~seeks)
-        candidates = candidates[np.argsort(ids[candidates])]
-        wanted = min(count + others_only, len(candidates))
-        found = []
-        for own in np.array_split(np.flatnonzero(seeks), 1 + seeks.sum() // SEEKERS_PER_PRODUCT):
-            order = np.argpartition(remoteness(matrix[own], matrix[candidates]), wanted - 1, axis=1)
-            near, own = candidates[order[:, :wanted]].ravel(), own.repeat(wanted)
-            found.append((ids[own], ids[near], np.linalg.norm(matrix[own] - matrix[near], axis=1)))
-        return pa.table(dict(zip(("id", "other_id", "distance"), map(np.concatenate, zip(*found)))))
 
-    both = seekers.selectExpr("cell", *VECTOR, "true AS seeks").union(members.selectExpr("cell", *VECTOR, "false"))
+def _compare(seekers: DataFrame, members: DataFrame, count: int, width: int) -> DataFrame:
+    """Pairs that include each seeker's ``count`` nearest members of its ``cell`` within its ``radius``."""
+    both = seekers.select("cell", *VECTOR, "radius").union(members.selectExpr("cell", *VECTOR, "NULL"))
     shapes = both.groupBy("cell").agg(
-        F.expr(f"greatest(1, ceil(count_if(seeks) / {TILE_SEEKERS})) AS lanes"),
-        F.expr(f"greatest(1, ceil(count_if(NOT seeks) / {TILE_MEMBERS})) AS shards"),
+        F.expr(f"greatest(1, ceil(count(radius) / {TILE_SEEKERS})) AS lanes"),
+        F.expr(f"greatest(1, ceil(count_if(radius IS NULL) / {TILE_MEMBERS})) AS shards"),
     )
     along = "sequence(pmod(hash(id), lanes) * shards, (pmod(hash(id), lanes) + 1) * shards - 1)"
     down = "sequence(pmod(hash(id), shards), lanes * shards - 1, shards)"
     tiled = lookup(both, LookupTable.materialize(shapes, "cell")).selectExpr(
-        *both.columns, f"explode(if(seeks, {along}, {down})) AS tile"
+        *both.columns, f"explode(if(radius IS NULL, {down}, {along})) AS tile"
     )
-    # Tiles are costly for their size in bytes, so their partitions must not be merged as small.
     tiles = tiled.repartition(task_count(both.sparkSession), "cell", "tile").groupBy("cell", "tile")
-    found = tiles.applyInArrow(compare, "id BIGINT, other_id BIGINT, distance DOUBLE")
-    if others_only:
-        found = found.where("id != other_id")
-    return top_per_group(found, ["id"], ["distance", "other_id"], count)
+    return tiles.applyInArrow(
+        lambda tile: _compare_tile(tile, count, width), "id BIGINT, other_id BIGINT, distance DOUBLE"
+    )
+
+
+def _compare_tile(tile: pa.Table, count: int, width: int) -> pa.Table:
+    """Pairs are chosen in single precision, and their distances then taken in double precision."""
+    ids, radius, matrix = tile["id"].to_numpy(), tile["radius"].to_numpy(), to_matrix(tile, width)
+    matrix = matrix[:, matrix.any(axis=0)]
+    seekers, members = np.flatnonzero(~np.isnan(radius)), np.flatnonzero(np.isnan(radius))
+
+    # A product of these is the squared distance less the seeker's squared length.
+    squares = np.square(matrix).sum(axis=1)
+    left = np.column_stack([matrix, np.ones(len(matrix))]).astype(np.float32)
+    right = np.column_stack([-2 * matrix, squares])[members].T.astype(np.float32)
+
+    pairs = [(seekers[:0], members[:0])]
+    for start in range(0, len(seekers) if len(members) else 0, SEEKERS_PER_PRODUCT):
+        own = seekers[start : start + SEEKERS_PER_PRODUCT]
+        products, limits = left[own] @ right, (np.square(radius[own]) - squares[own]).astype(np.float32)
+        is_near = products <= limits[:, None]
+        crowded = np.count_nonzero(is_near, axis=1) > count
+        if crowded.any():
+            is_near[crowded] = products[crowded] <= np.partition(products[crowded], count - 1)[:, count - 1, None]
+        rows, columns = np.divmod(np.flatnonzero(is_near), len(members))
+        pairs.append((own[rows], members[columns]))
+
+    own, other = map(np.concatenate, zip(*pairs))
+    distances = np.linalg.norm(matrix[own] - matrix[other], axis=1)
+    return pa.table({"id": ids[own], "other_id": ids[other], "distance": distances})

@@ -50,15 +50,21 @@ def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> tuple
     return np.bincount(labels, minlength=clusters), sums
 
 
-def local_kmeans(points: np.ndarray, clusters: int, seed: int, max_steps: int) -> np.ndarray:
-    """Centers for a bounded set of points, by k-means++ and Lloyd's steps. Each is the nearest to some point."""
-    random = np.random.default_rng(seed)
+def _spread_out_centers(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few points drawn by squared distance, the one that helps most becomes a center."""
     centers = [points[random.integers(len(points))]]
-    gaps = np.square(points - centers[0]).sum(axis=1)
+    lengths, gaps = np.square(points).sum(axis=1, keepdims=True), np.square(points - centers[0]).sum(axis=1)
     while len(centers) < clusters and gaps.any():
-        centers.append(points[random.choice(len(points), p=gaps / gaps.sum())])
+        drawn = points[random.choice(len(points), size=4, p=gaps / gaps.sum())]
+        losses = np.minimum(gaps[:, None], lengths + remoteness(points, drawn)).sum(axis=0)
+        centers.append(drawn[losses.argmin()])
         gaps = np.minimum(gaps, np.square(points - centers[-1]).sum(axis=1))
-    centers = np.array(centers)
+    return np.array(centers)
+
+
+def local_kmeans(points: np.ndarray, clusters: int, seed: int, max_steps: int) -> np.ndarray:
+    """Centers for a bounded set of points, by Lloyd's steps. Each center is the nearest to some point."""
+    centers = _spread_out_centers(points, clusters, np.random.default_rng(seed))
     labels = remoteness(points, centers).argmin(axis=1)
     for _ in range(max_steps):
         sizes, sums = cluster_sums(points, labels, len(centers))
