@@ -24,6 +24,7 @@ MAX_PARTITION_HASH_BYTES = 128 * 1024 * 1024
 # Hot keys are spotted in a sample. It only decides where rows are sent, never which are kept.
 PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 2000
+ONE_WAY = "1"
 
 
 class LookupTable:
@@ -76,20 +77,20 @@ def lookup(
     costly. ``even`` skips the search when no key can be hot, as after grouping by it.
     """
     like = rows if like is None else like
-    ways: dict[str, str] = {}
+    spreads: dict[str, str] = {}
     for position, table in enumerate(tables):
         right, keys, strategy = table.frame, table.keys, _strategy(table)
-        if strategy != "broadcast" and not even:
-            salt = f"_{'_'.join(keys)}_salt"
-            if salt not in ways:
-                keyed = like if set(keys) <= set(like.columns) else lookup(like, *tables[:position])
-                ways[salt] = ways_sql(keyed, keys)
-                # The source partition is the same when a task is retried, and tells copies apart.
-                rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {ways[salt]}) AS `{salt}`")
-            right = right.selectExpr("*", f"explode(sequence(0, {ways[salt]} - 1)) AS `{salt}`")
+        salt = f"_{'_'.join(keys)}_salt"
+        if strategy != "broadcast" and not even and salt not in spreads:
+            keyed = like if set(keys) <= set(like.columns) else lookup(like, *tables[:position])
+            spreads[salt] = ways_sql(keyed, keys)
+            # The source partition is the same when a task is retried, and tells copies apart.
+            rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {spreads[salt]}) AS `{salt}`")
+        if strategy != "broadcast" and spreads.get(salt, ONE_WAY) != ONE_WAY:
+            right = right.selectExpr("*", f"explode(sequence(0, {spreads[salt]} - 1)) AS `{salt}`")
             keys = (*keys, salt)
         rows = _null_safe_join(rows, right.hint(strategy), keys, how)
-    return rows.drop(*ways) if ways else rows
+    return rows.drop(*spreads) if spreads else rows
 
 
 def _strategy(table: LookupTable) -> str:
@@ -107,7 +108,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:
-    """SQL for the number of partitions to spread a key over: a power of two, and 1 unless it is hot."""
+    """SQL for the number of ways to split a key's rows: 1 unless they would fill half a partition.
+
+    A hot key is split, by a power of two, into parts of at most a quarter of a partition.
+    """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     probe = rows.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=1)
     counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
@@ -117,7 +121,7 @@ def ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:
         if 2 * count > rows_per_partition:
             hot_keys[2 ** math.ceil(math.log2(4 * count / rows_per_partition))].append(f"{value}L")
     cases = " ".join(f"WHEN {key_hash} IN ({', '.join(values)}) THEN {ways}" for ways, values in hot_keys.items())
-    return f"(CASE {cases} ELSE 1 END)" if cases else "1"
+    return f"(CASE {cases} ELSE 1 END)" if cases else ONE_WAY
 
 
 def _size_sql(schema: StructType) -> str:

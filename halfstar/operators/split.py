@@ -144,32 +144,32 @@ def _draw(rows: DataFrame, lot: Column, lead: str, ties: Sequence[str], share: F
     if not cells:
         return rows.selectExpr("*", "0 AS stratum", "false AS drawn")
 
-    rating_counts: Counter = Counter()
-    for rating, _, count in cells:
-        rating_counts[rating] += count
-    breaks = quartile_breaks(rating_counts)
-    strata = _tally((bisect_left(breaks, rating), digits, count) for rating, digits, count in cells)
-    borders = {no: _find_border(counts, math.ceil(share * counts.total())) for no, counts in strata.items()}
-    stratum_of = [bisect_left(breaks, stars) for stars in STAR_SCALE]
-    rows = rows.withColumn("stratum", _by_rating(stratum_of))
-
-    def per_stratum(field: str) -> Column:
-        return _by_rating([getattr(borders[no], field) if no in borders else None for no in stratum_of])
-
-    own, limit = F.col(lead), per_stratum("digits")
-    borders = _narrow(rows.where(own == limit).groupBy("stratum", lot.alias("lot")).agg(row_count()), borders)
-    last_lot = per_stratum("digits")
-    settled = rows.withColumn("drawn", F.when(own == limit, lot <= last_lot).otherwise(own < limit))
-    if all(border.quota == border.rows for border in borders.values()):
+    breaks = quartile_breaks({rating: counts.total() for rating, counts in _tally(cells).items()})
+    stratum_of = {stars: bisect_left(breaks, stars) for stars in STAR_SCALE}
+    rows = rows.withColumn("stratum", _by_rating(stratum_of.values()))
+
+    def per_row(borders: Mapping[int, _Border], field: str) -> Column:
+        return _by_rating(getattr(borders[no], field) if no in borders else None for no in stratum_of.values())
+
+    strata = _tally((stratum_of[rating], digits, count) for rating, digits, count in cells)
+    coarse = {no: _find_border(counts, math.ceil(share * counts.total())) for no, counts in strata.items()}
+    last_lead = per_row(coarse, "digits")
+    is_close = F.col(lead) == last_lead
+    exact = _narrow(rows.where(is_close).groupBy("stratum", lot.alias("lot")).agg(row_count()), coarse)
+    last_lot = per_row(exact, "digits")
+    settled = rows.withColumn("drawn", F.when(is_close, lot <= last_lot).otherwise(F.col(lead) < last_lead))
+    if all(border.quota == border.rows for border in exact.values()):
         return settled
+    is_tied = F.when(is_close, lot == last_lot).otherwise(False)
+    return settled.where(~is_tied).unionByName(_break_ties(rows.where(is_tied), ties, per_row(exact, "quota")))
 
-    # The quota ends among rows with one lot. They may be a great many copies, which are sorted as one row.
-    is_tied = F.when(own == limit, lot == last_lot).otherwise(False)
-    distinct = rows.where(is_tied).groupBy(*rows.columns).agg(row_count("_copies"))
+
+def _break_ties(rows: DataFrame, ties: Sequence[str], quota: Column) -> DataFrame:
+    """Draw ``quota`` of each stratum's rows with one lot. They may be a great many copies, which sort as one row."""
+    distinct = rows.groupBy(*rows.columns).agg(row_count("_copies"))
     earlier = Window.partitionBy("stratum").orderBy(*ties).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = distinct.withColumn("_open", per_stratum("quota") - F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
-    tied = repeat_rows(ranked, "_copies").select(*rows.columns, F.expr("copy_no < _open AS drawn"))
-    return settled.where(~is_tied).unionByName(tied)
+    ranked = distinct.withColumn("_open", quota - F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+    return repeat_rows(ranked, "_copies").select(*rows.columns, F.expr("copy_no < _open AS drawn"))
 
 
 def _narrow(lots: DataFrame, borders: dict[int, _Border]) -> dict[int, _Border]:
@@ -189,17 +189,17 @@ def _narrow(lots: DataFrame, borders: dict[int, _Border]) -> dict[int, _Border]:
     return borders
 
 
-def _by_rating(values: Sequence[int | str | None]) -> Column:
+def _by_rating(values: Iterable[int | str | None]) -> Column:
     """The value for a row's rating, given one for each step of the star scale."""
     listed = ", ".join("NULL" if value is None else repr(value) for value in values)
     return F.expr(f"get(array(NULL, {listed}), int(2 * rating))")
 
 
-def _tally(cells: Iterable[tuple[int, str, int]]) -> dict[int, Counter]:
-    strata = defaultdict(Counter)
-    for stratum, digits, count in cells:
-        strata[stratum][digits] += count
-    return strata
+def _tally(cells: Iterable[tuple[float, str, int]]) -> dict[float, Counter]:
+    groups = defaultdict(Counter)
+    for group, digits, count in cells:
+        groups[group][digits] += count
+    return groups
 
 
 def _find_border(counts: Mapping[str, int], quota: int) -> _Border:

@@ -62,7 +62,7 @@ def quarantine_movie_lines(spark: SparkSession, data_dir: str, output_dir: str |
 def _quarantine(checked: DataFrame, fields: Iterable[str], folder: str, name: str) -> DataFrame:
     lines, _ = stage(checked.withColumn("raw_line", F.expr("if(reason IS NULL, NULL, raw_line)")))
     accepted = lines.where("reason IS NULL").select(*fields)
-    rejected = lines.where("reason IS NOT NULL").select("line_no", "raw_line", "reason")
+    rejected = lines.where("reason IS NOT NULL").select("line_no", "raw_line", "reason").hint("rebalance")
     _, quarantined = concurrently(
         checked.sparkSession,
         [

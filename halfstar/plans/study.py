@@ -120,7 +120,7 @@ class Study:
 
 
 def _unusable(parsed: DataFrame) -> DataFrame:
-    return parsed.select("raw_line").where("raw_line IS NOT NULL")
+    return parsed.select("raw_line").where("raw_line IS NOT NULL").hint("rebalance")
 
 
 def _archived_study(spark: SparkSession, data_dir: str, output_dir: str | None) -> Study:
