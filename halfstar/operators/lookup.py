@@ -10,7 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from halfstar.session import once, shuffle_partitions
 from halfstar.sources.scratch import materialize, measure
@@ -103,8 +112,16 @@ def _strategy(table: LookupTable) -> str:
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_sought_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = (_match_sql(f"`{key}`", f"`{other}`", right.schema[key].dataType) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
+
+
+def _match_sql(left: str, right: str, kind: DataType) -> str:
+    """``left <=> right``. For integers it is spelled with one equality, which gets Spark's faster table of longs."""
+    if isinstance(kind, IntegralType):
+        both_or_neither = f"isnull({left}) BETWEEN isnull({right}) AND isnull({right})"
+        return f"coalesce({left}, 0) = coalesce({right}, 0) AND {both_or_neither}"
+    return f"{left} <=> {right}"
 
 
 def ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:

@@ -99,11 +99,10 @@ def _compare(seekers: DataFrame, members: DataFrame, count: int, width: int) ->
     )
     along = "sequence(pmod(hash(id), lanes) * shards, (pmod(hash(id), lanes) + 1) * shards - 1)"
     down = "sequence(pmod(hash(id), shards), lanes * shards - 1, shards)"
-    tiled = lookup(both, LookupTable.materialize(shapes, "cell")).selectExpr(
-        *both.columns, f"explode(if(radius IS NULL, {down}, {along})) AS tile"
-    )
-    tiles = tiled.repartition(task_count(both.sparkSession), "cell", "tile").groupBy("cell", "tile")
-    return tiles.applyInArrow(
+    grids = LookupTable.materialize(shapes, "cell", tiles="coalesce(sum(lanes * shards), 0)")
+    tiled = lookup(both, grids).selectExpr(*both.columns, f"explode(if(radius IS NULL, {down}, {along})) AS tile")
+    dealt = tiled.repartition(task_count(both.sparkSession, grids.stats["tiles"]), "cell", "tile")
+    return dealt.groupBy("cell", "tile").applyInArrow(
         lambda tile: _compare_tile(tile, count, width), "id BIGINT, other_id BIGINT, distance DOUBLE"
     )
 

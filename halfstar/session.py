@@ -1,5 +1,6 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
+import math
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -34,9 +35,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is costly for its size in bytes, which Spark would merge into too few tasks."""
-    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession, pieces: float = math.inf) -> int:
+    """Partitions for ``pieces`` of work that are costly for their bytes, which Spark would merge into too few tasks."""
+    return max(math.ceil(min(pieces, shuffle_partitions(spark))), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -8,6 +8,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.session import is_local
 from halfstar.sources.store import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         active = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or active
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="halfstar-")
         if active is None:

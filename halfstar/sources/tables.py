@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.stars import on_scale
 from halfstar.functions.text import single_genres
@@ -27,6 +28,14 @@ SCHEMAS = {
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
+STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in bounded batches, so that a stop loses little work."""
+    limit = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+
 
 class Site:
     """The tables in ``data_dir``, each a Parquet file or folder called ``<table>.parquet``."""
@@ -43,11 +52,10 @@ class Site:
         """All rows of a table."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, **options: str) -> DataFrame:
-        """A table as a stream of its files. ``options`` are those of Spark's file source."""
+    def stream(self, table: str) -> DataFrame:
+        """A table as a stream of its files."""
         # The file source refuses the path of a single file, but not a pattern that matches it.
-        pattern = f"{self.data_dir}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+        return stream_reader(self.spark, SCHEMAS[table]).parquet(f"{self.data_dir}/{{{table}.parquet}}")
 
     def unpack(self, table: str) -> str:
         """Restore an export that is archived as a table of lines to text files, and return their folder."""

@@ -10,14 +10,15 @@ from halfstar.plans.serving import stored_model
 from halfstar.sources.delimited import LINE_SCHEMA, read_ratings, write_lines
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import begin_version, commit_version, current_version, read_table
-from halfstar.sources.tables import RATINGS_SCHEMA, Site
+from halfstar.sources.tables import RATINGS_SCHEMA, Site, stream_reader
 from halfstar.streaming import flows
 
 
 def stream_load_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load arriving rating files into ``loaded_ratings``, joined to the catalog, and ``quarantined_lines``.
 
-    The first run unpacks the archived export into the ``inbox`` that the stream watches.
+    The stream watches the current version folder of ``inbox``. The first run unpacks the archived export
+    into it; later runs load the files that have been added there since.
     """
     site, folder = Site(spark, data_dir), output_folder(spark, output_dir)
     inbox = current_version(spark, f"{folder}/inbox")
@@ -25,7 +26,7 @@ def stream_load_ratings(spark: SparkSession, data_dir: str, output_dir: str | No
         target = begin_version(spark, f"{folder}/inbox")
         write_lines(site.read("rating_lines"), target)
         inbox = commit_version(spark, target, {})
-    lines, path = spark.readStream.schema(LINE_SCHEMA).text(inbox.folder), f"{folder}/loaded_ratings"
+    lines, path = stream_reader(spark, LINE_SCHEMA).text(inbox.folder), f"{folder}/loaded_ratings"
     like = read_ratings(spark, inbox.folder)
     for query in flows.load_lines(lines, site.catalog, like, path, f"{folder}/quarantined_lines"):
         query.awaitTermination()

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.session import is_local
+
 # No event is too late to count, so state is never evicted and belongs on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,13 +44,16 @@ def _start(stream: DataFrame, writer: DataStreamWriter, path: str, every: str |
     """Start with those of the state settings that the session leaves unset. A query keeps its own copy."""
     writer = writer.option("checkpointLocation", f"{path}_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    conf = stream.sparkSession.conf
+    spark, wanted = stream.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Streams do not merge small partitions, and each partition has state stores of its own.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
         for name in unset:
-            conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, wanted[name])
         try:
             return writer.start()
         finally:
             for name in unset:
-                conf.unset(name)
+                spark.conf.unset(name)

@@ -102,6 +102,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, keep):
     assert set(shared.rglob("part-*")) - before
 
 
+def test_clean_up_spares_results_and_foreign_files(spark):
+    foreign = Path(spark.conf.get("spark.checkpoint.dir"), "foreign.txt")
+    foreign.write_text("kept")
+    intermediate, output = scratch.new_folder(spark, "test"), scratch.output_folder(spark, None)
+    for path in (intermediate, output):
+        spark.range(1).write.parquet(path)
+    scratch.discard_intermediates(spark)
+    assert [Path(path).exists() for path in (intermediate, output, foreign)] == [False, True, True]
+
+
 def test_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
