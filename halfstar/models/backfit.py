@@ -37,7 +37,7 @@ def backfit(
         left = lookup(ratings, users.select("effect")).groupBy("movie_id")
         sums = lookup(left.agg(F.expr(f"sum(rating - {mean} - effect) AS total")), movies, even=True)
         unexplained = "total - n * (effect + genres_effect)"
-        totals = LookupTable.materialize(
+        totals = LookupTable.stage(
             sums, "movie_id", drift=f"max(abs({unexplained} - {shrink} * effect) / (n + {shrink}))"
         )
         by_genres = totals.frame.groupBy("genres").agg(

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from halfstar.session import once, shuffle_partitions
-from halfstar.sources.scratch import materialize, measure
+from halfstar.sources.scratch import Materialized, materialize, measure, stage
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -53,9 +53,17 @@ class LookupTable:
     @classmethod
     def materialize(cls, frame: DataFrame, *keys: str, **metrics: str) -> "LookupTable":
         """Compute ``frame`` once, taking its size, row count and ``metrics`` (see ``stats``) on the way."""
-        stored, stats = materialize(frame, size=_size_sql(frame.schema), **metrics)
-        table = cls(stored, *keys, size=stats["size"])
-        table.stats = stats
+        return cls._of(materialize(frame, size=_size_sql(frame.schema), **metrics), keys)
+
+    @classmethod
+    def stage(cls, frame: DataFrame, *keys: str, **metrics: str) -> "LookupTable":
+        """Like :meth:`materialize`, but as Parquet. Loops need this; see :func:`halfstar.sources.scratch.stage`."""
+        return cls._of(stage(frame, size=_size_sql(frame.schema), **metrics), keys)
+
+    @classmethod
+    def _of(cls, stored: Materialized, keys: Sequence[str]) -> "LookupTable":
+        table = cls(stored.frame, *keys, size=stored.stats["size"])
+        table.stats = stored.stats
         return table
 
     def size(self) -> int:

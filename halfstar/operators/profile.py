@@ -12,7 +12,7 @@ from halfstar.functions.stars import on_scale
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import aggregate_rows, number_rows, stack
 from halfstar.session import concurrently, shuffle_partitions
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, stage
 
 # What ratings are grouped by: the name used in results, and the column behind it.
 DIMENSIONS = {"movie": "movie_id", "user": "user_id", "genres": "genres"}
@@ -77,7 +77,7 @@ def summarize(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
     previous = math.inf
     while MAX_MEDIAN_VALUES < stats["rows"] < previous:
         previous = stats["rows"]
-        cells, stats = materialize(_merge_tails(cells, by))
+        cells, stats = stage(_merge_tails(cells, by))
     return cells.groupBy(*by).agg(
         F.expr("coalesce(sum(n), 0) AS n"),
         F.expr("min(low) AS min_value"),

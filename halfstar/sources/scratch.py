@@ -63,7 +63,11 @@ def materialize(frame: DataFrame, **metrics: str) -> Materialized:
 
 
 def stage(frame: DataFrame, **metrics: str) -> Materialized:
-    """Like :func:`materialize`, but as Parquet, which suits rating-sized data read a few columns at a time."""
+    """Like :func:`materialize`, but as Parquet, which suits rating-sized data read a few columns at a time.
+
+    It is also the one to use in a loop that joins its own results. A checkpoint keeps the planner's size
+    estimate, which each join multiplies, until merely computing that number takes minutes.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     observed, observation = _observe(frame, metrics)

@@ -46,10 +46,10 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints, by default the physical plan."""
     with redirect_stdout(StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -10,7 +10,7 @@ from halfstar.plans import profiles
 from halfstar.sources.delimited import read_ratings
 from halfstar.sources.tables import SCHEMAS, Site
 from tests.awkward_site import write_site_table
-from tests.support import plan_of
+from tests.support import plan_of, sample_dir
 
 
 def test_scoring_is_one_narrow_scan_without_shuffle_or_python(spark, awkward_dir):
@@ -34,6 +34,12 @@ def test_lines_are_split_once_and_parsed_in_the_jvm(spark, tmp_path):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["converged_effects", "dense_rating_core"])
+def test_size_estimates_do_not_compound_in_loops(spark, name):
+    estimates = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan_of(JOBS[name](spark, sample_dir("sf0.01")), "cost"))
+    assert all(int(digits) < 30 for digits in estimates)
+
+
 @pytest.mark.parametrize(
     "name, rows",
     [
