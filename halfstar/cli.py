@@ -81,7 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     if options.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+            purpose = inspect.getdoc(job).splitlines()[0].replace("``", "")
+            print(f"{name:28} {purpose}")
         return
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")

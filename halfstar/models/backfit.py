@@ -9,6 +9,9 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import PENALTY
 from halfstar.operators.lookup import LookupTable, lookup
 
+# What the present effects leave of a movie's total.
+UNEXPLAINED = "total - n * (effect + genres_effect)"
+
 
 def backfit(
     ratings: DataFrame, genres: LookupTable, penalty: float = PENALTY, tolerance: float = 0.005, max_sweeps: int = 500
@@ -24,35 +27,48 @@ def backfit(
         movie effect = w * (total - n * genres effect)
     """
     start = AdditiveModel.fit(ratings, keys=["movie_id"], penalty=penalty)
-    mean, shrink = double_sql(start.mean), double_sql(penalty)
+    centered = ratings.selectExpr("user_id", "movie_id", f"rating - {double_sql(start.mean)} AS residual")
     listed = lookup(start.effects["movie_id"].frame, genres, even=True)
     movies = LookupTable.materialize(listed.selectExpr("*", "0D AS genres_effect"), "movie_id")
-    groups = None
+    groups, shrink = None, double_sql(penalty)
 
     for _ in range(max_sweeps):
-        offsets = lookup(ratings, movies.select("effect + genres_effect AS offset"))
-        user_effect = F.expr(f"sum(rating - {mean} - offset) / (count(1) + {shrink}) AS effect")
-        users = LookupTable.materialize(offsets.groupBy("user_id").agg(user_effect, row_count()), "user_id")
-
-        left = lookup(ratings, users.select("effect")).groupBy("movie_id")
-        sums = lookup(left.agg(F.expr(f"sum(rating - {mean} - effect) AS total")), movies, even=True)
-        unexplained = "total - n * (effect + genres_effect)"
-        totals = LookupTable.stage(
-            sums, "movie_id", drift=f"max(abs({unexplained} - {shrink} * effect) / (n + {shrink}))"
-        )
-        by_genres = totals.frame.groupBy("genres").agg(
-            F.expr(f"sum(total / (n + {shrink})) / (1 + sum(n / (n + {shrink}))) AS effect"),
-            F.expr("sum(n) AS n"),
-            F.expr(f"abs(sum({unexplained}) - {shrink} * max(genres_effect)) / (sum(n) + {shrink}) AS drift"),
-        )
-        refitted = LookupTable.materialize(by_genres, "genres", drift="max(drift)")
+        users = _fit_users(centered, movies, shrink)
+        totals = _movie_totals(centered, users, movies, shrink)
+        refitted = _fit_genres(totals, shrink)
         if groups and max(totals.stats["drift"] or 0, refitted.stats["drift"] or 0) <= tolerance:
             tables = {"movie_id": movies, "user_id": users, "genres": groups}
             effects = {key: table.select("effect", "n") for key, table in tables.items()}
             return AdditiveModel(start.mean, start.n, effects, penalty)
-
-        groups = refitted
-        solved = lookup(totals.frame.drop("effect", "genres_effect"), groups.select("effect AS genres_effect"))
-        movie_effect = f"(total - n * genres_effect) / (n + {shrink}) AS effect"
-        movies = LookupTable(solved.selectExpr("* EXCEPT (total)", movie_effect), "movie_id", size=totals.size())
+        groups, movies = refitted, _fit_movies(totals, refitted, shrink)
     raise RuntimeError(f"The effects did not settle to within {tolerance} in {max_sweeps} sweeps")
+
+
+def _fit_users(centered: DataFrame, movies: LookupTable, shrink: str) -> LookupTable:
+    rows = lookup(centered, movies.select("effect + genres_effect AS offset"))
+    effect = F.expr(f"sum(residual - offset) / (count(1) + {shrink}) AS effect")
+    return LookupTable.materialize(rows.groupBy("user_id").agg(effect, row_count()), "user_id")
+
+
+def _movie_totals(centered: DataFrame, users: LookupTable, movies: LookupTable, shrink: str) -> LookupTable:
+    """``movies`` with each one's ``total``. ``drift`` is the most that refitting one movie alone would move it."""
+    rows = lookup(centered, users.select("effect"))
+    totals = lookup(rows.groupBy("movie_id").agg(F.expr("sum(residual - effect) AS total")), movies, even=True)
+    drift = f"max(abs({UNEXPLAINED} - {shrink} * effect) / (n + {shrink}))"
+    return LookupTable.stage(totals, "movie_id", drift=drift)
+
+
+def _fit_genres(totals: LookupTable, shrink: str) -> LookupTable:
+    """The next genres effects, and the ``drift`` of the present ones."""
+    effects = totals.frame.groupBy("genres").agg(
+        F.expr(f"sum(total / (n + {shrink})) / (1 + sum(n / (n + {shrink}))) AS effect"),
+        F.expr("sum(n) AS n"),
+        F.expr(f"abs(sum({UNEXPLAINED}) - {shrink} * max(genres_effect)) / (sum(n) + {shrink}) AS drift"),
+    )
+    return LookupTable.materialize(effects, "genres", drift="max(drift)")
+
+
+def _fit_movies(totals: LookupTable, groups: LookupTable, shrink: str) -> LookupTable:
+    solved = lookup(totals.frame.drop("effect", "genres_effect"), groups.select("effect AS genres_effect"))
+    effect = f"(total - n * genres_effect) / (n + {shrink}) AS effect"
+    return LookupTable(solved.selectExpr("* EXCEPT (total)", effect), "movie_id", size=totals.size())

@@ -6,7 +6,8 @@ import pytest
 
 from halfstar.cli import JOBS
 from halfstar.models.additive import AdditiveModel
-from halfstar.plans import profiles
+from halfstar.operators.matrix import dense_core
+from halfstar.plans import effects, profiles
 from halfstar.sources.delimited import read_ratings
 from halfstar.sources.tables import SCHEMAS, Site
 from tests.awkward_site import write_site_table
@@ -34,10 +35,11 @@ def test_lines_are_split_once_and_parsed_in_the_jvm(spark, tmp_path):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["converged_effects", "dense_rating_core"])
-def test_size_estimates_do_not_compound_in_loops(spark, name):
-    estimates = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan_of(JOBS[name](spark, sample_dir("sf0.01")), "cost"))
-    assert all(int(digits) < 30 for digits in estimates)
+def test_size_estimates_do_not_compound_in_loops(spark):
+    chain = spark.range(16).selectExpr("id DIV 2 AS user_id", "(id + 1) DIV 2 AS movie_id")
+    for result in (dense_core(chain, min_partners=2), effects.converged_effects(spark, sample_dir("sf0.01"))):
+        exponents = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan_of(result, "cost"))
+        assert all(int(exponent) < 30 for exponent in exponents)
 
 
 @pytest.mark.parametrize(
