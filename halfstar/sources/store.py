@@ -132,6 +132,12 @@ def _version_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if VERSION_NAME.fullmatch(name))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as Spark understands it, so that it means the same to any other program."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path behind ``path``, so that any storage Spark can write to works."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
