@@ -16,8 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import offsets_of, run_offsets, slices_of_size
+from halfstar.session import task_count
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1024 * 1024
+BATCH_OVERHEAD_BYTES = 1024
 
 # The values of each column of a result, in the order of its schema: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
@@ -39,24 +41,31 @@ class _WithCode(bytes):
 
 
 def with_computed(
-    frame: DataFrame, text: Column | str, kernel: Callable[[pa.Array], Columns], schema: str, limit: int = SLICE_BYTES
+    frame: DataFrame,
+    text: Column | str,
+    kernel: Callable[..., Columns],
+    schema: str,
+    limit: int = SLICE_BYTES,
+    also: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes from about ``limit`` bytes of texts at a time.
 
-    A null text reaches the kernel as an empty one. Only the texts leave the JVM. The new columns
-    replace any of the same names.
+    A null text reaches the kernel as an empty one, and the columns in ``also`` are its further arguments.
+    No others leave the JVM. The new columns replace any of the same names.
     """
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def compute(texts: pa.Array) -> pa.Array:
-        parts = (_batch(kernel(texts[rows].fill_null("")), layout) for rows in text_slices(texts, limit))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def compute(*arrays: pa.Array) -> pa.Array:
+        texts, *others = arrays
+        slices = text_slices(texts, limit)
+        parts = (kernel(texts[rows].fill_null(""), *(other[rows] for other in others)) for rows in slices)
+        return pa.concat_arrays([_batch(part, layout).to_struct_array() for part in parts])
 
     # Without the generator, Spark would run the kernel a second time for a filter on its results.
     result = spare_name()
-    computed = frame.select("*", F.explode(F.array(compute(text))).alias(result))
+    computed = frame.select("*", F.explode(F.array(compute(text, *also))).alias(result))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
@@ -80,16 +89,35 @@ def map_texts(
     return map_batches(frame, each_slice, schema)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Stream the rows of each value of an integer ``key`` that the batches are sorted by."""
+def map_groups(
+    frame: DataFrame,
+    key: str,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """The rows that ``kernel`` makes of the rows of each value of an integer ``key``, streamed to it in ``order``."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
             keys = batch[key].to_numpy()
             for start, end in pairwise(run_offsets(keys).tolist()):
                 yield keys[start], batch[start:end]
 
-    return (map(itemgetter(1), group) for _, group in groupby(runs(), itemgetter(0)))
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        results, size = [], 0
+        for _, group in groupby(runs(batches), itemgetter(0)):
+            for columns in kernel(map(itemgetter(1), group)):
+                results.append(_batch(columns, layout))
+                if (size := size + results[-1].nbytes + BATCH_OVERHEAD_BYTES) > SLICE_BYTES:
+                    yield pa.concat_batches(results).columns
+                    results, size = [], 0
+        if results:
+            yield pa.concat_batches(results).columns
+
+    dealt = frame.repartition(task_count(frame.sparkSession), key).sortWithinPartitions(key, *order)
+    return map_batches(dealt, each_group, schema)
 
 
 def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:

@@ -10,12 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.archive_reader import read_index, read_records
+from halfstar.llm.archive_writer import write_packages
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.main_text import extract_main_text
+from halfstar.llm.minhash import MinHash
+from halfstar.llm.near_duplicates import find_near_duplicates
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.personal_data import DETECTORS, find_personal_data
+from halfstar.llm.repeats import remove_repeats
 from halfstar.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from halfstar.llm.vector_search import VectorIndex
+from halfstar.operators.lookup import LookupTable, lookup
+from halfstar.sources.scratch import output_folder, stage
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -38,12 +46,30 @@ def vocabulary_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by three-word shingles and a similarity of at least 0.85."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    classes = find_near_duplicates(documents, MinHash(shingle_words=3, threshold=0.85)).classes
+    return classes.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl rules allow each page, and by which rule. A page that no rule fits is allowed."""
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), CRAWL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that recur anywhere, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     documents, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
@@ -57,6 +83,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, each distinct payload once, and report what reading the packages back finds for each.
+
+    Stores the packages in ``web_archive``.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    packages = write_packages(pages, f"{output_folder(spark, output_dir)}/web_archive")
+    read = read_records(read_index(packages), payloads=False)
+    records = stage(read.select("page_id", "payload_bytes", "payload_digest", "record_type", "record_id", "refers_to")).frame
+    responses = records.where("record_type = 'response'")
+    originals = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
+    revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")
+    revisited = originals.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
+    resolved = lookup(revisits, LookupTable.stage(revisited, "record_id"))
+    return responses.drop("refers_to").unionByName(resolved, allowMissingColumns=True).drop("record_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others found to have the largest inner product with it."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), count=20).neighbors
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary_file(tokenizer_dir))
