@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from halfstar.llm.arrays import expand_ranges, offsets_of
 from halfstar.llm.batches import binary_array, flat_bytes, text_slices
@@ -17,19 +18,20 @@ from halfstar.llm.batches import binary_array, flat_bytes, text_slices
 ID_TYPE = np.dtype("<u4")
 
 REMEMBERED_WORDS = 1_000_000
+WORDS_PER_TEXT = 128
 BYTES_PER_CALL = 64 * 1024
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens. The string of a special token in a text is ordinary text.
 
-    A byte-level vocabulary never merges across the space before a word. With one, each distinct word
+    A byte-level vocabulary never merges across the borders of a word. With one, each distinct word
     is therefore encoded once and remembered, which gives the same ids several times faster.
     """
 
     def __init__(self, vocabulary_file: str):
         self._definition = Path(vocabulary_file).read_text(encoding="utf-8")
-        self._by_word = _splits_before_spaces(json.loads(self._definition))
+        self._by_word = _is_plain_byte_level(json.loads(self._definition))
         self._words = pa.array([], pa.large_binary())
         self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
@@ -38,7 +40,9 @@ class TextEncoder:
         if not self._by_word:
             return self._encode_each(texts.fill_null(""))
         data, borders = flat_bytes(texts)
-        cuts = _word_borders(data, borders)
+        cuts = _token_borders(data)
+        cuts[borders] = True
+        cuts = np.flatnonzero(cuts)
         words = binary_array(data, cuts).dictionary_encode()
         places = self._remember(words.dictionary)[words.indices.to_numpy()]
         starts = self._offsets[places]
@@ -56,12 +60,20 @@ class TextEncoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        ids, offsets = self._encode_each(words.take(new).cast(pa.large_string()))
+        ids, offsets = self._encode_words(words.take(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
         self._ids = np.append(self._ids, ids)
         return places
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words are encoded as running text wherever they cannot merge, and told apart by the bytes of their tokens."""
+        data, borders = flat_bytes(words)
+        apart = ~_token_borders(data)[borders]
+        apart[::WORDS_PER_TEXT] = True
+        ids, _ = self._encode_each(binary_array(data, borders[apart]).cast(pa.large_string()))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, ID_TYPE)], []
         for rows in text_slices(texts, BYTES_PER_CALL):
@@ -71,6 +83,11 @@ class TextEncoder:
             lengths.extend(map(len, lists))
         return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -82,21 +99,29 @@ class TextEncoder:
         return tokenizer
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
 
-def _word_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and each space beside a visible ASCII character, which is never inside a token."""
+def _token_borders(data: np.ndarray) -> np.ndarray:
+    """For each position up to the end, whether the ASCII characters around it show that no token crosses it.
+
+    That is so before a space that touches a visible character, between a letter and any other kind of
+    character, and after a single line break between visible characters.
+    """
     visible = (data > ord(" ")) & (data <= ord("~"))
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-    cuts[text_borders] = True
-    return np.flatnonzero(cuts)
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    borders[1:-2] |= (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    borders[2:-1] |= (data[1:-1] == ord("\n")) & visible[:-2] & visible[2:]
+    return borders
