@@ -4,30 +4,32 @@ Each language gets a Zstandard dictionary of raw sample text. A text belongs to
 dictionary makes it smallest, and is rejected if another does nearly as well.
 """
 
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Columns, broadcast, with_computed
+from halfstar.llm.batches import SLICE_BYTES, Columns, broadcast, map_batches, text_slices, with_computed
 from halfstar.operators.rows import top_per_group
 
 UNDETERMINED = "und"
 
 PASSAGE_CHARACTERS = 512
 # Bounds the sample that is collected, and so the dictionaries that are broadcast.
-MAX_SAMPLE_CHARACTERS = 128 * 1024 * 1024
-# Rows drawn for each passage that is wanted, since some are copies or have no letter.
-OVERSAMPLING = 8
+MAX_SAMPLE_CHARACTERS = 64 * 1024 * 1024
 
 # A long text would soon be its own best dictionary, so all of it is compressed in segments of this size.
 SEGMENT_BYTES = 2048
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 7
 # A lead of this many bytes makes a language e times as likely as another.
 BYTES_PER_NAT = 2.0
 
@@ -44,26 +46,18 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, passages: int = 512, text: str = "text", label: str = "lang") -> "LanguageModel":
         """Learn from a sample of at most ``passages`` distinct passages of 512 characters for each language.
 
-        Rows, and the passage within a row, are chosen by a hash of the text, so copies count once
-        and the partitioning does not matter. Rows without a label or without a letter teach nothing.
+        All texts are cut into passages, and those with the smallest hashes are taken, so copies count once
+        and the partitioning does not matter. Rows without a label and passages without a letter teach nothing.
         """
         rows = labelled.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
-        rows = rows.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-        most = MAX_SAMPLE_CHARACTERS // (passages * PASSAGE_CHARACTERS)
-        sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most + 1))
-        if len(sizes) > most:
+        rows, most = rows.where(F.col("lang") != UNDETERMINED), MAX_SAMPLE_CHARACTERS // (passages * PASSAGE_CHARACTERS)
+        languages = [row.lang for row in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most + 1)]
+        if len(languages) > most:
             raise ValueError(f"More than {most} languages do not fit a model with {passages} passages each")
-        if not sizes:
-            return cls({})
-
-        strides = F.create_map(
-            *(F.lit(item) for lang, size in sizes.items() for item in (lang, 1 + size // (OVERSAMPLING * passages)))
-        )
-        start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1)))
-        drawn = rows.where(F.pmod(F.xxhash64("text"), strides[F.col("lang")]) == 0)
-        drawn = drawn.select("lang", F.substring("text", start, PASSAGE_CHARACTERS).alias("passage")).distinct()
-        sample = top_per_group(drawn, ["lang"], [F.xxhash64("passage"), "passage"], passages).toArrow().sort_by("nr")
-        samples = {lang: sample.filter(pc.field("lang") == lang)["passage"] for lang in sizes}
+
+        drawn = map_batches(rows, partial(_lowest_passages, passages), "lang STRING, hash BINARY, passage STRING")
+        sample = top_per_group(drawn.distinct(), ["lang"], ["hash"], passages).toArrow().sort_by("nr")
+        samples = {lang: sample.filter(pc.field("lang") == lang)["passage"] for lang in languages}
         return cls({lang: b"".join(_letters(texts)) for lang, texts in samples.items() if len(texts)})
 
     def predict(self, documents: DataFrame, min_margin: float = 0.01, text: str = "text") -> DataFrame:
@@ -85,7 +79,7 @@ class LanguageModel:
         smallest, second = np.sort(sizes, axis=0)[:2]
         best = sizes[: max(len(self.dictionaries), 1)].argmin(axis=0)
         own = sizes[best, np.arange(len(texts))]
-        known = np.array([bool(self.dictionaries) and any(map(str.isalpha, text)) for text in texts.to_pylist()])
+        known = np.array([bool(self.dictionaries) and _has_letter(text) for text in texts.to_pylist()])
         names = pa.array([UNDETERMINED, *self.dictionaries]).take(np.where(known, best + 1, 0))
         score = known * np.exp((smallest - own) / BYTES_PER_NAT) / np.exp((smallest - sizes) / BYTES_PER_NAT).sum(axis=0)
         margin = known * (second - own) / second
@@ -103,6 +97,23 @@ class LanguageModel:
         return [zstandard.ZstdCompressor(COMPRESSION_LEVEL, dict_data=content) for content in contents]
 
 
+def _lowest_passages(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    lowest: dict[str, dict[bytes, str]] = defaultdict(dict)
+    for rows in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
+        for lang, text in zip(rows["lang"].to_pylist(), rows["text"].fill_null("").to_pylist()):
+            passages = (text[at : at + PASSAGE_CHARACTERS] for at in range(0, len(text), PASSAGE_CHARACTERS))
+            lowest[lang].update((xxhash.xxh3_128_digest(one.encode()), one) for one in passages if _has_letter(one))
+            if len(lowest[lang]) > 2 * count:
+                lowest[lang] = dict(heapq.nsmallest(count, lowest[lang].items()))
+    for lang, passages in lowest.items():
+        if kept := heapq.nsmallest(count, passages.items()):
+            yield [lang] * len(kept), *zip(*kept)
+
+
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _letters(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The words in lower case between single spaces, so that layout, digits and punctuation have no say."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
