@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.batches import Columns, with_computed
-from halfstar.llm.dom import BLOCKS, CONTAINERS, LISTS, Element, parse_html
+from halfstar.llm.dom import BLOCKS, CONTAINERS, HEADINGS, LISTS, TEXT_BLOCKS, Element, parse_html
 
 # Tags, ARIA roles, and words of class names and ids, by which pages label what surrounds an article.
 CLUTTER_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
@@ -38,6 +38,7 @@ class Page:
         self.elements = parse_html(html)
         own = [sum(len(part.strip()) for part in element.content if isinstance(part, str)) for element in self.elements]
         self.characters = self._subtree_sums(own)
+        self.headlines = self._subtree_sums([element.tag in ("h1", "main") for element in self.elements])
         self.clutter = self._inherited(self._labelled_as_clutter())
         linked = self._inherited([self.clutter[element.number] or _is_link(element) for element in self.elements])
         self.link_characters = self._subtree_sums([count * link for count, link in zip(own, linked)])
@@ -53,13 +54,23 @@ class Page:
         densest = max(self.elements, key=lambda element: self.density_sum[element.number])
         if not self.density_sum[densest.number]:
             return ""
-        path = list(_path_to_body(densest))
+        path = list(_path_to_body(self._narrowed(densest)))
         threshold = min(self.density[element.number] for element in path)
         article = next((element for element in path if element.tag == "article"), None)
         regions = [article] if article else self._regions(path, threshold)
         blocks = (" ".join(block.split()) for region in regions for block in self._blocks(region, path, threshold))
         return "\n".join(filter(None, blocks))
 
+    def _narrowed(self, densest: Element) -> Element:
+        """A short article can be outweighed by its parent. It is then the marked one that holds most of the parent's text."""
+
+        def plain(element: Element) -> int:
+            return self.characters[element.number] - self.link_characters[element.number]
+
+        below = self._inherited([element is densest for element in self.elements])
+        articles = (element for element in self.elements if element.tag == "article" and below[element.number])
+        return next((article for article in articles if 2 * plain(article) > plain(densest)), densest)
+
     def _regions(self, path: list[Element], threshold: float) -> Iterator[Element]:
         """The container of the densest element, its headline, and the other containers dense enough to continue it."""
         core = next(element for element in path if element.tag in CONTAINERS)
@@ -69,22 +80,22 @@ class Page:
             if self.clutter[element.number]:
                 continue
             dense = self.density[element.number] >= threshold
-            if element is core or element.tag == "h1" and element.parent is core.parent:
+            heavy = self.density_sum[element.number] >= REGION_SHARE * self.density_sum[core.number]
+            if element is core or element.parent is core.parent and self._belongs_with(element, core):
                 yield element
-            elif dense and element not in above and self._continues(element, core):
+            elif dense and heavy and element.tag in CONTAINERS and element not in above:
                 yield element
             elif dense:
                 pending.extend(part for part in reversed(element.content) if isinstance(part, Element))
 
-    def _continues(self, element: Element, core: Element) -> bool:
-        """Whether an element is more of the same beside the core, or a container that is nearly as heavy."""
-        if element.parent is core.parent and core.parent.tag != "body":
-            style = element.attributes.get("class")
-            alike = element.tag == core.tag and style == core.attributes.get("class")
-            if element.tag not in CONTAINERS or alike and (style or element.tag == "section"):
-                return True
-        heavy = self.density_sum[element.number] >= REGION_SHARE * self.density_sum[core.number]
-        return heavy and element.tag in CONTAINERS
+    def _belongs_with(self, sibling: Element, core: Element) -> bool:
+        """Whether a sibling holds the headline that the core lacks, is loose text, or is another part of the same kind."""
+        headline = self.headlines[sibling.number] and sibling.number < core.number and not self.headlines[core.number]
+        if core.parent.tag == "body":
+            return bool(headline) and sibling.tag == "h1"
+        kind = core.attributes.get("class")
+        alike = (sibling.tag, sibling.attributes.get("class")) == (core.tag, kind) and (kind or core.tag == "section")
+        return bool(headline or alike or sibling.tag in HEADINGS or sibling.tag in TEXT_BLOCKS)
 
     def _blocks(self, region: Element, path: list[Element], threshold: float) -> Iterator[str]:
         """The raw text of each block of a region, without clutter and without sparse boxes of links."""
@@ -125,7 +136,6 @@ class Page:
     def _labelled_as_clutter(self) -> list[bool]:
         """A name or a form is disregarded on a wrapper, which holds the headline and most of the page's text."""
         in_article = self._inherited([element.tag in ("article", "main") for element in self.elements])
-        headlines = self._subtree_sums([element.tag in ("h1", "main") for element in self.elements])
 
         def labelled(element: Element) -> bool:
             no, words = element.number, _name_words(element)
@@ -134,7 +144,7 @@ class Page:
             if element.tag == "header":
                 return not in_article[no]
             named = not CLUTTER_WORDS.isdisjoint(words) or "header" in words and not in_article[no]
-            wrapper = headlines[no] and 2 * self.characters[no] > self.characters[0]
+            wrapper = self.headlines[no] and 2 * self.characters[no] > self.characters[0]
             return (named or element.tag == "form") and not wrapper
 
         return [labelled(element) for element in self.elements]
