@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import Columns, map_batches
 from halfstar.operators.lookup import LookupTable, lookup
 
+LINKS_PER_TASK = 500_000
 BATCHES_PER_CONTRACTION = 64
 
 
 def connected_components(links: DataFrame) -> LookupTable:
-    """For links between ``node`` and ``other``, each ``node`` that reaches a smaller one, with the smallest as ``root``."""
+    """From stored links of ``node`` and ``other``: each ``node`` that reaches a smaller one, and its ``root``."""
     links = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+    count = links.count()
     while True:
-        contracted = map_batches(links.hint("rebalance", "root"), _contract, "node BIGINT, root BIGINT")
-        stars = LookupTable.stage(contracted, "node")
+        # The more links a task holds, the more it can contract, so tasks are filled up to their bound.
+        filled = links.coalesce(1 + count // LINKS_PER_TASK)
+        stars = LookupTable.stage(map_batches(filled, _contract, "node BIGINT, root BIGINT"), "node")
         if _all_stars(stars.frame):
             return stars
-        links = _small_star(_large_star(stars.frame))
+        links, count = _small_star(_large_star(stars.frame)).hint("rebalance", "root"), stars.stats["rows"]
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
