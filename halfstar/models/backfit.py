@@ -30,7 +30,7 @@ def backfit(
     centered = ratings.selectExpr("user_id", "movie_id", f"rating - {double_sql(start.mean)} AS residual")
     listed = lookup(start.effects["movie_id"].frame, genres, even=True)
     movies = LookupTable.materialize(listed.selectExpr("*", "0D AS genres_effect"), "movie_id")
-    groups, shrink = None, double_sql(penalty)
+    catalog, groups, shrink = movies.frame, None, double_sql(penalty)
 
     for _ in range(max_sweeps):
         users = _fit_users(centered, movies, shrink)
@@ -40,7 +40,7 @@ def backfit(
             tables = {"movie_id": movies, "user_id": users, "genres": groups}
             effects = {key: table.select("effect", "n") for key, table in tables.items()}
             return AdditiveModel(start.mean, start.n, effects, penalty)
-        groups, movies = refitted, _fit_movies(totals, refitted, shrink)
+        groups, movies = refitted, _fit_movies(totals, refitted, shrink, catalog)
     raise RuntimeError(f"The effects did not settle to within {tolerance} in {max_sweeps} sweeps")
 
 
@@ -68,7 +68,7 @@ def _fit_genres(totals: LookupTable, shrink: str) -> LookupTable:
     return LookupTable.materialize(effects, "genres", drift="max(drift)")
 
 
-def _fit_movies(totals: LookupTable, groups: LookupTable, shrink: str) -> LookupTable:
-    solved = lookup(totals.frame.drop("effect", "genres_effect"), groups.select("effect AS genres_effect"))
+def _fit_movies(totals: LookupTable, groups: LookupTable, shrink: str, like: DataFrame) -> LookupTable:
+    solved = lookup(totals.frame.drop("effect", "genres_effect"), groups.select("effect AS genres_effect"), like=like)
     effect = f"(total - n * genres_effect) / (n + {shrink}) AS effect"
     return LookupTable(solved.selectExpr("* EXCEPT (total)", effect), "movie_id", size=totals.size())

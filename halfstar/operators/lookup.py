@@ -7,6 +7,8 @@ and every key that would overfill a partition is spread over several.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import Future
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,10 @@ MAX_PARTITION_HASH_BYTES = 128 * 1024 * 1024
 
 # Hot keys are spotted in a sample. It only decides where rows are sent, never which are kept.
 PROBE_FRACTION = 0.01
-MAX_HOT_KEYS = 2000
 ONE_WAY = "1"
 
+_probes: WeakKeyDictionary[DataFrame, dict[tuple, Future]] = WeakKeyDictionary()
+
 
 class LookupTable:
     """A DataFrame to be joined on ``keys``, together with its size in memory.
@@ -91,7 +94,8 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Consecutive large tables with the
     same keys share one shuffle. Hot keys are looked for in ``rows``, or in ``like``: a batch
     DataFrame with a similar spread of keys, needed if ``rows`` is a stream and useful if it is
-    costly. ``even`` skips the search when no key can be hot, as after grouping by it.
+    costly. Each DataFrame is searched once per key, however often it is joined.
+    ``even`` skips the search when no key can be hot, as after grouping by it.
     """
     like = rows if like is None else like
     spreads: dict[str, str] = {}
@@ -99,8 +103,7 @@ def lookup(
         right, keys, strategy = table.frame, table.keys, _strategy(table)
         salt = f"_{'_'.join(keys)}_salt"
         if strategy != "broadcast" and not even and salt not in spreads:
-            keyed = like if set(keys) <= set(like.columns) else lookup(like, *tables[:position])
-            spreads[salt] = ways_sql(keyed, keys)
+            spreads[salt] = _remembered_ways(like, keys, tables[:position])
             # The source partition is the same when a task is retried, and tells copies apart.
             rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {spreads[salt]}) AS `{salt}`")
         if strategy != "broadcast" and spreads.get(salt, ONE_WAY) != ONE_WAY:
@@ -110,6 +113,14 @@ def lookup(
     return rows.drop(*spreads) if spreads else rows
 
 
+def natural_anti_join(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows, repeats included, that equal no row of ``others`` in all the columns that both have."""
+    shared = [name for name in rows.columns if name in others.columns]
+    if not shared:
+        raise ValueError("The two tables have no column in common")
+    return lookup(rows, LookupTable.stage(others.select(*shared).distinct(), *shared), how="left_anti")
+
+
 def _strategy(table: LookupTable) -> str:
     spark = table.frame.sparkSession
     if table.size() <= broadcast_limit(spark):
@@ -132,6 +143,21 @@ def _match_sql(left: str, right: str, kind: DataType) -> str:
     return f"{left} <=> {right}"
 
 
+def _remembered_ways(like: DataFrame, keys: Sequence[str], earlier: Sequence[LookupTable]) -> str:
+    """:func:`ways_sql` of ``like``, joined to those of the ``earlier`` tables that it needs for its keys."""
+    missing = set(keys) - set(like.columns)
+    needed = max((no + 1 for no, table in enumerate(earlier) if missing & set(table.frame.columns)), default=0)
+    sources, mine = earlier[:needed], Future()
+    probe = _probes.setdefault(like, {}).setdefault((*keys, *sources, shuffle_partitions(like.sparkSession)), mine)
+    if probe is mine:
+        try:
+            probe.set_result(ways_sql(lookup(like, *sources), keys))
+        except BaseException as error:
+            _probes.pop(like, None)
+            probe.set_exception(error)
+    return probe.result()
+
+
 def ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL for the number of ways to split a key's rows: 1 unless they would fill half a partition.
 
@@ -139,8 +165,10 @@ def ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     probe = rows.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=1)
-    counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    rows_per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
+    # Fewer than two keys per partition can be hot, so these rows hold them all, and the total.
+    counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(2 * partitions).collect())
+    rows_per_partition = counts.pop(None, 0) / partitions
     hot_keys = defaultdict(list)
     for value, count in counts.items():
         if 2 * count > rows_per_partition:

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, LookupTable, lookup
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, LookupTable, lookup, natural_anti_join
 from tests.support import NO_BROADCAST, bag, frame, plan_of, settings
 
 NAMES = {None: "nobody", 0: "zero", 1: "one", 2**62: "big"}
@@ -60,3 +60,9 @@ def test_later_table_may_use_a_column_of_an_earlier_one(spark):
     with settings(spark, NO_BROADCAST):
         found = lookup(spark.range(5000).selectExpr("id % 5 AS id"), kinds, labels)
         assert bag(found.select("label")) == {("even",): 2000, (None,): 2000, ("unknown",): 1000}
+
+
+def test_natural_anti_join_matches_on_all_shared_columns(spark):
+    rows = frame(spark, [(1, None, 0), (1, "a", 0), (1, "a", 0), (2, "b", 0)], "key INT, name STRING, ours INT")
+    others = frame(spark, [(None, 1, 9), ("a", 2, 9), ("b", 2, 9)], "name STRING, key INT, theirs INT")
+    assert bag(natural_anti_join(rows, others)) == {(1, "a", 0): 2}
