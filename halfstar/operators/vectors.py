@@ -37,6 +37,15 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def best_per_group(groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the ``count`` highest scores of each group; equal scores go by ascending ``ties``."""
+    order = np.arange(len(scores))
+    if len(scores) > count and (groups == groups[0]).all():
+        order = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
+    order = order[np.lexsort((ties[order], -scores[order], groups[order]))]
+    return order[np.arange(len(order)) - groups[order].searchsorted(groups[order]) < count]
+
+
 def remoteness(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared distances from points (rows) to centers (columns), less a constant for each point."""
     products = points @ (-2 * centers.T)
