@@ -1,5 +1,6 @@
 """Co-clustering: users and movies grouped so that the mean of each block explains the most."""
 
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,9 @@ from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.matrix import stack_sides, with_both_ids
 from halfstar.sources.scratch import stage
 
+# A relative gain this small is rounding noise.
+STANDSTILL = 1e-9
+
 
 class Coclustering(NamedTuple):
     """``members`` with their ``cluster_no``, ``blocks`` with their mean, and the share of squares ``explained``."""
@@ -18,14 +22,16 @@ class Coclustering(NamedTuple):
     members: DataFrame
     blocks: DataFrame
     explained: float
+    meets_target: bool
 
 
-def cocluster(residuals: DataFrame, clusters: int = 8, tolerance: float = 0.03, max_sweeps: int = 20) -> Coclustering:
+def cocluster(residuals: DataFrame, clusters: int = 8, tolerance: float = 0.03, target: float = 0.1) -> Coclustering:
     """Cluster the users and movies of rows with a ``residual``.
 
     In turn, every user and every movie moves to the cluster whose block means fit its rows best
-    (Banerjee et al., JMLR 2007). No move can add to the squared error. The search ends when a sweep
-    raises the explained part by less than ``tolerance`` of itself.
+    (Banerjee et al., JMLR 2007). No move can add to the squared error, so the search always comes to rest.
+    It ends when the blocks explain the ``target`` share of the squares and a sweep has raised that part by less
+    than ``tolerance`` of itself. Below the target it goes on until nothing improves, and then warns.
     """
     rows, stats = stage(
         with_both_ids(residuals).select("user_id", "movie_id", "residual"),
@@ -36,20 +42,24 @@ def cocluster(residuals: DataFrame, clusters: int = 8, tolerance: float = 0.03,
     means = traits @ traits.T / traits.shape[1] * np.sqrt(stats["squares"] / max(stats["rows"], 1)) / 2
     by_movie = rows.withColumn("other", F.expr(f"pmod(xxhash64(movie_id), {clusters})"))
 
-    explained = 0.0
-    for _ in range(max_sweeps):
+    explained, searching = 0.0, True
+    while searching:
         previous = explained
         users, means, _ = _reassign(by_movie, "user_id", means.T)
         movies, means, explained = _reassign(lookup(rows, users.select("cluster_no AS other")), "movie_id", means.T)
         by_movie = lookup(rows, movies.select("cluster_no AS other"))
-        if explained - previous <= tolerance * explained:
-            break
+        meets_target = explained >= target * stats["squares"]
+        searching = explained - previous > (tolerance if meets_target else STANDSTILL) * explained
+
+    share = explained / stats["squares"] if stats["squares"] else 0.0
+    if not meets_target:
+        warnings.warn(f"The blocks explain only {share:.1%} of the squares, not {target:.0%}", RuntimeWarning, 2)
 
     members = {table.keys[0]: table.select("n", "cluster_no").frame for table in (users, movies)}
     blocks = _block_totals(movies).selectExpr(
         "other AS user_cluster", "cluster_no AS movie_cluster", "n", "total / n AS mean_residual"
     )
-    return Coclustering(stack_sides(members), blocks, explained / stats["squares"] if stats["squares"] else 0.0)
+    return Coclustering(stack_sides(members), blocks, share, meets_target)
 
 
 def _reassign(rows: DataFrame, key: str, means: np.ndarray) -> tuple[LookupTable, np.ndarray, float]:

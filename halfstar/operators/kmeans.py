@@ -1,95 +1,69 @@
-"""K-means with several restarts that share their passes over the data."""
+"""K-means over all points, with each point's exact distance to the mean of its cluster."""
 
-from collections.abc import Iterator
+import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.vectors import Points, cluster_sums, local_kmeans, remoteness, to_matrix
-
-# Starting centers come from about this many points per restart. All points take part afterwards.
-SEEDING_POINTS = 8_000
+from halfstar.operators.vectors import Points, remoteness, to_lists, to_matrix
+from halfstar.session import concurrently
+from halfstar.sources.scratch import stage
 
 
 def kmeans(
-    points: Points, clusters: int, restarts: int = 8, tolerance: float = 1e-3, max_passes: int = 50, seed: int = 1
+    points: Points, clusters: int, restarts: int = 4, tolerance: float = 0.01, max_passes: int = 1000, seed: int = 1
 ) -> DataFrame:
     """The points' other columns with ``cluster_no`` and the ``distance`` to the mean of that cluster.
 
-    Each restart is brought close to convergence on its own sample, in its own task, so that few
-    passes over all points remain. These end once the best restart's loss falls by less than
-    ``tolerance`` of itself. There are fewer clusters if there are fewer distinct points.
+    Each restart is seeded from all points by k-means|| and runs until no center moves by more than
+    ``tolerance`` times the points' standard deviation; the tightest wins. One that has not come to rest
+    after ``max_passes`` is an error. There are fewer clusters if there are fewer distinct points.
     """
     width = points.width
-    candidates = _starting_centers(points, clusters, restarts, seed)
-    centers = means = np.zeros((1, width))
-    for _ in range(max_passes if candidates else 0):
-        moved, before, after = zip(*_lloyd_pass(points, candidates))
-        best = int(np.argmin(after))
-        centers, means, candidates = candidates[best], moved[best], moved
-        if before[best] - after[best] <= tolerance * after[best] + 1e-12:
-            break
-
-    others = points.frame.drop("axes", "coordinates")
-    kept = others.columns
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch, width)
-            labels = _nearest(matrix, centers)
-            distances = np.linalg.norm(matrix - means[labels], axis=1)
-            yield batch.select(kept).append_column("cluster_no", pa.array(labels, pa.int32())).append_column(
-                "distance", pa.array(distances)
-            )
-
-    return points.frame.mapInArrow(assign, f"{others.schema.toDDL()}, cluster_no INT, distance DOUBLE")
-
-
-def _nearest(matrix: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The nearest center of each point. Near-ties go to the first, so that rounding cannot part equal points."""
-    distances = remoteness(matrix, centers)
-    return (distances <= distances.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1)
-
-
-def _starting_centers(points: Points, clusters: int, restarts: int, seed: int) -> list[np.ndarray]:
-    width = points.width
-
-    def fit(key: tuple, table: pa.Table) -> pa.Table:
-        restart = key[0].as_py()
-        centers = local_kmeans(to_matrix(table.sort_by("id"), width), clusters, seed + restart, max_steps=100)
-        return pa.table({"restart": [restart], "centers": [centers.tolist()]})
-
-    shares = max(1, points.count // SEEDING_POINTS)
-    dealt = points.frame.selectExpr("id", "axes", "coordinates", f"pmod(xxhash64({seed}, id), {shares}) AS share")
-    samples = dealt.where(f"share < {restarts}").withColumn(
-        "restart", F.expr(f"explode(sequence(int(share), {restarts - 1}, {min(shares, restarts)}))")
-    )
-    fitted = samples.repartitionById(restarts, "restart").groupBy("restart")
-    rows = fitted.applyInArrow(fit, "restart BIGINT, centers ARRAY<ARRAY<DOUBLE>>").collect()
-    return [np.array(centers) for _, centers in sorted(rows)]
-
-
-def _lloyd_pass(points: Points, candidates: list[np.ndarray]) -> Iterator[tuple[np.ndarray, float, float]]:
-    """For each set of centers: its clusters' means, and its loss before and after moving to them."""
-    width = points.width
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros((len(centers), width + 2)) for centers in candidates]
-        for batch in batches:
-            matrix = to_matrix(batch, width)
-            extended = np.asfortranarray(np.column_stack([np.square(matrix).sum(axis=1), matrix]))
-            for total, centers in zip(totals, candidates):
-                total += np.column_stack(cluster_sums(extended, _nearest(matrix, centers), len(centers)))
-        flat = np.concatenate(totals).ravel()
-        yield pa.record_batch({"slot": np.arange(len(flat)), "total": flat})
 
-    partials = points.frame.select("axes", "coordinates").mapInArrow(add_up, "slot BIGINT, total DOUBLE")
-    added = partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")
-    starts = np.cumsum([len(centers) for centers in candidates])[:-1]
-    for centers, totals in zip(candidates, np.split(added["total"].to_numpy().reshape(-1, width + 2), starts)):
-        sizes, squares, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
-        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
-        after = squares.sum() - (means * sums).sum()
-        yield means, after + (sizes * np.square(means - centers)).sum(), after
+    def matrix(vectors: pa.Array) -> np.ndarray:
+        return vectors.flatten().to_numpy().reshape(-1, width)
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def dense(axes: pa.Array, coordinates: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(pa.record_batch({"axes": axes, "coordinates": coordinates}), width))
+
+    variance = " + ".join(f"var_pop(vector[{axis}])" for axis in range(width))
+    vectors = points.frame.withColumn("vector", dense("axes", "coordinates")).drop("axes", "coordinates")
+    vectors, stats = stage(vectors, variance=variance)
+    centers = np.zeros((1, width))
+    if stats["variance"] and clusters > 1:
+        learner = KMeans(k=clusters, tol=tolerance * math.sqrt(stats["variance"]), maxIter=max_passes)
+        centers = _best_centers(vectors, learner, range(seed, seed + restarts))
+
+    @F.arrow_udf("INT")
+    def nearest(rows: pa.Array) -> pa.Array:
+        # Near-ties go to the first center, so that rounding cannot part equal points.
+        distances = remoteness(matrix(rows), centers)
+        return pa.array((distances <= distances.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1), pa.int32())
+
+    assigned, means = vectors.withColumn("cluster_no", nearest("vector")), np.zeros_like(centers)
+    averages = (F.avg(F.col("vector")[axis]) for axis in range(width))
+    for cluster_no, *mean in assigned.groupBy("cluster_no").agg(*averages).collect():
+        means[cluster_no] = mean
+
+    @F.arrow_udf("DOUBLE")
+    def distance(rows: pa.Array, labels: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(matrix(rows) - means[labels.to_numpy()], axis=1))
+
+    return assigned.withColumn("distance", distance("vector", "cluster_no")).drop("vector")
+
+
+def _best_centers(vectors: DataFrame, learner: KMeans, seeds: range) -> np.ndarray:
+    features = vectors.select(array_to_vector("vector").alias("features"))
+    fits = (partial(learner.fit, features, {learner.seed: seed}) for seed in seeds)
+    models = concurrently(vectors.sparkSession, fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= learner.getMaxIter():
+        raise RuntimeError(f"The centers did not come to rest in {learner.getMaxIter()} passes")
+    return np.array(best.clusterCenters())

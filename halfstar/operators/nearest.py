@@ -1,26 +1,32 @@
 """Approximate nearest neighbors of every point, by an inverted file that is itself a DataFrame.
 
-Space is cut into cells by k-means, level by level, until a cell holds about ``CELL_SIZE`` points. Each
-point follows its nearest cells down the levels and is compared with the members of those it ends in.
+Space is cut into cells by k-means, level by level, until a cell holds about ``CELL_SIZE`` points. A point first
+searches its own cell, which gives it a radius within which its neighbors lie. It then follows every cell whose
+center is farther than its own cell's by at most a share of that radius, the *reach*. The reach is measured on
+the data, as what a sample of points needs to find enough of its true neighbors, so recall holds at every size.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double_sql
 from halfstar.operators.lookup import LookupTable, lookup
-from halfstar.operators.rows import top_per_group
+from halfstar.operators.rows import top_per_group, union_all
 from halfstar.operators.vectors import Points, local_kmeans, to_lists, to_matrix
 from halfstar.session import task_count
 from halfstar.sources.scratch import materialize, stage
 
-CELL_SIZE = 1_200
+CELL_SIZE = 256
 MAX_BRANCHES = 512
-MAX_PROBES = 128
 TRAINING_POINTS_PER_BRANCH = 40
+CALIBRATION_POINTS = 1_000
+# Added to the reach, so that single precision cannot cut a point off from its own cells.
+ROUNDING_SLACK = 1e-3
 
 # A cell with more seekers or members than this is cut into tiles, each a task's worth of work.
 TILE_SEEKERS = 8_000
@@ -28,40 +34,55 @@ TILE_MEMBERS = 3_000
 SEEKERS_PER_PRODUCT = 128
 
 VECTOR = ("id", "axes", "coordinates")
+# The cells that a point lies in, from the top level down, and its distances to their centers.
+HOME = ("homes", "gaps")
 
 
-def nearest_neighbors(points: Points, count: int = 10, probes: int | None = None) -> DataFrame:
+def nearest_neighbors(points: Points, count: int = 10, recall: float = 0.93) -> DataFrame:
     """``id``, ``nr``, ``other_id`` and the true Euclidean ``distance`` of about the ``count`` nearest others.
 
-    ``probes`` is the number of cells searched per point. By default it grows with the number of cells,
-    so as to keep finding about nine in ten of the true neighbors in some twenty dimensions.
+    About the share ``recall`` of them are among the truly nearest.
     """
-    cells = points.count / CELL_SIZE
-    probes = probes or max(count + 1, min(math.ceil(2.25 * cells**0.4), MAX_PROBES))
-    levels = math.ceil(math.log(cells, MAX_BRANCHES)) if cells > probes else 0
-
-    vectors = points.frame.select(*VECTOR)
-    seekers, search = vectors.selectExpr("*", "array(0L) AS cells"), _search_home
-    for _ in range(levels):
-        centers, _ = materialize(_split_cells(_at_home(seekers), math.ceil(cells ** (1 / levels)), points.width))
-        routes = search(seekers, centers, probes, points.width).groupBy("id")
-        nearest_first = F.expr("sort_array(collect_list(struct(nr, other_id))).other_id AS cells")
-        seekers, search = stage(vectors.join(routes.agg(nearest_first), "id")).frame, _search_everywhere
-
+    width, (levels, placed) = points.width, _build_cells(points)
     # One more than asked for is sought, as a point finds itself. So many of a set of equal points are enough.
-    members, _ = stage(top_per_group(_at_home(seekers), ["cell", "axes", "coordinates"], ["id"], count + 1))
-    others = search(seekers, members, count + 1, points.width).where("id != other_id")
-    return _closest(others, count).select("id", "nr", "other_id", "distance")
+    members, _ = stage(top_per_group(placed, ["cell", "axes", "coordinates"], ["id"], count + 1))
+    at_home, _ = stage(_closest(_compare(_unbounded(placed), members, width, count + 1, ["id"]), count + 1))
+    radii = at_home.where(f"nr = {count + 1}").selectExpr("id", "distance AS bound")
+    seekers, _ = stage(placed.join(radii, "id", "left").fillna(math.inf, ["bound"]))
+
+    reach = double_sql(_needed_reach(seekers, members, levels, width, count, recall))
+    visits = seekers.where("bound > 0").withColumn("cell", F.lit(0).cast("long"))
+    for depth, centers in enumerate(levels):
+        radius = F.expr(f"nanvl(gaps[{depth}] + {reach} * bound, bound)")
+        reached = _compare(visits.withColumn("radius", radius), centers, width, MAX_BRANCHES, [*VECTOR, *HOME, "bound"])
+        visits, _ = stage(reached.drop("distance").withColumnRenamed("other_id", "cell"))
+    away = visits.where("cell != element_at(homes, -1)").withColumnRenamed("bound", "radius")
+    found = at_home.drop("nr").union(_compare(away, members, width, count, ["id"])).where("id != other_id")
+    return _closest(found, count).select("id", "nr", "other_id", "distance")
 
 
-def _at_home(seekers: DataFrame) -> DataFrame:
-    return seekers.selectExpr(*VECTOR, "cells[0] AS cell")
+def _unbounded(seekers: DataFrame) -> DataFrame:
+    return seekers.withColumn("radius", F.lit(math.inf))
 
 
 def _closest(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["id"], ["distance", "other_id"], count)
 
 
+def _build_cells(points: Points) -> tuple[list[DataFrame], DataFrame]:
+    """The centers of each level, and the points with their home and its lowest ``cell``."""
+    cells = max(points.count / CELL_SIZE, 2)
+    depth, levels = math.ceil(math.log(cells, MAX_BRANCHES)), []
+    empty = ("CAST(array() AS ARRAY<BIGINT>) AS homes", "CAST(array() AS ARRAY<DOUBLE>) AS gaps")
+    placed = points.frame.selectExpr(*VECTOR, "0L AS cell", *empty)
+    for _ in range(depth):
+        levels.append(materialize(_split_cells(placed, math.ceil(cells ** (1 / depth)), points.width)).frame)
+        nearest = _compare(_unbounded(placed), levels[-1], points.width, 1, [*VECTOR, *HOME])
+        deeper = ("other_id AS cell", "array_append(homes, other_id) AS homes", "array_append(gaps, distance) AS gaps")
+        placed, _ = stage(nearest.selectExpr(*VECTOR, *deeper))
+    return levels, placed
+
+
 def _split_cells(members: DataFrame, branches: int, width: int) -> DataFrame:
     """The centers of each cell's sub-cells, as points whose ``id`` names the sub-cell."""
 
@@ -76,23 +97,42 @@ def _split_cells(members: DataFrame, branches: int, width: int) -> DataFrame:
     return centers.selectExpr("*", "xxhash64(cell, coordinates) AS id", f"sequence(0, {width - 1}) AS axes")
 
 
-def _search_home(seekers: DataFrame, members: DataFrame, count: int, width: int) -> DataFrame:
-    """Each seeker's ``count`` nearest members in the first of its ``cells``."""
-    return _closest(_compare(_at_home(seekers).withColumn("radius", F.lit(math.inf)), members, count, width), count)
-
-
-def _search_everywhere(seekers: DataFrame, members: DataFrame, count: int, width: int) -> DataFrame:
-    """Each seeker's ``count`` nearest members in all its ``cells``. Later cells report only what beats the first."""
-    at_home, _ = stage(_search_home(seekers, members, count, width))
-    bounded = seekers.join(at_home.where(f"nr = {count}"), "id", "left").selectExpr(
-        *VECTOR, "coalesce(distance, double('inf')) AS radius", "explode(slice(cells, 2, size(cells))) AS cell"
-    )
-    return _closest(at_home.drop("nr").union(_compare(bounded, members, count, width)), count)
-
-
-def _compare(seekers: DataFrame, members: DataFrame, count: int, width: int) -> DataFrame:
-    """Pairs that include each seeker's ``count`` nearest members of its ``cell`` within its ``radius``."""
-    both = seekers.select("cell", *VECTOR, "radius").union(members.selectExpr("cell", *VECTOR, "NULL"))
+def _needed_reach(
+    seekers: DataFrame, members: DataFrame, levels: list[DataFrame], width: int, count: int, recall: float
+) -> float:
+    """The least reach with which a sample gets to the cells of enough of the neighbors that brute force finds."""
+    sample = seekers.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_POINTS).toArrow().sort_by("id")
+    ids, vectors = sample["id"].to_numpy(), to_matrix(sample, width)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other, distances = _near_pairs(vectors, np.full(len(ids), np.inf), to_matrix(batch, width), count + 1)
+            theirs = batch.select(["id", "homes"]).take(other).columns
+            yield pa.record_batch([ids[own], distances, *theirs], ["id", "distance", "other_id", "homes"])
+
+    pairs = members.mapInArrow(scan, "id BIGINT, distance DOUBLE, other_id BIGINT, homes ARRAY<BIGINT>")
+    truth, stats = materialize(_closest(pairs.where("id != other_id"), count))
+    if not stats["rows"]:
+        return 0.0
+    # These rows are bounded by the size of the sample.
+    steps = F.broadcast(truth.selectExpr("id AS seeker", "nr", "posexplode(homes) AS (depth, id)"))
+    centers = union_all(levels).join(steps, "id").toArrow().sort_by([("seeker", "ascending"), ("nr", "ascending")])
+    own = ids.searchsorted(centers["seeker"].to_numpy())
+    home_gaps = np.array(sample["gaps"].to_pylist())[own, centers["depth"].to_numpy()]
+    excess = np.linalg.norm(vectors[own] - to_matrix(centers, width), axis=1) - home_gaps
+    bounds = sample["bound"].to_numpy()[own]
+    # Points with enough copies at home need no reach, and would only flatter the others' recall.
+    needed = (excess[bounds > 0] / bounds[bounds > 0]).reshape(-1, len(levels)).max(axis=1, initial=0)
+    return float(np.quantile(np.append(needed, 0), recall, method="higher")) + ROUNDING_SLACK
+
+
+def _compare(seekers: DataFrame, members: DataFrame, width: int, count: int, kept: Sequence[str]) -> DataFrame:
+    """Pairs that include each seeker's ``count`` nearest members of its ``cell`` within its ``radius``.
+
+    A pair has the ``kept`` columns of the seeker, ``other_id`` and ``distance``.
+    """
+    both = seekers.select(*dict.fromkeys(["cell", *VECTOR, "radius", *kept]))
+    both = both.unionByName(members.select("cell", *VECTOR), allowMissingColumns=True)
     shapes = both.groupBy("cell").agg(
         F.expr(f"greatest(1, ceil(count(radius) / {TILE_SEEKERS})) AS lanes"),
         F.expr(f"greatest(1, ceil(count_if(radius IS NULL) / {TILE_MEMBERS})) AS shards"),
@@ -102,33 +142,31 @@ def _compare(seekers: DataFrame, members: DataFrame, count: int, width: int) ->
     grids = LookupTable.materialize(shapes, "cell", tiles="coalesce(sum(lanes * shards), 0)")
     tiled = lookup(both, grids).selectExpr(*both.columns, f"explode(if(radius IS NULL, {down}, {along})) AS tile")
     dealt = tiled.repartition(task_count(both.sparkSession, grids.stats["tiles"]), "cell", "tile")
-    return dealt.groupBy("cell", "tile").applyInArrow(
-        lambda tile: _compare_tile(tile, count, width), "id BIGINT, other_id BIGINT, distance DOUBLE"
-    )
 
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        ours, theirs = tile.filter(tile["radius"].is_valid()), tile.filter(tile["radius"].is_null())
+        radii = ours["radius"].to_numpy()
+        own, other, distances = _near_pairs(to_matrix(ours, width), radii, to_matrix(theirs, width), count)
+        columns = [*ours.select(kept).take(own).columns, theirs["id"].take(other), distances]
+        return pa.table(columns, [*kept, "other_id", "distance"])
 
-def _compare_tile(tile: pa.Table, count: int, width: int) -> pa.Table:
-    """Pairs are chosen in single precision, and their distances then taken in double precision."""
-    ids, radius, matrix = tile["id"].to_numpy(), tile["radius"].to_numpy(), to_matrix(tile, width)
-    matrix = matrix[:, matrix.any(axis=0)]
-    seekers, members = np.flatnonzero(~np.isnan(radius)), np.flatnonzero(np.isnan(radius))
+    schema = f"{both.select(*kept).schema.toNullable().toDDL()}, other_id BIGINT, distance DOUBLE"
+    return dealt.groupBy("cell", "tile").applyInArrow(compare_tile, schema)
 
-    # A product of these is the squared distance less the seeker's squared length.
-    squares = np.square(matrix).sum(axis=1)
-    left = np.column_stack([matrix, np.ones(len(matrix))]).astype(np.float32)
-    right = np.column_stack([-2 * matrix, squares])[members].T.astype(np.float32)
-
-    pairs = [(seekers[:0], members[:0])]
-    for start in range(0, len(seekers) if len(members) else 0, SEEKERS_PER_PRODUCT):
-        own = seekers[start : start + SEEKERS_PER_PRODUCT]
-        products, limits = left[own] @ right, (np.square(radius[own]) - squares[own]).astype(np.float32)
-        is_near = products <= limits[:, None]
-        crowded = np.count_nonzero(is_near, axis=1) > count
-        if crowded.any():
-            is_near[crowded] = products[crowded] <= np.partition(products[crowded], count - 1)[:, count - 1, None]
-        rows, columns = np.divmod(np.flatnonzero(is_near), len(members))
-        pairs.append((own[rows], members[columns]))
 
+def _near_pairs(seekers: np.ndarray, radii: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Pairs are chosen in single precision, and their distances then taken in double precision."""
+    # A product of these is the squared distance less the seeker's squared length.
+    left = np.column_stack([seekers, np.ones(len(seekers))]).astype(np.float32)
+    right = np.column_stack([-2 * members, np.square(members).sum(axis=1)]).T.astype(np.float32)
+    limits = (np.square(radii) - np.square(seekers).sum(axis=1)).astype(np.float32)
+
+    pairs, count = [(np.empty(0, int), np.empty(0, int))], min(count, len(members))
+    for start in range(0, len(seekers) if count else 0, SEEKERS_PER_PRODUCT):
+        own = slice(start, start + SEEKERS_PER_PRODUCT)
+        products = left[own] @ right
+        nearest = np.argpartition(products, count - 1)[:, :count]
+        rows, places = np.nonzero(np.take_along_axis(products, nearest, axis=1) <= limits[own, None])
+        pairs.append((start + rows, nearest[rows, places]))
     own, other = map(np.concatenate, zip(*pairs))
-    distances = np.linalg.norm(matrix[own] - matrix[other], axis=1)
-    return pa.table({"id": ids[own], "other_id": ids[other], "distance": distances})
+    return own, other, np.linalg.norm(seekers[own] - members[other], axis=1)

@@ -9,7 +9,6 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.cocluster import cocluster
 from halfstar.models.genres import genre_tastes
 from halfstar.operators.kmeans import kmeans
-from halfstar.operators.rows import spread
 from halfstar.operators.vectors import Points
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import write_table
@@ -21,7 +20,7 @@ CLUSTERS = 8
 def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all users into eight clusters of similar genre taste."""
     site = Site(spark, data_dir)
-    tastes = genre_tastes(spread(site.train), site.genre_tags)
+    tastes = genre_tastes(site.train, site.genre_tags)
     return kmeans(tastes, CLUSTERS).withColumnRenamed("id", "user_id")
 
 
@@ -45,6 +44,7 @@ def cocluster_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Cluster users and movies together by what the final model misses; store the 8 by 8 ``blocks``."""
     site = Site(spark, data_dir)
     base = AdditiveModel.fit(site.train, site.genres)
-    result = cocluster(base.residuals(spread(site.train), site.genres), CLUSTERS)
-    write_table(result.blocks, f"{output_folder(spark, output_dir)}/blocks", explained_share=result.explained)
+    result = cocluster(base.residuals(site.train, site.genres), CLUSTERS)
+    path = f"{output_folder(spark, output_dir)}/blocks"
+    write_table(result.blocks, path, explained_share=result.explained, meets_target=result.meets_target)
     return result.members

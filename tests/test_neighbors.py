@@ -4,16 +4,18 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.models import factors, recommend
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.neighbors import predict_with_neighbors
-from halfstar.operators import inner_product, nearest, similarity
+from halfstar.operators import cooccurrence, inner_product, nearest, similarity
 from halfstar.operators.kmeans import kmeans
+from halfstar.operators.lookup import LookupTable
 from halfstar.operators.vectors import Points
 from halfstar.plans.recommendations_sql import RECOMMEND_TOP_MOVIES
 from halfstar.sources.tables import Site
-from tests.support import assert_same_rows, frame, run_sql, sample_dir
+from tests.support import NO_BROADCAST, assert_same_rows, frame, run_sql, sample_dir, settings
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +31,9 @@ def matrix():
 @pytest.fixture(params=["as is", "hot movies", "hot movies and users"])
 def limits(request, monkeypatch):
     if "movies" in request.param:
-        monkeypatch.setattr(similarity, "AUDIENCE_PER_BLOCK", 11)
+        monkeypatch.setattr(cooccurrence, "AUDIENCE_PER_BLOCK", 11)
     if "users" in request.param:
-        monkeypatch.setattr(similarity, "MAX_LIST_LENGTH", 25)
+        monkeypatch.setattr(cooccurrence, "MAX_LIST_LENGTH", 25)
 
 
 def cells_of(spark, matrix, name="value"):
@@ -60,36 +62,34 @@ def test_audience_neighbors_are_exact(spark, matrix, limits):
     np.testing.assert_allclose(sorted(similarity.audience_neighbors(cells.union(cells), 3).collect()), expected)
 
 
-def covariance_lists(matrix, count, shrinkage):
-    common, products = pair_totals(matrix)
-    for a, row in enumerate(common):
-        ranked = sorted((-products[a, b] / (n + shrinkage), b, n) for b, n in enumerate(row) if n >= 3 and b != a)
-        yield from ((a, nr, b, n, -score) for nr, (score, b, n) in enumerate(ranked[:count], start=1) if score < 0)
-
+def test_no_block_passes_on_more_than_the_best_partners_of_a_popular_movie(spark, matrix, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "AUDIENCE_PER_BLOCK", 40)
+    pairs = similarity.candidate_pairs(cells_of(spark, matrix), 3)
+    assert pairs.groupBy(F.spark_partition_id(), "movie_id").count().agg(F.max("count")).first()[0] == 3
 
-def test_covariance_neighbors_are_exact(spark, matrix, limits):
-    found = similarity.covariance_neighbors(cells_of(spark, matrix), 4, shrinkage=5)
-    np.testing.assert_allclose(sorted(found.collect()), list(covariance_lists(matrix, 4, 5)))
 
-
-def test_correction_is_the_damped_mean_of_neighbors_residuals(spark, matrix):
+def test_neighbors_are_the_most_similar_of_the_movies_that_the_user_has_rated(spark, matrix, limits):
     ratings, residuals = cells_of(spark, matrix + 3, "rating"), matrix - np.nanmean(matrix)
-    asked = frame(spark, [(0, 5), (0, 5), (3, 0), (40, 7), (999, 1), (None, None)], "user_id BIGINT, movie_id BIGINT")
-    result = predict_with_neighbors(AdditiveModel.fit(ratings, keys=[]), ratings, asked, None, 20, 5, 0.1).collect()
-    assert len(result) == 6
-    for row in result:
-        own = residuals[row.user_id] if row.user_id in range(len(matrix)) else np.full(90, np.nan)
-        lists = covariance_lists(residuals, 20, 5)
-        used = [(weight, own[b]) for a, _, b, _, weight in lists if a == row.movie_id and not np.isnan(own[b])]
-        correction = sum(weight * value for weight, value in used) / (sum(weight for weight, _ in used) + 0.1)
-        assert (row.n_neighbors, row.correction) == pytest.approx((len(used), correction))
-        assert row.prediction == pytest.approx(row.base_prediction + correction)
+    common, products = pair_totals(residuals)
+    pairs = [*((user, movie) for user in range(0, 120, 4) for movie in range(91)), (0, 5), (999, 1), (None, None)]
+    asked = frame(spark, pairs, "user_id BIGINT, movie_id BIGINT")
+    result = predict_with_neighbors(AdditiveModel.fit(ratings, keys=[]), ratings, asked, None, 3, 5, 0.1).collect()
+    assert len(result) == len(pairs)
+    for user, movie, base, n_neighbors, correction, prediction in result:
+        rated = np.flatnonzero(~np.isnan(residuals[user])) if user in range(120) and movie in range(90) else []
+        backed = [other for other in rated if other != movie and common[movie][other] >= 3]
+        ranked = sorted((products[movie, b] / (common[movie][b] + 5), residuals[user, b]) for b in backed)
+        used = [(weight, value) for weight, value in ranked[-3:] if weight > 0]
+        expected = sum(weight * value for weight, value in used) / (sum(weight for weight, _ in used) + 0.1)
+        assert (n_neighbors, correction) == pytest.approx((len(used), expected))
+        assert prediction == pytest.approx(np.clip(base + expected, 0.5, 5))
 
 
 @pytest.mark.parametrize("page", [1000, 70])
 def test_top_inner_products_are_exact(spark, monkeypatch, page):
     monkeypatch.setattr(inner_product, "PAGE_MOVIES", page)
     monkeypatch.setattr(inner_product, "MOVIES_PER_STEP", 16)
+    monkeypatch.setattr(inner_product, "USERS_PER_TILE", 7)
     random = np.random.default_rng(5)
     users, movies = (random.normal(size=(size, 4)) * random.random((size, 1)) ** 2 for size in (40, 200))
     users[0, 1:] = 0
@@ -119,8 +119,20 @@ def test_users_who_have_rated_the_head_of_the_chart_get_full_lists(spark, awkwar
     assert_same_rows(lists.toArrow(), run_sql(awkward_dir, RECOMMEND_TOP_MOVIES))
 
 
-def test_factors_still_help_on_the_holdout_when_hot_ids_are_split(spark, monkeypatch):
-    monkeypatch.setattr(factors, "RATINGS_PER_ALIAS", 500)
+def test_each_id_is_solved_over_all_its_cells_wherever_they_lie(spark, matrix):
+    tastes = np.random.default_rng(4).normal(size=(len(matrix), 3))
+    rows = frame(spark, list(enumerate(tastes.tolist())), "user_id BIGINT, factors ARRAY<DOUBLE>")
+    users, cells = LookupTable(rows, "user_id"), cells_of(spark, matrix).repartition(5)
+    with settings(spark, NO_BROADCAST):
+        solved = factors.solve_factors(cells, "movie_id", users, 3, 0.1).frame.collect()
+    assert len(solved) == matrix.shape[1]
+    for movie, found in solved:
+        rated = ~np.isnan(matrix[:, movie])
+        gram = tastes[rated].T @ tastes[rated] + 0.1 * rated.sum() * np.eye(3)
+        np.testing.assert_allclose(gram @ found, tastes[rated].T @ matrix[rated, movie])
+
+
+def test_factors_also_help_on_the_holdout(spark):
     site = Site(spark, sample_dir("sf0.01"))
     model = factors.FactorModel.fit(site.train, site.genres)
     with_factors, without = (
@@ -155,3 +167,8 @@ def test_fewer_distinct_points_than_clusters(spark):
     result = kmeans(points, clusters=8).orderBy("id").collect()
     assert [row.distance for row in result] == [0, 0, 0]
     assert result[0].cluster_no == result[2].cluster_no != result[1].cluster_no
+
+
+def test_centers_that_are_still_moving_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="come to rest"):
+        kmeans(points_of(spark, np.random.default_rng(1).normal(size=(500, 5))), clusters=8, restarts=1, max_passes=2)
