@@ -1,8 +1,6 @@
 """Scoring models against held-out ratings, many models in one pass."""
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +13,16 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import EFFECT_ORDER, PENALTY, ModelFamily, Recipe
 from halfstar.operators.lookup import LookupTable
 from halfstar.operators.profile import summarize
-from halfstar.operators.rows import aggregate_rows
-from halfstar.sources.scratch import materialize
+from halfstar.operators.rows import aggregate_rows, top_rows
+from halfstar.operators.ties import with_tiers
+from halfstar.sources.scratch import materialize, measure
 
 # The holdout error that a model must stay below to be accepted.
 TARGET_RMSE = 0.8649
 
 # Errors this close count as equal.
 RMSE_TOLERANCE = 1e-12
+LOSS_TOLERANCE = 1e-9
 
 MEAN = Recipe()
 FINAL = Recipe.of(EFFECT_ORDER, PENALTY)
@@ -119,6 +119,15 @@ def summarize_predictions(scored: DataFrame) -> DataFrame:
     )
 
 
+def worst_movies(scored: DataFrame, count: int) -> DataFrame:
+    """The ``count`` movies with the largest ``squared_error``, and their ``error_share``. Ties go by id, null last."""
+    totals = scored.groupBy("movie_id").agg(row_count(), F.sum(squared_error()).alias("squared_error"))
+    movies = with_tiers(totals, "squared_error", LOSS_TOLERANCE)
+    total = double_sql(measure(movies, total="sum(squared_error)")["total"])
+    worst = top_rows(movies, [F.desc("tier"), F.asc_nulls_last("movie_id")], count).drop("tier")
+    return worst.withColumn("error_share", F.expr(f"try_divide(squared_error, {total})"))
+
+
 def paired_gains(scored: DataFrame, start: str, steps: Mapping[str, str]) -> DataFrame:
     """How much each step lowers a row's squared error: ``step_name``, ``n``, ``mean_gain`` and ``standard_error``.
 
@@ -162,34 +171,19 @@ def backtest_by_year(ratings: DataFrame, genres: LookupTable | None = None, pena
     )
 
 
-def rmse_interval(
-    scored: DataFrame, unit: str = "user_id", replicates: int = 1000, bundles: int = 2048, seed: int = 1
-) -> DataFrame:
-    """``n``, ``rmse``, and the ``lower_bound`` and ``upper_bound`` of its 95% bootstrap interval.
+def rmse_interval(scored: DataFrame, unit: str = "user_id") -> DataFrame:
+    """``n``, ``rmse``, and the ``lower_bound`` and ``upper_bound`` of its 95% interval when whole users are resampled.
 
-    One user's errors are alike, so whole users are resampled. They are first dealt at random into a
-    fixed number of bundles, which leaves the variance of the sums as it is and makes the cost of
-    resampling independent of the data's size. Each replicate weights a bundle by a Poisson(1) draw.
-    The bounds lie 1.96 standard deviations of the replicates to either side. Their percentiles would
-    jump about when one user has a large share of the rows.
+    One user's errors are alike, so the user is the unit. No replicates are drawn: the variance that they
+    would tend to is the sum of the squares by which each user's loss exceeds their share of the total.
     """
-    bundle = F.pmod(F.xxhash64(F.lit(seed), unit), F.lit(bundles)).alias("bundle")
-    losses = scored.groupBy(bundle).agg(row_count(), F.sum(squared_error()).alias("loss"))
-    totals, overall = materialize(losses, n="coalesce(sum(n), 0)", rmse="sqrt(sum(loss) / sum(n))")
+    losses = scored.groupBy(unit).agg(row_count(), F.sum(squared_error()).alias("loss"))
+    units, overall = materialize(losses, n="coalesce(sum(n), 0)", rmse="sqrt(sum(loss) / sum(n))")
     error = double_sql(overall["rmse"])
-
-    cumulative = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12))
-    weight = " + ".join(f"int(chance > {probability}D)" for probability in cumulative)
-    pull = f"coalesce(try_divide(loss - n * {error} * {error}, 2 * {error} * {overall['n']}), 0D)"
-    shifts = (
-        totals.selectExpr("bundle", f"{pull} AS pull", f"explode(sequence(1, {replicates})) AS replicate")
-        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, bundle, replicate), 11) / {2.0**53}D AS chance")
-        .groupBy("replicate")
-        .agg(F.expr(f"sum(({weight}) * pull) AS shift"))
-    )
-    return shifts.selectExpr(
+    deviation = f"coalesce(try_divide(sqrt(sum(pow(loss - n * {error} * {error}, 2))), 2 * {error} * sum(n)), 0D)"
+    return units.selectExpr(f"{deviation} AS deviation").selectExpr(
         f"{overall['n']}L AS n",
         f"{error} AS rmse",
-        f"{error} - 1.96D * stddev(shift) AS lower_bound",
-        f"{error} + 1.96D * stddev(shift) AS upper_bound",
+        f"{error} - 1.96D * deviation AS lower_bound",
+        f"{error} + 1.96D * deviation AS upper_bound",
     )

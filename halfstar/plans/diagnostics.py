@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import double_sql
 from halfstar.functions.metrics import error, mean_error, rmse, row_count, squared_error
 from halfstar.functions.stars import STAR_RANGE, half_stars
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.evaluation import summarize_predictions
+from halfstar.models.evaluation import summarize_predictions, worst_movies
 from halfstar.models.recommend import ndcg_by_user
 from halfstar.operators.lookup import lookup
-from halfstar.operators.rows import aggregate_rows, top_rows
+from halfstar.operators.rows import aggregate_rows
 from halfstar.operators.sketches import approximate_percentiles
-from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Site
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -86,11 +84,8 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_predicted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 100 movies that add most to the squared test error."""
     site = Site(spark, data_dir)
-    totals = _test_predictions(site).groupBy("movie_id").agg(row_count(), F.sum(squared_error()).alias("squared_error"))
-    movies, stats = materialize(totals, total="sum(squared_error)")
-    worst = top_rows(movies, [F.round("squared_error", 9).desc(), F.asc_nulls_last("movie_id")], WORST_MOVIES)
-    share = f"try_divide(squared_error, {double_sql(stats['total'])}) AS error_share"
-    return lookup(worst, site.titles, even=True).selectExpr("nr", "movie_id", "title", "n", "squared_error", share)
+    worst = lookup(worst_movies(_test_predictions(site), WORST_MOVIES), site.titles, even=True)
+    return worst.select("nr", "movie_id", "title", "n", "squared_error", "error_share")
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
