@@ -7,8 +7,9 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.merge import counted_events
 from halfstar.session import concurrently
+from halfstar.sources.bundles import read_bundle
 from halfstar.sources.scratch import output_folder, stage
-from halfstar.sources.store import current_version, write_table
+from halfstar.sources.store import Version, current_version, require_version, version_at, write_table
 from halfstar.sources.tables import RATING_COLUMNS, Site
 
 
@@ -40,16 +41,26 @@ def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Replace the stored model by one fitted on the history plus the feed, and show how each effect moved.
 
     A new rating moves the mean and with it every effect, so the model is fitted afresh. The feed must
-    hold all events since the history ended; each counts once, however often it was delivered.
+    hold all events since the history ended; each counts once, however often it was delivered. The old
+    effects are always those of the history's own model, so a repeated run gives the same report.
     """
     site, folder = Site(spark, data_dir), output_folder(spark, output_dir)
+    path = f"{folder}/model"
+
+    def history_model() -> Version:
+        stored_model(site, folder)
+        current = require_version(spark, path)
+        base = version_at(spark, f"{path}/{current.manifest.get('base', current.name)}")
+        if base is None:
+            raise FileNotFoundError(f"The model that {current.folder} was refreshed from has been removed")
+        return base
 
     def refit() -> AdditiveModel:
         events, _ = stage(counted_events(site.read("rating_feed")).select(*RATING_COLUMNS))
         return AdditiveModel.fit(site.train.unionByName(events), site.genres)
 
-    old, new = concurrently(spark, [lambda: stored_model(site, folder), refit])
-    after = new.save(spark, f"{folder}/model").describe()
+    base, new = concurrently(spark, [history_model, refit])
+    old, after = AdditiveModel.from_bundle(*read_bundle(spark, base)), new.save(spark, path, base=base.name).describe()
     before = LookupTable(old.describe(), "dimension", "key_value").select("effect AS old_effect")
     both = lookup(after, before, even=True)
     return both.selectExpr("dimension", "key_value", "old_effect", "effect AS new_effect", "n")

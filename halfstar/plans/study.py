@@ -13,7 +13,7 @@ from halfstar.models import evaluation, tuning
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import ModelFamily
 from halfstar.operators.lookup import LookupTable, lookup
-from halfstar.operators.rows import spread, stack
+from halfstar.operators.rows import stack
 from halfstar.operators.split import three_way_split
 from halfstar.plans.profiles import exploration_tables
 from halfstar.plans.splits import set_sizes
@@ -25,16 +25,24 @@ from halfstar.sources.tables import Site
 
 logger = logging.getLogger(__name__)
 
+Input = str | Callable[[], str]
+
 
 class Study:
     """An analysis of the ratings file and the movies file, with a table per stage in ``output_dir``.
 
     A stage that was finished for the same inputs is read back instead of being computed again.
     Inputs are recognized by their files' names, sizes and times, or by ``inputs_id`` if it is given.
+    With that, an input may also be a function that provides the files, which is called only if they are needed.
     """
 
     def __init__(
-        self, spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str, inputs_id: str | None = None
+        self,
+        spark: SparkSession,
+        ratings_path: Input,
+        movies_path: Input,
+        output_dir: str,
+        inputs_id: str | None = None,
     ):
         self.spark = spark
         self.ratings_path = ratings_path
@@ -94,9 +102,9 @@ class Study:
         ratings, movies = (rows.where("raw_line IS NULL").drop("raw_line") for rows in parsed.values())
         return three_way_split(lookup(ratings, LookupTable(movies, "movie_id", repeats=True)))
 
-    def _parse(self, path: str, fields: Mapping[str, str], usable: Column) -> DataFrame:
+    def _parse(self, path: Input, fields: Mapping[str, str], usable: Column) -> DataFrame:
         """A file's typed fields. Only lines that are not usable keep their ``raw_line``."""
-        lines = parse_lines(spread(read_lines(self.spark, path), "raw_line"), fields)
+        lines = parse_lines(read_lines(self.spark, path() if callable(path) else path), fields)
         return lines.select(*fields, F.when(usable, None).otherwise(F.col("raw_line")).alias("raw_line"))
 
     def _final_model(self, family: Callable[[], ModelFamily]) -> AdditiveModel:
@@ -125,7 +133,7 @@ def _unusable(parsed: DataFrame) -> DataFrame:
 
 def _archived_study(spark: SparkSession, data_dir: str, output_dir: str | None) -> Study:
     site, tables = Site(spark, data_dir), ("rating_lines", "movie_lines")
-    paths = concurrently(spark, (partial(site.unpack, table) for table in tables))
+    paths = (partial(site.unpack, table) for table in tables)
     inputs_id = "".join(fingerprint(spark, site.path(table)) for table in tables)
     return Study(spark, *paths, output_folder(spark, output_dir), inputs_id)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.operators.lookup import LookupTable
 from halfstar.session import concurrently
-from halfstar.sources.store import begin_version, commit_version, require_version
+from halfstar.sources.store import Version, begin_version, commit_version, require_version
 
 
 def write_bundle(spark: SparkSession, path: str, tables: Mapping[str, LookupTable], **settings: Any) -> None:
@@ -23,11 +23,11 @@ def write_bundle(spark: SparkSession, path: str, tables: Mapping[str, LookupTabl
     commit_version(spark, folder, {**settings, "tables": layouts})
 
 
-def read_bundle(spark: SparkSession, path: str) -> tuple[dict[str, LookupTable], dict[str, Any]]:
-    """The tables and settings that were last stored at ``path``."""
-    folder, settings = require_version(spark, path)
+def read_bundle(spark: SparkSession, source: str | Version) -> tuple[dict[str, LookupTable], dict[str, Any]]:
+    """The tables and settings of a version, or of the one that was last stored at a path."""
+    folder, settings = source if isinstance(source, Version) else require_version(spark, source)
     tables = {}
-    for name, layout in settings.pop("tables").items():
+    for name, layout in settings["tables"].items():
         frame = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(f"{folder}/{name}")
         tables[name] = LookupTable(frame, *layout["keys"], size=layout["size"])
     return tables, settings

@@ -2,15 +2,16 @@
 
 Each write goes to a new ``v<number>-<suffix>`` folder of plain Parquet under the table's path and
 counts only once its manifest exists. Readers take the newest such folder, so a stopped job leaves
-the earlier table in use, and a job may read the table that it replaces. Old versions are never
-removed here; that is left to the retention rules of the storage.
+the earlier table in use, and a job may read the table that it replaces. A process removes
+only versions that it wrote itself; :func:`superseded_versions` lists all that are no longer needed.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,10 @@ VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
 
 # Upserts are stored as layers over the last full version, until there are this many.
 MAX_LAYERS = 16
+# The version before the current one stays too, for readers that have just opened it.
+VERSIONS_KEPT = 2
+
+_own_versions: set[str] = set()
 
 
 class Version(NamedTuple):
@@ -30,12 +35,19 @@ class Version(NamedTuple):
     folder: str
     manifest: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        """The folder's own name, by which other versions refer to it."""
+        return self.folder.rpartition("/")[2]
+
 
 def begin_version(spark: SparkSession, path: str) -> str:
     """The folder to write the next version of ``path`` into."""
     names = _version_names(spark, path)
     number = int(VERSION_NAME.fullmatch(names[-1]).group(1)) + 1 if names else 1
-    return f"{path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{path}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+    _own_versions.add(folder)
+    return folder
 
 
 def commit_version(spark: SparkSession, folder: str, manifest: dict[str, Any]) -> Version:
@@ -53,15 +65,40 @@ def commit_version(spark: SparkSession, folder: str, manifest: dict[str, Any]) -
 
 def current_version(spark: SparkSession, path: str) -> Version | None:
     """The newest committed version of ``path``, if there is one."""
-    for name in reversed(_version_names(spark, path)):
-        files, manifest = locate(spark, f"{path}/{name}/{MANIFEST}")
-        if files.exists(manifest):
-            stream = files.open(manifest)
-            try:
-                return Version(f"{path}/{name}", json.loads(bytes(stream.readAllBytes())))
-            finally:
-                stream.close()
-    return None
+    return next(committed_versions(spark, path), None)
+
+
+def committed_versions(spark: SparkSession, path: str) -> Iterator[Version]:
+    """The committed versions of ``path``, newest first."""
+    return filter(None, (version_at(spark, f"{path}/{name}") for name in reversed(_version_names(spark, path))))
+
+
+def version_at(spark: SparkSession, folder: str) -> Version | None:
+    """The version in a folder, if it is committed."""
+    files, manifest = locate(spark, f"{folder}/{MANIFEST}")
+    if not files.exists(manifest):
+        return None
+    stream = files.open(manifest)
+    try:
+        return Version(folder, json.loads(bytes(stream.readAllBytes())))
+    finally:
+        stream.close()
+
+
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders that are older than the versions to keep, and that none of those has as a layer or ``base``."""
+    kept = list(islice(committed_versions(spark, path), VERSIONS_KEPT))
+    needed = {name for _, notes in kept for name in (*notes.get("below", []), notes.get("base"))}
+    older = (name for name in _version_names(spark, path) if kept and name < kept[-1].name)
+    return [f"{path}/{name}" for name in older if name not in needed]
+
+
+def discard_superseded(spark: SparkSession, path: str) -> None:
+    """Remove those of the superseded versions that this process has written."""
+    for folder in _own_versions.intersection(superseded_versions(spark, path)):
+        files, location = locate(spark, folder)
+        files.delete(location, True)
+        _own_versions.discard(folder)
 
 
 def require_version(spark: SparkSession, path: str) -> Version:
@@ -77,42 +114,45 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), *
     spark = frame.sparkSession
     folder = begin_version(spark, path)
     frame.write.partitionBy(*partition_by).parquet(folder)
-    return _read_version(spark, commit_version(spark, folder, {"schema": frame.schema.jsonValue(), **notes}))
+    return read_version(spark, commit_version(spark, folder, {"schema": frame.schema.jsonValue(), **notes}))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of the table at ``path``."""
-    return _read_version(spark, require_version(spark, path))
+    return read_version(spark, require_version(spark, path))
 
 
 def read_or_create_table(initial: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, which is first filled with ``initial`` if it does not exist."""
     version = current_version(initial.sparkSession, path)
-    return _read_version(initial.sparkSession, version) if version else write_table(initial, path)
+    return read_version(initial.sparkSession, version) if version else write_table(initial, path)
 
 
-def upsert_table(changes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def upsert_table(changes: DataFrame, path: str, keys: Sequence[str], **notes: Any) -> DataFrame:
     """Insert or replace rows by key. ``changes`` holds each key at most once.
 
     Only the changes are written, so frequent small upserts do not each rewrite a large table.
     """
     version = current_version(changes.sparkSession, path)
-    below = [*version.manifest.get("below", []), version.folder.rpartition("/")[2]] if version else []
-    table = write_table(changes, path, keys=list(keys), below=below)
-    return table if len(below) < MAX_LAYERS else write_table(table, path)
+    below = [*version.manifest.get("below", []), version.name] if version else []
+    table = write_table(changes, path, keys=list(keys), below=below, **notes)
+    return table if len(below) < MAX_LAYERS else write_table(table, path, **notes)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A value that changes when the files at ``path`` (a file, folder or pattern) are replaced or added to."""
+    """A value that changes with the name, length or time of any file at ``path``: a file, folder or pattern."""
     files, pattern = locate(spark, path)
-    entries = [
-        (entry.getPath().toString(), entry.getModificationTime(), files.getContentSummary(entry.getPath()).getLength())
-        for entry in files.globStatus(pattern) or []
-    ]
-    return uuid.uuid5(uuid.NAMESPACE_URL, json.dumps(entries)).hex
+    entries = []
+    for match in files.globStatus(pattern) or []:
+        listing = files.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            file = listing.next()
+            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return uuid.uuid5(uuid.NAMESPACE_URL, json.dumps(sorted(entries))).hex
 
 
-def _read_version(spark: SparkSession, version: Version) -> DataFrame:
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """The table as of a version."""
     schema = StructType.fromJson(version.manifest["schema"])
     path = version.folder.rpartition("/")[0]
     folders = [*(f"{path}/{name}" for name in version.manifest.get("below", [])), version.folder]

@@ -5,7 +5,7 @@ Each function starts its query and returns it; ``every`` is as in :mod:`halfstar
 in which hot keys are spotted if a table to be joined is too large to broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,13 +15,22 @@ from halfstar.functions.metrics import mean_error, rmse, row_count
 from halfstar.functions.stars import on_scale
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import PENALTY
-from halfstar.operators.lookup import LookupTable, lookup, ways_sql
+from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.matrix import with_both_ids
 from halfstar.operators.merge import PAIR, counted_events, latest_ratings
 from halfstar.operators.rows import top_per_group
 from halfstar.sources.delimited import RATING_FIELDS, parse_lines
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import begin_version, commit_version, current_version, read_table, upsert_table, write_table
+from halfstar.sources.store import (
+    begin_version,
+    commit_version,
+    current_version,
+    read_table,
+    read_version,
+    require_version,
+    upsert_table,
+    write_table,
+)
 from halfstar.streaming.sinks import append_to, apply_batches
 
 
@@ -35,21 +44,28 @@ def load_lines(
     return [append_to(kept, path, every), append_to(rejected, quarantine_path, every)]
 
 
-def track_movie_effects(
-    feed: DataFrame, path: str, penalty: float = PENALTY, every: str | None = None
-) -> StreamingQuery:
-    """Keep each movie's ``n``, ``mean_rating`` and shrunk ``effect``.
+def track_movie_effects(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep each movie's ``n`` and ``mean_rating``, upserting only the movies that a batch touches.
 
-    Every batch moves the overall mean and with it all effects, so the table is replaced each time.
+    Every batch moves the overall mean and with it all effects. So that mean is stored once, in the
+    manifest, and :func:`read_movie_effects` derives the effects from it.
     """
 
     def write(batch: DataFrame) -> None:
-        movies, stats = materialize(batch, mean="sum(total) / sum(n)")
-        effect = f"(total - n * {double_sql(stats['mean'])}) / (n + {double_sql(penalty)}) AS effect"
-        write_table(movies.selectExpr("movie_id", "n", "total / n AS mean_rating", effect), path)
+        changes, stats = materialize(batch, mean="max(if(overall, mean_rating, NULL))")
+        if stats["rows"] or not current_version(batch.sparkSession, path):
+            upsert_table(changes.where("NOT overall").drop("overall"), path, ["movie_id"], mean=stats["mean"])
+
+    rows = counted_events(feed).selectExpr("rating", "stack(2, false, movie_id, true, NULL) AS (overall, movie_id)")
+    totals = rows.groupBy("overall", "movie_id").agg(row_count(), F.avg("rating").alias("mean_rating"))
+    return apply_batches(totals, "update", path, write, every)
+
 
-    totals = counted_events(feed).groupBy("movie_id").agg(row_count(), F.sum("rating").alias("total"))
-    return apply_batches(totals, "complete", path, write, every)
+def read_movie_effects(spark: SparkSession, path: str, penalty: float = PENALTY) -> DataFrame:
+    """The current table of :func:`track_movie_effects`, with each movie's shrunk ``effect``."""
+    version = require_version(spark, path)
+    effect = f"n * (mean_rating - {double_sql(version.manifest['mean'])}) / (n + {double_sql(penalty)})"
+    return read_version(spark, version).withColumn("effect", F.expr(effect))
 
 
 def track_latest_ratings(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -100,35 +116,32 @@ def track_daily_chart(
 
 
 def pair_outcomes(
-    requests: DataFrame,
-    feed: DataFrame,
-    like: tuple[DataFrame, DataFrame],
-    path: str,
-    hours: int = 168,
-    every: str | None = None,
+    requests: DataFrame, feed: DataFrame, path: str, hours: int = 168, lanes: int = 4, every: str | None = None
 ) -> StreamingQuery:
     """Append each request with every rating of its user and movie that is received within ``hours`` of it.
 
-    ``like`` resembles the requests and the feed. The rows of a pair that is hot in one of them are dealt
-    into lanes, in all of which the other side's rows wait. The join's state depends on these lanes, so
-    they are fixed at the first start and kept beside the checkpoint.
+    Any pair may turn hot at any time. So the rows of every pair are divided by periods of that length, and
+    dealt into ``lanes`` in all of which the other side's rows wait. More lanes spread a hot pair further
+    and multiply the state. The state depends on both numbers, so a restart cannot change them.
     """
-    spark, lanes_path = feed.sparkSession, f"{path}_lanes"
-    lanes = current_version(spark, lanes_path)
-    if lanes is None:
-        found = {side: ways_sql(with_both_ids(rows), PAIR) for side, rows in zip(("request", "event"), like)}
-        lanes = commit_version(spark, begin_version(spark, lanes_path), found)
+    spark, layout = feed.sparkSession, {"hours": hours, "lanes": lanes}
+    lanes_path = f"{path}_lanes"
+    first = current_version(spark, lanes_path) or commit_version(spark, begin_version(spark, lanes_path), layout)
+    if first.manifest != layout:
+        raise ValueError(f"The stream into {path} was started with {first.manifest}")
 
-    def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def in_lanes(rows: DataFrame, own: str, other: str, time: str) -> DataFrame:
         return rows.selectExpr(
             "*",
-            f"pmod(hash({own}_id), {lanes.manifest[own]}) AS {own}_lane",
-            f"explode(sequence(0, {lanes.manifest[other]} - 1)) AS {other}_lane",
+            f"floor((24L * unix_date(date({time})) + hour({time})) / {hours}) AS period",
+            f"pmod(hash({own}_id), {lanes}) AS {own}_lane",
+            f"explode(sequence(0, {lanes - 1})) AS {other}_lane",
         )
 
-    asked = in_lanes(with_both_ids(requests), "request", "event")
-    rated = in_lanes(counted_events(with_both_ids(feed).drop("rated_at")), "event", "request")
-    pairs = asked.join(rated, [*PAIR, "request_lane", "event_lane"]).where(
+    asked = in_lanes(with_both_ids(requests), "request", "event", "requested_at")
+    asked = asked.withColumn("period", F.expr("explode(array(period, period + 1))"))
+    rated = in_lanes(counted_events(with_both_ids(feed).drop("rated_at")), "event", "request", "received_at")
+    pairs = asked.join(rated, [*PAIR, "period", "request_lane", "event_lane"]).where(
         f"received_at BETWEEN requested_at AND requested_at + INTERVAL {hours} HOURS"
     )
     wait = "bigint(CAST(received_at - requested_at AS INTERVAL SECOND)) AS wait_seconds"

@@ -7,27 +7,24 @@ Each works off the files that have arrived, stops, and returns its table. Run ag
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.serving import stored_model
-from halfstar.sources.delimited import LINE_SCHEMA, read_ratings, write_lines
+from halfstar.sources.delimited import LINE_SCHEMA, RATING_FIELDS, parse_lines
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.store import begin_version, commit_version, current_version, read_table
+from halfstar.sources.store import read_table
 from halfstar.sources.tables import RATINGS_SCHEMA, Site, stream_reader
 from halfstar.streaming import flows
+from halfstar.streaming.sinks import deliver_lines
 
 
 def stream_load_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load arriving rating files into ``loaded_ratings``, joined to the catalog, and ``quarantined_lines``.
 
-    The stream watches the current version folder of ``inbox``. The first run unpacks the archived export
-    into it; later runs load the files that have been added there since.
+    The stream watches ``inbox``. Each run first unpacks into it the lines that the archived export has
+    gained since the last one; files may also be put there directly.
     """
     site, folder = Site(spark, data_dir), output_folder(spark, output_dir)
-    inbox = current_version(spark, f"{folder}/inbox")
-    if inbox is None:
-        target = begin_version(spark, f"{folder}/inbox")
-        write_lines(site.read("rating_lines"), target)
-        inbox = commit_version(spark, target, {})
-    lines, path = stream_reader(spark, LINE_SCHEMA).text(inbox.folder), f"{folder}/loaded_ratings"
-    like = read_ratings(spark, inbox.folder)
+    deliver_lines(site.stream("rating_lines"), f"{folder}/inbox").awaitTermination()
+    lines, path = stream_reader(spark, LINE_SCHEMA).text(f"{folder}/inbox/*"), f"{folder}/loaded_ratings"
+    like = parse_lines(site.read("rating_lines"), RATING_FIELDS)
     for query in flows.load_lines(lines, site.catalog, like, path, f"{folder}/quarantined_lines"):
         query.awaitTermination()
     return spark.read.schema(f"{RATINGS_SCHEMA}, title STRING, genres STRING").parquet(path)
@@ -37,7 +34,7 @@ def stream_movie_effects(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep each movie's count, mean and shrunk effect in ``movie_effects`` current as ratings arrive."""
     path = f"{output_folder(spark, output_dir)}/movie_effects"
     flows.track_movie_effects(Site(spark, data_dir).stream("rating_feed"), path).awaitTermination()
-    return read_table(spark, path)
+    return flows.read_movie_effects(spark, path)
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,6 +72,5 @@ def stream_daily_popularity(spark: SparkSession, data_dir: str, output_dir: str
 def stream_request_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair score requests with the ratings that follow within a week, in ``request_outcomes``, for live evaluation."""
     site, path = Site(spark, data_dir), f"{output_folder(spark, output_dir)}/request_outcomes"
-    like = (site.read("score_requests"), site.read("rating_feed"))
-    flows.pair_outcomes(site.stream("score_requests"), site.stream("rating_feed"), like, path).awaitTermination()
+    flows.pair_outcomes(site.stream("score_requests"), site.stream("rating_feed"), path).awaitTermination()
     return spark.read.parquet(path)

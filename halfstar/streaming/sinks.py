@@ -5,12 +5,14 @@ arrived and stops, which suits a scheduler; pass ``every="30 seconds"`` to keep
 """
 
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from halfstar.session import is_local
+from halfstar.sources.delimited import write_lines
+from halfstar.sources.store import discard_superseded, locate
 
 # No event is too late to count, so state is never evicted and belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -32,26 +34,41 @@ def append_to(stream: DataFrame, path: str, every: str | None = None) -> Streami
 def apply_batches(
     stream: DataFrame, mode: str, path: str, write: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch of an aggregation to ``write``, which must do no harm if it sees a batch again."""
+    """Hand each batch of an aggregation to ``write``, which must do no harm if it sees a batch again.
+
+    The versions of the table that this run has written and since replaced are removed as it goes.
+    """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         write(batch)
+        discard_superseded(batch.sparkSession, path)
 
     return _start(stream, stream.writeStream.outputMode(mode).foreachBatch(on_batch), path, every)
 
 
+def deliver_lines(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Write each batch's ``raw_line`` column as text files, in a subfolder that appears whole and only once."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        files, target = locate(batch.sparkSession, f"{folder}/batch-{batch_id}")
+        if not files.exists(target):
+            draft = f"{folder}_drafts/{uuid.uuid4().hex}"
+            write_lines(batch, draft)
+            if not (files.mkdirs(target.getParent()) and files.rename(locate(batch.sparkSession, draft)[1], target)):
+                raise OSError(f"Could not deliver {draft}")
+
+    return _start(lines, lines.writeStream.foreachBatch(on_batch), folder, every)
+
+
 def _start(stream: DataFrame, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     """Start with those of the state settings that the session leaves unset. A query keeps its own copy."""
     writer = writer.option("checkpointLocation", f"{path}_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    spark, wanted = stream.sparkSession, dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Streams do not merge small partitions, and each partition has state stores of its own.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    spark = stream.sparkSession
     with _settings_lock:
-        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, wanted[name])
+            spark.conf.set(name, STATE_SETTINGS[name])
         try:
             return writer.start()
         finally:

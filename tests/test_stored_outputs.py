@@ -1,5 +1,6 @@
 """What jobs leave in their output folder, and what a second run or a restart does to it."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -8,7 +9,8 @@ from halfstar import cli
 from halfstar.models.additive import AdditiveModel
 from halfstar.plans import ingest, penalties, profiles, serving, splits, study
 from halfstar.plans.study_sql import FILES_TO_HOLDOUT_SCORE
-from halfstar.sources.store import current_version, read_table
+from halfstar.sources import store
+from halfstar.sources.store import current_version, fingerprint, read_table
 from tests.awkward_site import awkward_tables
 from tests.support import assert_same_rows, bag, run_sql
 
@@ -52,7 +54,7 @@ def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, job):
 def test_refreshing_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, second = (serving.refresh_model(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     refreshed = first.selectExpr("dimension", "key_value", "new_effect AS effect", "n").toArrow()
-    assert_same_rows(second.selectExpr("dimension", "key_value", "old_effect AS effect", "n").toArrow(), refreshed)
+    assert_same_rows(second.toArrow(), first.toArrow())
     assert_same_rows(AdditiveModel.load(spark, f"{tmp_path}/model").describe().toArrow(), refreshed)
 
 
@@ -108,6 +110,32 @@ def test_study_starts_over_when_its_input_changes(spark, export_files, tmp_path)
     assert study.Study(spark, *export_files, f"{tmp_path}/output").sets.count() == before + 1
 
 
+def test_an_edit_that_keeps_the_length_changes_a_folder_s_fingerprint(spark, tmp_path):
+    (file := tmp_path / "ratings.dat").write_text("1::2::3.0::4\n")
+    os.utime(file, (1, 1))
+    before = fingerprint(spark, str(tmp_path))
+    file.write_text("1::2::5.0::4\n")
+    assert fingerprint(spark, str(tmp_path)) != before
+
+
+def test_a_finished_study_unpacks_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    first = bag(study.prepare_datasets(spark, awkward_dir, str(tmp_path)))
+    monkeypatch.setattr(study.Site, "unpack", lambda *_: pytest.fail("An export was unpacked again"))
+    assert bag(study.prepare_datasets(spark, awkward_dir, str(tmp_path))) == first
+
+
+def test_only_superseded_versions_of_this_process_are_removed(spark, tmp_path):
+    path, foreign = str(tmp_path), tmp_path / "v0000000001-abc"
+    foreign.mkdir()
+    for no in range(2):
+        store.write_table(spark.range(no, no + 1), path)
+    for no in range(2, 5):
+        store.upsert_table(spark.range(no, no + 1), path, ["id"])
+    store.discard_superseded(spark, path)
+    assert len(list(tmp_path.iterdir())) == 5 and store.superseded_versions(spark, path) == [str(foreign)]
+    assert bag(read_table(spark, path)) == bag(spark.range(1, 5))
+
+
 def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(cli.JOBS)

@@ -1,10 +1,13 @@
 """Streams fed in shuffled portions, and stopped at the worst moment, must end as if all had come at once."""
 
 import random
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.sources.delimited import LINE_SCHEMA
+from halfstar.sources.store import current_version
 from halfstar.sources.tables import Site
 from halfstar.streaming import flows, jobs, jobs_sql
 from tests.awkward_site import awkward_tables, write_site_table
@@ -28,6 +31,7 @@ def forget_last_commit(output) -> None:
 @pytest.mark.parametrize(
     "job",
     [
+        jobs.stream_load_ratings,
         jobs.stream_movie_effects,
         jobs.stream_latest_ratings,
         jobs.stream_predict_ratings,
@@ -41,7 +45,7 @@ def test_job_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_pat
     for name in ("ratings", "movies"):
         write_site_table(data, name, tables[name])
     for no in range(PORTIONS):
-        for name in ("rating_feed", "score_requests"):
+        for name in ("rating_feed", "score_requests", "rating_lines"):
             write_site_table(data / f"{name}.parquet", name, portion(tables[name], no), f"{no}.parquet")
         if no == PORTIONS - 1:
             forget_last_commit(output)
@@ -65,6 +69,29 @@ def test_arriving_files_are_loaded_or_quarantined_once(spark, awkward_dir, tmp_p
     assert kept.num_rows + spark.read.parquet(f"{output}/rejected").count() == len(lines)
 
 
+def test_a_batch_writes_only_the_movies_that_it_touches(spark, tmp_path):
+    feed, now = tmp_path / "rating_feed.parquet", datetime(2025, 1, 1)
+    for no, events in enumerate([[(no, 1, no, 3.0, 0, now) for no in range(9)], [(9, 1, 0, 5.0, 0, now)]]):
+        write_site_table(feed, "rating_feed", events, f"{no}.parquet")
+        effects = jobs.stream_movie_effects(spark, str(tmp_path), f"{tmp_path}/output")
+    assert spark.read.parquet(current_version(spark, f"{tmp_path}/output/movie_effects").folder).count() == 1
+    assert effects.where("movie_id = 8").first().effect == pytest.approx((3 - 3.2) / 5.755)
+
+
+def test_a_pair_that_turns_hot_later_is_still_spread(spark, tmp_path):
+    times = [datetime(2025, 1, 1) + timedelta(seconds=no) for no in range(40)]
+    for no, (user, ids) in enumerate([(1, [0]), (2, range(1, 40))]):
+        rows = {
+            "rating_feed": [(n, user, 7, 3.0, 0, times[n]) for n in ids],
+            "score_requests": [(n, user, 7, times[0]) for n in ids],
+        }
+        for name in rows:
+            write_site_table(tmp_path / f"{name}.parquet", name, rows[name], f"{no}.parquet")
+        pairs = jobs.stream_request_outcomes(spark, str(tmp_path), f"{tmp_path}/output")
+    per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("output/request_outcomes/*.parquet")]
+    assert pairs.count() == 1 + 39 * 39 > 2 * max(per_task)
+
+
 def test_running_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
     query = flows.track_movie_effects(Site(spark, awkward_dir).stream("rating_feed"), f"{tmp_path}/t", every="1 second")
