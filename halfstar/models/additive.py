@@ -10,7 +10,7 @@ from halfstar.functions.literals import double_sql
 from halfstar.functions.stars import STAR_RANGE, clamp, sum_present
 from halfstar.models.family import EFFECT_ORDER, PENALTY, ModelFamily, Recipe, join_order
 from halfstar.operators.lookup import LookupTable, lookup
-from halfstar.operators.profile import DIMENSIONS, stack_dimensions
+from halfstar.operators.profile import DIMENSIONS, stack_dimensions, summarize
 from halfstar.sources.bundles import read_bundle, write_bundle
 
 DIMENSION_OF_KEY = {key: name for name, key in DIMENSIONS.items()}
@@ -35,10 +35,17 @@ class AdditiveModel:
         penalty: float = PENALTY,
         bounds: tuple[float, float] | None = STAR_RANGE,
         label: str = "rating",
+        baseline: str = "mean",
     ) -> "AdditiveModel":
-        """Fit on ``ratings``; the defaults give the final model. See :mod:`halfstar.models.family`."""
+        """Fit on ``ratings``; the defaults give the final model. See :mod:`halfstar.models.family`.
+
+        With ``baseline="median"``, the median takes the mean's place and the effects are measured from it.
+        """
+        if baseline not in ("mean", "median"):
+            raise ValueError(f"The baseline is the mean or the median, not {baseline!r}")
         recipe = Recipe.of(keys, penalty)
-        return cls.from_family(ModelFamily.fit(ratings, [recipe], genres, label), recipe, bounds)
+        center = summarize(ratings, label).first().median_value if baseline == "median" else None
+        return cls.from_family(ModelFamily.fit(ratings, [recipe], genres, label, center), recipe, bounds)
 
     @classmethod
     def from_family(

@@ -23,14 +23,16 @@ class _AdditiveParams(HasLabelCol, HasPredictionCol):
     keyCols = Param(Params._dummy(), "keyCols", "columns that get an effect, in order", TypeConverters.toListString)
     penalty = Param(Params._dummy(), "penalty", "added to each key's row count to shrink it", TypeConverters.toFloat)
     bounds = Param(Params._dummy(), "bounds", "lowest and highest prediction, or empty", TypeConverters.toListFloat)
+    baseline = Param(Params._dummy(), "baseline", "what effects are added to: mean or median", TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
         self._setDefault(labelCol="rating", keyCols=list(EFFECT_ORDER), penalty=PENALTY, bounds=list(STAR_RANGE))
+        self._setDefault(baseline="mean")
 
 
 class AdditiveEffects(Estimator, _AdditiveParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Fits the mean of ``labelCol`` plus one shrunk effect for each of ``keyCols``."""
+    """Fits the mean or median of ``labelCol`` plus one shrunk effect for each of ``keyCols``."""
 
     def __init__(self, **params):
         super().__init__()
@@ -38,9 +40,9 @@ class AdditiveEffects(Estimator, _AdditiveParams, DefaultParamsReadable, Default
 
     def _fit(self, dataset: DataFrame) -> "AdditiveEffectsModel":
         keys, penalty, bounds = (self.getOrDefault(param) for param in (self.keyCols, self.penalty, self.bounds))
-        label = self.getLabelCol()
+        label, baseline = self.getLabelCol(), self.getOrDefault(self.baseline)
         labelled = dataset.dropna(subset=[label])
-        fitted = AdditiveModel.fit(labelled, keys=keys, penalty=penalty, bounds=tuple(bounds) or None, label=label)
+        fitted = AdditiveModel.fit(labelled, None, keys, penalty, tuple(bounds) or None, label, baseline)
         return self._copyValues(AdditiveEffectsModel(fitted))
 
 

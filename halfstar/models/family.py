@@ -86,16 +86,25 @@ class ModelFamily:
     have every key column.
     """
 
-    def __init__(self):
+    def __init__(self, center: float | None = None):
+        self._center = center
         self._stages: dict[tuple[int, str], _Stage] = {}
         self._totals: dict[str, tuple[int | None, float | None]] = {}
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, recipes: Iterable[Recipe], genres: LookupTable | None = None, label: str = "rating"
+        cls,
+        ratings: DataFrame,
+        recipes: Iterable[Recipe],
+        genres: LookupTable | None = None,
+        label: str = "rating",
+        center: float | None = None,
     ) -> "ModelFamily":
-        """Fit all recipes, with one pass over ``ratings`` for each stage and key in use."""
-        family, recipes = cls(), list(recipes)
+        """Fit all recipes, with one pass over ``ratings`` for each stage and key in use.
+
+        A ``center`` replaces the mean as the point from which effects are measured.
+        """
+        family, recipes = cls(center), list(recipes)
         for depth in range(1, max(len(recipe.stages) for recipe in recipes) + 1):
             parents = defaultdict(list)
             for step in (recipe.steps()[depth - 1] for recipe in recipes if len(recipe.stages) >= depth):
@@ -113,7 +122,9 @@ class ModelFamily:
         return self._totals[where][0] or 0
 
     def mean(self, where: str = ALL_ROWS) -> float | None:
-        """The mean training rating, or None if there was none."""
+        """The given center, or else the mean training rating, which is None if there was none."""
+        if self._center is not None:
+            return self._center
         count, total = self._totals[where]
         return total / count if count else None
 

@@ -152,3 +152,10 @@ def test_grids_include_both_ends_exactly():
 
 def test_nearly_equal_errors_keep_their_order():
     assert evaluation.by_error({"a": None, "b": 0.5 + 9e-13, "c": 0.5, "d": 0.4}) == ["d", "b", "c", "a"]
+
+
+def test_the_median_can_be_the_baseline_of_a_stored_model(spark, train, held_out, tmp_path):
+    constant = AdditiveModel.fit(train, keys=[], baseline="median").save(spark, str(tmp_path))
+    assert in_test_order(constant.predict(held_out)) == [4] * 5
+    shrunk = AdditiveEffects(keyCols=["movie_id"], penalty=1, baseline="median").fit(train)
+    assert in_test_order(shrunk.transform(held_out)) == pytest.approx([4 - 4.5 / 3, 4 - 1 / 3, 4 + 1.5 / 4, 4, 4])
