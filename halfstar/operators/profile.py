@@ -21,19 +21,29 @@ DIMENSIONS = {"movie": "movie_id", "user": "user_id", "genres": "genres"}
 MAX_MEDIAN_VALUES = 200_000
 
 
-def describe_columns(frame: DataFrame) -> DataFrame:
-    """One row per column: its position, name and type, the table's row count and the column's nulls."""
+def describe_columns(frame: DataFrame, joined: LookupTable | None = None) -> DataFrame:
+    """One row per column: its position, name and type, the table's row count and the column's nulls.
+
+    With ``joined``, this describes the left join to that table. Rows with the same key and the same
+    nulls are counted first and joined as one.
+    """
+    rows = frame.withColumn("_rows", F.lit(1))
+    if joined:
+        others = [name for name in frame.columns if name not in joined.keys]
+        kinds = frame.groupBy(*joined.keys, *map(F.isnull, others))
+        counted = kinds.agg(*(F.max(name).alias(name) for name in others), row_count("_rows"))
+        rows = lookup(counted.select(*rows.columns), joined, even=True)
     columns = [
         F.struct(
             F.lit(no).alias("column_no"),
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("column_type"),
-            row_count("n_rows"),
-            F.expr(f"count_if(`{name}` IS NULL) AS n_null"),
+            F.expr("coalesce(sum(_rows), 0) AS n_rows"),
+            F.expr(f"coalesce(sum(if(`{name}` IS NULL, _rows, 0)), 0) AS n_null"),
         )
-        for no, (name, kind) in enumerate(frame.dtypes, start=1)
+        for no, (name, kind) in enumerate(rows.drop("_rows").dtypes, start=1)
     ]
-    return aggregate_rows(frame, columns)
+    return aggregate_rows(rows, columns)
 
 
 def key_totals(ratings: DataFrame, genres: LookupTable | None = None) -> dict[str, DataFrame]:

@@ -28,15 +28,6 @@ def aggregate_rows(frame: DataFrame, rows: Iterable[Column]) -> DataFrame:
     return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def spread(scan: DataFrame, column: str = "user_id") -> DataFrame:
-    """Deal a file scan of at most three splits out to all cores, by a hash of ``column``.
-
-    Worthwhile before costly per-row work on a small input. A large one has splits enough and is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() <= min(3, cores // 2) else scan
-
-
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 in a first column ``nr``."""
     first = frame.orderBy(*order).limit(count)

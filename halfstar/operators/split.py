@@ -9,7 +9,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
-from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,7 +19,6 @@ from halfstar.functions.metrics import row_count
 from halfstar.functions.stars import STAR_SCALE, on_scale
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import repeat_rows
-from halfstar.session import concurrently
 from halfstar.sources.scratch import stage
 
 ID_KEYS = ("movie_id", "user_id")
@@ -115,10 +113,13 @@ def quartile_breaks(counts: Mapping[float, int]) -> list[float]:
 
 
 def _known_keys(history: DataFrame, keys: Sequence[str]) -> list[LookupTable]:
-    def known(key: str) -> LookupTable:
-        return LookupTable.materialize(history.select(key).distinct().selectExpr(key, f"false AS {key}_unseen"), key)
-
-    return concurrently(history.sparkSession, (partial(known, key) for key in keys))
+    """The distinct values of each key, all from one pass."""
+    flags = (F.expr(f"grouping({key}) = 1 AS {key}_unseen") for key in keys)
+    counts = {key: f"count_if(NOT {key}_unseen)" for key in keys}
+    known = LookupTable.materialize(history.groupingSets([[key] for key in keys], *keys).agg(*flags), **counts)
+    row_bytes = math.ceil(known.size() / max(known.stats["rows"], 1))
+    frames = (known.frame.where(f"NOT {key}_unseen").select(key, f"{key}_unseen") for key in keys)
+    return [LookupTable(frame, key, size=row_bytes * known.stats[key]) for key, frame in zip(keys, frames)]
 
 
 def _mark_moved(holdout: DataFrame, development: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from halfstar.models import tuning
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import EFFECT_ORDER, PENALTY, Recipe
 from halfstar.operators.profile import DIMENSIONS
-from halfstar.operators.rows import spread, stack
+from halfstar.operators.rows import stack
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import Site
@@ -22,7 +22,7 @@ def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the test error of the three-effect model over a coarse, a fine and a finest grid of penalties."""
     site = Site(spark, data_dir)
     recipes = tuning.grid_recipes(coarse=tuning.COARSE_GRID, fine=tuning.FINE_GRID, finest=tuning.FINEST_GRID)
-    return tuning.try_recipes(spread(site.train), site.test, recipes, tuning.GRID_LABELS, site.genres)
+    return tuning.try_recipes(site.train, site.test, recipes, tuning.GRID_LABELS, site.genres)
 
 
 def tune_penalty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,13 +58,13 @@ def per_stage_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     recipes = {choice: Recipe(tuple(zip(EFFECT_ORDER, choice))) for choice in product(STAGE_PENALTIES, repeat=3)}
     labels = "movie_penalty INT, user_penalty INT, genres_penalty INT"
-    return tuning.try_recipes(site.train, spread(site.test), recipes, labels, site.genres)
+    return tuning.try_recipes(site.train, site.test, recipes, labels, site.genres)
 
 
 def cross_validated_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess the penalties 1 to 11 by five-fold cross-validation over the history instead of one test set."""
     site = Site(spark, data_dir)
-    errors = tuning.cross_validate(spread(site.train), tuning.COARSE_GRID, site.genres)
+    errors = tuning.cross_validate(site.train, tuning.COARSE_GRID, site.genres)
     return errors.withColumn("penalty", F.expr("int(penalty)"))
 
 

@@ -11,7 +11,7 @@ from halfstar.functions.stars import is_whole
 from halfstar.operators import profile
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.matrix import dense_core
-from halfstar.operators.rows import spread, stack
+from halfstar.operators.rows import stack
 from halfstar.operators.sketches import distinct_ids_by_year, frequent_key_counts
 from halfstar.session import concurrently, once
 from halfstar.sources.scratch import materialize, output_folder
@@ -38,7 +38,7 @@ def _history_totals(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the ratings joined to the catalog: column names and types, rows and nulls."""
     site = Site(spark, data_dir)
-    return profile.describe_columns(lookup(site.read("ratings"), site.catalog))
+    return profile.describe_columns(site.read("ratings"), site.catalog)
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def single_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count(), F.sum("rating").alias("total"), F.count_if(is_whole()).alias("whole")
     )
     by_movie = lookup(movies, site.genre_tags, even=True)
-    by_user = lookup(spread(site.train), site.genre_tags).select("genre", "user_id").distinct()
+    by_user = lookup(site.train, site.genre_tags).select("genre", "user_id").distinct()
     return (
         by_movie.unionByName(by_user, allowMissingColumns=True)
         .groupBy("genre")
@@ -168,8 +168,8 @@ def exploration_tables(
     totals = once(lambda: profile.materialize_dimensions(profile.key_totals(test, genres)))
 
     def columns() -> DataFrame:
-        joined = {name: lookup(rows, catalog) if catalog else rows for name, rows in (("train", train), ("test", test))}
-        return stack({name: profile.describe_columns(rows) for name, rows in joined.items()}, "set_name")
+        sets = {"train": train, "test": test}
+        return stack({name: profile.describe_columns(rows, catalog) for name, rows in sets.items()}, "set_name")
 
     def values(ratings: DataFrame, per_key: dict[str, DataFrame]) -> DataFrame:
         counts = {COUNT_DESCRIPTIONS[name]: frame.selectExpr("double(n) AS value") for name, frame in per_key.items()}

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import row_count
 from halfstar.functions.stars import on_scale
 from halfstar.operators import split
 from halfstar.operators.lookup import lookup
-from halfstar.operators.rows import spread, stack
+from halfstar.operators.rows import stack
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import RATING_COLUMNS, Site
@@ -29,11 +29,13 @@ def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Stores ``sets``, with a folder per set, and their ``set_sizes``.
     """
-    folder = output_folder(spark, output_dir)
-    ratings = spread(Site(spark, data_dir).train)
-    sets = write_table(split.three_way_split(ratings), f"{folder}/sets", ["set_name"])
-    sizes = write_table(set_sizes(sets), f"{folder}/set_sizes")
-    logger.info("Rows per set: %s", dict(sizes.collect()))
+    folder, observation = output_folder(spark, output_dir), Observation()
+    counts = (F.expr(f"count_if(set_name = '{name}') AS {name}") for name in SET_TABLES)
+    counted = split.three_way_split(Site(spark, data_dir).train).observe(observation, *counts)
+    sets = write_table(counted, f"{folder}/sets", ["set_name"])
+    sizes = ", ".join(f"('{name}', {size}L)" for name, size in observation.get.items())
+    write_table(spark.sql(f"VALUES {sizes} AS sizes(set_name, n_rows)").coalesce(1), f"{folder}/set_sizes")
+    logger.info("Rows per set: %s", observation.get)
     return sets
 
 

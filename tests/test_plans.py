@@ -1,17 +1,19 @@
 """The shape of the plans that every rating passes through, and what jobs make of a site without any."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from halfstar.cli import JOBS
 from halfstar.models.additive import AdditiveModel
+from halfstar.operators import lookup, matrix
 from halfstar.operators.matrix import dense_core
 from halfstar.plans import effects, profiles
 from halfstar.sources.delimited import read_ratings
 from halfstar.sources.tables import SCHEMAS, Site
 from tests.awkward_site import write_site_table
-from tests.support import plan_of, sample_dir
+from tests.support import NO_BROADCAST, plan_of, sample_dir, settings
 
 
 def test_scoring_is_one_narrow_scan_without_shuffle_or_python(spark, awkward_dir):
@@ -29,6 +31,31 @@ def test_profiles_aggregate_before_they_shuffle_or_join(spark, awkward_dir):
     assert all("partial_count" in line for line in above_scans)
 
 
+def test_nulls_are_counted_before_ratings_meet_the_catalog(spark, awkward_dir):
+    with settings(spark, NO_BROADCAST):
+        above, _ = re.split(r"FileScan.*rating:double", plan_of(profiles.table_profile(spark, awkward_dir)))
+    assert "partial_count" in above.rpartition("Exchange")[2]
+
+
+@pytest.mark.filterwarnings("ignore:The blocks explain only")
+@pytest.mark.parametrize("name, most", [("model_comparison", 8), ("converged_effects", 3), ("cocluster_model", 5)])
+def test_hot_keys_are_sought_once_per_input_and_key(spark, monkeypatch, name, most):
+    probe = Mock(wraps=lookup.ways_sql)
+    monkeypatch.setattr(lookup, "ways_sql", probe)
+    with settings(spark, NO_BROADCAST):
+        JOBS[name](spark, sample_dir("sf0.001"))
+    assert 0 < probe.call_count <= most
+
+
+def test_peeling_goes_on_over_the_surviving_cells_only(spark, monkeypatch):
+    chain = spark.range(8).selectExpr("id DIV 2 AS user_id", "(id + 1) DIV 2 AS movie_id")
+    square = spark.range(4).selectExpr("-1 - id DIV 2", "-1 - id % 2")
+    join = Mock(wraps=matrix.lookup)
+    monkeypatch.setattr(matrix, "lookup", join)
+    core = dense_core(chain.union(square).union(spark.range(100, 1100).select("id", "id")), min_partners=2)
+    assert core.count() == 4 and join.call_args.args[0].count() <= 12
+
+
 def test_lines_are_split_once_and_parsed_in_the_jvm(spark, tmp_path):
     plan = plan_of(read_ratings(spark, str(tmp_path)))
     assert plan.count("split(") == 1
@@ -52,6 +79,11 @@ def test_size_estimates_do_not_compound_in_loops(spark):
         ("similar_movies", 0),
         ("factor_recommendations", 0),
         ("cluster_users", 0),
+        ("cocluster_model", 0),
+        ("approx_similar_users", 0),
+        ("neighbor_model", 0),
+        ("stream_load_ratings", 0),
+        ("stream_movie_effects", 0),
         ("stream_latest_ratings", 0),
     ],
 )

@@ -28,8 +28,3 @@ def test_many_copies_are_made_by_several_tasks(spark, monkeypatch):
     repeated = rows.repeat_rows(frame(spark, list(counts.items()), "name STRING, copies BIGINT"), "copies")
     assert bag(repeated) == {(name, no): 1 for name, count in counts.items() for no in range(count)}
     assert repeated.where("name = 'many'").select(F.spark_partition_id()).distinct().count() > 1
-
-
-def test_input_with_enough_splits_is_not_shuffled(spark):
-    wide = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert rows.spread(wide, "id") is wide
