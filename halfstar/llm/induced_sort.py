@@ -25,6 +25,7 @@ from halfstar.llm.external import SpillQueue, Workspace
 # A key is (2 * symbol + whether the suffix seeds the sweep, rank), and a value is (position, common prefix).
 RANK_BITS, PREFIX_BITS = 32, 16
 MAX_SYMBOLS, MAX_PREFIX = 2**31 - 1, 2**PREFIX_BITS - 2
+NOWHERE = 2**62
 
 LOOKAHEAD = range(512, 32_768)
 STRINGS_PER_READ = 256
@@ -38,6 +39,13 @@ class Neighbors(NamedTuple):
     shared: np.ndarray
 
 
+class _Popped(NamedTuple):
+    buckets: np.ndarray
+    positions: np.ndarray
+    shared: np.ndarray
+    targets: np.ndarray
+
+
 def descending_suffixes(text: np.ndarray, cap: int, workspace: Workspace, alphabet: int = 256) -> Iterator[Neighbors]:
     """All suffixes from the largest to the smallest, in blocks. Common prefixes are counted up to ``cap``.
 
@@ -57,12 +65,17 @@ def descending_suffixes(text: np.ndarray, cap: int, workspace: Workspace, alphab
 
 
 class _Level:
-    """One string of the recursion, with its valleys and, by position, its direction and the rest of its run."""
+    """One string of the recursion, with its valleys and, by position, its direction and the length of its run."""
 
     def __init__(self, text: np.ndarray, alphabet: int, cap: int, workspace: Workspace):
         self.text, self.alphabet, self.cap, self.workspace = text, alphabet, cap, workspace
         size = len(text)
         self.rising, self.runs = workspace.zeros(size, bool), workspace.zeros(size, np.uint16)
+        self.run_behind, run_start = workspace.zeros(size, np.int32), 0
+        for start in range(0, size, workspace.block):
+            places = np.arange(start, end := min(start + workspace.block, size))
+            run_starts = np.maximum.accumulate(np.where(text[start:end] != text[places - 1], places, run_start))
+            self.run_behind[start:end], run_start = places - run_starts, run_starts[-1]
         valleys, free, run_end = workspace.zeros(size // 2, np.int32), size // 2, size - 1
         for end in range(size, 0, -workspace.block):
             start = max(end - workspace.block, 0)
@@ -120,30 +133,74 @@ class _Level:
         prefixes = _PrefixInducer(self.workspace.zeros(self.alphabet, np.int32), self.cap)
         rank, lookahead, last_bucket, last_position = 1, LOOKAHEAD.start, -2, 0
         while (items := queue.peek(lookahead)).size:
-            buckets, positions = items[0] >> RANK_BITS, items[1] >> PREFIX_BITS
-            targets = 2 * self._symbols(positions - 1, downward)
-            induces = (targets >= buckets) & (positions > 0)
-            # As many go at once as precede everything that is induced among them.
-            earliest = np.minimum.accumulate(np.where(induces, targets, 2 * self.alphabet))
-            taken = len(buckets) - np.count_nonzero(buckets[1:] > earliest[:-1])
+            taken, (buckets, positions, shared, targets) = self._safe_pop(items, downward)
             queue.pop(taken)
-            buckets, positions, shared = buckets[:taken], positions[:taken], items[1, :taken].astype(np.uint16)
 
             # Where the falling and the rising suffixes of a symbol meet, they share the shorter run of it.
             buckets_before = np.concatenate(([last_bucket], buckets[:-1]))
-            seams = np.flatnonzero(buckets != buckets_before)
+            (seams,) = (buckets != buckets_before).nonzero()
             across = np.where(seams > 0, positions[seams - 1], last_position)
             same_symbol = buckets[seams] >> 1 == buckets_before[seams] >> 1
             shared[seams] = same_symbol * np.minimum(self.runs[positions[seams]], self.runs[across])
             yield positions, shared
 
-            sources = np.flatnonzero(induces[:taken])
+            (sources,) = (targets != NOWHERE).nonzero()
             sources = sources[(targets[sources] >> 1).astype(self.text.dtype).argsort(kind="stable")]
             targets = targets[sources]
             induced_shared = prefixes.induce(shared, rank, sources, targets >> 1)
             queue.push(_items(targets, rank + sources, positions[sources] - 1, induced_shared))
-            rank, last_bucket, last_position = rank + taken, buckets[-1], positions[-1]
-            lookahead = min(max((3 * lookahead + 3 * taken) // 4, LOOKAHEAD.start), LOOKAHEAD.stop)
+            rank, last_bucket, last_position = rank + len(positions), buckets[-1], positions[-1]
+            lookahead = min(max((3 * lookahead + 2 * taken) // 4, LOOKAHEAD.start), LOOKAHEAD.stop)
+
+    def _safe_pop(self, items: np.ndarray, downward: bool) -> tuple[int, _Popped]:
+        """As many of the smallest items as precede everything that is induced among them, and the suffixes they stand for."""
+        buckets, positions = items[0] >> RANK_BITS, items[1] >> PREFIX_BITS
+        targets = self._targets(positions, buckets, downward)
+        (looping,) = (targets == buckets).nonzero()
+        if len(looping):
+            looping = self._unrollable(looping, buckets, positions)
+            run_starts = positions[looping] - self.run_behind[positions[looping]]
+            targets[looping] = self._targets(run_starts, buckets[looping], downward)
+        earliest = np.minimum.accumulate(targets)
+        taken = len(buckets) - np.count_nonzero(buckets[1:] > earliest[:-1])
+        # A bucket that is still being filled is not wholly in sight after all, and has to wait.
+        if len(looping) and earliest[taken - 1] in buckets[looping[looping < taken]]:
+            taken = buckets.searchsorted(earliest[taken - 1])
+        popped = _Popped(buckets[:taken], positions[:taken], items[1, :taken].astype(np.uint16), targets[:taken])
+        looping = looping[looping < taken]
+        return taken, self._unroll_runs(popped, looping) if len(looping) else popped
+
+    def _targets(self, positions: np.ndarray, buckets: np.ndarray, downward: bool) -> np.ndarray:
+        """The bucket into which each suffix induces its predecessor, if that one is still to come in this sweep."""
+        targets = 2 * self._symbols(positions - 1, downward)
+        return np.where((targets >= buckets) & (positions > 0), targets, NOWHERE)
+
+    def _unrollable(self, looping: np.ndarray, buckets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Of the suffixes that induce into their own bucket, those whose whole run can be done at once.
+
+        Their bucket has to be wholly in sight, with suffixes that begin with equally long runs, and fit in memory.
+        """
+        firsts, ends = (buckets.searchsorted(buckets[looping], side) for side in ("left", "right"))
+        looping = looping[(ends < len(buckets)) & (self.runs[positions[firsts]] == self.runs[positions[ends - 1]])]
+        too_many = looping[self.run_behind[positions[looping]].cumsum() > self.workspace.block]
+        return looping[buckets[looping] < buckets[too_many[0]]] if len(too_many) else looping
+
+    def _unroll_runs(self, popped: _Popped, looping: np.ndarray) -> _Popped:
+        """Add the suffixes of the runs before ``looping``. In a bucket they go by steps back, then in their present order."""
+        behind = np.zeros(len(popped.positions), np.int64)
+        behind[looping] = self.run_behind[popped.positions[looping]]
+        origins, steps = np.repeat(np.arange(len(behind)), behind + 1), expand_ranges(np.zeros_like(behind), behind + 1)
+        order = (popped.buckets[origins] << RANK_BITS | steps).argsort(kind="stable")
+        origins, steps = origins[order], steps[order]
+        buckets, positions, shared, targets = (values[origins] for values in popped)
+        positions -= steps
+
+        (added,) = steps.nonzero()
+        shared[added] = self.runs[positions[added - 1]]
+        abreast = added[steps[added] == steps[added - 1]]
+        between = _range_minima(popped.shared, origins[abreast - 1] + 1, origins[abreast])
+        shared[abreast] = np.minimum(between + steps[abreast], self.cap)
+        return _Popped(buckets, positions, shared, np.where(steps == behind[origins], targets, NOWHERE))
 
     def _symbols(self, positions: np.ndarray, downward: bool) -> np.ndarray:
         """The downward sweep is the upward one over the reversed alphabet."""

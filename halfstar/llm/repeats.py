@@ -40,7 +40,7 @@ from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.scratch import stage
 
 SHARD_BYTES = 4 * 1024 * 1024
-MEMORY_BYTES = 16 * 1024 * 1024
+MEMORY_BYTES = 8 * 1024 * 1024
 # Hashing passes over a slice many times, so the slice should stay in the processor's cache.
 HASHED_BYTES = 128 * 1024
 # A route may fill this share of a shard before it is spread.
@@ -185,16 +185,19 @@ def _cut_pieces(width: int, rows: pa.RecordBatch) -> Columns:
 
 def _repeats_in_pieces(pieces: DataFrame, width: int, shard_bytes: int, memory_bytes: int) -> LookupTable:
     """For each distinct piece that has any, the byte ``ranges`` that its repeated windows cover."""
-    distinct, totals = stage(pieces.groupBy("route", "piece", "text").count(), size="coalesce(sum(length(text)), 0)")
-    ways = F.ceil(F.sum(F.length("text")) / (ROUTE_SHARE * shard_bytes)).alias("ways")
-    heavy = LookupTable.stage(distinct.groupBy("route").agg(ways).where("ways > 1"), "route")
-    shard_count = max(-(-totals["size"] // shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
-    shards = lookup(distinct, heavy).repartition(shard_count, "route", F.pmod(F.hash("piece"), "ways"))
+    distinct, _ = stage(pieces.groupBy("route", "piece", "text").count().withColumn("size", F.length("text")))
+    routes = distinct.groupBy("route").agg(F.sum("size").alias("bytes"), F.min("count").alias("fewest"))
+    # A piece that has a copy repeats as a whole, so a route with no other pieces has nothing left to find.
+    routes = routes.where("fewest = 1").select("route", "bytes", F.ceil(F.col("bytes") / (ROUTE_SHARE * shard_bytes)).alias("ways"))
+    routes = LookupTable.stage(routes, "route", bytes="coalesce(sum(bytes), 0)", spread="count_if(ways > 1)")
+    shard_count = max(-(-routes.stats["bytes"] // shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
+    shards = lookup(distinct, routes, how="inner").repartition(shard_count, "route", F.pmod(F.hash("piece"), "ways"))
     search = partial(_search_shard, width, memory_bytes)
     findings = stage(map_batches(shards.sortWithinPartitions("route"), search, FINDINGS_SCHEMA)).frame
 
-    repeated = findings.where("window IS NULL")
-    if heavy.stats["rows"]:
+    copied = distinct.where("count > 1").selectExpr("piece", "0", "size", "NULL")
+    repeated = findings.where("window IS NULL").union(copied)
+    if routes.stats["spread"]:
         offered = findings.where("window IS NOT NULL")
         in_several = LookupTable.stage(offered.groupBy("window").count().where("count > 1").drop("count"), "window")
         repeated = repeated.union(lookup(offered, in_several, how="left_semi"))
@@ -209,18 +212,17 @@ def _search_shard(width: int, memory_bytes: int, batches: Iterator[pa.RecordBatc
         for batch in batches:
             data, borders = flat_bytes(batch["text"])
             digests = flat_bytes(batch["piece"])[0].view("V16").copy()
-            listed.append((digests, np.diff(borders), batch["count"].to_numpy() > 1, np.array(batch["ways"].is_valid())))
+            listed.append((digests, np.diff(borders), batch["ways"].to_numpy() > 1))
             yield data
 
     text = workspace.spill(contents(), np.uint8)
     if not len(text):
         return
-    digests, sizes, copied, spread = map(np.concatenate, zip(*listed))
+    digests, sizes, spread = map(np.concatenate, zip(*listed))
     borders, marks = offsets_of(sizes), workspace.zeros(len(text), np.uint8)
     blocks = list(slices_of_size(sizes, workspace.block))
     for block in blocks:
-        windows = sizes[block] - width + 1
-        marks[expand_ranges(borders[block], windows)] = np.repeat(WINDOW + REPEATED * copied[block], windows)
+        marks[expand_ranges(borders[block], sizes[block] - width + 1)] = WINDOW
     mark_windows(text, marks, width, workspace)
 
     def marked(block: slice, mark: int) -> tuple[np.ndarray, np.ndarray]:

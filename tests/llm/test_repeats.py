@@ -5,6 +5,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from operator import mul
 
 import numpy as np
 from hypothesis import given
@@ -19,6 +20,8 @@ from halfstar.llm.repeats import remove_repeats
 from tests.llm.support import DOCUMENTS, documents, prose, sample_table
 from tests.support import NO_BROADCAST, frame, sample_dir, settings
 
+RUNS = st.lists(st.builds(mul, st.sampled_from([b"a", b"b", b"c", b"ab", b"acb"]), st.integers(1, 9))).map(b"".join)
+
 
 def brute_force(texts, width):
     """The removed spans and the kept bytes of each text."""
@@ -42,7 +45,7 @@ def assert_equals_brute_force(rows, width, **options):
 
 @hypothesis_settings(deadline=None, max_examples=200)
 @given(
-    st.binary(max_size=80) | st.lists(st.sampled_from([0, 1, 255]), max_size=150).map(bytes),
+    st.binary(max_size=80) | st.lists(st.sampled_from([0, 1, 255]), max_size=150).map(bytes) | RUNS,
     st.integers(1, 4),
     st.sampled_from([1, 2, 7, 1000]),
     st.sampled_from([256, 1 << 20]),
