@@ -59,7 +59,7 @@ def read_index(packages: DataFrame) -> DataFrame:
     """
 
     def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        entries = (entry for batch in batches for package in batch["package"].to_pylist() for entry in _entries(package))
+        entries = (entry for batch in batches for one in batch["package"].to_pylist() for entry in _entries(one))
         return (list(zip(*some)) for some in batched(entries, ENTRIES_PER_BATCH))
 
     locations = packages.select("package").dropna().distinct()
@@ -81,7 +81,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                 records = _records(package, own["offset"].to_numpy(), own["length"].to_numpy(), payloads)
                 yield from (list(zip(*some)) for some in batched(records, RECORDS_PER_BATCH))
 
-    places = index.selectExpr("package", "offset", "length", f"xxhash64(package, offset DIV {STRETCH_BYTES}) AS stretch")
+    stretch = f"xxhash64(package, offset DIV {STRETCH_BYTES}) AS stretch"
+    places = index.selectExpr("package", "offset", "length", stretch)
     return map_groups(places, "stretch", read_stretch, RECORDS_SCHEMA, order=["offset"])
 
 

@@ -59,7 +59,9 @@ def write_packages(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     contents = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     firsts = contents.agg(F.expr("min(struct(isnull(page_id), page_id, url)) AS first"), F.count("*").alias("copies"))
-    firsts = firsts.where("copies > 1").selectExpr("content", "copies", "first.page_id AS first_id", "first.url AS first_url")
+    firsts = firsts.where("copies > 1").selectExpr(
+        "content", "copies", "first.page_id AS first_id", "first.url AS first_url"
+    )
     judged = lookup(rows, LookupTable.stage(firsts, "content")).selectExpr(
         "page_id",
         "url",
@@ -88,7 +90,13 @@ def _write_partition(
 
 
 def _capture(
-    date: str, page_id: int | None, url: str | None, payload: bytes, revisit: bool, first_id: int | None, first_url: str | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    revisit: bool,
+    first_id: int | None,
+    first_url: str | None,
 ) -> _Capture:
     url, digest = _target(url), f"sha1:{sha1_base32(payload)}"
     fields = {
@@ -129,7 +137,7 @@ def _fill_package(package: zipfile.ZipFile, captures: Iterator[_Capture], date:
 
     resources = [_store(package, "archive/data.warc.gz", records())]
     resources.append(_store(package, "indexes/index.cdx", [b"".join(sorted(index))]))
-    resources.append(_store(package, "pages/pages.jsonl", ["".join(f"{json.dumps(page)}\n" for page in listed).encode()]))
+    resources.append(_store(package, "pages/pages.jsonl", (f"{json.dumps(page)}\n".encode() for page in listed)))
     manifest = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
     package.writestr("datapackage.json", json.dumps(manifest))
     return len(index)

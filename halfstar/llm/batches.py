@@ -1,7 +1,6 @@
 """Running array code on the Arrow batches of a DataFrame, in slices of bounded size."""
 
 import pickle
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -25,9 +24,10 @@ BATCH_OVERHEAD_BYTES = 1024
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
-def spare_name() -> str:
-    """A name for a working column that no column of the caller's has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``frame`` has."""
+    name = f"_{name}"
+    return spare_name(frame, name) if name in map(str.lower, frame.columns) else name
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -64,7 +64,7 @@ def with_computed(
         return pa.concat_arrays([_batch(part, layout).to_struct_array() for part in parts])
 
     # Without the generator, Spark would run the kernel a second time for a filter on its results.
-    result = spare_name()
+    result = spare_name(frame, "computed")
     computed = frame.select("*", F.explode(F.array(compute(text, *also))).alias(result))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 

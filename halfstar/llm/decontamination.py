@@ -121,13 +121,14 @@ def _with_hits(documents: DataFrame, text: str, suffixes: Broadcast, window: int
 
 def _add_other_blocks(found: DataFrame, texts: DataFrame, text: str, blocks: list[DataFrame], window: int) -> DataFrame:
     """Search block after block, keeping only the hits by digest of the text, and merge those into ``found``."""
-    digest, spans, items = spare_name(), spare_name(), spare_name()
+    digest, spans, items = (spare_name(found, name) for name in ("digest", "spans", "items"))
     parts = []
     for suffixes in _one_at_a_time(blocks):
         hits = _with_hits(texts, "text", suffixes, window).where("size(item_ids) > 0")
         parts.append(stage(hits.select(F.sha2("text", 256).alias(digest), "hit_spans", "item_ids").distinct()).frame)
     gathered = union_all(parts).groupBy(digest)
-    gathered = gathered.agg(*(F.flatten(F.collect_list(a)).alias(b) for a, b in (("hit_spans", spans), ("item_ids", items))))
+    gathered = gathered.agg(*(F.flatten(F.collect_list(name)) for name in ("hit_spans", "item_ids")))
+    gathered = gathered.toDF(digest, spans, items)
     stored, stats = stage(gathered, size=f"coalesce(sum(200 + 40 * size({spans}) + 16 * size({items})), 0)")
     joined = lookup(
         found.withColumn(digest, F.sha2(text, 256)),
@@ -135,7 +136,8 @@ def _add_other_blocks(found: DataFrame, texts: DataFrame, text: str, blocks: lis
         like=texts.select(F.sha2("text", 256).alias(digest)),
     )
     merged_spans = f"""
-        aggregate(array_sort(concat(hit_spans, coalesce({spans}, array()))), CAST(array() AS {SPANS_TYPE}), (runs, span) ->
+        aggregate(array_sort(concat(hit_spans, coalesce({spans}, array()))), CAST(array() AS {SPANS_TYPE}),
+            (runs, span) ->
             CASE WHEN span.start <= try_element_at(runs, -1).end
                  THEN array_append(slice(runs, 1, size(runs) - 1), named_struct(
                      'start', element_at(runs, -1).start, 'end', greatest(element_at(runs, -1).end, span.end)))
@@ -175,7 +177,8 @@ def _matches(block: Broadcast, shard: pa.RecordBatch) -> Columns:
     earliest = np.minimum.reduceat(np.append(index.suffixes, 0), ranges.ravel())[::2]
     rows, doc_starts = index.locate(earliest[range_of])
     item_starts = (suffixes.item_sizes - suffixes.lengths)[found]
-    return suffixes.item_ids.take(suffixes.items[found]), item_starts, longest[found], shard["doc_id"].take(rows), doc_starts
+    item_ids = suffixes.item_ids.take(suffixes.items[found])
+    return item_ids, item_starts, longest[found], shard["doc_id"].take(rows), doc_starts
 
 
 def _distinct(table: pa.Table) -> pa.Table:

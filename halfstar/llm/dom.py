@@ -10,7 +10,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside body center details dialog div footer form header main nav section td".split())
 LISTS = frozenset("dl menu ol table ul".split())
 TEXT_BLOCKS = frozenset("address blockquote caption dd dt figcaption legend li p pre summary th".split())
-BLOCKS = HEADINGS | CONTAINERS | LISTS | TEXT_BLOCKS | frozenset("fieldset figure hgroup hr tbody tfoot thead tr".split())
+OTHER_BLOCKS = frozenset("fieldset figure hgroup hr tbody tfoot thead tr".split())
+BLOCKS = HEADINGS | CONTAINERS | LISTS | TEXT_BLOCKS | OTHER_BLOCKS
 
 # The open elements that a start tag ends without an end tag. Any block also ends a paragraph.
 ENDED_BY = {

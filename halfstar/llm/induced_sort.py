@@ -90,7 +90,7 @@ class _Level:
         self.valleys = valleys[free:]
 
     def descending_valleys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The valleys in order. A common prefix of names is widened to symbols and extended into the first unequal name."""
+        """The valleys in order. A common prefix of names is turned into symbols and extended into the next name."""
         if not len(self.valleys):
             return
         names, alphabet = self._name_stretches()
@@ -116,7 +116,7 @@ class _Level:
             queue.push(_items(buckets, rank + np.arange(len(positions)), positions, shared[::-1]))
 
     def sweep(self, queue: SpillQueue, downward: bool) -> Iterator[Neighbors]:
-        """The seeds and all that they induce, in order. Each block waits for the next suffix, which knows their prefix."""
+        """The seeds and all that they induce, in order. A suffix waits for the next, which knows their prefix."""
         positions, shared, waiting = [], [], 0
         for some_positions, some_shared in self._induce(queue, downward):
             positions.append(some_positions)
@@ -153,7 +153,7 @@ class _Level:
             lookahead = min(max((3 * lookahead + 2 * taken) // 4, LOOKAHEAD.start), LOOKAHEAD.stop)
 
     def _safe_pop(self, items: np.ndarray, downward: bool) -> tuple[int, _Popped]:
-        """As many of the smallest items as precede everything that is induced among them, and the suffixes they stand for."""
+        """How many of the smallest items precede all that is induced among them, and the suffixes they stand for."""
         buckets, positions = items[0] >> RANK_BITS, items[1] >> PREFIX_BITS
         targets = self._targets(positions, buckets, downward)
         (looping,) = (targets == buckets).nonzero()
@@ -186,7 +186,7 @@ class _Level:
         return looping[buckets[looping] < buckets[too_many[0]]] if len(too_many) else looping
 
     def _unroll_runs(self, popped: _Popped, looping: np.ndarray) -> _Popped:
-        """Add the suffixes of the runs before ``looping``. In a bucket they go by steps back, then in their present order."""
+        """Add the suffixes of the runs before ``looping``. In a bucket they go by steps back, then as before."""
         behind = np.zeros(len(popped.positions), np.int64)
         behind[looping] = self.run_behind[popped.positions[looping]]
         origins, steps = np.repeat(np.arange(len(behind)), behind + 1), expand_ranges(np.zeros_like(behind), behind + 1)
@@ -261,7 +261,7 @@ class _PrefixInducer:
         self._ranks, self._minima = np.empty(0, np.int64), np.empty(0, np.uint16)
 
     def induce(self, shared: np.ndarray, rank: int, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The prefixes of what ``sources``, places in a pop that begins at ``rank``, induce into ascending ``symbols``."""
+        """The prefixes of what ``sources``, places in a pop from ``rank`` on, induce into ascending ``symbols``."""
         values, remembered = np.concatenate((self._minima, shared)), len(self._minima)
         lasts, groups = sources + remembered, run_offsets(symbols)
         firsts, heads = np.empty_like(lasts), groups[:-1]

@@ -91,7 +91,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     pages = read_corpus_table(spark, data_dir, "pages")
     packages = write_packages(pages, f"{output_folder(spark, output_dir)}/web_archive")
     read = read_records(read_index(packages), payloads=False)
-    records = stage(read.select("page_id", "payload_bytes", "payload_digest", "record_type", "record_id", "refers_to")).frame
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "record_id", "refers_to")
+    records = stage(read.select(*columns)).frame
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
     revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")
@@ -109,7 +110,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary_file(tokenizer_dir))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

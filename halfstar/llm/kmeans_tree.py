@@ -19,7 +19,7 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, points: np.ndarray, branching: int, leaf_size: int, seed: int = 1) -> "KMeansTree":
-        """Split the distinct points into up to ``branching`` clusters, and each of those again, down to ``leaf_size``."""
+        """Split the distinct points into up to ``branching`` clusters, and those again, down to ``leaf_size``."""
         random = np.random.default_rng(seed)
         centers, children, pending = [np.zeros(points.shape[1])], [range(0)], [(0, np.unique(points, axis=0))]
         while pending:

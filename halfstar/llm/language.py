@@ -81,7 +81,8 @@ class LanguageModel:
         own = sizes[best, np.arange(len(texts))]
         known = np.array([bool(self.dictionaries) and _has_letter(text) for text in texts.to_pylist()])
         names = pa.array([UNDETERMINED, *self.dictionaries]).take(np.where(known, best + 1, 0))
-        score = known * np.exp((smallest - own) / BYTES_PER_NAT) / np.exp((smallest - sizes) / BYTES_PER_NAT).sum(axis=0)
+        likelihoods = np.exp((smallest - sizes) / BYTES_PER_NAT)
+        score = known * likelihoods[best, np.arange(len(texts))] / likelihoods.sum(axis=0)
         margin = known * (second - own) / second
         return names, score, margin, ~known | (margin < min_margin)
 
@@ -92,7 +93,8 @@ class LanguageModel:
     @cached_property
     def _coders(self) -> list[zstandard.ZstdCompressor]:
         """One compressor per language. A lone language competes with one that has no dictionary."""
-        raw = [zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT) for text in self.dictionaries.values()]
+        samples = self.dictionaries.values()
+        raw = [zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT) for sample in samples]
         contents = raw + [None] * (2 - len(raw))
         return [zstandard.ZstdCompressor(COMPRESSION_LEVEL, dict_data=content) for content in contents]
 

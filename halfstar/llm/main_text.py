@@ -18,7 +18,9 @@ from halfstar.llm.dom import BLOCKS, CONTAINERS, HEADINGS, LISTS, TEXT_BLOCKS, E
 
 # Tags, ARIA roles, and words of class names and ids, by which pages label what surrounds an article.
 CLUTTER_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
-CLUTTER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+CLUTTER_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 CLUTTER_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
@@ -62,7 +64,7 @@ class Page:
         return "\n".join(filter(None, blocks))
 
     def _narrowed(self, densest: Element) -> Element:
-        """A short article can be outweighed by its parent. It is then the marked one that holds most of the parent's text."""
+        """A short article can be outweighed by its parent, but is known by its tag and by holding most of the text."""
 
         def plain(element: Element) -> int:
             return self.characters[element.number] - self.link_characters[element.number]
@@ -89,7 +91,7 @@ class Page:
                 pending.extend(part for part in reversed(element.content) if isinstance(part, Element))
 
     def _belongs_with(self, sibling: Element, core: Element) -> bool:
-        """Whether a sibling holds the headline that the core lacks, is loose text, or is another part of the same kind."""
+        """Whether a sibling holds the headline that the core lacks, is loose text, or is a part of the same kind."""
         headline = self.headlines[sibling.number] and sibling.number < core.number and not self.headlines[core.number]
         if core.parent.tag == "body":
             return bool(headline) and sibling.tag == "h1"

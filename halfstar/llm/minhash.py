@@ -66,7 +66,7 @@ class MinHash:
         return self._corrected(next(count for count, rate in enumerate(tail) if rate > self.miss_rate))
 
     def shingle_sets(self, texts: pa.Array) -> ShingleSets:
-        """The distinct shingles of each text. One with too few words is a single shingle; one without words has none."""
+        """The distinct shingles of each text. Too few words make a single shingle, and no words make none."""
         words, width = split_words(texts, NOT_SPACE), self.shingle_words
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))

@@ -82,7 +82,7 @@ def find_near_duplicates(
 
 
 def remove_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """The documents, with all their columns, that :func:`find_near_duplicates` keeps. Rows of equal id and text count once."""
+    """The rows that :func:`find_near_duplicates` keeps, with all columns. Those of equal id and text count once."""
     verdicts = find_near_duplicates(documents, scheme).classes.groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = LookupTable.stage(verdicts.where("NOT kept OR n > 1"), "doc_id", repeated="count_if(kept)")
@@ -136,7 +136,8 @@ def _stray_tiles(members: DataFrame, roots: LookupTable, block_places: int) -> D
 
     A group that the first pass has connected makes no tiles at all.
     """
-    rooted = lookup(members.withColumn("node", F.col("doc_id")), roots).withColumn("component", F.coalesce("root", "node"))
+    rooted = lookup(members.withColumn("node", F.col("doc_id")), roots)
+    rooted = rooted.withColumn("component", F.coalesce("root", "node"))
     sizes = rooted.groupBy("hub", "component").agg(F.sum("places").alias("places"))
     layout = sizes.groupBy("hub").agg(
         F.expr("max_by(component, places) AS main"),
@@ -153,7 +154,7 @@ def _stray_tiles(members: DataFrame, roots: LookupTable, block_places: int) -> D
 
 
 def _link_cells(scheme: MinHash, sets: DataFrame, placed: DataFrame) -> DataFrame:
-    cells = placed.join(sets.hint("shuffle_hash"), "doc_id")
+    cells = sets.join(placed.hint("shuffle_hash"), "doc_id")
     return stage(map_groups(cells, "cell", partial(_link_cell, scheme), LINKS_SCHEMA, order=["doc_id"])).frame
 
 
@@ -177,7 +178,7 @@ class _Cell:
         self.sizes, self.marks = np.diff(self.offsets), np.zeros(len(numbered.dictionary), np.int32)
 
     def link_to_earlier(self, row: int) -> Iterator[tuple[int, int, float, float]]:
-        """Join a row to each component that it has a link to. The best estimates go first, which mostly settles the rest."""
+        """Join a row to each component that it has a link to. The best estimates go first and settle most others."""
         apart = (self.components[:row] != self.components[row]) & (self.sides[:row] * self.sides[row] <= 0)
         others = np.flatnonzero(apart & (self.bands[:row] & self.bands[row] != 0))
         estimates = np.full(row, -np.inf)

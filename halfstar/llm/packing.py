@@ -116,7 +116,8 @@ def pack_documents(
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     parts = LookupTable.stage(pieces.groupBy("part", "length").count().withColumn("earlier", earlier), "part", "length")
     counts = dict(parts.frame.groupBy("length").sum("count").collect())
-    slots = np.array(plan_slots(counts, capacity, int(max_padding * capacity)), np.int64).reshape(-1, len(Slots._fields))
+    slots = plan_slots(counts, capacity, int(max_padding * capacity))
+    slots = np.array(slots, np.int64).reshape(-1, len(Slots._fields))
     plan = spark.createDataFrame(pa.table(list(slots.T), names=Slots._fields))
 
     # The plan has a few rows for each possible length.

@@ -61,7 +61,7 @@ DETECTORS = {
 
 
 def find_spans(text: str) -> list[Span]:
-    """The identifiers of a text by kind, then position: those written plainly, and those that cover more undisguised."""
+    """The identifiers of a text by kind, then position: the plain ones, and those that normalizing reveals."""
     normalized, spans = Normalized(text), []
     for kind, detector in DETECTORS.items():
         found = [Span(kind, start, end, False) for start, end in detector.find(text)]
@@ -96,10 +96,11 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace each identifier in the column ``text`` by its tag. All else stays as it is, null texts included."""
-    masked = spare_name()
+    masked = spare_name(documents, "masked")
 
     def mask(texts: pa.Array) -> Columns:
-        return [[mask_spans(text.as_py(), spans) if spans else None for text, spans in zip(texts, _spans_of_each(texts))]]
+        found = zip(texts, _spans_of_each(texts))
+        return [[mask_spans(one.as_py(), spans) if spans else None for one, spans in found]]
 
     changes = with_computed(documents, text, mask, f"{masked} STRING")
     return changes.withColumn(text, F.coalesce(masked, text)).drop(masked)

@@ -75,7 +75,7 @@ def remove_repeats(
 
     in_pieces = _repeats_in_pieces(pieces, min_bytes, shard_bytes, memory_bytes)
     found = lookup(pieces.select("doc", "variant", "offset", "piece"), in_pieces, how="inner")
-    doc, variant, ranges = spare_name(), spare_name(), spare_name()
+    doc, variant, ranges = (spare_name(documents, name) for name in ("doc", "variant", "ranges"))
     moved = F.expr("explode(transform(ranges, range -> range + shiftleft(bigint(offset), 32) + offset)) AS range")
     in_texts = found.select("doc", "variant", moved).groupBy("doc", "variant").agg(F.collect_set("range"))
 
@@ -156,7 +156,9 @@ def _suspect_regions(texts: DataFrame, width: int) -> LookupTable:
     # One occurrence is the minimum for at most `gram` starts, so a longer run holds two.
     counts = anchors.groupBy("anchor").agg(F.expr(f"sum(if(end - start > {gram}, 2, 1)) AS n"))
     recurring = lookup(anchors, LookupTable.stage(counts.where("n > 1").drop("n"), "anchor"), how="left_semi")
-    runs = recurring.groupBy("doc", "variant").agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
+    runs = recurring.groupBy("doc", "variant").agg(
+        F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends")
+    )
     # The runs of a text tile it, so a region starts where no run ends, and ends where none starts.
     regions = f"""array_compact(zip_with(
         sort_array(array_except(starts, ends)), sort_array(array_except(ends, starts)),
@@ -177,7 +179,8 @@ def _cut_pieces(width: int, rows: pa.RecordBatch) -> Columns:
     owners, routes, ends = (np.repeat(values, parts) for values in (owners, routes, ends))
     starts = np.repeat(starts, parts) + width * expand_ranges(np.zeros_like(parts), parts)
     content = regions.tobytes()
-    pieces = [content[start : min(start + width, end) + width - 1] for start, end in zip(starts.tolist(), ends.tolist())]
+    ends = np.minimum(starts + width, ends) + width - 1
+    pieces = [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
     offsets = starts - region_borders[owners] + (region_starts - borders[region_rows])[owners]
     keys = rows.select(["doc", "variant"]).take(region_rows[owners]).columns
     return *keys, offsets, routes, list(map(xxhash.xxh3_128_digest, pieces)), pieces
@@ -188,7 +191,7 @@ def _repeats_in_pieces(pieces: DataFrame, width: int, shard_bytes: int, memory_b
     distinct, _ = stage(pieces.groupBy("route", "piece", "text").count().withColumn("size", F.length("text")))
     routes = distinct.groupBy("route").agg(F.sum("size").alias("bytes"), F.min("count").alias("fewest"))
     # A piece that has a copy repeats as a whole, so a route with no other pieces has nothing left to find.
-    routes = routes.where("fewest = 1").select("route", "bytes", F.ceil(F.col("bytes") / (ROUTE_SHARE * shard_bytes)).alias("ways"))
+    routes = routes.where("fewest = 1").withColumn("ways", F.ceil(F.col("bytes") / (ROUTE_SHARE * shard_bytes)))
     routes = LookupTable.stage(routes, "route", bytes="coalesce(sum(bytes), 0)", spread="count_if(ways > 1)")
     shard_count = max(-(-routes.stats["bytes"] // shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
     shards = lookup(distinct, routes, how="inner").repartition(shard_count, "route", F.pmod(F.hash("piece"), "ways"))
@@ -201,11 +204,12 @@ def _repeats_in_pieces(pieces: DataFrame, width: int, shard_bytes: int, memory_b
         offered = findings.where("window IS NOT NULL")
         in_several = LookupTable.stage(offered.groupBy("window").count().where("count > 1").drop("count"), "window")
         repeated = repeated.union(lookup(offered, in_several, how="left_semi"))
-    return LookupTable.stage(repeated.groupBy("piece").agg(F.expr(f"collect_set({_packed('start', 'end')}) AS ranges")), "piece")
+    ranges = F.expr(f"collect_set({_packed('start', 'end')}) AS ranges")
+    return LookupTable.stage(repeated.groupBy("piece").agg(ranges), "piece")
 
 
 def _search_shard(width: int, memory_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The repeated ranges of each piece, and for a spread route each distinct ``window``, to compare with other shards."""
+    """The repeated ranges of each piece, and of a spread route each distinct ``window``, for the other shards."""
     workspace, listed = Workspace(memory_bytes), []
 
     def contents() -> Iterator[np.ndarray]:
@@ -239,7 +243,8 @@ def _search_shard(width: int, memory_bytes: int, batches: Iterator[pa.RecordBatc
         yield findings(starts, ends + width - 1, [None] * len(starts))
         positions, owners = marked(block, FIRST_OF_ITS_KIND)
         starts = positions[spread[owners]]
-        yield findings(starts, starts + width, [xxhash.xxh3_128_digest(text[at : at + width]) for at in starts.tolist()])
+        windows = [xxhash.xxh3_128_digest(text[at : at + width]) for at in starts.tolist()]
+        yield findings(starts, starts + width, windows)
 
 
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> Columns:

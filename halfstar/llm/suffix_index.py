@@ -33,7 +33,7 @@ class SuffixIndex:
         neighbors = (self.suffixes.take(near, mode="clip") for near in (ranks - 1, ranks))
         return np.maximum(*(common_prefixes(self.symbols, near, symbols, starts, lengths) for near in neighbors))
 
-    def occurrences(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each pattern, the rank of the first suffix that starts with it, and the number of those that do."""
         first = self._bisect(symbols, starts, lengths, past_matches=False)
         return first, self._bisect(symbols, starts, lengths, past_matches=True) - first

@@ -144,11 +144,12 @@ class _Layout:
         return visited
 
     def calibrate(self, sample: pa.RecordBatch, truth: pa.Table, recall: float) -> tuple[int, float]:
-        """The number of visits with which the sample finds enough of its true neighbors, and the share that it finds."""
+        """The number of visits with which the sample finds enough of its true neighbors, and the share it finds."""
         needed = []
         for query_id, vector in zip(sample["vec_id"], sample["vector"]):
             order = {leaf: nr for nr, leaf in enumerate(self.leaves(vector.values.to_numpy(), len(self.sizes)), 1)}
-            needed.append([order[leaf] for leaf in truth["leaf"].filter(pc.equal(truth["query_id"], query_id)).to_pylist()])
+            true_leaves = truth["leaf"].filter(pc.equal(truth["query_id"], query_id))
+            needed.append([order[leaf] for leaf in true_leaves.to_pylist()])
         needed, visits = [np.array(visits) for visits in needed if visits], 1
         while needed:
             found = np.array([np.mean(own <= visits) for own in needed])
@@ -172,7 +173,8 @@ class _Shard:
         step = max(SCORES_PER_STEP // len(self.ids), 1)
         for some in (queries[first : first + step] for first in range(0, len(queries), step)):
             vectors = _matrix(some["vector"], self.vectors.shape[1])
-            rough = self._leaf_scores(vectors, some["leaves"]) if "leaves" in some.schema.names else vectors @ self.vectors.T
+            guided = "leaves" in some.schema.names
+            rough = self._leaf_scores(vectors, some["leaves"]) if guided else vectors @ self.vectors.T
             rough[some["vec_id"].to_numpy()[:, None] == self.ids] = -np.inf
             place = max(len(self.ids) - count, 0)
             floors = np.partition(rough, place, axis=1)[:, place] - self.slack * np.linalg.norm(vectors, axis=1)
@@ -201,7 +203,8 @@ class _Shard:
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
-    return rows.where("vec_id IS NOT NULL").where(F.expr(SQUARED_LENGTH).between(sys.float_info.min, sys.float_info.max))
+    has_length = F.expr(SQUARED_LENGTH).between(sys.float_info.min, sys.float_info.max)
+    return rows.where(F.isnotnull("vec_id") & has_length)
 
 
 def _one_per_id(embeddings: DataFrame, dimension: int) -> Materialized:
@@ -234,7 +237,8 @@ def _route(shared: Broadcast, visits: int, batches: Iterator[pa.RecordBatch]) ->
                 leaves = np.sort(np.array(layout.leaves(vector, visits), np.int32))
                 shards = expand_ranges(layout.first_shard[leaves], layout.shards[leaves])
                 leaves = np.repeat(leaves, layout.shards[leaves])
-                yield from ((shards[first], query_id, vector, leaves[first:end]) for first, end in pairwise(run_offsets(shards)))
+                for first, end in pairwise(run_offsets(shards)):
+                    yield shards[first], query_id, vector, leaves[first:end]
 
     return (list(zip(*some)) for some in batched(destinations(shared.value), ROUTED_PER_BATCH))
 

@@ -75,7 +75,7 @@ def test_only_the_selected_ranges_of_a_foreign_package_are_read(spark, tmp_path)
     record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:good\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     # The first record is corrupted on purpose for the test.
     places = {"urn:bad": (0, 7), "urn:good": (7, len(record))}
-    entries = ({"url": url, "offset": str(at), "length": size, "filename": "x.warc"} for url, (at, size) in places.items())
+    entries = ({"url": url, "offset": str(at), "length": n, "filename": "x.warc"} for url, (at, n) in places.items())
     lines = ["!meta 0 {}", *(f"key 20200101000000 {json.dumps(entry)}" for entry in entries)]
     with zipfile.ZipFile(path := f"{tmp_path}/x.wacz", "w") as package:
         package.writestr("indexes/index.cdx.gz", b"".join(gzip.compress(f"{line}\n".encode()) for line in lines))

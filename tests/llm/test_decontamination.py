@@ -47,7 +47,8 @@ def test_longest_matches_equal_brute_force(tables):
     for no, item in enumerate(ITEMS):
         for start in range(len(item)):
             prefixes = (item[start:end] for end in range(len(item), start, -1))
-            matches = ((len(one), doc, at) for one in prefixes for doc, text in enumerate(TEXTS) for at in places(text, one))
+            texts = list(enumerate(TEXTS))
+            matches = ((len(one), doc, at) for one in prefixes for doc, text in texts for at in places(text, one))
             if best := next(matches, None):
                 expected[str(no), start, *best] = 1
     assert bag(longest_matches(tables[0].repartition(3), tables[1], block_bytes=250)) == expected
@@ -66,7 +67,8 @@ def test_odd_rows(spark):
     ]
     clashing = frame(spark, [row[:2] for row in rows], DOCUMENTS).withColumns({"n_hit": F.lit(-1), "row": F.lit(-2)})
     found = find_contamination(clashing, benchmark).collect()
-    assert Counter((row.doc_id, row.text, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found) == Counter(rows)
+    answers = ((row.doc_id, row.text, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found)
+    assert Counter(answers) == Counter(rows)
     assert bag(remove_contaminated(clashing, benchmark)) == Counter((*row[:2], -1, -2) for row in rows if not row[3])
     assert remove_contaminated(clashing, benchmark.limit(0)).count() == len(rows)
     assert remove_contaminated(clashing.limit(0), benchmark).count() == 0

@@ -49,7 +49,7 @@ def test_markup_references_and_white_space():
     assert Page(source).main_text() == "ab c <é&lt; d\ne\nf\ng\nh"
 
 
-@given(st.lists(st.sampled_from(["<", "</", ">", "/>", "p", "a href", "div", "li", "td", "h1", "svg", "body", "![", "&#", " "])))
+@given(st.lists(st.sampled_from("<|</|>|/>|p|a href|div|li|td|h1|svg|body|![|&#| ".split("|"))))
 def test_any_markup_can_be_read(parts):
     assert "\n\n" not in Page("".join(parts)).main_text()
 

@@ -42,7 +42,8 @@ def test_estimates_are_corrected_for_chance_collisions(bits):
         texts = pa.array([" ".join(part) for both in pairs for part in (both[:200], both[-200:])])
         signatures = scheme.signatures(scheme.minima(scheme.shingle_sets(texts)))
         assert signatures[0].nbytes * 8 == scheme.hashes * bits
-        assert scheme.estimate(signatures[::2], signatures[1::2]).mean() == pytest.approx(shared / (400 - shared), abs=0.03)
+        estimates = scheme.estimate(signatures[::2], signatures[1::2])
+        assert estimates.mean() == pytest.approx(shared / (400 - shared), abs=0.03)
 
 
 def test_pairs_right_at_the_threshold_pass_bands_and_estimate():
@@ -106,7 +107,7 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(200, 5)
-    rows = [(1, text, "a"), (1, text, "a"), (2, text + " more", "b"), (3, "a b", None), (4, "A  B", "c"), (5, None, "d")]
+    rows = [*[(1, text, "a")] * 2, (2, text + " more", "b"), (3, "a b", None), (4, "A  B", "c"), (5, None, "d")]
     kept = remove_near_duplicates(frame(spark, rows, f"{DOCUMENTS}, kept STRING"))
     assert bag(kept) == Counter([rows[0], rows[3], rows[5]])
 

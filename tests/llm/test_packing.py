@@ -33,7 +33,8 @@ def ids_of(text, file=None):
 
 def assert_encoded_like_the_library(texts, file):
     ids, offsets = encoder(file).encode(pa.array(texts, pa.string()))
-    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == [ids_of(text, file) for text in texts]
+    found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+    assert found == [ids_of(text, file) for text in texts]
 
 
 def sequence_lengths(pieces):
@@ -103,7 +104,8 @@ def test_odd_rows_come_back_from_the_sequences(spark):
     pieces = pack_documents(clashing, vocabulary_file(), capacity=16, end_id=7, max_padding=0)
     assert set(sequence_lengths(pieces.toPandas())[:-1]) == {16}
     sequences = np.array([np.frombuffer(row.ids, "<u4") for row in assemble_sequences(pieces, 16, 99_999).collect()])
-    assert Counter(sequences[sequences != 99_999].tolist()) == Counter(no for row in rows for no in [*ids_of(row[1]), 7])
+    expected = Counter(no for _, text in rows for no in [*ids_of(text), 7])
+    assert Counter(sequences[sequences != 99_999].tolist()) == expected
 
 
 def test_documents_stay_whole_if_padding_is_allowed(spark):

@@ -35,7 +35,7 @@ PLAIN_RULES = {
 
 def plain_spans(text):
     rules = PLAIN_RULES.items()
-    return [(kind, *match.span()) for kind, (shape, test) in rules for match in re.finditer(shape, text) if test(match[0])]
+    return [(kind, *one.span()) for kind, (shape, test) in rules for one in re.finditer(shape, text) if test(one[0])]
 
 
 @pytest.mark.parametrize(
@@ -63,13 +63,14 @@ def test_a_disguise_is_traced_to_its_characters(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.org at noon.", "one or two dot points", "un deux trois", "256.1.1.1", "4111 1111 1111 1112"]
+    "text",
+    ["Look at example.org at noon.", "one or two dot points", "un deux trois", "256.1.1.1", "4111 1111 1111 1112"],
 )
 def test_harmless_text_is_left_alone(text):
     assert find_spans(text) == []
 
 
-FRAGMENTS = [*"a.@+- _(0０о\u200b", "a.bc", "25", "1.2", "4111111111111111", " at ", " AT ", " dot ", "[at]", "one", "un un un"]
+FRAGMENTS = [*"a.@+- _(0０о\u200b", *"a.bc|25|1.2|4111111111111111| at | AT | dot |[at]|one|un un un".split("|")]
 
 
 @settings(deadline=None, max_examples=1500)
@@ -84,7 +85,8 @@ def test_job_equals_the_plain_patterns(spark):
     expected, table = Counter(), sample_table("documents", "sf0.01")
     for doc_id, spans in zip(table.doc_id, map(plain_spans, table.text)):
         listed, counts = ",".join("%s:%d:%d" % span for span in spans), Counter(kind for kind, _, _ in spans)
-        expected[doc_id, *(counts[kind] for kind in PLAIN_RULES), hashlib.sha256(listed.encode()).hexdigest(), listed] += 1
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected[doc_id, *(counts[kind] for kind in PLAIN_RULES), digest, listed] += 1
     assert bag(personal_data_report(spark, sample_dir("sf0.01"))) == expected
 
 
@@ -98,5 +100,6 @@ def test_odd_rows(spark):
     ]
     rows = documents(spark, [case[0] for case in cases]).withColumn("spans", F.lit("x"))
     assert bag(mask_personal_data(rows)) == Counter((no, case[1], "x") for no, case in enumerate(cases))
-    assert [len(row.spans) for row in find_personal_data(rows).orderBy("doc_id").collect()] == [case[2] for case in cases]
+    found = find_personal_data(rows).orderBy("doc_id").collect()
+    assert [len(row.spans) for row in found] == [case[2] for case in cases]
     assert find_personal_data(rows.limit(0)).collect() == []

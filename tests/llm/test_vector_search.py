@@ -47,7 +47,8 @@ def test_calibration_holds_for_other_queries_and_skips_most_leaves(spark):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 5000]
     usable = [(3, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (4, [-2.0, 5.0]), (4, [7.0, 7.0])]
-    rows = frame(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], EMBEDDINGS).withColumn("leaf", F.lit("x"))
+    rows = frame(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)], EMBEDDINGS)
+    rows = rows.withColumn("leaf", F.lit("x"))
     index = VectorIndex.build(rows)
     lists = {1: [(2, 1), (3, 1), (4, -2)], 2: [(1, 1), (3, 1), (4, -2)], 3: [(1, 1), (2, 1), (4, -2)]}
     lists[4] = [(1, -2), (2, -2), (3, -2)]
