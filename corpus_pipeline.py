@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each hands its result to the next as Parquet in the shared folder."""
+    """Apply all stages to the table ``documents``. Each hands on its result as Parquet in the shared folder."""
     *cleaning, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, step in cleaning:
