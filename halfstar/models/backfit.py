@@ -8,6 +8,7 @@ from halfstar.functions.metrics import row_count
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import PENALTY
 from halfstar.operators.lookup import LookupTable, lookup
+from halfstar.sources.scratch import discard
 
 # What the present effects leave of a movie's total.
 UNEXPLAINED = "total - n * (effect + genres_effect)"
@@ -30,17 +31,19 @@ def backfit(
     centered = ratings.selectExpr("user_id", "movie_id", f"rating - {double_sql(start.mean)} AS residual")
     listed = lookup(start.effects["movie_id"].frame, genres, even=True)
     movies = LookupTable.materialize(listed.selectExpr("*", "0D AS genres_effect"), "movie_id")
-    catalog, groups, shrink = movies.frame, None, double_sql(penalty)
+    catalog, groups, totals, shrink = movies.frame, None, None, double_sql(penalty)
 
     for _ in range(max_sweeps):
         users = _fit_users(centered, movies, shrink)
-        totals = _movie_totals(centered, users, movies, shrink)
+        earlier, totals = totals, _movie_totals(centered, users, movies, shrink)
         refitted = _fit_genres(totals, shrink)
         if groups and max(totals.stats["drift"] or 0, refitted.stats["drift"] or 0) <= tolerance:
             tables = {"movie_id": movies, "user_id": users, "genres": groups}
             effects = {key: table.select("effect", "n") for key, table in tables.items()}
             return AdditiveModel(start.mean, start.n, effects, penalty)
         groups, movies = refitted, _fit_movies(totals, refitted, shrink, catalog)
+        if earlier:
+            discard(earlier.frame)
     raise RuntimeError(f"The effects did not settle to within {tolerance} in {max_sweeps} sweeps")
 
 

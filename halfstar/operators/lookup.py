@@ -87,7 +87,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def lookup(
-    rows: DataFrame, *tables: LookupTable, how: str = "left", like: DataFrame | None = None, even: bool = False
+    rows: DataFrame,
+    *tables: LookupTable,
+    how: str = "left",
+    like: DataFrame | None = None,
+    even: bool = False,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to each table in turn on that table's keys. A null key matches a null key.
 
@@ -95,12 +100,13 @@ def lookup(
     same keys share one shuffle. Hot keys are looked for in ``rows``, or in ``like``: a batch
     DataFrame with a similar spread of keys, needed if ``rows`` is a stream and useful if it is
     costly. Each DataFrame is searched once per key, however often it is joined.
-    ``even`` skips the search when no key can be hot, as after grouping by it.
+    ``even`` skips the search when no key can be hot, as after grouping by it. ``shuffle`` rules out a broadcast,
+    for tables that are about as large as the rows.
     """
     like = rows if like is None else like
     spreads: dict[str, str] = {}
     for position, table in enumerate(tables):
-        right, keys, strategy = table.frame, table.keys, _strategy(table)
+        right, keys, strategy = table.frame, table.keys, _strategy(table, shuffle)
         salt = f"_{'_'.join(keys)}_salt"
         if strategy != "broadcast" and not even and salt not in spreads:
             spreads[salt] = _remembered_ways(like, keys, tables[:position])
@@ -121,9 +127,9 @@ def natural_anti_join(rows: DataFrame, others: DataFrame) -> DataFrame:
     return lookup(rows, LookupTable.stage(others.select(*shared).distinct(), *shared), how="left_anti")
 
 
-def _strategy(table: LookupTable) -> str:
+def _strategy(table: LookupTable, shuffle: bool) -> str:
     spark = table.frame.sparkSession
-    if table.size() <= broadcast_limit(spark):
+    if not shuffle and table.size() <= broadcast_limit(spark):
         return "broadcast"
     fits_partitions = table.size() <= MAX_PARTITION_HASH_BYTES * shuffle_partitions(spark)
     return "shuffle_hash" if fits_partitions and not table.repeats else "merge"

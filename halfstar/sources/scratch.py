@@ -4,6 +4,7 @@ import tempfile
 import threading
 import uuid
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Materialized(NamedTuple):
@@ -72,7 +74,16 @@ def stage(frame: DataFrame, **metrics: str) -> Materialized:
     folder = new_folder(spark, "stage")
     observed, observation = _observe(frame, metrics)
     observed.write.parquet(folder)
-    return Materialized(spark.read.schema(frame.schema).parquet(folder), observation.get)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _staged[stored] = folder
+    return Materialized(stored, observation.get)
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the files behind frames that :func:`stage` returned and that nothing will read again."""
+    for frame in frames:
+        files, folder = locate(frame.sparkSession, _staged.pop(frame))
+        files.delete(folder, True)
 
 
 def measure(frame: DataFrame, **metrics: str) -> dict[str, Any]:

@@ -116,3 +116,13 @@ def test_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_only_staged_frames_can_be_discarded(spark, tmp_path):
+    staged = scratch.stage(spark.range(3)).frame
+    (files, folder), own = store.locate(spark, staged.inputFiles()[0]), store.write_table(staged, str(tmp_path))
+    scratch.discard(staged)
+    assert not files.exists(folder.getParent())
+    with pytest.raises(KeyError):
+        scratch.discard(own)
+    assert own.count() == 3
