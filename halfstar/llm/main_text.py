@@ -136,7 +136,8 @@ class Page:
         return characters / tags * math.log(1 + characters / (linked or 1) * tags / link_tags, base)
 
     def _labelled_as_clutter(self) -> list[bool]:
-        """A name or a form is disregarded on a wrapper, which holds the headline and most of the page's text."""
+        """A name or a form is ignored on a wrapper, which holds the headline and paragraphs or most of the text."""
+        paragraphs = self._subtree_sums([element.tag == "p" for element in self.elements])
         in_article = self._inherited([element.tag in ("article", "main") for element in self.elements])
 
         def labelled(element: Element) -> bool:
@@ -146,7 +147,7 @@ class Page:
             if element.tag == "header":
                 return not in_article[no]
             named = not CLUTTER_WORDS.isdisjoint(words) or "header" in words and not in_article[no]
-            wrapper = self.headlines[no] and 2 * self.characters[no] > self.characters[0]
+            wrapper = self.headlines[no] and (paragraphs[no] > 1 or 2 * self.characters[no] > self.characters[0])
             return (named or element.tag == "form") and not wrapper
 
         return [labelled(element) for element in self.elements]

@@ -29,6 +29,7 @@ LAYOUTS = {
     "clutter inside": f"<article>{STORY}<div class='topAd'>{OTHER}</div><form>{OTHER}</form><p hidden>x</article>",
     "longer comments": f"<div>{STORY}</div><div id=comments>{f'<article><p>{prose(400, 3)}</article>' * 5}</div>",
     "misleading wrapper": f"<form><div class='has-sidebar'><div>{STORY}</div><aside>{OTHER}</aside></div></form>",
+    "misleading name": f"<div class='post has-comments'>{STORY}</div><div class=comments>{prose(900, 3)}</div>",
     "two headers": f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header>{FIRST}{SECOND}</article>",
     "nothing else": f"<title>x</title><script>a = '</p><p>b'</script><!-- c --><style>d</style>{STORY}",
 }
