@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.diagnostics` in DuckDB SQL."""
 
-from halfstar.plans.shared_sql import TAGS, TESTED, half_stars, rmse
+from halfstar.plans.shared_sql import TAGS, TESTED, half_stars, rmse, tiered
 
 PREDICTION_RANGE = f"""
 WITH {TESTED}
@@ -49,18 +49,18 @@ FROM tested GROUP BY ALL
 WORST_PREDICTED_MOVIES = f"""
 WITH {TESTED},
 totals AS (SELECT movie_id, count(*) AS n, sum(pow(prediction - rating, 2)) AS squared_error FROM tested GROUP BY ALL)
-SELECT (row_number() OVER (ORDER BY round(squared_error, 9) DESC, movie_id NULLS LAST))::INT AS nr,
+SELECT (row_number() OVER (ORDER BY tier, movie_id NULLS LAST))::INT AS nr,
     movie_id, title, n, squared_error, squared_error / sum(squared_error) OVER () AS error_share
-FROM totals LEFT JOIN movies USING (movie_id) QUALIFY nr <= 100
+FROM {tiered("totals", "squared_error", 1e-9)} LEFT JOIN movies USING (movie_id) QUALIFY nr <= 100
 """
 
 RANKING_QUALITY = f"""
 WITH {TESTED},
 placed AS (
     SELECT user_id, rating,
-        row_number() OVER (PARTITION BY user_id ORDER BY round(raw, 9) DESC, rating) AS place,
+        row_number() OVER (PARTITION BY user_id ORDER BY tier, rating) AS place,
         row_number() OVER (PARTITION BY user_id ORDER BY rating DESC) AS best_place
-    FROM tested WHERE user_id IS NOT NULL
+    FROM {tiered("tested", "raw", 1e-9, "user_id")} WHERE user_id IS NOT NULL
 )
 SELECT user_id, count(*) AS n,
     sum(rating / log2(place + 1)) FILTER (place <= 10)

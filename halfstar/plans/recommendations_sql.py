@@ -1,6 +1,6 @@
 """The exact results of :mod:`halfstar.plans.recommendations` in DuckDB SQL, by brute force."""
 
-from halfstar.plans.shared_sql import BOTH_IDS, FINAL_MODEL, SETS, TAGS, fit, scored
+from halfstar.plans.shared_sql import BOTH_IDS, FINAL_MODEL, SETS, TAGS, fit, scored, tiered
 
 RECOMMEND_TOP_MOVIES = f"""
 WITH {FINAL_MODEL},
@@ -8,21 +8,17 @@ candidates AS (
     FROM (SELECT user_id, movie_id, genres FROM final_user_id, movies WHERE user_id IS NOT NULL)
     ANTI JOIN train USING (user_id, movie_id)
 )
-SELECT user_id,
-    (row_number() OVER (
-        PARTITION BY user_id
-        ORDER BY round(coalesce(movie_id_effect, 0) + coalesce(genres_effect, 0), 12) DESC, movie_id
-    ))::INT AS nr,
-    movie_id, raw AS score
-FROM {scored("final", "candidates")} QUALIFY nr <= 10
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY tier, movie_id))::INT AS nr, movie_id, raw AS score
+FROM {tiered(scored("final", "candidates"), "raw", 1e-12, "user_id")} QUALIFY nr <= 10
 """
 
 TOP_MOVIES_PER_GENRE = f"""
 WITH {SETS}, {TAGS}, {fit("shrunk", ("movie_id",))},
 rated AS (SELECT movie_id, e.n, mu + effect AS score FROM shrunk_movie_id e, shrunk_mean)
-SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY round(score, 12) DESC, movie_id))::INT AS nr,
+SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY tier, movie_id))::INT AS nr,
     movie_id, title, n, score
-FROM rated JOIN tags USING (movie_id) JOIN movies USING (movie_id) QUALIFY nr <= 10
+FROM {tiered("rated JOIN tags USING (movie_id)", "score", 1e-12, "genre")} JOIN movies USING (movie_id)
+QUALIFY nr <= 10
 """
 
 SIMILAR_MOVIES = f"""

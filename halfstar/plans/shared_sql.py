@@ -145,6 +145,15 @@ PARSED_MOVIES = f"""parsed_movies AS (
 )"""
 
 
+def tiered(rows: str, score: str, tolerance: float, by: str = "true") -> str:
+    """``rows`` with ``tier``: the number of gaps above ``tolerance`` between their score and the group's best."""
+    order = f"(PARTITION BY {by} ORDER BY {score} DESC)"
+    return f"""(
+    SELECT * EXCLUDE (gap), count(*) FILTER (gap > {tolerance}) OVER {order} AS tier
+    FROM (SELECT *, lag({score}) OVER {order} - {score} AS gap FROM {rows})
+)"""
+
+
 def _draw(rows: str, salt: str, ties: str) -> str:
     digest = f"md5(concat('{salt}|', user_id, '|', movie_id, '|', (2 * rating)::INT, '|', rated_at))"
     return f"""(
