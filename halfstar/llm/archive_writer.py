@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.archive_reader import PAGE_ID_FIELD, file_system
-from halfstar.llm.batches import SLICE_BYTES, Columns, map_batches, text_slices
+from halfstar.llm.batches import Columns, map_batches, sliced
 from halfstar.llm.warc import encode_record, sha1_base32
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.store import qualified, write_table
@@ -77,9 +77,8 @@ def write_packages(
 def _write_partition(
     folder: str, time: datetime, package_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    slices = (batch[rows] for batch in batches for rows in text_slices(batch["payload"], SLICE_BYTES))
     date = f"{time:%Y-%m-%dT%H:%M:%SZ}"
-    captures = (_capture(date, **page) for rows in slices for page in rows.to_pylist())
+    captures = (_capture(date, **page) for rows in sliced(batches, "payload") for page in rows.to_pylist())
     for first in captures:
         storage, path = file_system(folder)
         storage.create_dir(path)

@@ -82,11 +82,7 @@ def map_texts(
     frame: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that ``kernel`` makes of batches that hold about ``limit`` bytes in their column ``text``."""
-
-    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (kernel(batch[rows]) for batch in batches for rows in text_slices(batch["text"], limit))
-
-    return map_batches(frame, each_slice, schema)
+    return map_batches(frame, lambda batches: map(kernel, sliced(batches, "text", limit)), schema)
 
 
 def map_groups(
@@ -120,6 +116,14 @@ def map_groups(
     return map_batches(dealt, each_group, schema)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``limit`` bytes of a column. What Arrow needed for one is freed before the next."""
+    for batch in batches:
+        for rows in text_slices(batch[column], limit):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Slices of about ``limit`` bytes. No text is cut, however long it is."""
     return slices_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import SLICE_BYTES, Columns, broadcast, map_batches, text_slices, with_computed
+from halfstar.llm.batches import Columns, broadcast, map_batches, sliced, with_computed
 from halfstar.operators.rows import top_per_group
 
 UNDETERMINED = "und"
@@ -101,7 +101,7 @@ class LanguageModel:
 
 def _lowest_passages(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     lowest: dict[str, dict[bytes, str]] = defaultdict(dict)
-    for rows in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
+    for rows in sliced(batches, "text"):
         for lang, text in zip(rows["lang"].to_pylist(), rows["text"].fill_null("").to_pylist()):
             passages = (text[at : at + PASSAGE_CHARACTERS] for at in range(0, len(text), PASSAGE_CHARACTERS))
             lowest[lang].update((xxhash.xxh3_128_digest(one.encode()), one) for one in passages if _has_letter(one))

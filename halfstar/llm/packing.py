@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import expand_ranges, offsets_of
-from halfstar.llm.batches import Columns, binary_array, broadcast, map_batches, text_slices
+from halfstar.llm.batches import Columns, binary_array, broadcast, map_batches, sliced
 from halfstar.llm.tokens import ID_TYPE, TextEncoder
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.scratch import stage
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 ID_BYTES = ID_TYPE.itemsize
 
 PIECES_SCHEMA = "doc_id BIGINT, doc_tokens BIGINT, start BIGINT, length BIGINT, place BIGINT, ids BINARY"
@@ -143,7 +143,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
 def _cut_pieces(encoder: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The pieces of a partition, each with its ``place`` among those of its length there."""
     seen = np.zeros(capacity + 1, np.int64)
-    for rows in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES)):
+    for rows in sliced(batches, "text", SLICE_BYTES):
         ids, offsets = encoder.value.encode(rows["text"])
         tokens = np.diff(offsets) + 1
         piece_counts = -(-tokens // capacity)

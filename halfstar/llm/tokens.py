@@ -17,7 +17,7 @@ from halfstar.llm.batches import binary_array, flat_bytes, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 WORDS_PER_TEXT = 128
 BYTES_PER_CALL = 64 * 1024
 
