@@ -37,7 +37,7 @@ from halfstar.llm.batches import (
 from halfstar.llm.external import Workspace
 from halfstar.llm.induced_sort import MAX_PREFIX, descending_suffixes
 from halfstar.operators.lookup import LookupTable, lookup
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import discard, stage
 
 SHARD_BYTES = 4 * 1024 * 1024
 MEMORY_BYTES = 8 * 1024 * 1024
@@ -74,13 +74,14 @@ def remove_repeats(
     pieces = stage(map_texts(suspects, partial(_cut_pieces, min_bytes), PIECES_SCHEMA, HASHED_BYTES)).frame
 
     in_pieces = _repeats_in_pieces(pieces, min_bytes, shard_bytes, memory_bytes)
-    found = lookup(pieces.select("doc", "variant", "offset", "piece"), in_pieces, how="inner")
+    found = lookup(pieces.select("doc", "variant", "offset", "piece"), in_pieces, how="inner", shuffle=True)
     doc, variant, ranges = (spare_name(documents, name) for name in ("doc", "variant", "ranges"))
     moved = F.expr("explode(transform(ranges, range -> range + shiftleft(bigint(offset), 32) + offset)) AS range")
     in_texts = found.select("doc", "variant", moved).groupBy("doc", "variant").agg(F.collect_set("range"))
 
     keyed = documents.select("*", *_row_keys(doc, variant))
     marked = lookup(keyed, LookupTable.stage(in_texts.toDF(doc, variant, ranges), doc, variant))
+    discard(pieces, in_pieces.frame)
     schema = "removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
     return with_computed(marked, "text", _cut_out, schema, also=[ranges]).drop(doc, variant, ranges)
 
@@ -155,16 +156,17 @@ def _suspect_regions(texts: DataFrame, width: int) -> LookupTable:
     anchors = stage(map_texts(texts, find_anchors, ANCHORS_SCHEMA, HASHED_BYTES)).frame
     # One occurrence is the minimum for at most `gram` starts, so a longer run holds two.
     counts = anchors.groupBy("anchor").agg(F.expr(f"sum(if(end - start > {gram}, 2, 1)) AS n"))
-    recurring = lookup(anchors, LookupTable.stage(counts.where("n > 1").drop("n"), "anchor"), how="left_semi")
-    runs = recurring.groupBy("doc", "variant").agg(
-        F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends")
-    )
+    recurring = LookupTable.stage(counts.where("n > 1").drop("n"), "anchor")
+    by_text = lookup(anchors, recurring, how="left_semi", shuffle=True).groupBy("doc", "variant")
+    runs = by_text.agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
     # The runs of a text tile it, so a region starts where no run ends, and ends where none starts.
     regions = f"""array_compact(zip_with(
         sort_array(array_except(starts, ends)), sort_array(array_except(ends, starts)),
         (start, end) -> if(end + {span - 1} - start >= {width}, {_packed("start", "end")} + {span - 1}, NULL)))"""
     found = runs.selectExpr("doc", "variant", f"{regions} AS ranges").where("size(ranges) > 0")
-    return LookupTable.stage(found, "doc", "variant")
+    table = LookupTable.stage(found, "doc", "variant")
+    discard(anchors, recurring.frame)
+    return table
 
 
 def _cut_pieces(width: int, rows: pa.RecordBatch) -> Columns:
@@ -205,7 +207,9 @@ def _repeats_in_pieces(pieces: DataFrame, width: int, shard_bytes: int, memory_b
         in_several = LookupTable.stage(offered.groupBy("window").count().where("count > 1").drop("count"), "window")
         repeated = repeated.union(lookup(offered, in_several, how="left_semi"))
     ranges = F.expr(f"collect_set({_packed('start', 'end')}) AS ranges")
-    return LookupTable.stage(repeated.groupBy("piece").agg(ranges), "piece")
+    table = LookupTable.stage(repeated.groupBy("piece").agg(ranges), "piece")
+    discard(distinct, findings)
+    return table
 
 
 def _search_shard(width: int, memory_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
