@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from halfstar.llm.arrays import offsets_of, run_offsets, slices_of_size
 from halfstar.session import task_count
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 SLICE_BYTES = 1024 * 1024
 BATCH_OVERHEAD_BYTES = 1024
 
@@ -53,6 +54,7 @@ def with_computed(
     A null text reaches the kernel as an empty one, and the columns in ``also`` are its further arguments.
     No others leave the JVM. The new columns replace any of the same names.
     """
+    _prefer_small_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
@@ -73,6 +75,7 @@ def map_batches(
     frame: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``kernel`` makes of the batches of each partition, converted to ``schema``."""
+    _prefer_small_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
     return frame.mapInArrow(lambda batches: (_batch(columns, layout) for columns in kernel(batches)), struct)
@@ -148,6 +151,12 @@ def list_array(values: pa.Array | np.ndarray, owners: np.ndarray, count: int) ->
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=count)), values)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times over outside the heap. Unless the session says otherwise, keep it small."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
