@@ -50,10 +50,15 @@ def test_hot_keys_are_sought_once_per_input_and_key(spark, monkeypatch, name, mo
 def test_peeling_goes_on_over_the_surviving_cells_only(spark, monkeypatch):
     chain = spark.range(8).selectExpr("id DIV 2 AS user_id", "(id + 1) DIV 2 AS movie_id")
     square = spark.range(4).selectExpr("-1 - id DIV 2", "-1 - id % 2")
-    join = Mock(wraps=matrix.lookup)
-    monkeypatch.setattr(matrix, "lookup", join)
+    scanned = []
+
+    def counting_lookup(cells, *tables, **options):
+        scanned.append(cells.count())
+        return lookup.lookup(cells, *tables, **options)
+
+    monkeypatch.setattr(matrix, "lookup", counting_lookup)
     core = dense_core(chain.union(square).union(spark.range(100, 1100).select("id", "id")), min_partners=2)
-    assert core.count() == 4 and join.call_args.args[0].count() <= 12
+    assert core.count() == 4 and scanned[0] == 1012 and scanned[-1] <= 12
 
 
 def test_lines_are_split_once_and_parsed_in_the_jvm(spark, tmp_path):
