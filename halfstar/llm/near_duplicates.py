@@ -5,7 +5,8 @@
    buckets of one hub form a *group*, so a document travels once per hub and not once per band.
 3. Groups are cut into blocks of bounded size. Within a block, signatures dismiss and rank the candidates,
    the full sets confirm them, and only links that join two components are kept.
-4. In groups of several blocks, the members that are still outside the main component meet all other blocks.
+4. A group of several blocks may still hold several components. A member that has too few shingles in common
+   with all other components together, as when they only share boilerplate, is done. The others meet block by block.
 """
 
 from collections.abc import Iterator
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import expand_ranges, offsets_of
-from halfstar.llm.batches import Columns, binary_array, flat_bytes, map_groups, map_texts
+from halfstar.llm.batches import Columns, binary_array, flat_bytes, map_batches, map_groups, map_texts, sliced
 from halfstar.llm.components import connected_components
 from halfstar.llm.minhash import MinHash
 from halfstar.operators.lookup import LookupTable, lookup
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import discard, stage
 
 # A block holds about this many short documents. A long one counts as one more for each SHINGLES_PER_PLACE.
 BLOCK_PLACES = 512
@@ -30,6 +31,7 @@ SHINGLES_PER_PLACE = 2048
 
 SKETCHES_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, band_keys ARRAY<BIGINT>"
 SETS_SCHEMA = "doc_id BIGINT, signature BINARY, shingles BINARY"
+SHINGLES_SCHEMA = "doc_id BIGINT, component BIGINT, size BIGINT, shingle BIGINT"
 LINKS_SCHEMA = "doc_id BIGINT, other_id BIGINT, estimate DOUBLE, similarity DOUBLE"
 
 
@@ -63,14 +65,15 @@ def find_near_duplicates(
     members = _group_members(originals.where("node = doc_id AND n_shingles > 0"))
     involved = LookupTable.stage(members.select("doc_id").distinct(), "doc_id")
     sets = map_texts(lookup(texts, involved, how="left_semi"), partial(_full_sets, scheme), SETS_SCHEMA)
-    link = partial(_link_cells, scheme, stage(sets.distinct()).frame)
+    sets = stage(sets.distinct()).frame
 
     group_blocks = members.groupBy("hub").agg(F.ceil(F.sum("places") / block_places).alias("blocks"))
     large_groups = LookupTable.stage(group_blocks.where("blocks > 1"), "hub")
-    links = link(_blocks(members, large_groups))
+    links = _link_cells(scheme, sets, _blocks(members, large_groups))
     roots = connected_components(links.selectExpr("doc_id AS node", "other_id AS other"))
     if large_groups.stats["rows"]:
-        more = link(_stray_tiles(lookup(members, large_groups, how="left_semi"), roots, block_places))
+        unsettled = _unsettled(scheme, sets, lookup(members, large_groups, how="left_semi"), roots)
+        more = _link_cells(scheme, sets, _stray_tiles(unsettled, block_places))
         if not more.isEmpty():
             links = links.union(more)
             roots = connected_components(more.select("doc_id", "other_id").union(roots.frame).toDF("node", "other"))
@@ -107,9 +110,9 @@ def _full_sets(scheme: MinHash, rows: pa.RecordBatch) -> Columns:
     return rows["doc_id"], signatures, binary_array(sets.hashes, sets.offsets)
 
 
-def _shared_by_several(rows: DataFrame, key: str, smallest: str) -> LookupTable:
-    """The values of ``key`` that several documents have, each with the ``smallest`` id among them."""
-    extremes = rows.groupBy(key).agg(F.min("doc_id").alias(smallest), F.max("doc_id").alias("largest"))
+def _shared_by_several(rows: DataFrame, key: str, smallest: str = "smallest", owner: str = "doc_id") -> LookupTable:
+    """The values of ``key`` that have more than one ``owner``, each with the ``smallest`` of them."""
+    extremes = rows.groupBy(key).agg(F.min(owner).alias(smallest), F.max(owner).alias("largest"))
     return LookupTable.stage(extremes.where(f"{smallest} < largest").drop("largest"), key)
 
 
@@ -131,13 +134,50 @@ def _blocks(members: DataFrame, large_groups: LookupTable) -> DataFrame:
     return placed.selectExpr("xxhash64(hub, block) AS cell", "doc_id", "bands", "doc_id AS component", "0 AS side")
 
 
-def _stray_tiles(members: DataFrame, roots: LookupTable, block_places: int) -> DataFrame:
+def _unsettled(scheme: MinHash, sets: DataFrame, members: DataFrame, roots: LookupTable) -> DataFrame:
+    """The members, with their ``component``, that an exact bound leaves a chance of a link to another one.
+
+    An intersection is no larger than the number of a member's shingles that other components have at all, and
+    the partner's set is no smaller than the smallest in the group that has such a chance itself.
+    """
+    rooted = lookup(members.withColumn("node", F.col("doc_id")), roots)
+    rooted = rooted.selectExpr(*members.columns, "coalesce(root, node) AS component")
+    divided, stats = stage(lookup(rooted, _shared_by_several(rooted, "hub", owner="component"), how="left_semi"))
+    if not stats["rows"]:
+        return divided
+    hopeful = lookup(divided, _widely_shared(scheme, sets, divided), how="inner")
+    smallest = LookupTable.stage(hopeful.groupBy("hub").agg(F.min("size").alias("smallest")), "hub")
+    least_union = F.expr("size + greatest(smallest - shared, 0)")
+    reachable = lookup(hopeful, smallest).where(scheme.reaches_threshold(F.col("shared"), least_union))
+    return stage(reachable.select(*divided.columns)).frame
+
+
+def _widely_shared(scheme: MinHash, sets: DataFrame, members: DataFrame) -> LookupTable:
+    """The members of whose ``size`` shingles so many are ``shared`` with other components as the threshold asks."""
+    owners = LookupTable.stage(members.select("doc_id", "component").distinct(), "doc_id")
+    shingles = map_batches(lookup(sets.drop("signature"), owners, how="inner"), _list_shingles, SHINGLES_SCHEMA)
+    common = _shared_by_several(shingles, "shingle", owner="component")
+    counts = lookup(shingles, common, how="left_semi").groupBy("doc_id", "size").count()
+    # An id with several texts is given the best figures of any of them.
+    enough = counts.where(scheme.reaches_threshold(F.col("count"), F.col("size"))).groupBy("doc_id")
+    table = LookupTable.stage(enough.agg(F.max("count").alias("shared"), F.min("size").alias("size")), "doc_id")
+    discard(owners.frame, common.frame)
+    return table
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in sliced(batches, "shingles"):
+        data, offsets = flat_bytes(rows["shingles"])
+        sizes = np.diff(offsets) // 8
+        owners = np.repeat(np.arange(len(rows)), sizes)
+        yield rows["doc_id"].take(owners), rows["component"].take(owners), sizes[owners], data.view(np.int64)
+
+
+def _stray_tiles(rooted: DataFrame, block_places: int) -> DataFrame:
     """Every pair of blocks of a group of which at least one holds strays: members outside its largest component.
 
     A group that the first pass has connected makes no tiles at all.
     """
-    rooted = lookup(members.withColumn("node", F.col("doc_id")), roots)
-    rooted = rooted.withColumn("component", F.coalesce("root", "node"))
     sizes = rooted.groupBy("hub", "component").agg(F.sum("places").alias("places"))
     layout = sizes.groupBy("hub").agg(
         F.expr("max_by(component, places) AS main"),

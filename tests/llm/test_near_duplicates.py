@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import components
+from halfstar.llm import components, near_duplicates
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
 from tests.llm.support import DOCUMENTS, documents, prose, words
@@ -79,6 +79,22 @@ def test_large_groups_in_small_blocks_equal_brute_force(spark):
     assert {(link.other_id, link.doc_id) for link in confirmed} <= similar
 
 
+def test_documents_that_only_share_boilerplate_do_not_meet_block_by_block(spark, monkeypatch):
+    boilerplate = prose(75, 1)
+    texts = [f"{boilerplate} {prose(25, 100 + no)}" for no in range(300)]
+    texts += [f"{texts[no]} more" for no in range(5)]
+    tiled, make_tiles = set(), near_duplicates._stray_tiles
+
+    def recording(members, block_places):
+        tiled.update(row.doc_id for row in members.collect())
+        return make_tiles(members, block_places)
+
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", recording)
+    classes = find_near_duplicates(documents(spark, texts), block_places=12).classes
+    assert dict(classes.select("doc_id", "component_id").collect()) == {no: no % 300 for no in range(305)}
+    assert {no % 300 for no in tiled} <= set(range(5))
+
+
 def test_odd_rows(spark):
     long, twenty = words(60_000, 3), words(20, 4)
     rows = [
