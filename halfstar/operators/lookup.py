@@ -169,7 +169,10 @@ def ways_sql(rows: DataFrame, keys: Sequence[str]) -> str:
 
     A hot key is split, by a power of two, into parts of at most a quarter of a partition.
     """
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    # Both sides of a join evaluate this hash, and equal numbers of different widths would hash differently.
+    fields = rows.select(*keys).schema
+    widened = (f"bigint(`{key.name}`)" if isinstance(key.dataType, IntegralType) else f"`{key.name}`" for key in fields)
+    key_hash = f"xxhash64({', '.join(widened)})"
     probe = rows.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=1)
     partitions = shuffle_partitions(rows.sparkSession)
     # Fewer than two keys per partition can be hot, so these rows hold them all, and the total.

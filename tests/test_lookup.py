@@ -27,6 +27,13 @@ def test_null_matches_null_and_no_row_is_lost_or_doubled(spark, values, how, exp
         assert bag(lookup(frame(spark, [(key,) for key in KEYS], "key BIGINT"), table, how=how)) == Counter(expected)
 
 
+def test_hot_keys_find_their_match_in_a_table_with_wider_integers(spark):
+    table = LookupTable(spark.range(3).selectExpr("id AS key", "-id AS value"), "key")
+    rows = spark.range(0, 3000, numPartitions=8).selectExpr("int(id % 3) AS key")
+    with settings(spark, NO_BROADCAST):
+        assert bag(lookup(rows, table)) == {(key, -key): 1000 for key in range(3)}
+
+
 def test_broadcast_depends_on_measured_bytes_not_rows(spark):
     def plan(text_length: int) -> str:
         table = LookupTable(spark.range(10).selectExpr("id", f"repeat('x', {text_length}) AS text"), "id")
