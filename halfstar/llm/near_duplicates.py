@@ -22,6 +22,7 @@ from halfstar.llm.arrays import expand_ranges, offsets_of
 from halfstar.llm.batches import Columns, binary_array, flat_bytes, map_batches, map_groups, map_texts, sliced
 from halfstar.llm.components import connected_components
 from halfstar.llm.minhash import MinHash
+from halfstar.llm.sieve import sieved_lookup
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.scratch import discard, stage
 
@@ -64,7 +65,7 @@ def find_near_duplicates(
 
     members = _group_members(originals.where("node = doc_id AND n_shingles > 0"))
     involved = LookupTable.stage(members.select("doc_id").distinct(), "doc_id")
-    sets = map_texts(lookup(texts, involved, how="left_semi"), partial(_full_sets, scheme), SETS_SCHEMA)
+    sets = map_texts(sieved_lookup(texts, involved, "left_semi"), partial(_full_sets, scheme), SETS_SCHEMA)
     sets = stage(sets.distinct()).frame
 
     group_blocks = members.groupBy("hub").agg(F.ceil(F.sum("places") / block_places).alias("blocks"))
@@ -88,11 +89,11 @@ def remove_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) ->
     """The rows that :func:`find_near_duplicates` keeps, with all columns. Those of equal id and text count once."""
     verdicts = find_near_duplicates(documents, scheme).classes.groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    exceptions = LookupTable.stage(verdicts.where("NOT kept OR n > 1"), "doc_id", repeated="count_if(kept)")
-    kept = lookup(documents, exceptions.select(), how="left_anti")
+    exceptions = LookupTable.stage(verdicts.where("NOT kept OR n > 1").drop("n"), "doc_id", repeated="count_if(kept)")
+    kept = sieved_lookup(documents, exceptions, "left_anti")
     if exceptions.stats["repeated"]:
-        repeated = LookupTable(exceptions.frame.where("kept").select("doc_id"), "doc_id")
-        kept = kept.unionByName(lookup(documents, repeated, how="left_semi").dropDuplicates(["doc_id", "text"]))
+        repeated = LookupTable.stage(exceptions.frame.where("kept").select("doc_id"), "doc_id")
+        kept = kept.unionByName(sieved_lookup(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
     return kept
 
 

@@ -36,6 +36,7 @@ from halfstar.llm.batches import (
 )
 from halfstar.llm.external import Workspace
 from halfstar.llm.induced_sort import MAX_PREFIX, descending_suffixes
+from halfstar.llm.sieve import sieved_lookup
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.scratch import discard, stage
 
@@ -70,7 +71,7 @@ def remove_repeats(
     if not 2 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"The minimum length lies between 2 and {MAX_PREFIX} bytes")
     texts = documents.select(*_row_keys("doc", "variant"), "text")
-    suspects = lookup(texts, _suspect_regions(texts, min_bytes), how="inner")
+    suspects = sieved_lookup(texts, _suspect_regions(texts, min_bytes), "inner")
     pieces = stage(map_texts(suspects, partial(_cut_pieces, min_bytes), PIECES_SCHEMA, HASHED_BYTES)).frame
 
     in_pieces = _repeats_in_pieces(pieces, min_bytes, shard_bytes, memory_bytes)
@@ -80,7 +81,7 @@ def remove_repeats(
     in_texts = found.select("doc", "variant", moved).groupBy("doc", "variant").agg(F.collect_set("range"))
 
     keyed = documents.select("*", *_row_keys(doc, variant))
-    marked = lookup(keyed, LookupTable.stage(in_texts.toDF(doc, variant, ranges), doc, variant))
+    marked = sieved_lookup(keyed, LookupTable.stage(in_texts.toDF(doc, variant, ranges), doc, variant))
     discard(pieces, in_pieces.frame)
     schema = "removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
     return with_computed(marked, "text", _cut_out, schema, also=[ranges]).drop(doc, variant, ranges)

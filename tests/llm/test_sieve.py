@@ -1,7 +1,10 @@
 import pytest
 
 from halfstar.llm import sieve
+from halfstar.llm.near_duplicates import remove_near_duplicates
+from halfstar.llm.repeats import remove_repeats
 from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, LookupTable, lookup
+from tests.llm.support import documents, prose
 from tests.support import bag, frame, settings
 
 TWO_BITMAPS = {BROADCAST_LIMIT_SETTING: str(2 * sieve.BITMAP_BYTES)}
@@ -32,3 +35,12 @@ def test_unmatched_rows_stay_out_of_the_join_if_a_filter_fits(spark, rows, table
     monkeypatch.setattr(sieve, "lookup", lambda joined, *_, **__: joined)
     with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
         assert fewest <= sieve.sieved_lookup(rows, table, "inner").count() <= most
+
+
+def test_both_deduplications_are_exact_behind_a_filter(spark):
+    texts = [prose(30 + no // 600, no % 600) for no in range(850)]
+    with settings(spark, TWO_BITMAPS):
+        kept = remove_near_duplicates(documents(spark, texts))
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(600))
+        cut = remove_repeats(documents(spark, texts), min_bytes=100).selectExpr("doc_id", "size(removed_spans)")
+        assert bag(cut) == {(no, int(no % 600 < 250)): 1 for no in range(850)}
