@@ -78,6 +78,7 @@ def find_near_duplicates(
         if not more.isEmpty():
             links = links.union(more)
             roots = connected_components(more.select("doc_id", "other_id").union(roots.frame).toDF("node", "other"))
+    discard(members, involved.frame, sets)
 
     classes = lookup(originals, roots).selectExpr(
         "doc_id", "n_shingles", "node AS original_id", "coalesce(root, node) AS component_id"
