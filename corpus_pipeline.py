@@ -14,7 +14,7 @@ from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import remove_near_duplicates
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.personal_data import mask_personal_data
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import discard, stage
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each hands on its result as Parquet in the shared folder."""
+    """Apply all stages to the table ``documents``.
+
+    Each hands on its result as Parquet in the shared folder, where it stays until the next result is written.
+    """
     *cleaning, (_, last) = STAGES
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
     for _, step in cleaning:
         docs = stage(step(spark, docs, sf_dir)).frame
+        discard(*spent)
+        spent = [docs]
     return last(spark, docs, sf_dir)
