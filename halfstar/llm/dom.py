@@ -78,6 +78,10 @@ class _TreeBuilder(HTMLParser):
         if not self.unseen:
             self.current.content.append(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take ``<![`` for a comment up to the next ``>``. The base class raises on all but a few keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def _end(self, tag: str) -> None:
         ended = None
         while ended != tag:

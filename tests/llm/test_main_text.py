@@ -50,6 +50,11 @@ def test_markup_references_and_white_space():
     assert Page(source).main_text() == "ab c <é&lt; d\ne\nf\ng\nh"
 
 
+@pytest.mark.parametrize("section", ["<![if !IE]>", "<![CDATA[x]]>", "<![unknown]>", "<![<>", "<![ ]>"])
+def test_marked_sections_are_comments(section):
+    assert Page(f"<article><p>before {section}after</p></article>").main_text() == "before after"
+
+
 @given(st.lists(st.sampled_from("<|</|>|/>|p|a href|div|li|td|h1|svg|body|![|&#| ".split("|"))))
 def test_any_markup_can_be_read(parts):
     assert "\n\n" not in Page("".join(parts)).main_text()
