@@ -1,5 +1,6 @@
 """A forgiving reading of HTML as a flat list of elements, so that no nesting is too deep to walk."""
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -24,6 +25,9 @@ ENDED_BY = {
     **dict.fromkeys(HEADINGS | {"p"}, HEADINGS),
 }
 
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Element:
     """An element with its content: texts and elements in page order."""
@@ -39,7 +43,7 @@ class Element:
 def parse_html(html: str) -> list[Element]:
     """The body and all elements in it, parents before their children, without anything that is never shown."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.elements
 

@@ -55,6 +55,11 @@ def test_marked_sections_are_comments(section):
     assert Page(f"<article><p>before {section}after</p></article>").main_text() == "before after"
 
 
+def test_references_with_thousands_of_digits():
+    source = f"<p>&#{'0' * 5000}65; &#{'9' * 5000};"
+    assert Page(source).main_text() == "A \N{REPLACEMENT CHARACTER}"
+
+
 @given(st.lists(st.sampled_from("<|</|>|/>|p|a href|div|li|td|h1|svg|body|![|&#| ".split("|"))))
 def test_any_markup_can_be_read(parts):
     assert "\n\n" not in Page("".join(parts)).main_text()
