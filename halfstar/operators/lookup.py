@@ -119,12 +119,18 @@ def lookup(
     return rows.drop(*spreads) if spreads else rows
 
 
-def natural_anti_join(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows, repeats included, that equal no row of ``others`` in all the columns that both have."""
-    shared = [name for name in rows.columns if name in others.columns]
+def natural_anti(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows, repeats included, that equal no row of ``others`` in all the columns that both have by name.
+
+    Null equals null. The columns may have any names, and any types that Spark can compare.
+    """
+    plain = {name: f"column{no}" for no, name in enumerate(dict.fromkeys(rows.columns + others.columns))}
+    shared = [plain[name] for name in rows.columns if name in others.columns]
     if not shared:
         raise ValueError("The two tables have no column in common")
-    return lookup(rows, LookupTable.stage(others.select(*shared).distinct(), *shared), how="left_anti")
+    left, right = (side.toDF(*map(plain.get, side.columns)) for side in (rows, others))
+    known = LookupTable.stage(right.select(*shared).distinct(), *shared)
+    return lookup(left, known, how="left_anti").toDF(*rows.columns)
 
 
 def _strategy(table: LookupTable, shuffle: bool) -> str:
@@ -196,5 +202,6 @@ def _size_sql(schema: StructType) -> str:
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
             terms.append(f"coalesce(16 + 8 * array_size({name}), 0)")
         elif isinstance(kind, (ArrayType, MapType, StructType)):
-            raise TypeError(f"Cannot measure column {name} of type {kind.simpleString()}")
+            # A generous bound: no character of a nested value's JSON stands for more than two words in a row.
+            terms.append(f"coalesce(16L * octet_length(to_json({name}, map('ignoreNullFields', 'false'))), 0)")
     return f"coalesce(sum({' + '.join(terms)}), 0)"

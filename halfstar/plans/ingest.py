@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import lookup, natural_anti
 from halfstar.operators.merge import latest_ratings, merge_catalog, merge_ratings
 from halfstar.operators.rows import stack
 from halfstar.operators.validation import audit_ratings, check_movie_lines, check_rating_lines, count_field_outcomes
@@ -91,6 +91,18 @@ def merge_new_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(merged, path).select(*RATING_COLUMNS, "outcome")
 
 
+def natural_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, with title and genres, the stored ratings that an upsert of the feed drops.
+
+    These are the rows that equal no row of the merged table: superseded ratings, and those without both ids or
+    a star value. Only the old table has texts, so they are attached after the comparison and never take part in it.
+    """
+    site = Site(spark, data_dir)
+    stored = site.read("ratings")
+    merged = latest_ratings(stored.unionByName(site.read("rating_feed"), allowMissingColumns=True))
+    return lookup(natural_anti(stored, merged), site.catalog, like=stored)
+
+
 def merge_catalog_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the sound lines of the catalog export into ``catalog``, which starts as a copy of the movies."""
     site, path = Site(spark, data_dir), f"{output_folder(spark, output_dir)}/catalog"

@@ -50,6 +50,11 @@ WINDOW pair AS (PARTITION BY user_id, movie_id)
 QUALIFY row_number() OVER (pair ORDER BY rated_at DESC NULLS LAST, from_feed DESC, event_id DESC, rating DESC) = 1
 """
 
+NATURAL_ANTI_JOIN = f"""
+SELECT o.* FROM ({ENRICH_RATINGS}) o ANTI JOIN ({MERGE_NEW_RATINGS}) n
+    ON {" AND ".join(f"o.{name} IS NOT DISTINCT FROM n.{name}" for name in _FIELDS["rating"])}
+"""
+
 MERGE_CATALOG_EXPORT = f"""
 WITH {PARSED_MOVIES}
 SELECT movie_id, coalesce(e.title, m.title) AS title, coalesce(e.genres, m.genres) AS genres,

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, LookupTable, lookup, natural_anti_join
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, LookupTable, lookup, natural_anti
 from tests.support import NO_BROADCAST, bag, frame, plan_of, settings
 
 NAMES = {None: "nobody", 0: "zero", 1: "one", 2**62: "big"}
@@ -72,4 +72,15 @@ def test_later_table_may_use_a_column_of_an_earlier_one(spark):
 def test_natural_anti_join_matches_on_all_shared_columns(spark):
     rows = frame(spark, [(1, None, 0), (1, "a", 0), (1, "a", 0), (2, "b", 0)], "key INT, name STRING, ours INT")
     others = frame(spark, [(None, 1, 9), ("a", 2, 9), ("b", 2, 9)], "name STRING, key INT, theirs INT")
-    assert bag(natural_anti_join(rows, others)) == {(1, "a", 0): 2}
+    assert bag(natural_anti(rows, others)) == {(1, "a", 0): 2}
+
+
+@pytest.mark.parametrize("values", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
+def test_natural_anti_join_takes_any_names_and_nested_values(spark, values):
+    schema, names = "key INT, tags ARRAY<STRING>", ("a.b", "the `tags`")
+    rows = frame(spark, [(1, ["x"])] * 900 + [(1, ["y"])] * 900 + [(None, None), (0, None)], schema).toDF(*names)
+    others = frame(spark, [(1, ["x"]), (None, None)], schema).toDF(*names)
+    with settings(spark, values):
+        left = natural_anti(rows, others)
+        assert left.columns == list(names)
+        assert sorted(map(tuple, left.collect())) == [(0, None)] + [(1, ["y"])] * 900
