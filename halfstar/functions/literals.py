@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,8 @@ def struct_array(rows: Sequence[Sequence], fields: str) -> Column:
     """A short list of tuples as one array of structs, with fields declared like ``"name STRING, nr INT"``."""
     names = [declaration.split()[0] for declaration in fields.split(",")]
     return F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"ARRAY<STRUCT<{fields}>>")
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], fields: str) -> DataFrame:
+    """The tuples of a :func:`struct_array` as a table in one partition."""
+    return spark.range(1, numPartitions=1).select(F.inline(struct_array(rows, fields)))

@@ -1,7 +1,7 @@
 """The additive model as an object that can be fitted, stored, loaded and applied."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,17 @@ DIMENSION_OF_KEY = {key: name for name, key in DIMENSIONS.items()}
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The ``mean`` of ``n`` ratings and, per key in fitting order, a table of ``effect`` and ``n``."""
+    """The ``mean`` of ``n`` ratings and, per key in fitting order, a table of ``effect`` and ``n``.
+
+    If ``baseline`` is ``median``, then ``mean`` holds the median.
+    """
 
     mean: float | None
     n: int
     effects: dict[str, LookupTable]
     penalty: float
     bounds: tuple[float, float] | None = STAR_RANGE
+    baseline: str = "mean"
 
     @classmethod
     def fit(
@@ -45,7 +49,8 @@ class AdditiveModel:
             raise ValueError(f"The baseline is the mean or the median, not {baseline!r}")
         recipe = Recipe.of(keys, penalty)
         center = summarize(ratings, label).first().median_value if baseline == "median" else None
-        return cls.from_family(ModelFamily.fit(ratings, [recipe], genres, label, center), recipe, bounds)
+        family = ModelFamily.fit(ratings, [recipe], genres, label, center)
+        return replace(cls.from_family(family, recipe, bounds), baseline=baseline)
 
     @classmethod
     def from_family(
@@ -66,12 +71,13 @@ class AdditiveModel:
         """The model with the given :meth:`settings` and effect tables."""
         effects = {key: tables[key] for key in settings["order"]}
         bounds = tuple(settings["bounds"]) if settings["bounds"] else None
-        return cls(settings["mean"], settings["n"], effects, settings["penalty"], bounds)
+        baseline = settings.get("baseline", "mean")
+        return cls(settings["mean"], settings["n"], effects, settings["penalty"], bounds, baseline)
 
     def settings(self) -> dict:
         """Everything but the effect tables."""
-        order = list(self.effects)
-        return {"mean": self.mean, "n": self.n, "order": order, "penalty": self.penalty, "bounds": self.bounds}
+        center = {"baseline": self.baseline, "mean": self.mean, "n": self.n}
+        return {**center, "order": list(self.effects), "penalty": self.penalty, "bounds": self.bounds}
 
     def save(self, spark: SparkSession, path: str, **notes) -> "AdditiveModel":
         """Replace the model at ``path`` as a whole, and return it as loaded from there."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import struct_array
 from halfstar.functions.metrics import rmse, row_count, squared_error
+from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import by_error, score_recipes
 from halfstar.models.family import EFFECT_ORDER, ModelFamily, Recipe
 from halfstar.operators.lookup import LookupTable
@@ -66,7 +67,7 @@ def tune(
 
     def curve(penalties: Sequence[float]) -> tuple[DataFrame, float]:
         errors, _ = materialize(sweep(train, test, penalties, genres))
-        best = by_error(dict(sorted(errors.collect())))[0]
+        best = _lowest_point(errors)
         return errors.withColumn("is_best", F.col("penalty") == best), best
 
     coarse_curve, center = curve(coarse)
@@ -74,6 +75,23 @@ def tune(
     return stack({"coarse": coarse_curve, "fine": fine_curve}, "stage")
 
 
+def fit_tuned(
+    train: DataFrame, test: DataFrame, genres: LookupTable | None = None, penalties: Sequence[float] = COARSE_GRID
+) -> tuple[AdditiveModel, DataFrame]:
+    """The model with the best of the ``penalties`` (the smallest, if they tie), and the :func:`sweep` that chose it.
+
+    The winner is taken from the sweep's own passes, not fitted again.
+    """
+    recipes = {(penalty,): Recipe.of(EFFECT_ORDER, penalty) for penalty in penalties}
+    family = ModelFamily.fit(train, recipes.values(), genres)
+    curve, _ = materialize(score_recipes(family, test, recipes, "penalty DOUBLE", [rmse()], genres))
+    return AdditiveModel.from_family(family, Recipe.of(EFFECT_ORDER, _lowest_point(curve))), curve
+
+
+def _lowest_point(curve: DataFrame) -> float:
+    return by_error(dict(sorted(curve.collect())))[0]
+
+
 def best_penalty(
     train: DataFrame, test: DataFrame, genres: LookupTable | None = None, low: float = 0.0, high: float = 11.0
 ) -> float:

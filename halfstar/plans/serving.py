@@ -1,17 +1,29 @@
-"""Training, refreshing and applying the stored final model, which lives at ``<output_dir>/model``."""
+"""Training, replacing and applying stored models. The one that is served lives at ``<output_dir>/model``."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.functions.literals import small_table
+from halfstar.functions.metrics import rmse, row_count
 from halfstar.functions.stars import half_stars
 from halfstar.models.additive import AdditiveModel
+from halfstar.models.tuning import fit_tuned
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.merge import counted_events
 from halfstar.session import concurrently
 from halfstar.sources.bundles import read_bundle
-from halfstar.sources.scratch import output_folder, stage
+from halfstar.sources.scratch import measure, output_folder, stage
 from halfstar.sources.store import Version, current_version, require_version, version_at, write_table
 from halfstar.sources.tables import RATING_COLUMNS, Site
 
+# A challenger is served only if, over the feed's last hours, its error is lower by more than the margin.
+TRIAL_HOURS = 168
+PROMOTION_MARGIN = 1e-9
+
+DECISION_FIELDS = "model_name STRING, penalty DOUBLE, n_train BIGINT, n_trial BIGINT, rmse DOUBLE, is_served BOOLEAN"
+
 
 def stored_model(site: Site, folder: str) -> AdditiveModel:
     """The model stored in ``folder``; if there is none yet, the final model is fitted and stored first."""
@@ -37,6 +49,17 @@ def predict_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(answers, f"{folder}/predictions")
 
 
+def median_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the median rating as ``median_model``, and answer every score request from the stored copy.
+
+    It is the fallback that knows no user or movie, and is loaded and applied like any other model.
+    """
+    site = Site(spark, data_dir)
+    fitted = AdditiveModel.fit(site.train, keys=[], baseline="median")
+    stored = fitted.save(spark, f"{output_folder(spark, output_dir)}/median_model")
+    return stored.predict(site.read("score_requests")).select("request_id", "user_id", "movie_id", "prediction")
+
+
 def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored model by one fitted on the history plus the feed, and show how each effect moved.
 
@@ -60,7 +83,49 @@ def refresh_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return AdditiveModel.fit(site.train.unionByName(events), site.genres)
 
     base, new = concurrently(spark, [history_model, refit])
-    old, after = AdditiveModel.from_bundle(*read_bundle(spark, base)), new.save(spark, path, base=base.name).describe()
+    old = AdditiveModel.from_bundle(*read_bundle(spark, base))
+    after = new.save(spark, path, base=base.folder.removeprefix(f"{path}/")).describe()
     before = LookupTable(old.describe(), "dimension", "key_value").select("effect AS old_effect")
     both = lookup(after, before, even=True)
     return both.selectExpr("dimension", "key_value", "old_effect", "effect AS new_effect", "n")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retune and refit with the feed, and serve that challenger only if it predicts the latest week better.
+
+    The latest week is kept out of all fitting and tuning. The history's final model and the challenger are
+    stored as ``current_model`` and ``challenger_model``, beside ``challenger_curve`` and ``promotion_decision``.
+    The winner replaces ``model`` last and in one step, so a stopped run leaves the served model as it was.
+    """
+    site, folder = Site(spark, data_dir), output_folder(spark, output_dir)
+    earlier, trial = _set_trial_aside(site.read("rating_feed"))
+
+    def challenger() -> AdditiveModel:
+        model, curve = fit_tuned(site.train.unionByName(earlier), site.test, site.genres)
+        write_table(curve, f"{folder}/challenger_curve")
+        return model
+
+    def contest(name: str) -> tuple[AdditiveModel, int, float | None]:
+        fitted = challenger() if name == "challenger" else AdditiveModel.fit(site.train, site.genres)
+        stored = fitted.save(spark, f"{folder}/{name}_model")
+        return stored, *stored.predict(trial, site.genres).agg(row_count(), rmse()).first()
+
+    names = ("current", "challenger")
+    results = dict(zip(names, concurrently(spark, (partial(contest, name) for name in names))))
+    old, new = (error for *_, error in results.values())
+    winner = "challenger" if None not in (old, new) and old - new > PROMOTION_MARGIN else "current"
+    rows = [(name, model.penalty, model.n, n, error, name == winner) for name, (model, n, error) in results.items()]
+    decision = write_table(small_table(spark, rows, DECISION_FIELDS), f"{folder}/promotion_decision")
+
+    # A later refresh reports against the history's own model, whichever one is served.
+    history = require_version(spark, f"{folder}/current_model")
+    results[winner][0].save(spark, f"{folder}/model", base=f"../current_model/{history.name}", winner=winner)
+    return decision
+
+
+def _set_trial_aside(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed's ratings before and within the ``TRIAL_HOURS`` up to its last event of any kind."""
+    start = measure(feed.select("received_at"), start=f"string(max(received_at) - INTERVAL {TRIAL_HOURS} HOURS)")
+    is_trial = F.col("received_at") > F.lit(start["start"]).cast("timestamp_ntz")
+    events, _ = stage(counted_events(feed).select(*RATING_COLUMNS, is_trial.alias("is_trial")))
+    return events.where("NOT is_trial").drop("is_trial"), events.where("is_trial").drop("is_trial")
