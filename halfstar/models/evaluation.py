@@ -147,6 +147,40 @@ def paired_gains(scored: DataFrame, start: str, steps: Mapping[str, str]) -> Dat
     return aggregate_rows(scored, rows)
 
 
+def error_by_set(scored: DataFrame, set_names: Sequence[str], models: Mapping[str, str]) -> DataFrame:
+    """``n``, ``rmse`` and ``meets_target`` per ``set_name`` and ``model_name``. ``models`` maps names to columns."""
+    rows = [
+        F.struct(
+            F.lit(set_name).alias("set_name"),
+            F.lit(model_name).alias("model_name"),
+            F.count_if(F.col("set_name") == set_name).alias("n"),
+            rmse(F.when(F.col("set_name") == set_name, F.col(column))),
+        )
+        for set_name in set_names
+        for model_name, column in models.items()
+    ]
+    return aggregate_rows(scored, rows).selectExpr("*", f"rmse < {TARGET_RMSE}D AS meets_target")
+
+
+def error_by_leakage(scored: DataFrame, set_names: Sequence[str]) -> DataFrame:
+    """For each ``set_name``, even an empty one: its leaked rows and copies, and the error with, on and without them.
+
+    ``scored`` has the flags of :func:`halfstar.operators.overlap.flag_leaks`.
+    """
+
+    def figures(name: str) -> Column:
+        own, leaked = F.col("set_name") == name, F.col("is_leaked")
+        counted = {"n": own, "n_leaked": own & leaked, "n_copies": own & F.col("is_copy")}
+        measured = {"rmse": own, "leaked_rmse": own & leaked, "clean_rmse": own & ~leaked}
+        return F.struct(
+            F.lit(name).alias("set_name"),
+            *(F.count_if(rows).alias(label) for label, rows in counted.items()),
+            *(rmse(F.when(rows, F.col("prediction"))).alias(label) for label, rows in measured.items()),
+        )
+
+    return aggregate_rows(scored, map(figures, set_names))
+
+
 def backtest_by_year(ratings: DataFrame, genres: LookupTable | None = None, penalty: float = PENALTY) -> DataFrame:
     """Score each year but the first with the limited model fitted on all earlier years.
 

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import row_count
 from halfstar.functions.stars import on_scale
+from halfstar.models.additive import AdditiveModel
+from halfstar.models.evaluation import error_by_leakage
 from halfstar.operators import split
 from halfstar.operators.lookup import lookup
+from halfstar.operators.overlap import flag_leaks
 from halfstar.operators.rows import stack
+from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import RATING_COLUMNS, Site
@@ -78,3 +82,14 @@ def set_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.groupBy("set_name", F.when(on_scale(), F.col("rating")).alias("stars")).agg(row_count())
     sized = counts.withColumn("set_rows", F.sum("n").over(Window.partitionBy("set_name")))
     return sized.selectExpr("*", "n / set_rows AS row_share")
+
+
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the test and holdout ratings whose pair is also in the history, and show how they bias the final error."""
+    site = Site(spark, data_dir)
+    sets = {"test": site.test, "holdout": site.holdout}
+    rows = stack(sets, "set_name")
+    model, flagged = concurrently(
+        spark, [lambda: AdditiveModel.fit(site.train, site.genres), lambda: flag_leaks(rows, site.train)]
+    )
+    return error_by_leakage(model.predict(flagged, site.genres, like=rows), list(sets))

@@ -1,6 +1,6 @@
 """The results of :mod:`halfstar.plans.splits` in DuckDB SQL."""
 
-from halfstar.plans.shared_sql import ON_SCALE, split
+from halfstar.plans.shared_sql import FINAL_MODEL, ON_SCALE, rmse, scored, split
 
 
 def _flagged(table: str) -> str:
@@ -45,3 +45,18 @@ FROM (
 )
 GROUP BY set_name, stars
 """
+
+_SAME_PAIR = "FROM train t WHERE t.user_id = s.user_id AND t.movie_id = s.movie_id"
+
+SPLIT_LEAKAGE_AUDIT = f"WITH {FINAL_MODEL}" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS set_name, count(*) AS n,
+        count(*) FILTER (leaked) AS n_leaked, count(*) FILTER (copied) AS n_copies, {rmse("prediction")} AS rmse,
+        {rmse("if(leaked, prediction, NULL)")} AS leaked_rmse, {rmse("if(leaked, NULL, prediction)")} AS clean_rmse
+    FROM (
+        SELECT *, EXISTS ({_SAME_PAIR}) AS leaked,
+            EXISTS ({_SAME_PAIR} AND t.rating = s.rating AND t.rated_at IS NOT DISTINCT FROM s.rated_at) AS copied
+        FROM {scored("final", name)} s
+    )"""
+    for name in ("test", "holdout")
+)
