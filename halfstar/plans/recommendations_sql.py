@@ -12,6 +12,29 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY tier, movie_id
 FROM {tiered(scored("final", "candidates"), "raw", 1e-12, "user_id")} QUALIFY nr <= 10
 """
 
+RECOMMENDATION_HIT_RATE = f"""
+WITH {SETS},
+unrated AS (
+    FROM (SELECT user_id, movie_id FROM (SELECT DISTINCT user_id FROM train WHERE user_id IS NOT NULL), movies)
+    ANTI JOIN train USING (user_id, movie_id)
+),
+liked AS (FROM unrated SEMI JOIN (FROM test WHERE rating >= 4) USING (user_id, movie_id)),
+model_lists AS MATERIALIZED ({RECOMMEND_TOP_MOVIES}),
+popular_lists AS MATERIALIZED (
+    SELECT user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC NULLS LAST, movie_id) AS nr
+    FROM unrated LEFT JOIN (SELECT movie_id, count(*) AS n FROM train GROUP BY ALL) USING (movie_id) QUALIFY nr <= 10
+)""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS list_name, count(*) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+        avg((hits > 0)::DOUBLE) AS hit_rate, avg(hits / likes) AS mean_recall,
+        (SELECT count(DISTINCT movie_id) FROM {name}_lists) / (SELECT nullif(count(*), 0) FROM movies) AS coverage
+    FROM (
+        SELECT count(nr) AS hits, count(*) AS likes
+        FROM liked LEFT JOIN {name}_lists USING (user_id, movie_id) GROUP BY user_id
+    )"""
+    for name in ("model", "popular")
+)
+
 TOP_MOVIES_PER_GENRE = f"""
 WITH {SETS}, {TAGS}, {fit("shrunk", ("movie_id",))},
 rated AS (SELECT movie_id, e.n, mu + effect AS score FROM shrunk_movie_id e, shrunk_mean)
