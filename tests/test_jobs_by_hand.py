@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from halfstar.plans import diagnostics, effects, ingest, penalties
+from halfstar.models.additive import AdditiveModel
+from halfstar.plans import diagnostics, effects, ingest, penalties, recommendations, serving, splits
 from tests.awkward_site import write_site_table
 from tests.support import bag
 
@@ -21,14 +22,17 @@ SHARE = 2 / 6.755
 LIFT = SHARE + SHARE * (1 - SHARE)
 
 
-@pytest.fixture(scope="module")
-def site(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("paper")
-    for name, rows in TABLES.items():
+def write_site(folder, **replaced) -> str:
+    for name, rows in {**TABLES, **replaced}.items():
         write_site_table(folder, name, rows)
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def site(tmp_path_factory):
+    return write_site(tmp_path_factory.mktemp("paper"))
+
+
 def by_first_column(result) -> dict:
     return {row[0]: pytest.approx(row[1:]) for row in result.collect()}
 
@@ -68,3 +72,46 @@ def test_prediction_calibration(spark, site):
 def test_ranking_quality(spark, site):
     ndcg = (2 + 4 / math.log2(3)) / (4 + 2 / math.log2(3))
     assert by_first_column(diagnostics.ranking_quality(spark, site)) == {8: (2, ndcg)}
+
+
+def test_median_model(spark, tmp_path):
+    ratings = [(1, 10, stars, 0) for stars in (0.5, 3.0, 3.5, 3.5, 99.0, None)]
+    site = write_site(tmp_path / "site", ratings=ratings, score_requests=[(1, 1, 10, None), (2, None, None, None)])
+    assert set(bag(serving.median_model(spark, site, str(tmp_path)))) == {(1, 1, 10, 3.25), (2, None, None, 3.25)}
+    stored = AdditiveModel.load(spark.newSession(), f"{tmp_path}/median_model")
+    assert (stored.baseline, stored.mean, stored.n, stored.effects) == ("median", 3.25, 4, {})
+
+
+def test_natural_anti_join(spark, tmp_path):
+    superseded, off_scale, nameless = (1, 10, 2.0, 5), (3, 30, 9.0, 5), (None, 20, 3.0, 5)
+    ratings = [superseded, superseded, off_scale, nameless, (2, 10, 4.0, None), *[(2, 20, 1.0, 7)] * 2]
+    site = write_site(tmp_path, ratings=ratings, rating_feed=[(1, 1, 10, 3.0, 6, None), (2, 2, 20, 1.0, 7, None)])
+    assert bag(ingest.natural_anti_join(spark, site)) == {
+        (*superseded, "A", "Farce|Heist"): 2,
+        (*off_scale, None, None): 1,
+        (*nameless, "B", "Farce"): 1,
+    }
+
+
+def test_split_leakage_audit(spark, tmp_path):
+    # Every star rating of the history is 3, and so is every prediction.
+    history = [*[(1, 10, 3.0, None)] * 2, (None, 10, 3.0, 0), (2, 20, 99.0, 0)]
+    test = [(1, 10, 3.0, None), (1, 10, 5.0, None), (None, 10, 3.0, 0), (2, 20, 4.0, 0)]
+    site = write_site(tmp_path, ratings=history, test_ratings=test, holdout_ratings=[])
+    expected = {"test": (4, 2, 1, 1.25**0.5, 2**0.5, 0.5**0.5), "holdout": (0, 0, 0, None, None, None)}
+    assert by_first_column(splits.split_leakage_audit(spark, site)) == expected
+
+
+def test_recommendation_hit_rate(spark, tmp_path):
+    # All scores tie, so the model lists movies 1 to 10 for both users; by popularity, user 1 gets 20 and then 1 to 9.
+    tables = {"ratings": [(1, 19, 3.0, 0), (2, 20, 3.0, 0)], "movies": [(no, "A", None) for no in range(1, 21)]}
+    liked = [(1, 20, 4.0, 0), (1, 20, 5.0, 0), (1, 1, 4.5, 0), (2, 15, 4.0, 0)]
+    ignored = [(1, 19, 5.0, 0), (1, 99, 5.0, 0), (1, 2, 3.5, 0), (7, 1, 5.0, 0), (None, 1, 5.0, 0)]
+
+    site = write_site(tmp_path / "some", test_ratings=liked + ignored, **tables)
+    expected = {"model": (2, 1, 0.5, 0.25, 10 / 20), "popular": (2, 2, 0.5, 0.5, 11 / 20)}
+    assert by_first_column(recommendations.recommendation_hit_rate(spark, site)) == expected
+
+    site = write_site(tmp_path / "none", test_ratings=ignored, **tables)
+    expected = {"model": (0, 0, None, None, 10 / 20), "popular": (0, 0, None, None, 11 / 20)}
+    assert by_first_column(recommendations.recommendation_hit_rate(spark, site)) == expected
