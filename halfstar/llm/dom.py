@@ -30,11 +30,11 @@ OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """An element with its content: texts and elements in page order."""
+    """An element with its content: texts and elements in page order. One that is never shown has no number."""
 
     __slots__ = ("number", "tag", "attributes", "parent", "block", "content")
 
-    def __init__(self, number: int, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
+    def __init__(self, number: int | None, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
         self.number, self.tag, self.attributes, self.parent = number, tag, attributes, parent
         self.block: str = tag if tag in BLOCKS else parent.block
         self.content: list[Element | str] = []
@@ -54,38 +54,38 @@ class _TreeBuilder(HTMLParser):
         self.current = Element(0, "body", {}, None)
         self.elements = [self.current]
         self.open: Counter[str] = Counter()
-        self.unseen: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNSEEN:
-            self.unseen.append(tag)
-        if self.unseen or tag in ("html", "head", "body", "meta", "link", "base"):
+        if tag in ("html", "head", "body", "meta", "link", "base"):
             return
-        while tag in BLOCKS and (self.current.block == "p" or self.current.block in ENDED_BY.get(tag, ())):
-            self._end(self.current.block)
-        if tag == "a" and self.open["a"]:
-            self._end("a")
-        element = Element(len(self.elements), tag, dict(attrs), self.current)
-        self.elements.append(element)
-        self.current.content.append(element)
+        # An unseen element is opened but not attached, so that it ends with its parent if its end tag is missing.
+        unseen = tag in UNSEEN or self.current.number is None
+        element = Element(None, tag, {}, self.current) if unseen else self._attach(tag, dict(attrs))
         if tag not in VOID:
             self.open[tag] += 1
             self.current = element
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen and tag == self.unseen[-1]:
-            self.unseen.pop()
-        elif self.open[tag] and not self.unseen:
+        if self.open[tag]:
             self._end(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
-            self.current.content.append(data)
+        self.current.content.append(data)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers take ``<![`` for a comment up to the next ``>``. The base class raises on all but a few keywords."""
         return self.parse_bogus_comment(start, report)
 
+    def _attach(self, tag: str, attributes: dict[str, str | None]) -> Element:
+        while tag in BLOCKS and (self.current.block == "p" or self.current.block in ENDED_BY.get(tag, ())):
+            self._end(self.current.block)
+        if tag == "a" and self.open["a"]:
+            self._end("a")
+        element = Element(len(self.elements), tag, attributes, self.current)
+        self.elements.append(element)
+        self.current.content.append(element)
+        return element
+
     def _end(self, tag: str) -> None:
         ended = None
         while ended != tag:

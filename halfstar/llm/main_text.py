@@ -22,15 +22,21 @@ CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments
+    consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# The heading of readers' comments in English, German, Spanish and French, with their number before or after it.
+COMMENTS_HEADING = re.compile(r"[\W\d]*(?:comments|replies|kommentare|comentarios|commentaires)[\W\d]*", re.IGNORECASE)
+# A class such as "has-sidebar" or "tag-social" says what an element holds or is about, not what it is.
+DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A second region belongs to an unmarked article if its density sum is at least this share of the largest.
 REGION_SHARE = 0.5
+# Some sites wrap the whole page in one form. It is known by holding this share of the text.
+PAGE_FORM_SHARE = 0.9
 
 
 class Page:
@@ -139,6 +145,7 @@ class Page:
         """A name or a form is ignored on a wrapper, which holds the headline and paragraphs or most of the text."""
         paragraphs = self._subtree_sums([element.tag == "p" for element in self.elements])
         in_article = self._inherited([element.tag in ("article", "main") for element in self.elements])
+        comments = self._unnamed_comments()
 
         def labelled(element: Element) -> bool:
             no, words = element.number, _name_words(element)
@@ -148,10 +155,20 @@ class Page:
                 return not in_article[no]
             named = not CLUTTER_WORDS.isdisjoint(words) or "header" in words and not in_article[no]
             wrapper = self.headlines[no] and (paragraphs[no] > 1 or 2 * self.characters[no] > self.characters[0])
-            return (named or element.tag == "form") and not wrapper
+            whole_page = paragraphs[no] > 1 and self.characters[no] >= PAGE_FORM_SHARE * self.characters[0]
+            return (named or element in comments or element.tag == "form" and not whole_page) and not wrapper
 
         return [labelled(element) for element in self.elements]
 
+    def _unnamed_comments(self) -> set[Element]:
+        """Boxes that open with a heading such as "3 comments", and articles within one that has its own paragraphs."""
+        around: list[Element | None] = [None]
+        for element in self.elements[1:]:
+            around.append(element.parent if element.parent.tag == "article" else around[element.parent.number])
+        stories = {around[element.number] for element in self.elements if element.tag == "p"} - {None}
+        nested = {one for one in self.elements if one.tag == "article" and around[one.number] in stories}
+        return nested | {one.parent for one in self.elements if one.tag in HEADINGS and _opens_comments(one)}
+
     def _subtree_sums(self, values: list[int]) -> list[int]:
         sums = list(values)
         for element in self.elements[:0:-1]:
@@ -193,6 +210,17 @@ def _is_hidden(element: Element) -> bool:
     return "hidden" in element.attributes or bool(style and HIDING_STYLE.search(style))
 
 
+def _opens_comments(heading: Element) -> bool:
+    if heading.parent.tag in ("article", "body", "main") or heading.number != heading.parent.number + 1:
+        return False
+    return bool(COMMENTS_HEADING.fullmatch("".join(part for part in heading.content if isinstance(part, str))))
+
+
 def _name_words(element: Element) -> list[str]:
-    names = filter(None, map(element.attributes.get, ("class", "id")))
-    return [word.lower() for name in names for word in NAME_WORDS.findall(name)]
+    """A heading's id only repeats its text. A label is prose, so it counts only as a whole."""
+    if not (attributes := element.attributes):
+        return []
+    keys = ("class", "itemprop") if element.tag in HEADINGS else ("class", "itemprop", "id")
+    names = " ".join(filter(None, map(attributes.get, keys))).split()
+    words = [word for name in names if not name.startswith(DESCRIBING_PREFIXES) for word in NAME_WORDS.findall(name)]
+    return [word.lower() for word in (*words, attributes.get("aria-label") or "")]

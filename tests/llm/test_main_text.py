@@ -18,6 +18,7 @@ BLOCKS = [prose(size, size) for size in (60, 3, 45, 80)]
 FIRST, SECOND = ("".join(f"<p>{block}</p>" for block in half) for half in (BLOCKS[:2], BLOCKS[2:]))
 STORY, OTHER = f"<h1>Title</h1>{FIRST}{SECOND}", prose(12, 1)
 LINKS = "<ul>" + "".join(f"<li><a href='/'>{word}</a>" for word in words(30, 2)) + "</ul>"
+REMARKS = f"<p>{prose(400, 3)}</p>" * 2
 
 LAYOUTS = {
     "without any label": f"<div>{LINKS}</div><div>{OTHER}</div><div>{STORY}</div><div>{OTHER}{LINKS}</div>",
@@ -32,6 +33,15 @@ LAYOUTS = {
     "misleading name": f"<div class='post has-comments'>{STORY}</div><div class=comments>{prose(900, 3)}</div>",
     "two headers": f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header>{FIRST}{SECOND}</article>",
     "nothing else": f"<title>x</title><script>a = '</p><p>b'</script><!-- c --><style>d</style>{STORY}",
+    "comments under a heading": f"<article>{STORY}</article><div><h3>2 Comments</h3>{REMARKS}</div>",
+    "comments as inner articles": f"<article>{STORY}<section><article>{REMARKS}</article></section></article>",
+    "comments as microdata": f"<div>{STORY}</div><div itemprop=comment>{REMARKS}</div>",
+    "text as an inner article": f"<article><article>{STORY}</article></article>",
+    "labelled advert": f"<article>{STORY}<div aria-label=Advertisement>{OTHER}</div></article>",
+    "unclosed icon": f"<nav><a href='/'><svg><path d=x></a></nav><article>{STORY}</article>",
+    "unclosed video": f"<article><div><video>{OTHER}</div>{STORY}</article>",
+    "unclosed fallback": f"<noscript><object><p>{OTHER}</noscript><article>{STORY}</article>",
+    "blocks in a fallback": f"<div>{STORY}<noscript><div><p>{OTHER}</div><p>{OTHER}</noscript></div>",
 }
 
 
@@ -40,6 +50,12 @@ def test_the_article_is_found(layout):
     assert Page(LAYOUTS[layout]).main_text().split("\n") == ["Title", *BLOCKS]
 
 
+@pytest.mark.parametrize("start", ["<form>", "<div class='page has-sidebar'>", "<article class='post tag-social'>"])
+def test_a_wrapper_needs_no_main_headline(start):
+    source = f"{start}<h2 id=related-work>Title</h2>{FIRST}{SECOND}"
+    assert Page(source).main_text().split("\n") == ["Title", *BLOCKS]
+
+
 def test_a_short_article_is_not_widened_to_its_surroundings():
     notes = f"<div>{OTHER}</div>" * 3
     assert Page(f"{LINKS}<article><h1>Title</h1><p>{BLOCKS[0]}</article>{notes}").main_text() == f"Title\n{BLOCKS[0]}"
