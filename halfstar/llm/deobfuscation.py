@@ -8,6 +8,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
+from itertools import pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -26,18 +27,25 @@ DIGIT_NAMES = {
     "es": "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
     "fr": "zéro un deux trois quatre cinq six sept huit neuf".split(),
 }
-DIGITS = {name: str(digit) for names in DIGIT_NAMES.values() for digit, name in enumerate(names)}
+DIGITS = {name: str(digit) for names in DIGIT_NAMES.values() for digit, name in enumerate(names)} | {"oh": "0"}
+REPEATS = {"double": 2, "triple": 3}
 
-_ENGLISH, _ANY_NAME = f"(?:{'|'.join(DIGIT_NAMES['en'])})", f"(?:{'|'.join(DIGITS)})"
-# Some names are also everyday words ("un", "null"), so outside English it takes three in a row.
-_SPELLED = rf"\b(?:{_ANY_NAME}(?:[ -]{_ANY_NAME}){{2,}}|{_ENGLISH}(?:[ -]{_ENGLISH})?)\b"
+_ENGLISH = f"(?:{'|'.join(DIGIT_NAMES['en'])})"
+_SPOKEN = f"(?:(?:{'|'.join(REPEATS)}) )?(?:{'|'.join(DIGITS)})"
+# Some names are also everyday words ("oh", "un", "null"), so for all but the English ten it takes three in a row.
+_SPELLED = rf"\b(?:{_SPOKEN}(?:(?:[ -]{_SPOKEN}){{2,}}|(?:, {_SPOKEN}){{2,}})|{_ENGLISH}(?:[ -]{_ENGLISH})?)\b"
 _MARKED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
+_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| {1,3}dot {1,3})"
+_JOINED_DOT = r"[_-]dot[_-]"
 _DOMAIN = r"[a-z0-9-]{1,63}(?:\.[a-z0-9-]{1,63}){0,8}"
+# The bare word is an at sign only before a domain whose dot is disguised too, and not in "at the dot matrix".
+_BARE_AT = rf" {{1,3}}at {{1,3}}(?!(?:a|the|this|that) dot )(?={_DOMAIN}{_DOT}[a-z])"
+_JOINED_AT = rf"[_-]at[_-](?={_DOMAIN}{_JOINED_DOT}[a-z])"
 
 # Matches, in RE2 syntax, every text that holds a digit or an at sign or in which the cascade could produce one.
 WORTH_READING = (
-    rf"[0-9@]|[^\x00-\x7F\x{{C0}}-\x{{12F}}]|(?i:{_SPELLED}|{_MARKED_AT}|{_DOT}| at [a-z0-9-]+\.[a-z0-9-])"
+    r"[0-9@]|[^\x00-\x7F\x{C0}-\x{12F}]|"
+    rf"(?i:{_SPELLED}|{_MARKED_AT}|{_DOT}|{_JOINED_DOT}| at [a-z0-9-]+\.[a-z0-9-])"
 )
 
 
@@ -81,7 +89,9 @@ def _plain_character(match: re.Match) -> str:
 
 
 def _digits(match: re.Match) -> str:
-    return "".join(DIGITS.get(name, name) for name in re.split("[ -]", match[0].lower()))
+    words = re.split("[ ,-]+", match[0].lower())
+    named = ((before, word) for before, word in pairwise(["", *words]) if word not in REPEATS)
+    return "".join(DIGITS.get(word, word) * REPEATS.get(before, 1) for before, word in named)
 
 
 def _at_after_handle(match: re.Match) -> str:
@@ -96,9 +106,9 @@ CASCADE = (
     Transducer(re.compile(_SPELLED, re.IGNORECASE), _digits),
     Transducer(re.compile(r"(?<=[0-9])[OoIl]{1,3}(?=[0-9])"), lambda match: match[0].translate(LETTERS_AS_DIGITS)),
     Transducer(re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE), lambda _: "+"),
-    Transducer(re.compile(rf"{_MARKED_AT}| @ | at (?={_DOMAIN}{_DOT}[a-z])", re.IGNORECASE), lambda _: "@"),
+    Transducer(re.compile(rf"{_MARKED_AT}| @ |{_BARE_AT}|{_JOINED_AT}", re.IGNORECASE), lambda _: "@"),
     Transducer(re.compile(rf" at (?={_DOMAIN}\.[a-z]{{2}})", re.IGNORECASE), _at_after_handle),
-    Transducer(re.compile(_DOT, re.IGNORECASE), lambda _: "."),
+    Transducer(re.compile(f"{_DOT}|{_JOINED_DOT}", re.IGNORECASE), lambda _: "."),
 )
 
 

@@ -48,11 +48,16 @@ def plain_spans(text):
         ("email", "jane @ example[.]org"),
         ("email", "jаnе＠ехаmрlе．оrg"),
         ("email", "jane\u200b@exam\xadple.org"),
+        ("email", "jane  AT  example  DOT  org"),
+        ("email", "jane_at_example_dot_org"),
+        ("email", "jane-at-example-dot-org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "4111-1l11-1111-111 One"),
         ("card", "vier" + " eins" * 15),
+        ("card", "four" + ", one" * 15),
+        ("phone", "plus one two oh two triple five oh one double four"),
         ("phone", "plus one two zero two five five five 0142"),
         ("phone", "+١ (2O2) 555–0142"),
     ],
@@ -64,13 +69,22 @@ def test_a_disguise_is_traced_to_its_characters(kind, disguise):
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.org at noon.", "one or two dot points", "un deux trois", "256.1.1.1", "4111 1111 1111 1112"],
+    [
+        "Look at example.org at noon.",
+        "one or two dot points",
+        "un deux trois",
+        "256.1.1.1",
+        "4111 1111 1111 1112",
+        "We met at the dot matrix printer.",
+        "Look at polka-dot-dresses for stay-at-home days.",
+    ],
 )
 def test_harmless_text_is_left_alone(text):
     assert find_spans(text) == []
 
 
 FRAGMENTS = [*"a.@+- _(0０о\u200b", *"a.bc|25|1.2|4111111111111111| at | AT | dot |[at]|one|un un un".split("|")]
+FRAGMENTS += ["_at_", "-dot-", "oh, oh, oh", "double "]
 
 
 @settings(deadline=None, max_examples=1500)
