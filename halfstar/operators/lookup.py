@@ -23,6 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from halfstar.functions.names import spare_name
 from halfstar.session import once, shuffle_partitions
 from halfstar.sources.scratch import Materialized, materialize, measure, stage
 
@@ -104,19 +105,20 @@ def lookup(
     for tables that are about as large as the rows.
     """
     like = rows if like is None else like
-    spreads: dict[str, str] = {}
+    spreads: dict[tuple, str] = {}
+    salts: dict[tuple, str] = {}
     for position, table in enumerate(tables):
         right, keys, strategy = table.frame, table.keys, _strategy(table, shuffle)
-        salt = f"_{'_'.join(keys)}_salt"
-        if strategy != "broadcast" and not even and salt not in spreads:
-            spreads[salt] = _remembered_ways(like, keys, tables[:position])
+        if strategy != "broadcast" and not even and keys not in spreads:
+            spreads[keys] = _remembered_ways(like, keys, tables[:position])
+            salts[keys] = spare_name(rows, f"{'_'.join(keys)}_salt", *(table.frame for table in tables))
             # The source partition is the same when a task is retried, and tells copies apart.
-            rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {spreads[salt]}) AS `{salt}`")
-        if strategy != "broadcast" and spreads.get(salt, ONE_WAY) != ONE_WAY:
-            right = right.selectExpr("*", f"explode(sequence(0, {spreads[salt]} - 1)) AS `{salt}`")
-            keys = (*keys, salt)
+            rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {spreads[keys]}) AS `{salts[keys]}`")
+        if strategy != "broadcast" and spreads.get(keys, ONE_WAY) != ONE_WAY:
+            right = right.selectExpr("*", f"explode(sequence(0, {spreads[keys]} - 1)) AS `{salts[keys]}`")
+            keys = (*keys, salts[keys])
         rows = _null_safe_join(rows, right.hint(strategy), keys, how)
-    return rows.drop(*spreads) if spreads else rows
+    return rows.drop(*salts.values()) if salts else rows
 
 
 def natural_anti(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def _strategy(table: LookupTable, shuffle: bool) -> str:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_sought_{key}" for key in keys}
+    renamed = {key: spare_name(left, f"sought_{key}", right) for key in keys}
     matches = (_match_sql(f"`{key}`", f"`{other}`", right.schema[key].dataType) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, LookupTable, lookup, natural_anti
+from halfstar.operators.visits import meet
 from tests.support import NO_BROADCAST, bag, frame, plan_of, settings
 
 NAMES = {None: "nobody", 0: "zero", 1: "one", 2**62: "big"}
@@ -84,3 +85,22 @@ def test_natural_anti_join_takes_any_names_and_nested_values(spark, values):
         left = natural_anti(rows, others)
         assert left.columns == list(names)
         assert sorted(map(tuple, left.collect())) == [(0, None)] + [(1, ["y"])] * 900
+
+
+@pytest.mark.parametrize("values", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
+def test_columns_may_have_the_names_of_working_columns(spark, values):
+    rows = spark.range(0, 900, numPartitions=4).selectExpr("id % 2 AS key", "1 AS _sought_key", "2 AS _KEY_salt")
+    table = LookupTable(spark.range(2).selectExpr("id AS key", "3 AS __sought_key", "4 AS __key_salt"), "key")
+    with settings(spark, values):
+        assert bag(lookup(rows, table)) == {(key, 1, 2, 3, 4): 450 for key in range(2)}
+
+
+@pytest.mark.parametrize("values", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
+def test_every_visitor_meets_all_its_hosts_once_in_a_cell_of_bounded_size(spark, values):
+    hosts = spark.range(8).selectExpr("id % 4 AS key", "id AS host")
+    visitors = spark.range(1000).selectExpr("if(id < 990, 0, id % 3) AS key", "id AS guest")
+    with settings(spark, values):
+        cells = meet(hosts, visitors, "key", "guest", visitors_per_cell=50).groupBy("cell", "key")
+        cells = cells.agg(F.sort_array(F.collect_list("host")), F.collect_list("guest")).collect()
+    assert sorted(guest for *_, guests in cells for guest in guests) == list(range(1000))
+    assert all(own == [key, key + 4] and key < 3 and len(guests) < 100 for _, key, own, guests in cells)
