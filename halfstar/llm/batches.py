@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.functions.names import spare_name
 from halfstar.llm.arrays import offsets_of, run_offsets, slices_of_size
 from halfstar.session import task_count
 
@@ -25,12 +26,6 @@ BATCH_OVERHEAD_BYTES = 1024
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
-def spare_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``frame`` has."""
-    name = f"_{name}"
-    return spare_name(frame, name) if name in map(str.lower, frame.columns) else name
-
-
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with its code, so that executors need not have this package."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
@@ -98,16 +93,10 @@ def map_groups(
     """The rows that ``kernel`` makes of the rows of each value of an integer ``key``, streamed to it in ``order``."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            keys = batch[key].to_numpy()
-            for start, end in pairwise(run_offsets(keys).tolist()):
-                yield keys[start], batch[start:end]
-
-    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def all_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         results, size = [], 0
-        for _, group in groupby(runs(batches), itemgetter(0)):
-            for columns in kernel(map(itemgetter(1), group)):
+        for _, group in each_group(batches, key):
+            for columns in kernel(group):
                 results.append(_batch(columns, layout))
                 if (size := size + results[-1].nbytes + BATCH_OVERHEAD_BYTES) > SLICE_BYTES:
                     yield pa.concat_batches(results).columns
@@ -116,7 +105,19 @@ def map_groups(
             yield pa.concat_batches(results).columns
 
     dealt = frame.repartition(task_count(frame.sparkSession), key).sortWithinPartitions(key, *order)
-    return map_batches(dealt, each_group, schema)
+    return map_batches(dealt, all_groups, schema)
+
+
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer ``key`` by which the rows are sorted, with the stream of its rows."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, end in pairwise(run_offsets(keys).tolist()):
+                yield keys[start], batch[start:end]
+
+    return ((value, map(itemgetter(1), group)) for value, group in groupby(runs(), itemgetter(0)))
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

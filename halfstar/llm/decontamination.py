@@ -15,8 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.names import spare_name
 from halfstar.llm.arrays import expand_ranges, merge_ranges
-from halfstar.llm.batches import Columns, broadcast, list_array, map_texts, spare_name, with_computed
+from halfstar.llm.batches import Columns, broadcast, list_array, map_texts, with_computed
 from halfstar.llm.suffix_index import SuffixIndex
 from halfstar.llm.words import ALPHANUMERIC, split_words
 from halfstar.operators.lookup import LookupTable, lookup

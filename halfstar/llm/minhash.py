@@ -4,32 +4,18 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate, pairwise
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from halfstar.llm.arrays import expand_ranges, offsets_of, run_heads, scramble
-from halfstar.llm.words import NOT_SPACE, split_words
+from halfstar.llm.arrays import scramble
+from halfstar.llm.shingles import ShingleSets, shingle_sets
 
 # The bands in which a document meets another are noted as the bits of one long.
 MAX_BANDS = 63
 
 
-class ShingleSets(NamedTuple):
-    """The set of text ``i`` is ``hashes[offsets[i]:offsets[i + 1]]``: 64 bits for each shingle, ascending."""
-
-    hashes: np.ndarray
-    offsets: np.ndarray
-
-    def fingerprints(self) -> list[bytes | None]:
-        """A 128-bit digest of each set that is not empty."""
-        bounds = pairwise(self.offsets.tolist())
-        return [xxhash.xxh3_128_digest(self.hashes[start:end]) if start < end else None for start, end in bounds]
-
-
 @dataclass(frozen=True)
 class MinHash:
     """How to sketch texts so as to find those whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -66,24 +52,8 @@ class MinHash:
         return self._corrected(next(count for count, rate in enumerate(tail) if rate > self.miss_rate))
 
     def shingle_sets(self, texts: pa.Array) -> ShingleSets:
-        """The distinct shingles of each text. Too few words make a single shingle, and no words make none."""
-        words, width = split_words(texts, NOT_SPACE), self.shingle_words
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-        padded = np.insert(word_hashes[words.ids], np.repeat(words.offsets[1:], width), 0)
-        chained = np.zeros(max(len(padded) - width, 0), np.uint64)
-        for step in range(width):
-            chained = scramble(chained + padded[step : step + len(chained)])
-
-        sizes = np.diff(words.offsets)
-        counts = np.maximum(sizes - width + 1, sizes > 0)
-        hashes = chained[expand_ranges(words.offsets[:-1] + width * np.arange(len(sizes)), counts)]
-        offsets = offsets_of(counts)
-        for start, end in pairwise(offsets.tolist()):
-            hashes[start:end].sort()
-        distinct = run_heads(hashes)
-        distinct[offsets[:-1][counts > 0]] = True
-        return ShingleSets(hashes[distinct], offsets_of(distinct)[offsets])
+        """The distinct shingles of each text."""
+        return shingle_sets(texts, self.shingle_words)
 
     def minima(self, sets: ShingleSets) -> np.ndarray:
         """One row of minima per set, mixed so that their low bits are as random as the high ones."""

@@ -1,4 +1,4 @@
-"""Splitting many texts into numbered words at once."""
+"""Splitting many texts into numbered or hashed words at once."""
 
 import string
 from typing import NamedTuple
@@ -6,13 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import offsets_of
+from halfstar.llm.arrays import expand_ranges, offsets_of, scramble
 from halfstar.llm.batches import binary_array, flat_bytes
 
 # For each byte, whether it belongs to a word. Characters beyond ASCII always do.
 NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+CHUNK_BYTES = 8
+
 
 class Words(NamedTuple):
     """The words of text ``i`` are ``ids[offsets[i]:offsets[i + 1]]``, as positions in ``vocabulary``."""
@@ -24,6 +26,32 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     """The maximal runs of ``word_bytes`` in each text, with A to Z in lower case. A null text has no words."""
+    lowered, starts, ends, offsets = locate_words(texts, word_bytes)
+    letters = lowered.translate(None, bytes(byte for byte in range(256) if not word_bytes[byte]))
+    words = binary_array(np.frombuffer(letters, np.uint8), offsets_of(ends - starts)).dictionary_encode()
+    return Words(words.indices.to_numpy(), offsets, words.dictionary)
+
+
+def hash_words(texts: pa.Array, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """64 bits for each word of :func:`split_words`, the same in every task, and the offsets of the texts."""
+    lowered, starts, ends, offsets = locate_words(texts, word_bytes)
+    chunks_by_start = np.ndarray(len(lowered) + 1, "<u8", lowered + bytes(CHUNK_BYTES), strides=(1,))
+
+    def chunks(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The bytes beyond the word are shifted out, and the number of those that remain in it is mixed in."""
+        rest = (ends - starts).view(np.uint64)
+        return scramble(scramble(chunks_by_start[starts] << 8 * (CHUNK_BYTES - np.minimum(rest, CHUNK_BYTES))) + rest)
+
+    hashes = chunks(starts, ends)
+    long = np.flatnonzero(ends - starts > CHUNK_BYTES)
+    further = (ends[long] - starts[long] - 1) // CHUNK_BYTES
+    owners = np.repeat(long, further)
+    np.add.at(hashes, owners, chunks(starts[owners] + CHUNK_BYTES * expand_ranges(1, further), ends[owners]))
+    return hashes, offsets
+
+
+def locate_words(texts: pa.Array, word_bytes: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts end to end in lower case, the start and end of each word there, and each text's first word."""
     data, borders = flat_bytes(texts)
     lowered = data.tobytes().lower()
     inside = np.frombuffer(lowered.translate(word_bytes), bool)
@@ -31,6 +59,4 @@ def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[borders] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    letters = lowered.translate(None, bytes(byte for byte in range(256) if not word_bytes[byte]))
-    words = binary_array(np.frombuffer(letters, np.uint8), offsets_of(ends - starts)).dictionary_encode()
-    return Words(words.indices.to_numpy(), np.searchsorted(starts, borders), words.dictionary)
+    return lowered, starts, ends, np.searchsorted(starts, borders)

@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,34 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 def sample_table(name: str, scale: str = "sf0.001") -> pd.DataFrame:
     """A table of the sample corpus."""
     return pd.read_parquet(f"{sample_dir(scale)}/{name}.parquet")
+
+
+def mutated(base: list[str], changes: int, seed: int) -> list[str]:
+    """The words with some of them replaced by others."""
+    changed = list(base)
+    for place, word in zip(random.Random(seed).sample(range(len(base)), changes), words(changes, 1000 + seed)):
+        changed[place] = word
+    return changed
+
+
+def templated(count: int, seed: int = 1) -> list[str]:
+    """Texts from one template of 200 words, in 40 of which each takes one of two words."""
+    chance, template, others = random.Random(seed), words(200, 7), words(200, 8)
+    choices = [(word, other) if no % 5 == 2 else (word,) for no, (word, other) in enumerate(zip(template, others))]
+    return [" ".join(map(chance.choice, choices)) for _ in range(count)]
+
+
+def shingles(text: str | None, width: int) -> set[tuple]:
+    """The distinct runs of words in a text."""
+    parts = (text or "").encode().lower().split()
+    return {tuple(parts[at : at + width]) for at in range(max(len(parts) - width + 1, bool(parts)))}
+
+
+def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node, the smallest that links lead to."""
+    group = {node: {node} for node in nodes}
+    for one, other in links:
+        if group[one] is not group[other]:
+            united = group[one] | group[other]
+            group.update(dict.fromkeys(united, united))
+    return {node: min(members) for node, members in group.items()}

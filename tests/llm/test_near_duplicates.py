@@ -10,30 +10,10 @@ from pyspark.sql import functions as F
 from halfstar.llm import components, near_duplicates
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
-from tests.llm.support import DOCUMENTS, documents, prose, words
+from tests.llm.support import DOCUMENTS, documents, mutated, prose, shingles, smallest_reachable, words
 from tests.support import NO_BROADCAST, bag, frame, settings
 
 
-def shingles(text, width):
-    parts = (text or "").encode().lower().split()
-    return {tuple(parts[at : at + width]) for at in range(max(len(parts) - width + 1, bool(parts)))}
-
-
-def smallest_reachable(nodes, links):
-    group = {node: {node} for node in nodes}
-    for one, other in links:
-        united = group[one] | group[other]
-        group.update(dict.fromkeys(united, united))
-    return {node: min(members) for node, members in group.items()}
-
-
-def mutated(base, changes, seed):
-    changed = list(base)
-    for place, word in zip(random.Random(seed).sample(range(len(base)), changes), words(changes, 1000 + seed)):
-        changed[place] = word
-    return changed
-
-
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 def test_estimates_are_corrected_for_chance_collisions(bits):
     scheme = MinHash(shingle_words=1, bits=bits)
