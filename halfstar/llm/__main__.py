@@ -17,11 +17,14 @@ JOBS = {
         jobs.page_texts,
         jobs.document_languages,
         jobs.near_duplicate_classes,
+        jobs.similar_document_classes,
         jobs.repeated_passages,
         jobs.benchmark_overlap,
         jobs.personal_data_report,
         jobs.packed_pieces,
         jobs.nearest_embeddings,
+        jobs.whitened_embeddings,
+        jobs.conversation_repairs,
     )
 }
 

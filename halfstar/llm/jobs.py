@@ -1,8 +1,9 @@
 """Jobs on a folder of corpus tables, each a Parquet file or folder called ``<table>.parquet``.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``pages`` (``page_id``, ``url``, ``html``),
-``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``). Each job applies one
-operator to a whole table and reports on every row, with digests in place of bulky content.
+``benchmark`` (``item_id``, ``text``), ``embeddings`` (``vec_id``, ``embedding``) and ``conversations``
+(``conv_id``, ``turn``, ``role``, ``text``). Each job applies one operator to a whole table and reports on every
+row, with digests in place of bulky content.
 """
 
 import os
@@ -10,9 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double_sql
 from halfstar.llm.archive_reader import read_index, read_records
 from halfstar.llm.archive_writer import write_packages
+from halfstar.llm.conversations import repair_conversations
 from halfstar.llm.decontamination import find_contamination
+from halfstar.llm.fixed_point import exact_deviation, to_fixed_point
+from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.main_text import extract_main_text
 from halfstar.llm.minhash import MinHash
@@ -22,6 +27,7 @@ from halfstar.llm.personal_data import DETECTORS, find_personal_data
 from halfstar.llm.repeats import remove_repeats
 from halfstar.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from halfstar.llm.vector_search import VectorIndex
+from halfstar.llm.whitening import Whitening, is_usable
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.scratch import output_folder, stage
 
@@ -144,3 +150,36 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that give it a legal order of roles."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations")).report()
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's four leading components at unit variance, and its exact squared distance from the mean.
+
+    Vectors are first rounded down to 256ths, and those that are then equal in length and entries count once in the fit.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    rows = embeddings.select("vec_id", to_fixed_point("embedding", 256).alias("x"))
+    distinct, _ = stage(rows.select("x").distinct())
+    model = Whitening.fit(distinct, components=4, vector="x")
+    measured = rows.withColumn("deviation", exact_deviation(distinct, "x", model.count))
+    components = model.transform(measured, "x").selectExpr("vec_id", "deviation", "posexplode(whitened) AS (no, value)")
+    return components.selectExpr(
+        "vec_id",
+        "no + 1 AS component",
+        f"{model.count}L AS n",
+        "deviation",
+        "value AS whitened",
+        f"double(array({', '.join(map(double_sql, model.explained))})[no]) AS explained",
+        f"{double_sql(model.identity_error(distinct, 'x'))} AS identity_error",
+    )
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under an exact join on three-word shingles and a similarity of at least 0.9."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return JaccardJoin.build(documents, shingle_words=3, threshold=0.9).classes()

@@ -12,7 +12,9 @@ def _words(pattern: str) -> str:
 _SPACED_WORDS = _words(r"[^\x20\x09-\x0D]+")
 _ALPHANUMERIC_WORDS = _words(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
-NEAR_DUPLICATE_CLASSES = f"""
+
+def _shingle_classes(percent: int) -> str:
+    return f"""
 WITH RECURSIVE
 words AS (SELECT doc_id, {_SPACED_WORDS} AS w FROM documents),
 shingles AS (
@@ -25,14 +27,19 @@ shared AS (
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * shared.n >= 85 * (a.n + b.n - shared.n)),
+    WHERE 100 * shared.n >= {percent} * (a.n + b.n - shared.n)),
 reached(doc_id, member) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links ON member = one)
-SELECT doc_id, n AS n_shingles, min(member) AS component_id, doc_id = min(member) AS kept
+SELECT doc_id, n AS n_shingles, min(member) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 
+
+NEAR_DUPLICATE_CLASSES = f"SELECT *, doc_id = component_id AS kept FROM ({_shingle_classes(85)})"
+
+SIMILAR_DOCUMENT_CLASSES = _shingle_classes(90)
+
 URL_VERDICTS = f"""
 WITH rules(verdict, rule_host, rule_path) AS (VALUES
     ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),

@@ -5,8 +5,10 @@ import pytest
 from halfstar.llm import jobs, jobs_sql
 from tests.support import assert_same_rows, sample_dir
 
+STATED = ("near_duplicate_classes", "similar_document_classes", "url_verdicts", "benchmark_overlap")
 
-@pytest.mark.parametrize("name", ["near_duplicate_classes", "url_verdicts", "benchmark_overlap"])
+
+@pytest.mark.parametrize("name", STATED)
 def test_job_equals_its_sql(spark, name):
     folder = sample_dir("sf0.01")
     with duckdb.connect() as connection:
