@@ -66,13 +66,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that recur anywhere, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """How much of each document lies in strings of 400 bytes that recur anywhere, and a digest of the rest.
+
+    A passage of over 50 words often has fewer bytes. ``n_shared_words`` counts the words in such passages that
+    another document has too.
+    """
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400, shared_words=51).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(shared_spans, 0L, (total, span) -> total + span.end - span.start) AS n_shared_words",
     )
 
 

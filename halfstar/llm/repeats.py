@@ -1,62 +1,47 @@
 """Removing every long byte string that occurs more than once in a corpus, with suffix arrays.
 
-A *window* is a string of the minimum length. One suffix array over the whole corpus would be one task, so the
-corpus is cut into shards in such a way that equal windows meet:
+One suffix array over the whole corpus would be one task, so the corpus is cut into shards in which equal windows meet:
 
-1. The smallest hash in each half window is its *anchor*. A window that has an anchor which occurs only once
-   cannot repeat, so most text is ruled out without being moved.
-2. The rest is cut into overlapping *pieces*: consecutive windows that have the same smallest hash. That hash
-   routes a piece to its shard. Equal pieces travel once, with their number of copies.
-3. Each shard is suffix-sorted in external memory, and its common prefixes show the windows that repeat.
-4. A route that is too heavy for one shard is spread over several, which then compare their distinct windows.
-
-Hashes of the first two steps only decide where text goes. Pieces and windows are identified by 128-bit digests.
+1. Text that may repeat is cut into pieces, each with a route (:mod:`halfstar.llm.repeat_routes`).
+2. Equal pieces travel once, with their number of copies. Each shard is suffix-sorted in external memory, and the
+   common prefixes and the copies tell which windows repeat (:mod:`halfstar.llm.repeat_shards`). Nothing else does.
+3. A route that is too heavy for one shard is spread over several. Each reduces its sorted run to the distinct windows,
+   and these runs are merged by sending them through the same steps, where they part into many light routes.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import expand_ranges, merge_ranges, offsets_of, run_heads, scramble, slices_of_size
-from halfstar.llm.batches import (
-    Columns,
-    binary_array,
-    flat_bytes,
-    list_array,
-    map_batches,
-    map_texts,
-    spare_name,
-    with_computed,
-)
+from halfstar.functions.names import spare_name
+from halfstar.llm.arrays import merge_ranges, offsets_of
+from halfstar.llm.batches import Columns, binary_array, each_group, flat_bytes, list_array, map_batches, with_computed
 from halfstar.llm.external import Workspace
-from halfstar.llm.induced_sort import MAX_PREFIX, descending_suffixes
+from halfstar.llm.repeat_routes import Routing, Rule, packed_sql, routed_pieces, unpacked
+from halfstar.llm.repeat_shards import FINDINGS_SCHEMA, Shard
 from halfstar.llm.sieve import sieved_lookup
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.scratch import discard, stage
 
 SHARD_BYTES = 4 * 1024 * 1024
 MEMORY_BYTES = 8 * 1024 * 1024
-# Hashing passes over a slice many times, so the slice should stay in the processor's cache.
-HASHED_BYTES = 128 * 1024
 # A route may fill this share of a shard before it is spread.
 ROUTE_SHARE = 0.5
 
-ANCHORS_SCHEMA = "doc BIGINT, variant INT, anchor BIGINT, start INT, end INT"
-PIECES_SCHEMA = "doc BIGINT, variant INT, offset INT, route BIGINT, piece BINARY, text BINARY"
-FINDINGS_SCHEMA = "piece BINARY, start INT, end INT, window BINARY"
-
-# Marks on the positions of a shard.
-WINDOW, REPEATED, FIRST_OF_ITS_KIND = 1, 2, 4
+SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES, memory_bytes: int = MEMORY_BYTES
+    documents: DataFrame,
+    min_bytes: int = 400,
+    shared_words: int | None = None,
+    shard_bytes: int = SHARD_BYTES,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """Find, in rows of ``doc_id`` and ``text``, each byte in a string of ``min_bytes`` that also starts elsewhere.
 
@@ -64,202 +49,98 @@ def remove_repeats(
     need not end on whole characters. Every occurrence goes, also one that overlaps another in the same text.
     Matches never cross documents. ``memory_bytes`` bounds each array and queue of a shard's sort.
 
-    A null or empty text keeps nothing and loses nothing, and long texts count whole. Each row is a document
-    of its own, whether its id is null or taken, so repeated rows remove each other. No rows give no rows,
-    and other columns stay unless they have the name of a new one.
-    """
-    if not 2 <= min_bytes <= MAX_PREFIX:
-        raise ValueError(f"The minimum length lies between 2 and {MAX_PREFIX} bytes")
-    texts = documents.select(*_row_keys("doc", "variant"), "text")
-    suspects = sieved_lookup(texts, _suspect_regions(texts, min_bytes), "inner")
-    pieces = stage(map_texts(suspects, partial(_cut_pieces, min_bytes), PIECES_SCHEMA, HASHED_BYTES)).frame
-
-    in_pieces = _repeats_in_pieces(pieces, min_bytes, shard_bytes, memory_bytes)
-    found = lookup(pieces.select("doc", "variant", "offset", "piece"), in_pieces, how="inner", shuffle=True)
-    doc, variant, ranges = (spare_name(documents, name) for name in ("doc", "variant", "ranges"))
-    moved = F.expr("explode(transform(ranges, range -> range + shiftleft(bigint(offset), 32) + offset)) AS range")
-    in_texts = found.select("doc", "variant", moved).groupBy("doc", "variant").agg(F.collect_set("range"))
-
-    keyed = documents.select("*", *_row_keys(doc, variant))
-    marked = sieved_lookup(keyed, LookupTable.stage(in_texts.toDF(doc, variant, ranges), doc, variant))
-    discard(pieces, in_pieces.frame)
-    schema = "removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
-    return with_computed(marked, "text", _cut_out, schema, also=[ranges]).drop(doc, variant, ranges)
+    A quoted passage of short words may stay under ``min_bytes``. With ``shared_words``, the same pass also adds
+    ``shared_spans``: the maximal runs of words, counted in words, that lie in a passage of so many which another
+    document has too. Words are separated by ASCII white space and have A to Z in lower case. They are not removed.
 
-
-def minimizer_runs(data: np.ndarray, borders: np.ndarray, gram: int, span: int) -> tuple[np.ndarray, ...]:
-    """The runs of starts at which the next ``span`` bytes of a text have the same smallest hash of ``gram`` bytes.
-
-    Returns each run's text, hash, first start and end, the last two as positions in ``data``.
+    A null or empty text keeps nothing and loses nothing, and long texts count whole. Each row is a document of its
+    own, whether its id is null or taken, so repeated rows remove each other; only for shared passages are they one.
+    No rows give no rows, and other columns stay unless they have the name of a new one.
     """
-    values = data.astype(np.uint64)
-    for step, factor in zip(_doubling_steps(gram), scramble(np.arange(1, 65, dtype=np.uint64)) | 1):
-        values = values[:-step] * factor + values[step:]
-    for step in _doubling_steps(span - gram + 1):
-        values = np.minimum(values[:-step], values[step:])
-    last_starts = borders[1:] - span
-    heads = run_heads(values)
-    heads[borders[:-1][borders[:-1] <= last_starts]] = True
-    bounds = np.append(np.flatnonzero(heads), len(values))
-    owners = np.searchsorted(borders, bounds[:-1], "right") - 1
-    inside = np.flatnonzero(bounds[:-1] <= last_starts[owners])
-    owners, starts = owners[inside], bounds[inside]
-    return owners, values[starts].view(np.int64), starts, np.minimum(bounds[inside + 1], last_starts[owners] + 1)
-
-
-def mark_windows(text: np.ndarray, marks: np.ndarray, width: int, workspace: Workspace) -> None:
-    """Among the positions marked as a ``WINDOW``, mark those that equal another, and one of each kind."""
-    last_kind, last_position, kinds_before = -1, 0, 0
-    for positions, _, shared in descending_suffixes(text, width, workspace):
-        kinds = kinds_before + offsets_of(shared < width)
-        windows = np.flatnonzero(marks[positions] & WINDOW)
-        kinds_before, kinds = kinds[-1], np.append(last_kind, kinds[windows])
-        positions = np.append(last_position, positions[windows])
-        again = kinds[1:] == kinds[:-1]
-        marks[np.append(positions[1:][again], positions[:-1][again])] |= REPEATED
-        marks[positions[1:][~again]] |= FIRST_OF_ITS_KIND
-        last_kind, last_position = kinds[-1], positions[-1]
-
-
-def _doubling_steps(width: int) -> list[int]:
-    """The shifts by which results for single places are combined into results for ``width`` places."""
-    reached = [min(2**level, width) for level in range((width - 1).bit_length() + 1)]
-    return [after - before for before, after in pairwise(reached)]
+    rules = {"removed_spans": Rule(min_bytes)}
+    if shared_words is not None:
+        rules["shared_spans"] = Rule(shared_words, in_words=True, across_documents=True)
+    texts = documents.select(*_row_keys("doc", "variant"), "text").withColumn("owner", F.xxhash64("doc", "variant"))
+    found = _repeated_windows(texts, Routing(tuple(rules.values())), shard_bytes, memory_bytes)
+
+    doc, variant, *ranges = (spare_name(documents, name) for name in ("doc", "variant", *rules))
+    by_rule = (F.collect_set(F.when(F.col("rule") == no, F.col("range"))) for no in range(len(rules)))
+    gathered = found.groupBy("doc", "variant").agg(*by_rule).toDF(doc, variant, *ranges)
+    in_texts = LookupTable.stage(gathered, doc, variant)
+    discard(found)
+    marked = sieved_lookup(documents.select("*", *_row_keys(doc, variant)), in_texts)
+    schema = ", ".join([*(f"{name} {SPANS_TYPE}" for name in rules), "kept BINARY"])
+    cut_out = partial(_cut_out, [rule.width for rule in rules.values()])
+    return with_computed(marked, "text", cut_out, schema, also=ranges).drop(doc, variant, *ranges)
 
 
 def _row_keys(doc: str, variant: str) -> list[Column]:
     """Keys that tell texts apart even where ids are null or repeated."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias(doc), F.hash("text").alias(variant)]
-
-
-def _packed(start: str, end: str) -> str:
-    return f"shiftleft(bigint({start}), 32) + {end}"
-
-
-def _unpacked(ranges: pa.Array, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of all packed ranges, moved by the position at which their row's text begins."""
-    packed = ranges.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0))
-    return rows, borders[rows] + (packed >> 32), borders[rows] + (packed & 0xFFFFFFFF)
-
-
-def _suspect_regions(texts: DataFrame, width: int) -> LookupTable:
-    """For each text that has any, the byte ``ranges`` of at least ``width`` in which every anchor recurs."""
-    gram = max(width // 4, 1)
-    span = 2 * gram - 1
-
-    def find_anchors(rows: pa.RecordBatch) -> Columns:
-        data, borders = flat_bytes(rows["text"])
-        owners, hashes, starts, ends = minimizer_runs(data, borders, gram, span)
-        keys = rows.select(["doc", "variant"]).take(owners).columns
-        return *keys, hashes, starts - borders[owners], ends - borders[owners]
-
-    anchors = stage(map_texts(texts, find_anchors, ANCHORS_SCHEMA, HASHED_BYTES)).frame
-    # One occurrence is the minimum for at most `gram` starts, so a longer run holds two.
-    counts = anchors.groupBy("anchor").agg(F.expr(f"sum(if(end - start > {gram}, 2, 1)) AS n"))
-    recurring = LookupTable.stage(counts.where("n > 1").drop("n"), "anchor")
-    by_text = lookup(anchors, recurring, how="left_semi", shuffle=True).groupBy("doc", "variant")
-    runs = by_text.agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
-    # The runs of a text tile it, so a region starts where no run ends, and ends where none starts.
-    regions = f"""array_compact(zip_with(
-        sort_array(array_except(starts, ends)), sort_array(array_except(ends, starts)),
-        (start, end) -> if(end + {span - 1} - start >= {width}, {_packed("start", "end")} + {span - 1}, NULL)))"""
-    found = runs.selectExpr("doc", "variant", f"{regions} AS ranges").where("size(ranges) > 0")
-    table = LookupTable.stage(found, "doc", "variant")
-    discard(anchors, recurring.frame)
-    return table
-
-
-def _cut_pieces(width: int, rows: pa.RecordBatch) -> Columns:
-    data, borders = flat_bytes(rows["text"])
-    region_rows, region_starts, region_ends = _unpacked(rows["ranges"], borders)
-    region_borders = offsets_of(region_ends - region_starts)
-    regions = data[expand_ranges(region_starts, region_ends - region_starts)]
-    owners, routes, starts, ends = minimizer_runs(regions, region_borders, max(width // 8, 1), width)
-
-    # Only periodic text has runs of more windows than a window has bytes.
-    parts = -(-(ends - starts) // width)
-    owners, routes, ends = (np.repeat(values, parts) for values in (owners, routes, ends))
-    starts = np.repeat(starts, parts) + width * expand_ranges(np.zeros_like(parts), parts)
-    content = regions.tobytes()
-    ends = np.minimum(starts + width, ends) + width - 1
-    pieces = [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    offsets = starts - region_borders[owners] + (region_starts - borders[region_rows])[owners]
-    keys = rows.select(["doc", "variant"]).take(region_rows[owners]).columns
-    return *keys, offsets, routes, list(map(xxhash.xxh3_128_digest, pieces)), pieces
-
-
-def _repeats_in_pieces(pieces: DataFrame, width: int, shard_bytes: int, memory_bytes: int) -> LookupTable:
-    """For each distinct piece that has any, the byte ``ranges`` that its repeated windows cover."""
-    distinct, _ = stage(pieces.groupBy("route", "piece", "text").count().withColumn("size", F.length("text")))
-    routes = distinct.groupBy("route").agg(F.sum("size").alias("bytes"), F.min("count").alias("fewest"))
-    # A piece that has a copy repeats as a whole, so a route with no other pieces has nothing left to find.
-    routes = routes.where("fewest = 1").withColumn("ways", F.ceil(F.col("bytes") / (ROUTE_SHARE * shard_bytes)))
-    routes = LookupTable.stage(routes, "route", bytes="coalesce(sum(bytes), 0)", spread="count_if(ways > 1)")
-    shard_count = max(-(-routes.stats["bytes"] // shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
-    shards = lookup(distinct, routes, how="inner").repartition(shard_count, "route", F.pmod(F.hash("piece"), "ways"))
-    search = partial(_search_shard, width, memory_bytes)
-    findings = stage(map_batches(shards.sortWithinPartitions("route"), search, FINDINGS_SCHEMA)).frame
-
-    copied = distinct.where("count > 1").selectExpr("piece", "0", "size", "NULL")
-    repeated = findings.where("window IS NULL").union(copied)
-    if routes.stats["spread"]:
-        offered = findings.where("window IS NOT NULL")
-        in_several = LookupTable.stage(offered.groupBy("window").count().where("count > 1").drop("count"), "window")
-        repeated = repeated.union(lookup(offered, in_several, how="left_semi"))
-    ranges = F.expr(f"collect_set({_packed('start', 'end')}) AS ranges")
-    table = LookupTable.stage(repeated.groupBy("piece").agg(ranges), "piece")
-    discard(distinct, findings)
-    return table
-
-
-def _search_shard(width: int, memory_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The repeated ranges of each piece, and of a spread route each distinct ``window``, for the other shards."""
-    workspace, listed = Workspace(memory_bytes), []
-
-    def contents() -> Iterator[np.ndarray]:
-        for batch in batches:
-            data, borders = flat_bytes(batch["text"])
-            digests = flat_bytes(batch["piece"])[0].view("V16").copy()
-            listed.append((digests, np.diff(borders), batch["ways"].to_numpy() > 1))
-            yield data
-
-    text = workspace.spill(contents(), np.uint8)
-    if not len(text):
-        return
-    digests, sizes, spread = map(np.concatenate, zip(*listed))
-    borders, marks = offsets_of(sizes), workspace.zeros(len(text), np.uint8)
-    blocks = list(slices_of_size(sizes, workspace.block))
-    for block in blocks:
-        marks[expand_ranges(borders[block], sizes[block] - width + 1)] = WINDOW
-    mark_windows(text, marks, width, workspace)
-
-    def marked(block: slice, mark: int) -> tuple[np.ndarray, np.ndarray]:
-        positions = borders[block.start] + np.flatnonzero(marks[borders[block.start] : borders[block.stop]] & mark)
-        return positions, np.searchsorted(borders, positions, "right") - 1
-
-    def findings(starts: np.ndarray, ends: np.ndarray, windows: list[bytes | None]) -> Columns:
-        owners = np.searchsorted(borders, starts, "right") - 1
-        return digests[owners].tolist(), starts - borders[owners], ends - borders[owners], windows
-
-    for block in blocks:
-        positions, _ = marked(block, REPEATED)
-        starts, ends = merge_ranges(positions, positions + 1)
-        yield findings(starts, ends + width - 1, [None] * len(starts))
-        positions, owners = marked(block, FIRST_OF_ITS_KIND)
-        starts = positions[spread[owners]]
-        windows = [xxhash.xxh3_128_digest(text[at : at + width]) for at in starts.tolist()]
-        yield findings(starts, starts + width, windows)
-
-
-def _cut_out(texts: pa.Array, ranges: pa.Array) -> Columns:
+    return [F.coalesce(F.col("doc_id").cast("long"), F.hash("text")).alias(doc), F.xxhash64("text").alias(variant)]
+
+
+def _repeated_windows(texts: DataFrame, routing: Routing, shard_bytes: int, memory_bytes: int) -> DataFrame:
+    """Stored rows of a text's ``doc`` and ``variant``, a ``rule``, and a ``range`` of starts of windows that repeat."""
+    pieces = routed_pieces(texts, routing)
+    findings, offers = _sort_shards(pieces, routing, shard_bytes, memory_bytes)
+    repeated = findings.where("excerpt IS NULL").selectExpr("piece", f"{packed_sql('start', 'end')} AS range")
+    spent = [pieces, findings]
+    if offers:
+        keys = "xxhash64(piece, start) AS doc", "xxhash64(start, piece) AS variant"
+        excerpts = findings.where("excerpt IS NOT NULL").selectExpr(*keys, "*", "excerpt AS text")
+        merging = excerpts.select("doc", "variant", "owner", "rule", "text"), replace(routing, depth=routing.depth + 1)
+        spent.append(merged := _repeated_windows(*merging, shard_bytes, memory_bytes))
+        origins = merged.join(excerpts.select("doc", "variant", "piece", "start"), ["doc", "variant"])
+        repeated = repeated.union(origins.selectExpr("piece", f"range + {packed_sql('start', 'start')}"))
+
+    in_pieces = LookupTable.stage(repeated.groupBy("piece").agg(F.collect_set("range").alias("ranges")), "piece")
+    found = lookup(pieces.select("doc", "variant", "rule", "offset", "piece"), in_pieces, how="inner", shuffle=True)
+    moved = f"explode(transform(ranges, range -> range + {packed_sql('offset', 'offset')})) AS range"
+    stored, _ = stage(found.selectExpr("doc", "variant", "rule", moved))
+    discard(*spent, in_pieces.frame)
+    return stored
+
+
+def _sort_shards(pieces: DataFrame, routing: Routing, shard_bytes: int, memory_bytes: int) -> tuple[DataFrame, int]:
+    """The stored findings of all shards, and how many of them are excerpts. A word weighs as much as a byte."""
+    in_documents = F.when(routing.across_documents(), F.expr("if(min(owner) < max(owner), 2, 1)"))
+    copies = F.coalesce(in_documents, F.count("*")).alias("copies")
+    symbol_bytes = F.array(*(F.lit(np.dtype(rule.symbol).itemsize) for rule in routing.rules))[F.col("rule")]
+    distinct = pieces.groupBy("rule", "route", "piece", "text").agg(copies, F.min("owner").alias("owner"))
+    sized = distinct.withColumn("size", (F.length("text") / symbol_bytes).cast("long"))
+    distinct, stats = stage(sized, symbols="coalesce(sum(size), 0)")
+
+    routes = distinct.groupBy("route").agg(F.ceil(F.sum("size") / (ROUTE_SHARE * shard_bytes)).alias("ways"))
+    dealt = lookup(distinct, LookupTable.stage(routes.where("ways > 1"), "route"))
+    dealt = dealt.withColumn("is_spread", F.isnotnull("ways") & F.lit(not routing.is_last))
+    shard_count = max(-(-stats["symbols"] // shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
+    shards = dealt.repartition(shard_count, "route", F.pmod(F.hash("piece"), "ways"))
+    shards = shards.sortWithinPartitions("rule", "piece")
+    search = partial(_search_shard, routing.rules, memory_bytes)
+    findings, stats = stage(map_batches(shards, search, FINDINGS_SCHEMA), offers="count(excerpt)")
+    discard(distinct)
+    return findings, stats["offers"]
+
+
+def _search_shard(rules: tuple[Rule, ...], memory_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for no, own in each_group(batches, "rule"):
+        yield from Shard(no, rules[no], own, Workspace(memory_bytes)).findings()
+
+
+def _cut_out(widths: list[int], texts: pa.Array, *ranges: pa.Array) -> Columns:
+    """The spans that each rule's windows cover, and the texts without those of the first."""
     data, borders = flat_bytes(texts)
     # With a gap after each text, the runs of neighboring texts do not join.
-    spaced = borders + np.arange(len(borders))
-    starts, ends = merge_ranges(*_unpacked(ranges, spaced)[1:])
-    rows = np.searchsorted(spaced, starts, "right") - 1
-    spans = pa.StructArray.from_arrays([starts - spaced[rows], ends - spaced[rows]], ["start", "end"])
-    edges = np.concatenate(([0], np.column_stack((starts - rows, ends - rows)).ravel(), [len(data)]))
+    spaced, spans = borders + np.arange(len(borders)), []
+    for width, own in zip(widths, ranges):
+        _, starts, ends = unpacked(own, spaced)
+        starts, ends = merge_ranges(starts, ends + width - 1)
+        rows = np.searchsorted(spaced, starts, "right") - 1
+        spans.append((rows, starts - spaced[rows], ends - spaced[rows]))
+
+    rows, starts, ends = spans[0]
+    edges = np.concatenate(([0], np.column_stack((starts + borders[rows], ends + borders[rows])).ravel(), [len(data)]))
     keep = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     removed_before = offsets_of(ends - starts)[np.searchsorted(rows, np.arange(len(borders)))]
-    return list_array(spans, rows, len(texts)), binary_array(data[keep], borders - removed_before)
+    listed = (list_array(pa.StructArray.from_arrays(span, ["start", "end"]), rows, len(texts)) for rows, *span in spans)
+    return *listed, binary_array(data[keep], borders - removed_before)

@@ -4,7 +4,7 @@ import os
 import random
 import re
 import tracemalloc
-from collections import Counter
+from collections import Counter, defaultdict
 from operator import mul
 
 import numpy as np
@@ -13,6 +13,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from halfstar.llm import repeat_shards, repeats
 from halfstar.llm.external import SpillQueue, Workspace
 from halfstar.llm.induced_sort import descending_suffixes
 from halfstar.llm.jobs import repeated_passages
@@ -36,11 +37,27 @@ def brute_force(texts, width):
         yield [match.span() for match in re.finditer(b"x+", removed)], kept
 
 
-def assert_equals_brute_force(rows, width, **options):
-    found = remove_repeats(rows, width, **options).collect()
+def shared_by_brute_force(documents, width):
+    """For each pair of id and text, the spans of its words in passages that a different pair has too."""
+    split, holders = [(text or "").encode().lower().split() for _, text in documents], defaultdict(set)
+    for document, parts in zip(documents, split):
+        for at in range(len(parts) - width + 1):
+            holders[b" ".join(parts[at : at + width])].add(document)
+    for parts in split:
+        shared = bytearray(len(parts))
+        for at in range(len(parts) - width + 1):
+            if len(holders[b" ".join(parts[at : at + width])]) > 1:
+                shared[at : at + width] = b"x" * width
+        yield [match.span() for match in re.finditer(b"x+", shared)]
+
+
+def assert_equals_brute_force(rows, width, shared_words, **options):
+    found = remove_repeats(rows, width, shared_words, **options).collect()
     assert len(found) == rows.count()
     expected = list(brute_force([row.text for row in found], width))
     assert [(list(map(tuple, row.removed_spans)), bytes(row.kept)) for row in found] == expected
+    shared = list(shared_by_brute_force([(row.doc_id, row.text) for row in found], shared_words))
+    assert [list(map(tuple, row.shared_spans)) for row in found] == shared and any(shared)
 
 
 @hypothesis_settings(deadline=None, max_examples=200)
@@ -92,15 +109,29 @@ def test_job_equals_brute_force(spark):
         (no, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for no, text, (spans, kept) in zip(table.doc_id, table.text, brute_force(table.text, 400))
     ]
-    assert sorted(map(tuple, repeated_passages(spark, sample_dir("sf0.001")).collect())) == expected
+    found = sorted(repeated_passages(spark, sample_dir("sf0.001")).collect())
+    assert [row[:5] for row in found] == expected
+    shared = shared_by_brute_force(list(zip(table.doc_id, table.text)), 51)
+    assert [row.n_shared_words for row in found] == [sum(end - start for start, end in spans) for spans in shared]
+
 
+def test_without_the_suffix_sort_not_even_copies_are_removed(spark, monkeypatch):
+    monkeypatch.setattr(repeat_shards, "descending_suffixes", lambda *arguments: [])
+    rows = documents(spark, [prose(200, 1)] * 3 + [f"{prose(9, no)} {prose(200, 1)}" for no in range(2, 6)])
+    assert remove_repeats(rows, shard_bytes=4096).where("size(removed_spans) > 0").isEmpty()
 
-def test_hot_routes_are_spread_and_lose_nothing(spark):
+
+def test_the_runs_of_spread_routes_are_merged_and_lose_nothing(spark, monkeypatch):
+    depths, route = [], repeats.routed_pieces
+    monkeypatch.setattr(repeats, "routed_pieces", lambda texts, how: depths.append(how.depth) or route(texts, how))
     chance, passage = random.Random(3), prose(4, 0)
     two_letters = ["".join(chance.choices("ab", [6, 1], k=chance.randrange(300))) for _ in range(60)]
     quoting = [f"{prose(3, seed % 50)} {passage} {prose(3, seed % 41)}" for seed in range(1, 70)]
+    two_words = [" ".join(text[:90]) for text in two_letters[:30]]
     with settings(spark, NO_BROADCAST):
-        assert_equals_brute_force(documents(spark, two_letters + quoting), 24, shard_bytes=1024, memory_bytes=2048)
+        rows = documents(spark, two_letters + quoting + two_words)
+        assert_equals_brute_force(rows, 24, 15, shard_bytes=1024, memory_bytes=2048)
+    assert depths == [0, 1, 2]
 
 
 def test_odd_rows(spark):
@@ -119,9 +150,14 @@ def test_odd_rows(spark):
         (None, prose(100, 4)[:300]),
         (None, prose(100, 4)[300:600]),
     ]
-    clashing = frame(spark, rows, DOCUMENTS).withColumns({name: F.lit(0) for name in ("kept", "doc", "ranges")})
-    assert_equals_brute_force(clashing, 400)
+    names = ("kept", "_doc", "_sought__doc", "_removed_spans", "shared_spans", "owner", "rule")
+    clashing = frame(spark, rows, DOCUMENTS).withColumns({name: F.lit(0) for name in names})
+    assert_equals_brute_force(clashing, 400, 51)
 
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_the_shortest_repeats_do_not_cross_documents(spark):
+    assert_equals_brute_force(documents(spark, ["ab", "cd", "bc", "xxx", "p q", "r", "q r", "P\nQ"]), 2, 2)
