@@ -36,8 +36,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the driver's own process, and so share its temporary folder."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession, pieces: float = math.inf) -> int:
