@@ -4,13 +4,14 @@ import warnings
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import double_sql
-from halfstar.operators.lookup import LookupTable, lookup
+from halfstar.functions.metrics import row_count
+from halfstar.operators.block_matrix import BlockMatrix, Update, Vectors
 from halfstar.operators.matrix import stack_sides, with_both_ids
-from halfstar.sources.scratch import stage
+from halfstar.session import concurrently
+from halfstar.sources.scratch import discard, measure
 
 # A relative gain this small is rounding noise.
 STANDSTILL = 1e-9
@@ -33,63 +34,74 @@ def cocluster(residuals: DataFrame, clusters: int = 8, tolerance: float = 0.03,
     It ends when the blocks explain the ``target`` share of the squares and a sweep has raised that part by less
     than ``tolerance`` of itself. Below the target it goes on until nothing improves, and then warns.
     """
-    rows, stats = stage(
-        with_both_ids(residuals).select("user_id", "movie_id", "residual"),
-        squares="coalesce(sum(residual * residual), 0D)",
+    rows = with_both_ids(residuals)
+    cells = rows.groupBy("user_id", "movie_id").agg(row_count(), F.sum("residual").alias("total"))
+    stats, matrix = concurrently(
+        residuals.sparkSession,
+        [lambda: measure(rows, squares="coalesce(sum(residual * residual), 0D)"), lambda: BlockMatrix.store(cells)],
     )
     # To start with, each cluster likes or dislikes a few traits, and movies are dealt out at random.
     traits = 2 * (np.arange(clusters)[:, None] >> np.arange(max(clusters - 1, 1).bit_length()) & 1) - 1
     means = traits @ traits.T / traits.shape[1] * np.sqrt(stats["squares"] / max(stats["rows"], 1)) / 2
-    by_movie = rows.withColumn("other", F.expr(f"pmod(xxhash64(movie_id), {clusters})"))
+    movies = F.expr(f"array(double(pmod(xxhash64(movie_id), {clusters})))")
 
-    explained, searching = 0.0, True
+    explained, searching, spent = 0.0, True, []
     while searching:
         previous = explained
-        users, means, _ = _reassign(by_movie, "user_id", means.T)
-        movies, means, explained = _reassign(lookup(rows, users.select("cluster_no AS other")), "movie_id", means.T)
-        by_movie = lookup(rows, movies.select("cluster_no AS other"))
-        meets_target = explained >= target * stats["squares"]
+        users, means, _ = _reassign(matrix, "user_id", movies, means.T)
+        discard(*spent)
+        movies, means, explained = _reassign(matrix, "movie_id", users, means.T)
+        meets_target, spent = explained >= target * stats["squares"], [users.stored, movies.stored]
         searching = explained - previous > (tolerance if meets_target else STANDSTILL) * explained
+    matrix.discard()
 
     share = explained / stats["squares"] if stats["squares"] else 0.0
     if not meets_target:
         warnings.warn(f"The blocks explain only {share:.1%} of the squares, not {target:.0%}", RuntimeWarning, 2)
 
-    members = {table.keys[0]: table.select("n", "cluster_no").frame for table in (users, movies)}
-    blocks = _block_totals(movies).selectExpr(
+    members = {side.key: _members(side, clusters).select(side.key, "n", "cluster_no") for side in (users, movies)}
+    blocks = _block_totals(movies, clusters).selectExpr(
         "other AS user_cluster", "cluster_no AS movie_cluster", "n", "total / n AS mean_residual"
     )
     return Coclustering(stack_sides(members), blocks, share, meets_target)
 
 
-def _reassign(rows: DataFrame, key: str, means: np.ndarray) -> tuple[LookupTable, np.ndarray, float]:
-    """Move each key to the best row of ``means``; also give the new means and the squares they explain."""
-    others = range(len(means))
-    sums = rows.groupBy(key).agg(
-        *(F.expr(f"sum(if(other = {no}, 1L, 0L)) AS n{no}") for no in others),
-        *(F.expr(f"sum(if(other = {no}, residual, 0D)) AS total{no}") for no in others),
-    )
-    chosen = sums.selectExpr("*", f"array({', '.join(map(_cost_sql, means))}) AS costs").selectExpr(
-        key,
-        f"{' + '.join(f'n{no}' for no in others)} AS n",
-        "int(array_position(costs, array_min(costs)) - 1) AS cluster_no",
-        f"array({', '.join(f'n{no}' for no in others)}) AS counts",
-        f"array({', '.join(f'total{no}' for no in others)}) AS totals",
-    )
-    table = LookupTable.materialize(chosen, key)
-    means, explained = np.zeros_like(means), 0.0
-    for block in _block_totals(table).collect():
-        means[block.cluster_no, block.other] = block.total / block.n
+def _reassign(
+    matrix: BlockMatrix, key: str, others: Vectors | Column, means: np.ndarray
+) -> tuple[Vectors, np.ndarray, float]:
+    """Move each key to the best row of ``means``; also give the new means and the squares they explain.
+
+    A key's vector is its cluster, followed by the number and then the sum of its rows in each of the other side's.
+    """
+    clusters = len(means)
+
+    def terms(theirs: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        belongs = np.arange(clusters)[:, None] == theirs[:, 0]
+        return np.concatenate((belongs * counts, belongs * totals)).T
+
+    def choose(sums: np.ndarray) -> np.ndarray:
+        changes_of_squares = sums @ np.hstack((means**2, -2 * means)).T
+        return np.column_stack((changes_of_squares.argmin(axis=1), sums))
+
+    side = matrix.sweep(key, others, Update(terms, 2 * clusters, choose, sent=1))
+    new_means, explained = np.zeros_like(means), 0.0
+    for block in _block_totals(side, clusters).collect():
+        new_means[block.cluster_no, block.other] = block.total / block.n
         explained += block.total**2 / block.n
-    return table, means, explained
+    return side, new_means, explained
 
 
-def _cost_sql(means: np.ndarray) -> str:
-    """By how much a key's squared residuals change if these block means are taken off them."""
-    terms = (f"n{no} * {double_sql(mean**2)} + total{no} * {double_sql(-2 * mean)}" for no, mean in enumerate(means))
-    return " + ".join(terms)
+def _members(side: Vectors, clusters: int) -> DataFrame:
+    return side.table().selectExpr(
+        side.key,
+        "int(vector[0]) AS cluster_no",
+        f"bigint({' + '.join(f'vector[{1 + no}]' for no in range(clusters))}) AS n",
+        f"CAST(slice(vector, 2, {clusters}) AS ARRAY<BIGINT>) AS counts",
+        f"slice(vector, {2 + clusters}, {clusters}) AS totals",
+    )
 
 
-def _block_totals(members: LookupTable) -> DataFrame:
-    cells = members.frame.selectExpr("cluster_no", "totals", "posexplode(counts) AS (other, n)").where("n > 0")
-    return cells.groupBy("cluster_no", "other").agg(F.expr("sum(n) AS n"), F.expr("sum(totals[other]) AS total"))
+def _block_totals(side: Vectors, clusters: int) -> DataFrame:
+    cells = _members(side, clusters).selectExpr("cluster_no", "totals", "posexplode(counts) AS (other, n)")
+    by_block = cells.where("n > 0").groupBy("cluster_no", "other")
+    return by_block.agg(F.expr("sum(n) AS n"), F.expr("sum(totals[other]) AS total"))

@@ -13,6 +13,7 @@ from halfstar.session import is_local
 from halfstar.sources.store import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 _OWN_FOLDER = f"scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
@@ -79,6 +80,23 @@ def stage(frame: DataFrame, **metrics: str) -> Materialized:
     return Materialized(stored, observation.get)
 
 
+def stage_in_buckets(frame: DataFrame, key: str, buckets: int, *order: str) -> DataFrame:
+    """Like :func:`stage`, but dealt out by ``key`` for good, so that grouping or joining by it shuffles nothing.
+
+    Spark knows buckets only of tables. This one is named just long enough to be opened.
+    """
+    spark, name = frame.sparkSession, f"halfstar_{uuid.uuid4().hex}"
+    folder, buckets = new_folder(spark, "buckets"), min(buckets, int(spark.conf.get(MAX_BUCKETS_SETTING)))
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *order)
+    writer.saveAsTable(name, "parquet", path=folder)
+    try:
+        stored = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _staged[stored] = folder
+    return stored
+
+
 def discard(*frames: DataFrame) -> None:
     """Remove the files behind frames that :func:`stage` returned and that nothing will read again."""
     for frame in frames:
