@@ -37,6 +37,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def from_lists(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as the rows of a matrix."""
+    values = pc.list_flatten(arrays).to_numpy()
+    return values.reshape(len(arrays), len(values) // max(len(arrays), 1))
+
+
 def best_per_group(groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, count: int) -> np.ndarray:
     """The positions of the ``count`` highest scores of each group; equal scores go by ascending ``ties``."""
     order = np.arange(len(scores))

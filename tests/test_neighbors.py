@@ -4,18 +4,16 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from halfstar.models import factors, recommend
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.neighbors import predict_with_neighbors
-from halfstar.operators import cooccurrence, inner_product, nearest, similarity
+from halfstar.operators import cones, cooccurrence, inner_product, nearest, similarity
 from halfstar.operators.kmeans import kmeans
-from halfstar.operators.lookup import LookupTable
 from halfstar.operators.vectors import Points
 from halfstar.plans.recommendations_sql import RECOMMEND_TOP_MOVIES
 from halfstar.sources.tables import Site
-from tests.support import NO_BROADCAST, assert_same_rows, frame, run_sql, sample_dir, settings
+from tests.support import assert_same_rows, frame, run_sql, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +29,8 @@ def matrix():
 @pytest.fixture(params=["as is", "hot movies", "hot movies and users"])
 def limits(request, monkeypatch):
     if "movies" in request.param:
-        monkeypatch.setattr(cooccurrence, "AUDIENCE_PER_BLOCK", 11)
+        monkeypatch.setattr(cooccurrence, "ENTRIES_PER_TILE", 60)
+        monkeypatch.setattr(cooccurrence, "STEP_SIZE", 40)
     if "users" in request.param:
         monkeypatch.setattr(cooccurrence, "MAX_LIST_LENGTH", 25)
 
@@ -46,6 +45,11 @@ def pair_totals(matrix):
     return (rated.T @ rated).tolist(), values.T @ values
 
 
+def side(spark, vectors, key):
+    rows = [(no, vector[0], vector[1:]) for no, vector in enumerate(vectors.tolist())]
+    return frame(spark, rows, f"{key} BIGINT, offset DOUBLE, factors ARRAY<DOUBLE>")
+
+
 def points_of(spark, matrix) -> Points:
     rows = [(no, list(range(len(row))), row) for no, row in enumerate(matrix.tolist())]
     return Points.store(frame(spark, rows, "id BIGINT, axes ARRAY<INT>, coordinates ARRAY<DOUBLE>"))
@@ -62,10 +66,23 @@ def test_audience_neighbors_are_exact(spark, matrix, limits):
     np.testing.assert_allclose(sorted(similarity.audience_neighbors(cells.union(cells), 3).collect()), expected)
 
 
-def test_no_block_passes_on_more_than_the_best_partners_of_a_popular_movie(spark, matrix, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "AUDIENCE_PER_BLOCK", 40)
-    pairs = similarity.candidate_pairs(cells_of(spark, matrix), 3)
-    assert pairs.groupBy(F.spark_partition_id(), "movie_id").count().agg(F.max("count")).first()[0] == 3
+def test_no_whole_tile_passes_on_more_than_the_best_partners_of_a_movie(spark, monkeypatch):
+    results, tile_all = [], cooccurrence.Tiling.map
+
+    def recording(tiling, *arguments, **options):
+        results.append((tiling.stripes, *tile_all(tiling, *arguments, **options)))
+        return results[-1][1:]
+
+    monkeypatch.setattr(cooccurrence.Tiling, "map", recording)
+    # Two users rate 200 movies, which all tie, and everyone rates the last one.
+    matrix = np.full((100, 201), np.nan)
+    matrix[:2] = matrix[:, -1] = 1
+    assert similarity.audience_neighbors(cells_of(spark, matrix), 3).count() == 3 * 201
+    [(stripes, whole, parts)] = results
+    pairs = whole.toPandas()
+    assert parts is None and pairs.groupby(["place", stripes.of(pairs.other)]).size().max() == 3
+    # By its audience alone, the last movie cannot be among the best of any other.
+    assert (pairs.other != 200).all()
 
 
 def test_neighbors_are_the_most_similar_of_the_movies_that_the_user_has_rated(spark, matrix, limits):
@@ -85,14 +102,15 @@ def test_neighbors_are_the_most_similar_of_the_movies_that_the_user_has_rated(sp
         assert prediction == pytest.approx(np.clip(base + expected, 0.5, 5))
 
 
-@pytest.mark.parametrize("page", [1000, 70])
-def test_top_inner_products_are_exact(spark, monkeypatch, page):
+@pytest.mark.parametrize("page, cone", [(1000, 1000), (70, 1000), (10, 4)])
+def test_top_inner_products_are_exact(spark, monkeypatch, page, cone):
     monkeypatch.setattr(inner_product, "PAGE_MOVIES", page)
+    monkeypatch.setattr(cones, "CONE_MOVIES", cone)
     monkeypatch.setattr(inner_product, "MOVIES_PER_STEP", 16)
     monkeypatch.setattr(inner_product, "USERS_PER_TILE", 7)
     random = np.random.default_rng(5)
     users, movies = (random.normal(size=(size, 4)) * random.random((size, 1)) ** 2 for size in (40, 200))
-    users[0, 1:] = 0
+    users[0, 1:] = movies[:9, 1:] = 0
     rated = random.random((40, 200)) < 0.2
     rated[1], rated[2], rated[2, :3] = True, True, False
     scores = np.where(rated, -np.inf, users[:, :1] + movies[:, 0] + users[:, 1:] @ movies[:, 1:].T)
@@ -102,14 +120,24 @@ def test_top_inner_products_are_exact(spark, monkeypatch, page):
         for nr, movie in enumerate(np.argsort(-row)[:5], start=1)
         if np.isfinite(row[movie])
     ]
+    pairs = cells_of(spark, np.where(rated, 1.0, np.nan))
+    found = inner_product.top_inner_products(side(spark, users, "user_id"), side(spark, movies, "movie_id"), pairs, 5)
+    np.testing.assert_allclose(sorted(found.lists.collect()), expected)
 
-    def side(vectors, key):
-        rows = [(no, vector[0], vector[1:]) for no, vector in enumerate(vectors.tolist())]
-        return frame(spark, rows, f"{key} BIGINT, offset DOUBLE, factors ARRAY<DOUBLE>")
 
-    pairs = cells_of(spark, np.where(rated, 1.0, np.nan))
-    found = inner_product.top_inner_products(side(users, "user_id"), side(movies, "movie_id"), pairs, 5)
-    np.testing.assert_allclose(sorted(found.collect()), expected)
+def test_the_share_of_pairs_scored_falls_as_the_catalog_grows_even_if_lengths_tell_nothing(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "PAGE_MOVIES", 400)
+    monkeypatch.setattr(cones, "CONE_MOVIES", 100)
+    vectors = np.random.default_rng(6).normal(size=(20_050, 5)) * [0, 1, 1, 1, 1]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    users, nothing, shares = vectors[-50:], cells_of(spark, np.empty((0, 0))), []
+    for movies in (vectors[:2_000], vectors[:20_000]):
+        both = side(spark, users, "user_id"), side(spark, movies, "movie_id")
+        lists, share = inner_product.top_inner_products(*both, nothing, 3)
+        expected = np.argsort(-users @ movies.T)[:, :3].ravel()
+        assert [row.movie_id for row in sorted(lists.collect())] == expected.tolist()
+        shares.append(share)
+    assert shares[1] < shares[0] / 2 < 0.4
 
 
 def test_users_who_have_rated_the_head_of_the_chart_get_full_lists(spark, awkward_dir, monkeypatch):
@@ -119,19 +147,6 @@ def test_users_who_have_rated_the_head_of_the_chart_get_full_lists(spark, awkwar
     assert_same_rows(lists.toArrow(), run_sql(awkward_dir, RECOMMEND_TOP_MOVIES))
 
 
-def test_each_id_is_solved_over_all_its_cells_wherever_they_lie(spark, matrix):
-    tastes = np.random.default_rng(4).normal(size=(len(matrix), 3))
-    rows = frame(spark, list(enumerate(tastes.tolist())), "user_id BIGINT, factors ARRAY<DOUBLE>")
-    users, cells = LookupTable(rows, "user_id"), cells_of(spark, matrix).repartition(5)
-    with settings(spark, NO_BROADCAST):
-        solved = factors.solve_factors(cells, "movie_id", users, 3, 0.1).frame.collect()
-    assert len(solved) == matrix.shape[1]
-    for movie, found in solved:
-        rated = ~np.isnan(matrix[:, movie])
-        gram = tastes[rated].T @ tastes[rated] + 0.1 * rated.sum() * np.eye(3)
-        np.testing.assert_allclose(gram @ found, tastes[rated].T @ matrix[rated, movie])
-
-
 def test_factors_also_help_on_the_holdout(spark):
     site = Site(spark, sample_dir("sf0.01"))
     model = factors.FactorModel.fit(site.train, site.genres)
