@@ -13,7 +13,9 @@ from halfstar.models.family import PENALTY, ModelFamily, Recipe
 from halfstar.operators.lookup import lookup
 from halfstar.operators.profile import DIMENSIONS, stack_dimensions
 from halfstar.operators.rows import number_rows, top_rows
-from halfstar.sources.scratch import materialize
+from halfstar.operators.running import with_past_totals
+from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources.store import write_table
 from halfstar.sources.tables import RATING_COLUMNS, Site
 
 SINGLE_EFFECTS = {name: Recipe.of([key]) for name, key in DIMENSIONS.items()}
@@ -81,3 +83,21 @@ def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the three effects against one another until they settle, instead of stopping after one pass."""
     site = Site(spark, data_dir)
     return backfit(site.train, site.genres).effect_rows().select("dimension", "key_value", "n", "effect")
+
+
+def point_in_time_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each dated rating the mean, counts and shrunk effects of the ratings before its second.
+
+    Stores them as ``point_in_time_effects``, for analyses that must not see the future. Each effect is measured from
+    that past mean by itself, and is 0 where a movie, user or genres string has no past.
+    """
+    site = Site(spark, data_dir)
+    dated = lookup(site.train.where("rated_at IS NOT NULL"), site.genres)
+    # The genres go first, so that their strings take no part in the later shuffles.
+    groups = {"genres": ["genres"], "movie": ["movie_id"], "user": ["user_id"], "all": []}
+    columns = ["try_divide(all_total, all_n) AS past_mean"]
+    for name in DIMENSIONS:
+        surplus = f"{name}_total - {name}_n * coalesce(past_mean, 0D)"
+        columns += [f"{name}_n", f"({surplus}) / ({name}_n + {double_sql(PENALTY)}) AS {name}_effect"]
+    rows = with_past_totals(dated, "rated_at", "rating", groups).selectExpr(*RATING_COLUMNS, *columns)
+    return write_table(rows, f"{output_folder(spark, output_dir)}/point_in_time_effects")

@@ -38,3 +38,18 @@ SELECT movie_id, title, n, surplus / scale / n AS plain_effect, surplus / scale
     row_number() OVER (ORDER BY surplus / (1000 * n + 4755) DESC, movie_id NULLS LAST) AS shrunk_rank
 FROM centered LEFT JOIN movies USING (movie_id)
 """
+
+_EARLIER = "ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP"
+_PAST_EFFECTS = ", ".join(
+    f"""count(*) OVER same_{name} AS {name}_n,
+    coalesce((sum(rating) OVER same_{name} - {name}_n * past_mean) / ({name}_n + 4.755), 0) AS {name}_effect"""
+    for name in ("movie", "user", "genres")
+)
+
+POINT_IN_TIME_EFFECTS = f"""
+WITH {SETS}
+SELECT user_id, movie_id, rating, rated_at, avg(rating) OVER ({_EARLIER}) AS past_mean, {_PAST_EFFECTS}
+FROM train WHERE rated_at IS NOT NULL
+WINDOW same_movie AS (PARTITION BY movie_id {_EARLIER}), same_user AS (PARTITION BY user_id {_EARLIER}),
+    same_genres AS (PARTITION BY genres {_EARLIER})
+"""
