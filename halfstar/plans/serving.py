@@ -1,5 +1,6 @@
 """Training, replacing and applying stored models. The one that is served lives at ``<output_dir>/model``."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from halfstar.functions.literals import small_table
 from halfstar.functions.metrics import rmse, row_count
 from halfstar.functions.stars import half_stars
 from halfstar.models.additive import AdditiveModel
+from halfstar.models.intervals import IntervalModel, interval_quality
 from halfstar.models.tuning import fit_tuned
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.merge import counted_events
@@ -18,6 +20,8 @@ from halfstar.sources.scratch import measure, output_folder, stage
 from halfstar.sources.store import Version, current_version, require_version, version_at, write_table
 from halfstar.sources.tables import RATING_COLUMNS, Site
 
+logger = logging.getLogger(__name__)
+
 # A challenger is served only if, over the feed's last hours, its error is lower by more than the margin.
 TRIAL_HOURS = 168
 PROMOTION_MARGIN = 1e-9
@@ -49,6 +53,20 @@ def predict_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(answers, f"{folder}/predictions")
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put a range around each holdout prediction of the final model that holds the rating nine times in ten.
+
+    Ranges are wider for erratic and little known users and movies, and are calibrated on the test set. Stores them as
+    ``prediction_intervals``, and their share of holdout ratings, width and loss as ``interval_quality``.
+    """
+    site, folder = Site(spark, data_dir), output_folder(spark, output_dir)
+    model = IntervalModel.fit(AdditiveModel.fit(site.train, site.genres), site.train, site.test, site.genres)
+    ranges = write_table(model.predict(site.holdout, site.genres), f"{folder}/prediction_intervals")
+    quality = write_table(interval_quality(ranges), f"{folder}/interval_quality").first()
+    logger.info("Share of holdout ratings within their bounds: %s", quality.share_within)
+    return ranges
+
+
 def median_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the median rating as ``median_model``, and answer every score request from the stored copy.
 

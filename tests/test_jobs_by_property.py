@@ -16,6 +16,7 @@ from halfstar.plans import (
     refinements,
     scores,
     segments,
+    serving,
     splits,
 )
 from halfstar.plans.profiles_sql import GROUP_RATING_STATS
@@ -286,3 +287,29 @@ def test_whole_star_probabilities_exist_for_every_odd_row_and_ignore_its_rating(
     assert rows.is_whole.tolist() == [rating % 1 == 0 for rating in rows.rating]
     assert rows.whole_probability.between(0, 1, inclusive="neither").all()
     assert (rows.groupby(["user_id", "movie_id", "rated_at"], dropna=False).whole_probability.nunique() == 1).all()
+
+
+def test_intervals_hold_nine_ratings_in_ten_around_the_final_prediction(spark, site, tmp_path):
+    result = serving.prediction_intervals(spark, site, str(tmp_path)).toArrow()
+    columns = [*RATING_COLUMNS, "prediction"]
+    expected = run_sql(site, f"WITH {FINAL_MODEL} SELECT {', '.join(columns)} FROM {scored('final', 'holdout')}")
+    assert_same_rows(result.select(columns), expected)
+    rows, test = result.to_pandas(types_mapper={result["user_id"].type: pd.Int64Dtype()}.get), keyed(site, "test")
+    assert rows.eval("0.5 <= lower_bound <= prediction <= upper_bound <= 5").all()
+    by_pair = rows.groupby(["user_id", "movie_id"], dropna=False)
+    assert (by_pair[["lower_bound", "upper_bound"]].nunique() == 1).all(axis=None)
+    within = rows.rating.between(rows.lower_bound, rows.upper_bound).mean()
+    assert within >= 0.89 - 2 / math.sqrt(min(len(rows), len(test)))
+    assert read_table(spark, f"{tmp_path}/interval_quality").first().share_within == pytest.approx(within)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_intervals_beat_those_of_one_width(spark, scale):
+    rows, test = serving.prediction_intervals(spark, sample_dir(scale)).toPandas(), keyed(sample_dir(scale), "test")
+    half_width = np.quantile(abs(test.prediction - test.rating), 0.9, method="inverted_cdf")
+
+    def loss(lower, upper) -> float:
+        return np.mean(upper - lower + 20 * np.maximum(np.maximum(lower - rows.rating, rows.rating - upper), 0))
+
+    plain = loss(*(np.clip(rows.prediction + shift, 0.5, 5) for shift in (-half_width, half_width)))
+    assert loss(rows.lower_bound, rows.upper_bound) <= 0.98 * plain

@@ -87,6 +87,8 @@ def test_size_estimates_do_not_compound_in_loops(spark):
         ("cocluster_model", 0),
         ("approx_similar_users", 0),
         ("neighbor_model", 0),
+        ("point_in_time_effects", 0),
+        ("prediction_intervals", 0),
         ("stream_load_ratings", 0),
         ("stream_movie_effects", 0),
         ("stream_latest_ratings", 0),
