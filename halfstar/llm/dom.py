@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
 
 # Element names by their role in the HTML standard.
@@ -28,6 +29,9 @@ ENDED_BY = {
 # Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# The most characters and elements of a heading or a notice.
+SHORT_CHARACTERS, SHORT_ELEMENTS = 200, 20
+
 
 class Element:
     """An element with its content: texts and elements in page order. One that is never shown has no number."""
@@ -39,6 +43,64 @@ class Element:
         self.block: str = tag if tag in BLOCKS else parent.block
         self.content: list[Element | str] = []
 
+    def children(self) -> Iterator["Element"]:
+        """The elements directly in this one."""
+        return (part for part in self.content if isinstance(part, Element))
+
+    def path(self) -> Iterator["Element"]:
+        """This element and those around it, up to the body."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class Tree:
+    """The ``elements`` of a page and their counts, in lists by element number. A subtree is a range of numbers."""
+
+    def __init__(self, html: str):
+        self.elements = parse_html(html)
+        self._parents = [element.parent.number for element in self.elements[1:]]
+        self.ends = [no + size for no, size in enumerate(self.subtree_sums([1] * len(self.elements)))]
+        self.in_link = self.inherited(element.tag == "a" and "href" in element.attributes for element in self.elements)
+        self.own_characters = [
+            sum(len(part.strip()) for part in element.content if isinstance(part, str)) for element in self.elements
+        ]
+        self.characters = self.subtree_sums(self.own_characters)
+        self.link_characters = self.subtree_sums(count * link for count, link in zip(self.own_characters, self.in_link))
+
+    def within(self, element: Element) -> list[Element]:
+        """An element and all that are in it."""
+        return self.elements[element.number : self.ends[element.number]]
+
+    def holds(self, element: Element, other: Element) -> bool:
+        """Whether the other is the element or lies in it."""
+        return element.number <= other.number < self.ends[element.number]
+
+    def short_text(self, element: Element) -> str:
+        """The text of an element with its white space collapsed, or nothing if it is long."""
+
+        def joined(part: Element | str) -> str:
+            return part if isinstance(part, str) else "".join(map(joined, part.content))
+
+        no = element.number
+        is_short = self.characters[no] <= SHORT_CHARACTERS and self.ends[no] - no <= SHORT_ELEMENTS
+        return " ".join(joined(element).split()) if is_short else ""
+
+    def subtree_sums(self, values: Iterable[int]) -> list[int]:
+        """For each element, its own value plus those of all that are in it."""
+        sums = list(values)
+        for no in range(len(sums) - 1, 0, -1):
+            sums[self._parents[no - 1]] += sums[no]
+        return sums
+
+    def inherited(self, values: Iterable[float], combine: Callable = max) -> list:
+        """For each element, its own value combined with those of all that are around it."""
+        combined = list(values)
+        for no, parent in enumerate(self._parents, 1):
+            combined[no] = combine(combined[no], combined[parent])
+        return combined
+
 
 def parse_html(html: str) -> list[Element]:
     """The body and all elements in it, parents before their children, without anything that is never shown."""

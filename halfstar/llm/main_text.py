@@ -1,114 +1,144 @@
-"""The main text of web pages, found by composite text density (Sun, Song and Liao, SIGIR 2011).
+"""The main text of web pages, found by composite text density (:mod:`halfstar.llm.text_density`).
 
-An element's density is its characters per tag, weighted by how few of them are links. The article
-lies where the densities of an element's children have the largest sum, and the lowest density on
-the path from there to the body is the threshold that any other part has to reach. Text in elements
-that call themselves menus, adverts or the like counts as link text and is never returned.
+1. The search is confined to an ``<article>`` that holds the headline, if there is one, however much follows it.
+2. In a first pass, all text under a doubtful label (:mod:`halfstar.llm.page_labels`) counts as link text.
+3. A second pass does without the names. If they have hidden the densest prose, and that stands where an article
+   would, they are overruled. So a name costs an element density, and decides nothing by itself.
+4. The subtree with the largest density sum is the core. Other parts join it if they reach the body-path threshold.
 """
 
-import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.batches import Columns, with_computed
-from halfstar.llm.dom import BLOCKS, CONTAINERS, HEADINGS, LISTS, TEXT_BLOCKS, Element, parse_html
-
-# Tags, ARIA roles, and words of class names and ids, by which pages label what surrounds an article.
-CLUTTER_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
-CLUTTER_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments
-    consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
-)
-# The heading of readers' comments in English, German, Spanish and French, with their number before or after it.
-COMMENTS_HEADING = re.compile(r"[\W\d]*(?:comments|replies|kommentare|comentarios|commentaires)[\W\d]*", re.IGNORECASE)
-# A class such as "has-sidebar" or "tag-social" says what an element holds or is about, not what it is.
-DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
-NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# A second region belongs to an unmarked article if its density sum is at least this share of the largest.
-REGION_SHARE = 0.5
-# Some sites wrap the whole page in one form. It is known by holding this share of the text.
-PAGE_FORM_SHARE = 0.9
+from halfstar.llm.dom import BLOCKS, CONTAINERS, HEADINGS, LISTS, TEXT_BLOCKS, Element, Tree
+from halfstar.llm.page_labels import LEAST_TRUST, trust_by_element
+from halfstar.llm.text_density import Densities
+
+# Characters of prose: fewer than a line are no sign of an article, and more than a story are no better sign.
+LINE, STORY = 40, 1200
+COPYRIGHT_NOTICE = re.compile("©|^copyright\\b", re.IGNORECASE)
+WRITING = HEADINGS | TEXT_BLOCKS | LISTS
 
 
 class Page:
-    """The elements of a page with their counts and densities, each in a list by element number."""
+    """A page's elements with the ``trust`` in each, and their ``densities`` once mistaken names are overruled."""
 
     def __init__(self, html: str):
-        self.elements = parse_html(html)
-        own = [sum(len(part.strip()) for part in element.content if isinstance(part, str)) for element in self.elements]
-        self.characters = self._subtree_sums(own)
-        self.headlines = self._subtree_sums([element.tag in ("h1", "main") for element in self.elements])
-        self.clutter = self._inherited(self._labelled_as_clutter())
-        linked = self._inherited([self.clutter[element.number] or _is_link(element) for element in self.elements])
-        self.link_characters = self._subtree_sums([count * link for count, link in zip(own, linked)])
-        tags, link_tags = self._subtree_sums([1] * len(own)), self._subtree_sums(linked)
-        self.density = [self._density(no, tags[no] - 1, link_tags[no] - linked[no]) for no in range(len(own))]
-        # Text that stands directly in an element counts like a child of its own.
-        self.density_sum = [0.0 if link else self._composite(count, 0, 1, 1) for count, link in zip(own, linked)]
-        for element in self.elements[1:]:
-            self.density_sum[element.parent.number] += self.density[element.number]
+        self.tree = tree = Tree(html)
+        self.labels = trust_by_element(tree)
+        self.trust = tree.inherited(self.labels, min)
+        in_heading = tree.inherited(element.tag in HEADINGS for element in tree.elements)
+        facts = zip(tree.own_characters, self.trust, tree.in_link, in_heading)
+        self.prose = [count if trust and not link and not heading else 0 for count, trust, link, heading in facts]
+        self.headings = [one for one in tree.elements if one.tag in HEADINGS and self.trust[one.number]]
+        self.headlines = [heading for heading in self.headings if heading.tag == "h1"]
+
+        self.scope = self._marked_article() or tree.elements[0]
+        self._overrule(list(self.scope.path()))
+        if mistaken := [*self._hidden_story(), *self._hidden_passages()]:
+            self._overrule(mistaken)
 
     def main_text(self) -> str:
         """The blocks of the article, one per line."""
-        densest = max(self.elements, key=lambda element: self.density_sum[element.number])
-        if not self.density_sum[densest.number]:
+        densest = self.densities.densest(self.tree.within(self.scope))
+        if not self.densities.sum[densest.number]:
             return ""
-        path = list(_path_to_body(self._narrowed(densest)))
-        threshold = min(self.density[element.number] for element in path)
-        article = next((element for element in path if element.tag == "article"), None)
-        regions = [article] if article else self._regions(path, threshold)
-        blocks = (" ".join(block.split()) for region in regions for block in self._blocks(region, path, threshold))
+        blocks = (" ".join(block.split()) for block in _Article(self, densest).blocks())
         return "\n".join(filter(None, blocks))
 
-    def _narrowed(self, densest: Element) -> Element:
-        """A short article can be outweighed by its parent, but is known by its tag and by holding most of the text."""
-
-        def plain(element: Element) -> int:
-            return self.characters[element.number] - self.link_characters[element.number]
-
-        below = self._inherited([element is densest for element in self.elements])
-        articles = (element for element in self.elements if element.tag == "article" and below[element.number])
-        return next((article for article in articles if 2 * plain(article) > plain(densest)), densest)
-
-    def _regions(self, path: list[Element], threshold: float) -> Iterator[Element]:
-        """The container of the densest element, its headline, and the other containers dense enough to continue it."""
-        core = next(element for element in path if element.tag in CONTAINERS)
-        above, pending = set(path[path.index(core) + 1 :]), [self.elements[0]]
-        while pending:
-            element = pending.pop()
-            if self.clutter[element.number]:
-                continue
-            dense = self.density[element.number] >= threshold
-            heavy = self.density_sum[element.number] >= REGION_SHARE * self.density_sum[core.number]
-            if element is core or element.parent is core.parent and self._belongs_with(element, core):
-                yield element
-            elif dense and heavy and element.tag in CONTAINERS and element not in above:
-                yield element
-            elif dense:
-                pending.extend(part for part in reversed(element.content) if isinstance(part, Element))
-
-    def _belongs_with(self, sibling: Element, core: Element) -> bool:
-        """Whether a sibling holds the headline that the core lacks, is loose text, or is a part of the same kind."""
-        headline = self.headlines[sibling.number] and sibling.number < core.number and not self.headlines[core.number]
-        if core.parent.tag == "body":
-            return bool(headline) and sibling.tag == "h1"
-        kind = core.attributes.get("class")
-        alike = (sibling.tag, sibling.attributes.get("class")) == (core.tag, kind) and (kind or core.tag == "section")
-        return bool(headline or alike or sibling.tag in HEADINGS or sibling.tag in TEXT_BLOCKS)
-
-    def _blocks(self, region: Element, path: list[Element], threshold: float) -> Iterator[str]:
-        """The raw text of each block of a region, without clutter and without sparse boxes of links."""
-        pending: list[Element | str | None] = [None, region]
-        texts, on_path, after_break = [], set(path), False
+    def _overrule(self, elements: Sequence[Element]) -> None:
+        for element in elements:
+            self.labels[element.number] = 1.0
+        self.trust = self.tree.inherited(self.labels, min)
+        self.densities = Densities(self.tree, [trust < 1 for trust in self.trust])
+        trusted = (count * (trust == 1) for count, trust in zip(self.prose, self.trust))
+        self.prose_before = list(accumulate(trusted, initial=0))
+
+    def _marked_article(self) -> Element | None:
+        """The ``<article>`` that has the headline, or most of the prose, or is the first story after the headline."""
+        tree = self.tree
+        before = list(accumulate((count * trust for count, trust in zip(self.prose, self.trust)), initial=0))
+        articles = (one for one in tree.elements if one.tag == "article" and self.trust[one.number] > LEAST_TRUST)
+        sizes = {one: size for one in articles if (size := before[tree.ends[one.number]] - before[one.number])}
+        if not sizes:
+            return None
+        headlines = tree.subtree_sums(one.tag == "h1" and self.trust[one.number] > 0 for one in tree.elements)
+        article = max(sizes, key=lambda one: (headlines[one.number] > 0, sizes[one]))
+        if headlines[article.number]:
+            return article
+        start = self.headlines[-1].number if self.headlines else 0
+        if start > article.number or 2 * (before[article.number] - before[start]) > min(sizes[article], STORY):
+            return None
+        # A teaser's title links to its story.
+        title = next((heading for heading in self.headings if tree.holds(article, heading)), None)
+        is_story = not any(tree.in_link[title.number : tree.ends[title.number]]) if title else len(sizes) == 1
+        return article if is_story or 2 * sizes[article] > before[-1] else None
+
+    def _hidden_story(self) -> list[Element]:
+        """The elements whose names have hidden the article, and all others of those names.
+
+        Its density sum has to be the largest even after the penalty. Comments can be longer than any article, but
+        come after it, so the same text also has to outweigh the prose between the headline and itself.
+        """
+        tree, zone_of, members = self.tree, {}, {}
+        for element in tree.within(self.scope):
+            if 0 < self.trust[element.number] < 1:
+                zone_of[element] = element if self.labels[element.number] < 1 else zone_of[element.parent]
+                members.setdefault(zone_of[element], []).append(element.number)
+        start = next((one.number for one in self.headlines if tree.holds(self.scope, one)), self.scope.number)
+
+        unnamed, story, story_prose = None, None, 0
+        largest = self.densities.sum[self.densities.densest(tree.within(self.scope)).number]
+        for zone, numbers in members.items():
+            trust, prose = self.trust[zone.number], sum(self.prose[no] for no in numbers)
+            earlier = max(self.prose_before[zone.number] - self.prose_before[start], 0) + story_prose
+            if tree.ends[zone.number] > start and trust**2 * min(prose, STORY) > earlier + LINE * (zone.number > start):
+                unnamed = unnamed or Densities(tree, [not trust for trust in self.trust])
+                if (penalized := trust * max(unnamed.sum[no] for no in numbers)) > largest:
+                    story, story_prose, largest = zone, prose, penalized
+        names = {_name(element) for element in story.path()} if story else ()
+        return [zone for zone in members if _name(zone) in names]
+
+    def _hidden_passages(self) -> Iterator[Element]:
+        """Half-named parts amid the prose of an ``<article>`` that are worth a paragraph even after the penalty."""
+        tree, before = self.tree, self.prose_before
+        inside = tree.within(self.scope) if self.scope.tag == "article" else []
+        if doubted := [element for element in inside if LEAST_TRUST < self.labels[element.number] < 1]:
+            first, last, sizes = before[self.scope.number], before[inside[-1].number + 1], tree.subtree_sums(self.prose)
+            paragraph = (last - first) / max(sum(one.tag == "p" and self.trust[one.number] == 1 for one in inside), 1)
+            for element in doubted:
+                no = element.number
+                if first < before[no] < last and paragraph / self.labels[no] <= sizes[no] < last - first:
+                    yield element
+
+
+class _Article:
+    """The core around the densest element, with the parts that join it and without those that do not belong."""
+
+    def __init__(self, page: Page, densest: Element):
+        self.page, self.tree, self.densities = page, page.tree, page.densities
+        path, self.threshold = list(densest.path()), page.densities.threshold(densest)
+        marked = page.scope if page.scope.parent else next((one for one in path if one.tag == "article"), None)
+        self.on_path, self.core = set(path), marked or next(one for one in path if one.tag in CONTAINERS)
+        self.writing = self.tree.subtree_sums(element.tag in WRITING for element in self.tree.elements)
+
+        has_prose = (one for one in self.tree.within(self.core) if page.prose[one.number] and self._is_trusted(one))
+        opening = next(has_prose, self.core).number
+        titles = [one for one in page.headings if self.tree.ends[one.number] <= opening and self._is_trusted(one)]
+        self.is_titled = bool(titles) and self.tree.holds(self.core, titles[-1])
+        self.headline = next((heading for heading in reversed(titles) if heading.tag == "h1"), None)
+
+    def blocks(self) -> Iterator[str]:
+        """The raw text of each block, without doubted parts and without sparse boxes of links."""
+        pending: list[Element | str | None] = [None]
+        for region in sorted(self._regions(), key=lambda element: -element.number):
+            pending += [region, None]
+        texts, margins, after_break = [], self._margins(), False
         while pending:
             part = pending.pop()
             if part is None:
@@ -121,64 +151,63 @@ class Page:
                 pending.append(None if after_break else " ")
                 after_break = True
             else:
-                dropped = self.clutter[part.number] or part not in on_path and self._is_link_box(part, threshold)
-                content = [] if dropped else part.content[::-1]
+                content = part.content[::-1] if self._is_shown(part) and part not in margins else []
                 pending.extend([None, *content, None] if part.tag in BLOCKS else content)
 
-    def _is_link_box(self, element: Element, threshold: float) -> bool:
-        no = element.number
-        boxed = element.tag in LISTS or element.tag in CONTAINERS and element.tag != "td"
-        return boxed and self.density[no] < threshold and 2 * self.link_characters[no] > self.characters[no]
-
-    def _density(self, no: int, tags: int, link_tags: int) -> float:
-        return self._composite(self.characters[no], self.link_characters[no], tags or 1, link_tags or 1)
-
-    def _composite(self, characters: int, linked: int, tags: int, link_tags: int) -> float:
-        if characters == linked:
-            return 0.0
-        page_share = max(self.link_characters[0], 1) / self.characters[0]
-        # The added one keeps the base away from 1, where short texts on pages without links would outweigh long ones.
-        base = math.log(characters / (characters - linked) * linked + page_share * characters + math.e + 1)
-        return characters / tags * math.log(1 + characters / (linked or 1) * tags / link_tags, base)
-
-    def _labelled_as_clutter(self) -> list[bool]:
-        """A name or a form is ignored on a wrapper, which holds the headline and paragraphs or most of the text."""
-        paragraphs = self._subtree_sums([element.tag == "p" for element in self.elements])
-        in_article = self._inherited([element.tag in ("article", "main") for element in self.elements])
-        comments = self._unnamed_comments()
-
-        def labelled(element: Element) -> bool:
-            no, words = element.number, _name_words(element)
-            if element.tag in CLUTTER_TAGS or _is_hidden(element) or element.attributes.get("role") in CLUTTER_ROLES:
-                return True
-            if element.tag == "header":
-                return not in_article[no]
-            named = not CLUTTER_WORDS.isdisjoint(words) or "header" in words and not in_article[no]
-            wrapper = self.headlines[no] and (paragraphs[no] > 1 or 2 * self.characters[no] > self.characters[0])
-            whole_page = paragraphs[no] > 1 and self.characters[no] >= PAGE_FORM_SHARE * self.characters[0]
-            return (named or element in comments or element.tag == "form" and not whole_page) and not wrapper
-
-        return [labelled(element) for element in self.elements]
-
-    def _unnamed_comments(self) -> set[Element]:
-        """Boxes that open with a heading such as "3 comments", and articles within one that has its own paragraphs."""
-        around: list[Element | None] = [None]
-        for element in self.elements[1:]:
-            around.append(element.parent if element.parent.tag == "article" else around[element.parent.number])
-        stories = {around[element.number] for element in self.elements if element.tag == "p"} - {None}
-        nested = {one for one in self.elements if one.tag == "article" and around[one.number] in stories}
-        return nested | {one.parent for one in self.elements if one.tag in HEADINGS and _opens_comments(one)}
-
-    def _subtree_sums(self, values: list[int]) -> list[int]:
-        sums = list(values)
-        for element in self.elements[:0:-1]:
-            sums[element.parent.number] += sums[element.number]
-        return sums
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        for element in self.elements[1:]:
-            flags[element.number] |= flags[element.parent.number]
-        return flags
+    def _regions(self) -> Iterator[Element]:
+        """The core, its headline, and those neighbors of its path that continue it, unless it is an ``<article>``."""
+        yield self.core
+        outside = self.headline and not self.tree.holds(self.core, self.headline)
+        if self.core.tag == "article":
+            yield from [self.headline] if outside and not self.is_titled else []
+            return
+        frame, start = self.core, self.headline.number if self.headline else 0
+        if outside:
+            head = next(one for one in self.headline.path() if one.parent in self.on_path)
+            frame = head.parent if head.parent.parent else self.core
+            if frame is head.parent or head is self.headline or not self.is_titled or self._continues(head, frame):
+                yield head
+        neighbors = (part for above in list(self.core.path())[1:] for part in above.children())
+        later = (part for part in neighbors if part not in self.on_path and part.number > start)
+        yield from (part for part in later if self._continues(part, frame))
+
+    def _continues(self, part: Element, frame: Element) -> bool:
+        """Whether a part is dense enough and written like the core.
+
+        Outside the ``frame`` around headline and core, a box of another kind that has a title is a text of its own.
+        """
+        tag, kind, _ = _name(part)
+        alike, in_one_box = (tag, kind) == _name(self.core)[:2], part.parent is self.core.parent and part.parent.parent
+        if in_one_box and (tag in WRITING or alike and (kind or tag == "section")):
+            return not self._is_notice(part)
+        if self.densities.density[part.number] < self.threshold or self._is_margin(part):
+            return False
+        return alike or self.tree.holds(frame, part) or not any(one.tag in HEADINGS for one in self.tree.within(part))
+
+    def _margins(self) -> set[Element]:
+        """Where the core is all of the page, its first and last parts may be the page's and not the article's."""
+        if self.core.tag == "article" or self.tree.characters[self.core.number] < self.tree.characters[0]:
+            return set()
+        parts = [part for part in self.core.children() if self.densities.unlinked(part) and self._is_shown(part)]
+        margins = {*takewhile(self._is_margin, parts), *takewhile(self._is_margin, reversed(parts))}
+        return margins if 2 * sum(map(self.densities.unlinked, margins)) < self.densities.unlinked(self.core) else set()
+
+    def _is_margin(self, part: Element) -> bool:
+        """A notice, or a box of bare text beside an article that is written in paragraphs."""
+        is_bare = part.tag in BLOCKS and not self.writing[part.number] and self.writing[self.core.number] > 1
+        return part not in self.on_path and (is_bare or self._is_notice(part))
+
+    def _is_notice(self, part: Element) -> bool:
+        return bool(COPYRIGHT_NOTICE.search(self.tree.short_text(part)))
+
+    def _is_trusted(self, element: Element) -> bool:
+        return self.page.trust[element.number] == 1
+
+    def _is_shown(self, element: Element) -> bool:
+        no, boxed = element.number, element.tag in LISTS or element.tag in CONTAINERS and element.tag != "td"
+        is_sparse = boxed and element not in self.on_path and self.densities.density[no] < self.threshold
+        is_link_box = is_sparse and self.densities.unlinked(element) < self.tree.link_characters[no]
+        return self._is_trusted(element) and not is_link_box
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -195,32 +224,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     return with_computed(pages, html, extract, "text STRING")
 
 
-def _path_to_body(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-def _is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes
-
-
-def _is_hidden(element: Element) -> bool:
-    style = element.attributes.get("style")
-    return "hidden" in element.attributes or bool(style and HIDING_STYLE.search(style))
-
-
-def _opens_comments(heading: Element) -> bool:
-    if heading.parent.tag in ("article", "body", "main") or heading.number != heading.parent.number + 1:
-        return False
-    return bool(COMMENTS_HEADING.fullmatch("".join(part for part in heading.content if isinstance(part, str))))
-
-
-def _name_words(element: Element) -> list[str]:
-    """A heading's id only repeats its text. A label is prose, so it counts only as a whole."""
-    if not (attributes := element.attributes):
-        return []
-    keys = ("class", "itemprop") if element.tag in HEADINGS else ("class", "itemprop", "id")
-    names = " ".join(filter(None, map(attributes.get, keys))).split()
-    words = [word for name in names if not name.startswith(DESCRIBING_PREFIXES) for word in NAME_WORDS.findall(name)]
-    return [word.lower() for word in (*words, attributes.get("aria-label") or "")]
+def _name(element: Element) -> tuple[str, str | None, str | None]:
+    """The tag and class, and the id if there is no class."""
+    kind = element.attributes.get("class")
+    return element.tag, kind, None if kind else element.attributes.get("id")

@@ -1,6 +1,7 @@
 """The pages here are made up for the tests."""
 
 import html
+import random
 import re
 from collections import Counter
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.jobs import page_texts
 from halfstar.llm.main_text import Page, extract_main_text
+from tests.llm.plain_density import Node, plain_main_text
 from tests.llm.support import prose, sample_table, words
 from tests.support import bag, frame, sample_dir
 
@@ -19,6 +21,7 @@ FIRST, SECOND = ("".join(f"<p>{block}</p>" for block in half) for half in (BLOCK
 STORY, OTHER = f"<h1>Title</h1>{FIRST}{SECOND}", prose(12, 1)
 LINKS = "<ul>" + "".join(f"<li><a href='/'>{word}</a>" for word in words(30, 2)) + "</ul>"
 REMARKS = f"<p>{prose(400, 3)}</p>" * 2
+TEXT, SUBTITLED = FIRST + SECOND, f"<h2>Title</h2>{FIRST}{SECOND}"
 
 LAYOUTS = {
     "without any label": f"<div>{LINKS}</div><div>{OTHER}</div><div>{STORY}</div><div>{OTHER}{LINKS}</div>",
@@ -42,12 +45,83 @@ LAYOUTS = {
     "unclosed video": f"<article><div><video>{OTHER}</div>{STORY}</article>",
     "unclosed fallback": f"<noscript><object><p>{OTHER}</noscript><article>{STORY}</article>",
     "blocks in a fallback": f"<div>{STORY}<noscript><div><p>{OTHER}</div><p>{OTHER}</noscript></div>",
+    "half-named text": f"<article><h1>Title</h1><div class='entry-content share-enabled'>{TEXT}</div></article>",
+    "half-named article": f"<article class='post comments-open'>{SUBTITLED}</article><div>{REMARKS}</div>",
+    "half-named layout": f"<div class='layout sidebar-right'><article>{SUBTITLED}</article></div>",
+    "half-named wrapper": f"<h1>Title</h1><div class='content-sidebar-wrap'>{TEXT}</div>",
+    "wholly named text": f"<h1>Title</h1><div class=widget>{TEXT}</div><div class=ad>{OTHER}</div>",
+    "named story and comments": f"<h1>Title</h1><div class=share-on>{TEXT}</div><div class=comments-area>{REMARKS}",
+    "text in several widgets": f"<h1>Title</h1><div class=text-widget>{FIRST}</div><div class=text-widget>{SECOND}",
+    "longer sidebar first": f"<div class=sidebar-left>{REMARKS}</div><div>{STORY}</div>",
+    "section on market share": f"<article><h1>Title</h1>{FIRST}<section id=market-share>{SECOND}</section></article>",
+    "section on related work": f"<div><h1>Title</h1>{FIRST}<section id=related-work>{SECOND}</section></div>",
+    "section of comments": f"<article>{STORY}<section id=comments-section>{REMARKS}</section></article>",
+    "unknown comment box": f"<article>{STORY}</article><div id=disqus_thread>{REMARKS}</div>",
+    "counted comments": f"<article>{SUBTITLED}</article><h2>3 Responses</h2>{REMARKS}",
+    "counted comments without an article": f"<div>{STORY}</div><div><h2>Reacties (2)</h2>{REMARKS}</div>",
+    "comments that end the article": f"<article>{STORY}<h2>Comments</h2>{REMARKS}</article>",
+    "short first part": f"<div><h1>Title</h1><p>{BLOCKS[0]}</div><div>{LINKS}</div><div><p>{BLOCKS[1]}{SECOND}</div>",
+    "bare footer": f"{STORY}<div>{OTHER}</div>",
+    "copyright notice": f"<div>{STORY}</div><div><p>&copy; {OTHER}</p></div>",
+    "titled box beside": f"<div class=left>{STORY}</div><div class=right><h3>About</h3><p>{OTHER}</p></div>",
+    "teasers first": f"{f'<article><h2><a href=x>More</a></h2><p>{OTHER}</article>' * 3}<div>{STORY}</div>",
+    "headline above the article": f"<h1>Title</h1><article>{TEXT}</article>",
+    "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
 }
 
 
+@pytest.mark.parametrize("menu", ["", f"<nav>{LINKS}</nav>"], ids=["alone", "with a menu"])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found(layout):
-    assert Page(LAYOUTS[layout]).main_text().split("\n") == ["Title", *BLOCKS]
+def test_the_article_is_found(layout, menu):
+    assert Page(menu + LAYOUTS[layout]).main_text().split("\n") == ["Title", *BLOCKS]
+
+
+def test_a_short_second_region_only_has_to_reach_the_threshold():
+    source = f"{LINKS}<div>{STORY}</div><div>{LINKS}</div><div><p>{OTHER}</p></div>"
+    assert Page(source).main_text().split("\n") == ["Title", *BLOCKS, OTHER]
+
+
+def test_names_within_an_article_cost_only_what_is_small_or_comes_last():
+    code = "<pre>x = 1 <span class=comment># one</span></pre>"
+    topic = f"<div id=cookies><h2>Cookies</h2><p>{OTHER}</p></div><div class=market-share>{SECOND}{SECOND}</div>"
+    source = f"<article>{STORY}<div class=ad-slot><p>{OTHER}</div>{code}{topic}{TEXT}<div class=comment-list>{REMARKS}"
+    middle = ["x = 1 # one", "Cookies", OTHER, *BLOCKS[2:] * 2]
+    assert Page(source).main_text().split("\n") == ["Title", *BLOCKS, *middle, *BLOCKS]
+
+
+@pytest.mark.parametrize("box", ["div", "article"])
+def test_long_comments_do_not_stand_in_for_a_short_article(box):
+    source = f"<{box}><h1>Title</h1><p>{BLOCKS[1]}</p><div id=comments>{REMARKS}</div></{box}>"
+    assert Page(source).main_text() == f"Title\n{BLOCKS[1]}"
+
+
+def test_a_page_of_notices_has_no_article():
+    assert Page(f"{LINKS}<div class=cookie-bar>{OTHER}</div><div class=ad>{OTHER}</div>").main_text() == ""
+
+
+@pytest.mark.parametrize("seed", range(200))
+def test_pages_without_labels_equal_a_plain_density_version(seed):
+    chance = random.Random(seed)
+
+    def text(fewest, most):
+        return prose(chance.randint(fewest, most), chance.randrange(10**6))
+
+    def links():
+        return Node("ul", [Node("li", [Node("a", [text(1, 3)])]) for _ in range(chance.randint(3, 30))])
+
+    def box(*content):
+        return box(Node("div", content)) if chance.random() < 0.3 else Node("div", content)
+
+    def paragraphs(count, fewest, most):
+        cited = [" ", Node("a", [text(1, 2)])]
+        return [Node("p", [text(fewest, most), *cited * (chance.random() < 0.2)]) for _ in range(count)]
+
+    story = [*paragraphs(chance.randint(5, 9), 60, 120), box(links())]
+    chance.shuffle(story)
+    further = [box(*paragraphs(chance.randint(1, 2), 1, chance.choice([2, 40]))) for _ in range(chance.randrange(3))]
+    parts = [box(*story), box(links()), box(*paragraphs(1, 1, 5), links()), *further]
+    page = Node("body", chance.sample(parts, len(parts)))
+    assert Page(page.html()).main_text() == plain_main_text(page)
 
 
 @pytest.mark.parametrize("start", ["<form>", "<div class='page has-sidebar'>", "<article class='post tag-social'>"])
