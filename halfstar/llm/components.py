@@ -32,16 +32,22 @@ def connected_components(links: DataFrame) -> LookupTable:
         links, count = _small_star(_large_star(stars.frame)).hint("rebalance", "root"), stars.stats["rows"]
 
 
+def smallest_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes in one task, the smallest that the links, the columns of ``ends``, lead to."""
+    roots = np.arange(count)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+    return roots
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for some in batched(batches, BATCHES_PER_CONTRACTION):
         links = pa.concat_batches(some)
         nodes, ends = np.unique(np.append(links["node"], links["root"]), return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(higher := roots[roots], roots):
-                roots = higher
-            ends = roots[ends]
+        roots = smallest_connected(ends.reshape(2, -1), len(nodes))
         below = roots != np.arange(len(nodes))
         yield nodes[below], nodes[roots[below]]
 

@@ -1,7 +1,7 @@
 """b-bit MinHash sketches of word shingles (Li and König, WWW 2010)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate
@@ -14,6 +14,8 @@ from halfstar.llm.shingles import ShingleSets, shingle_sets
 
 # The bands in which a document meets another are noted as the bits of one long.
 MAX_BANDS = 63
+# Longer bands have to come with more of them, which a threshold of 1 would not ask for.
+MAX_BANDED_THRESHOLD = 0.99
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,13 @@ class MinHash:
 
     def minima(self, sets: ShingleSets) -> np.ndarray:
         """One row of minima per set, mixed so that their low bits are as random as the high ones."""
-        filled = np.diff(sets.offsets) > 0
-        starts, values = sets.offsets[:-1][filled], sets.hashes.astype(np.uint32)
-        seeds = scramble(np.arange(1, self.hashes + 1, dtype=np.uint64))
-        minima, permuted = np.zeros((len(filled), self.hashes), np.uint64), np.empty_like(values)
-        for column, factor in enumerate(seeds.astype(np.uint32) | 1):
-            minima[filled, column] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
-        return scramble(minima + seeds)
+        return _minima(sets, range(self.hashes))
+
+    @property
+    def banding(self) -> "Banding":
+        """The bands of :meth:`band_keys`."""
+        threshold = min(self.threshold, MAX_BANDED_THRESHOLD)
+        return Banding(threshold, self.miss_rate, self.band_rows, self._bands(self.band_rows))
 
     def band_keys(self, minima: np.ndarray) -> np.ndarray:
         """For each row of minima, one hash per band."""
@@ -97,3 +99,39 @@ class MinHash:
     def _corrected(self, equal_fields: np.ndarray | int) -> np.ndarray | float:
         chance = 2**-self.bits
         return (equal_fields / self.hashes - chance) / (1 - chance)
+
+
+@dataclass(frozen=True)
+class Banding:
+    """So many ``bands`` of so many ``rows`` of minima, by the hash functions from ``first_hash`` on.
+
+    A pair of sets at the ``threshold`` has no band in common with a chance of at most ``miss_rate``.
+    """
+
+    threshold: float
+    miss_rate: float
+    rows: int
+    bands: int
+    first_hash: int = 0
+
+    def longer(self, extra_rows: int) -> "Banding":
+        """Longer bands by fresh hash functions, and as many as keep the miss rate."""
+        rows = self.rows + extra_rows
+        bands = math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**rows)))
+        return replace(self, rows=rows, bands=bands, first_hash=self.first_hash + self.rows * (self.bands + 1))
+
+    def keys(self, sets: ShingleSets) -> np.ndarray:
+        """For each set, one hash per band."""
+        firsts = range(self.first_hash, self.first_hash + self.rows * self.bands, self.rows)
+        sums = [_minima(sets, range(first, first + self.rows)).sum(axis=1) for first in firsts]
+        return np.column_stack(sums).view(np.int64)
+
+
+def _minima(sets: ShingleSets, hash_functions: range) -> np.ndarray:
+    filled = np.diff(sets.offsets) > 0
+    starts, values = sets.offsets[:-1][filled], sets.hashes.astype(np.uint32)
+    seeds = scramble(np.array(hash_functions, np.uint64) + 1)
+    minima, permuted = np.zeros((len(filled), len(seeds)), np.uint64), np.empty_like(values)
+    for column, factor in enumerate(seeds.astype(np.uint32) | 1):
+        minima[filled, column] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
+    return scramble(minima + seeds)

@@ -6,7 +6,8 @@
 3. Groups are cut into blocks of bounded size. Within a block, signatures dismiss and rank the candidates,
    the full sets confirm them, and only links that join two components are kept.
 4. A group of several blocks may still hold several components. A member that has too few shingles in common
-   with all other components together, as when they only share boilerplate, is done. The others meet block by block.
+   with all other components together, as when they only share boilerplate, is done. The others are a crowd,
+   which :mod:`halfstar.llm.crowds` thins out with longer bands until few full sets are left to compare.
 """
 
 from collections.abc import Iterator
@@ -18,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import expand_ranges, offsets_of
+from halfstar.functions.ranges import expand_ranges, offsets_of
 from halfstar.llm.batches import Columns, binary_array, flat_bytes, map_batches, map_groups, map_texts, sliced
 from halfstar.llm.components import connected_components
+from halfstar.llm.crowds import suspects
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.sieve import sieved_lookup
 from halfstar.operators.lookup import LookupTable, lookup
@@ -74,8 +76,7 @@ def find_near_duplicates(
     roots = connected_components(links.selectExpr("doc_id AS node", "other_id AS other"))
     if large_groups.stats["rows"]:
         unsettled = _unsettled(scheme, sets, lookup(members, large_groups, how="left_semi"), roots)
-        more = _link_cells(scheme, sets, _stray_tiles(unsettled, block_places))
-        if not more.isEmpty():
+        if unsettled and not (more := _link_crowd(scheme, sets, unsettled, block_places)).isEmpty():
             links = links.union(more)
             roots = connected_components(more.select("doc_id", "other_id").union(roots.frame).toDF("node", "other"))
     discard(members, involved.frame, sets)
@@ -133,11 +134,11 @@ def _blocks(members: DataFrame, large_groups: LookupTable) -> DataFrame:
     counted = lookup(members, large_groups).fillna(1, ["blocks"])
     own = "if(doc_id = hub, sequence(0L, blocks - 1), array(pmod(xxhash64(hub, doc_id), blocks)))"
     placed = counted.withColumn("block", F.explode(F.expr(own)))
-    return placed.selectExpr("xxhash64(hub, block) AS cell", "doc_id", "bands", "doc_id AS component", "0 AS side")
+    return placed.selectExpr("xxhash64(hub, block) AS cell", "doc_id", "bands", "doc_id AS component")
 
 
-def _unsettled(scheme: MinHash, sets: DataFrame, members: DataFrame, roots: LookupTable) -> DataFrame:
-    """The members, with their ``component``, that an exact bound leaves a chance of a link to another one.
+def _unsettled(scheme: MinHash, sets: DataFrame, members: DataFrame, roots: LookupTable) -> LookupTable | None:
+    """The members, if any, that an exact bound leaves a chance of a link out of their ``component``.
 
     An intersection is no larger than the number of a member's shingles that other components have at all, and
     the partner's set is no smaller than the smallest in the group that has such a chance itself.
@@ -146,12 +147,13 @@ def _unsettled(scheme: MinHash, sets: DataFrame, members: DataFrame, roots: Look
     rooted = rooted.selectExpr(*members.columns, "coalesce(root, node) AS component")
     divided, stats = stage(lookup(rooted, _shared_by_several(rooted, "hub", owner="component"), how="left_semi"))
     if not stats["rows"]:
-        return divided
+        return None
     hopeful = lookup(divided, _widely_shared(scheme, sets, divided), how="inner")
     smallest = LookupTable.stage(hopeful.groupBy("hub").agg(F.min("size").alias("smallest")), "hub")
     least_union = F.expr("size + greatest(smallest - shared, 0)")
     reachable = lookup(hopeful, smallest).where(scheme.reaches_threshold(F.col("shared"), least_union))
-    return stage(reachable.select(*divided.columns)).frame
+    unsettled = LookupTable.stage(reachable.select("doc_id", "component").distinct(), "doc_id")
+    return unsettled if unsettled.stats["rows"] > 1 else None
 
 
 def _widely_shared(scheme: MinHash, sets: DataFrame, members: DataFrame) -> LookupTable:
@@ -175,24 +177,12 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield rows["doc_id"].take(owners), rows["component"].take(owners), sizes[owners], data.view(np.int64)
 
 
-def _stray_tiles(rooted: DataFrame, block_places: int) -> DataFrame:
-    """Every pair of blocks of a group of which at least one holds strays: members outside its largest component.
-
-    A group that the first pass has connected makes no tiles at all.
-    """
-    sizes = rooted.groupBy("hub", "component").agg(F.sum("places").alias("places"))
-    layout = sizes.groupBy("hub").agg(
-        F.expr("max_by(component, places) AS main"),
-        F.expr(f"ceil(max(places) / {block_places}) AS main_blocks"),
-        F.expr(f"ceil((sum(places) - max(places)) / {block_places}) AS stray_blocks"),
-    )
-    placed = lookup(rooted, LookupTable.stage(layout.where("stray_blocks > 0"), "hub"), how="inner").selectExpr(
-        "*",
-        "if(component = main, stray_blocks + pmod(hash(doc_id), main_blocks), pmod(hash(doc_id), stray_blocks)) AS own",
-        "explode(sequence(0L, stray_blocks + if(component = main, 0, main_blocks) - 1)) AS met",
-    )
-    cell = "xxhash64(hub, least(own, met), greatest(own, met)) AS cell"
-    return placed.selectExpr(cell, "doc_id", "bands", "component", "int(sign(own - met)) AS side")
+def _link_crowd(scheme: MinHash, sets: DataFrame, unsettled: LookupTable, block_places: int) -> DataFrame:
+    places = 1 + F.length("shingles") / (8 * SHINGLES_PER_PLACE)
+    crowd, _ = stage(sieved_lookup(sets, unsettled, "inner").withColumn("places", places))
+    cells = suspects(scheme, crowd, block_places)
+    discard(crowd)
+    return _link_cells(scheme, sets, lookup(cells, unsettled).selectExpr("*", "-1L AS bands"))
 
 
 def _link_cells(scheme: MinHash, sets: DataFrame, placed: DataFrame) -> DataFrame:
@@ -207,11 +197,11 @@ def _link_cell(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[C
 
 
 class _Cell:
-    """The documents of a block, or of two whose ``side`` is -1 and 1, with the components known so far."""
+    """Documents that are compared with one another, with the components known so far."""
 
     def __init__(self, scheme: MinHash, rows: pa.RecordBatch):
         self.scheme = scheme
-        self.ids, self.bands, self.sides = (rows[name].to_numpy() for name in ("doc_id", "bands", "side"))
+        self.ids, self.bands = rows["doc_id"].to_numpy(), rows["bands"].to_numpy()
         self.components = rows["component"].to_numpy().copy()
         self.signatures = flat_bytes(rows["signature"])[0].view(np.uint64).reshape(len(rows), -1)
         data, offsets = flat_bytes(rows["shingles"])
@@ -221,7 +211,7 @@ class _Cell:
 
     def link_to_earlier(self, row: int) -> Iterator[tuple[int, int, float, float]]:
         """Join a row to each component that it has a link to. The best estimates go first and settle most others."""
-        apart = (self.components[:row] != self.components[row]) & (self.sides[:row] * self.sides[row] <= 0)
+        apart = self.components[:row] != self.components[row]
         others = np.flatnonzero(apart & (self.bands[:row] & self.bands[row] != 0))
         estimates = np.full(row, -np.inf)
         estimates[others] = self.scheme.estimate(self.signatures[others], self.signatures[row])

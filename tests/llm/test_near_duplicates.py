@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import components, near_duplicates
+from halfstar.llm import components, crowds, near_duplicates
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
-from tests.llm.support import DOCUMENTS, documents, mutated, prose, shingles, smallest_reachable, words
+from halfstar.llm.shingles import shingle_sets
+from tests.llm.support import DOCUMENTS, documents, mutated, prose, shingles, smallest_reachable, templated, words
 from tests.support import NO_BROADCAST, bag, frame, settings
 
 
@@ -63,18 +64,68 @@ def test_documents_that_only_share_boilerplate_do_not_meet_block_by_block(spark,
     boilerplate = prose(75, 1)
     texts = [f"{boilerplate} {prose(25, 100 + no)}" for no in range(300)]
     texts += [f"{texts[no]} more" for no in range(5)]
-    tiled, make_tiles = set(), near_duplicates._stray_tiles
+    tiled = set()
 
-    def recording(members, block_places):
-        tiled.update(row.doc_id for row in members.collect())
-        return make_tiles(members, block_places)
+    def recording(scheme, crowd, block_places):
+        tiled.update(row.doc_id for row in crowd.collect())
+        return crowds.suspects(scheme, crowd, block_places)
 
-    monkeypatch.setattr(near_duplicates, "_stray_tiles", recording)
+    monkeypatch.setattr(near_duplicates, "suspects", recording)
     classes = find_near_duplicates(documents(spark, texts), block_places=12).classes
     assert dict(classes.select("doc_id", "component_id").collect()) == {no: no % 300 for no in range(305)}
     assert {no % 300 for no in tiled} <= set(range(5))
 
 
+def assert_templated_documents_equal_brute_force(spark, count, **options):
+    texts = templated(count)
+    texts += [" ".join(mutated(texts[no].split(), 5 + no % 2, no)) for no in range(count // 20)]
+    sets = [shingles(text, 3) for text in texts]
+    columns = {shingle: no for no, shingle in enumerate(set().union(*sets))}
+    marks = np.zeros((len(sets), len(columns)), np.float32)
+    for row, own in zip(marks, sets):
+        row[[columns[shingle] for shingle in own]] = 1
+    sizes, common = marks.sum(axis=1), marks[:, marks.sum(axis=0) > 1]
+    similar = np.argwhere(np.triu(185 * common @ common.T >= 85 * (sizes[:, None] + sizes), 1)).tolist()
+    assert len(similar) >= count // 40
+    classes = find_near_duplicates(documents(spark, texts), MinHash(3, 0.85), **options).classes
+    assert dict(classes.select("doc_id", "component_id").collect()) == smallest_reachable(range(len(sets)), similar)
+
+
+def test_twice_the_templated_documents_take_little_more_than_twice_the_tile_rows(spark, monkeypatch):
+    rows, make_tiles = [], crowds._tiles
+    monkeypatch.setattr(crowds, "_tiles", lambda *given: rows.append(make_tiles(*given).count()) or make_tiles(*given))
+    for count in (2000, 4000):
+        assert_templated_documents_equal_brute_force(spark, count)
+    assert rows[1] <= 2.5 * rows[0]
+
+
+def test_a_crowd_is_banded_again_and_again_and_loses_no_link(spark, monkeypatch):
+    rows, lay_out = [], crowds._layout
+    monkeypatch.setattr(crowds, "_layout", lambda *given: rows.append(lay_out(*given)) or rows[-1])
+    assert_templated_documents_equal_brute_force(spark, 1000, block_places=8)
+    assert len(rows) > 2 and rows[-1].stats["tile_rows"] < rows[0].stats["tile_rows"] / 2
+
+
+def test_longer_bands_keep_the_miss_rate():
+    scheme = MinHash(shingle_words=1, threshold=0.85)
+    sets = scheme.shingle_sets(pa.array([" ".join(words(20, seed)[:size]) for seed in range(500) for size in (17, 20)]))
+    np.testing.assert_array_equal(scheme.banding.keys(sets), scheme.band_keys(scheme.minima(sets)))
+    longer = scheme.banding.longer(4).longer(6)
+    keys = longer.keys(sets)
+    assert (1 - 0.85**longer.rows) ** longer.bands <= scheme.miss_rate / 4
+    assert (keys[::2] == keys[1::2]).any(axis=1).all()
+    assert np.mean(keys[::2] == keys[1::2]) == pytest.approx(0.85**longer.rows, abs=0.005)
+
+
+def test_parity_bitmaps_never_overstate_a_difference():
+    texts = [" ".join(words(size, 1)[start:]) for size in (1, 31, 33, 64, 70, 300, 5000) for start in (0, size // 9)]
+    sets, pairs = [shingles(text, 1) for text in texts], np.indices((len(texts),) * 2).reshape(2, -1)
+    bounds = crowds.least_differences(*crowds.parity_bitmaps(shingle_sets(pa.array(texts), 1)), pairs)
+    true = np.array([len(sets[one] ^ sets[other]) for one, other in pairs.T])
+    close = pairs[0] // 2 == pairs[1] // 2
+    assert (bounds <= true).all() and bounds[close].sum() > 0.9 * true[close].sum()
+
+
 def test_odd_rows(spark):
     long, twenty = words(60_000, 3), words(20, 4)
     rows = [
