@@ -12,25 +12,43 @@ LLOYD_PASSES = 10
 
 @dataclass
 class KMeansTree:
-    """Node ``i`` has the center ``centers[i]`` and the nodes ``children[i]`` below it. Node 0 is the root."""
+    """By node, from the root on: the ``centers``, the ``children``, and the ``sizes`` in fitted points."""
 
     centers: np.ndarray
     children: list[range]
+    sizes: list[int]
 
     @classmethod
     def fit(cls, points: np.ndarray, branching: int, leaf_size: int, seed: int = 1) -> "KMeansTree":
-        """Split the distinct points into up to ``branching`` clusters, and those again, down to ``leaf_size``."""
+        """Split the points into up to ``branching`` clusters, and those again, down to ``leaf_size``."""
         random = np.random.default_rng(seed)
-        centers, children, pending = [np.zeros(points.shape[1])], [range(0)], [(0, np.unique(points, axis=0))]
+        centers, children, sizes, pending = [points[0]], [range(0)], [len(points)], [(0, points)]
         while pending:
             node, own = pending.pop()
-            clusters = _cluster(own, min(branching, -(-len(own) // leaf_size)), random) if len(own) > leaf_size else []
-            if len(clusters) > 1:
-                children[node] = range(len(centers), len(centers) + len(clusters))
-                pending.extend(zip(children[node], clusters))
-                centers.extend(cluster.mean(axis=0) for cluster in clusters)
-                children.extend([range(0)] * len(clusters))
-        return cls(np.array(centers), children)
+            if len(own) <= leaf_size:
+                continue
+            means = _cluster(own, min(branching, -(-3 * len(own) // (2 * leaf_size)), len(own)), random)
+            used, labels = np.unique(_nearest(own, means), return_inverse=True)
+            if len(used) > 1:
+                children[node] = range(len(centers), len(centers) + len(used))
+                pending.extend((child, own[labels == label]) for label, child in enumerate(children[node]))
+                centers.extend(means[used])
+                children.extend([range(0)] * len(used))
+                sizes.extend(np.bincount(labels).tolist())
+        return cls(np.array(centers), children, sizes)
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "KMeansTree":
+        """The tree that :meth:`to_bytes` was given."""
+        numbers = np.frombuffer(stored)
+        nodes = numbers[1:].reshape(int(numbers[0]), -1)
+        firsts, ends, sizes = nodes[:, :3].astype(np.int64).T.tolist()
+        return cls(nodes[:, 3:].copy(), list(map(range, firsts, ends)), sizes)
+
+    def to_bytes(self) -> bytes:
+        """The number of nodes, and then one row of doubles for each."""
+        links = [(below.start, below.stop) for below in self.children]
+        return np.append(len(links), np.column_stack((links, self.sizes, self.centers))).tobytes()
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always going to the nearest child."""
@@ -55,14 +73,25 @@ class KMeansTree:
             else:
                 yield node
 
+    def first_leaves(self, point: np.ndarray, count: int, points: int) -> list[int]:
+        """The ``count`` best leaves, and more if those hold fewer than so many ``points``."""
+        leaves = []
+        for leaf in self.best_bins_first(point):
+            leaves.append(leaf)
+            if (points := points - self.sizes[leaf]) <= 0 and len(leaves) >= count:
+                break
+        return leaves
+
 
-def _cluster(points: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
-    clusters = list(random.choice(points, (count, 1), replace=False))
+def _cluster(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    centers = random.choice(points, count, replace=False)
     for _ in range(LLOYD_PASSES):
-        nearest = _nearest(points, np.array([cluster.mean(axis=0) for cluster in clusters]))
-        clusters = [points[nearest == label] for label in np.unique(nearest)]
-    return clusters
+        members = (nearest := _nearest(points, centers)) == np.unique(nearest)[:, None]
+        centers = members.astype(float) @ points / members.sum(axis=1, keepdims=True)
+    return centers
 
 
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return (np.vecdot(centers, centers) - 2 * points @ centers.T).argmin(axis=1)
+    """Measured from one of the centers, points that lie very close together can still be told apart."""
+    spokes = centers - centers[0]
+    return (np.vecdot(spokes, spokes) - 2 * (points - centers[0]) @ spokes.T).argmin(axis=1)

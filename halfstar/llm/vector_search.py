@@ -1,11 +1,9 @@
 """Approximate search for the largest inner products, with a recall that is measured and not assumed.
 
-Every vector is filed in a leaf of a k-means tree, and neighboring leaves are packed into shards of bounded
-size. Some of the queries are first answered by brute force, and the number of leaves to visit is widened until
-they find enough of their true neighbors. Each query then travels only to the shards of its leaves.
-
-One added coordinate gives all vectors the same length, which makes the largest inner product the smallest
-distance (Bachrach and others, RecSys 2014). Scores are always taken from the original vectors.
+Every distinct vector is filed in a k-means tree that grows with the table (:mod:`halfstar.llm.vector_forest`).
+Some of the queries are first answered by brute force, and the number of leaves to visit is widened until they find
+enough of their true neighbors. Each query then travels only to the shards of its leaves. Scores are always taken
+from the original vectors.
 """
 
 import math
@@ -13,80 +11,79 @@ import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import expand_ranges, run_offsets
+from halfstar.functions.ranges import run_offsets
 from halfstar.llm.batches import Columns, broadcast, list_array, map_batches, map_groups
 from halfstar.llm.kmeans_tree import KMeansTree
+from halfstar.llm.vector_forest import SQUARED_LENGTH, Forest, Shape, as_matrix, as_points
+from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import top_per_group
-from halfstar.session import task_count
-from halfstar.sources.scratch import Materialized, stage
+from halfstar.sources.scratch import Materialized, discard, stage
 
-SHARD_ROWS = 4096
 # The most scores that a task holds at a time.
 SCORES_PER_STEP = 1 << 20
-ROUTED_PER_BATCH = 1024
 WIDENING = 1.1
 
-SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + x * x)"
-LISTS_SCHEMA = "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, found_in ARRAY<INT>"
-NEIGHBORS_SCHEMA = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE, leaf INT"
+LISTS_SCHEMA = "query_id BIGINT, scored BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 
 class Search(NamedTuple):
-    """``query_id``, ``rank``, ``vec_id`` and ``score``; the leaves that a query visits; the recall in calibration."""
+    """``neighbors`` has ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+    Each query had so many ``visits``, which gave this ``recall`` in calibration, and scored ``rows_scored`` on average.
+    """
 
     neighbors: DataFrame
     visits: int
     recall: float
+    rows_scored: float
 
 
-@dataclass
+@dataclass(frozen=True)
 class VectorIndex:
-    """All vectors as ``vec_id``, ``vector`` and ``leaf``, and the tree that the leaves belong to."""
+    """The distinct vectors, each under its smallest ``vec_id``, and any ``copy_id`` by which it goes besides."""
 
-    rows: DataFrame
-    tree: KMeansTree
+    forest: Forest
+    copies: DataFrame | None
 
     @classmethod
-    def build(
-        cls, embeddings: DataFrame, sample_size: int = 32_768, branching: int = 16, leaf_size: int = 48
-    ) -> "VectorIndex":
-        """Index all rows of ``vec_id`` and ``embedding``, in a tree that is fitted on at most ``sample_size`` of them.
-
-        A row takes no part if its id is null, or its vector is null, empty, zero, holds a null or non-finite
-        component, or has another length than most. Rows with the same id count once, with the smallest
-        of their vectors. No rows give an empty index, and other columns are ignored.
-        """
-        lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
-        dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = _one_per_id(embeddings, dimension)
-        radius = math.sqrt(vectors.stats["squared_radius"] or 1)
-        sample = _matrix(_sample(vectors, sample_size)["vector"], dimension)
-        tree = KMeansTree.fit(_on_sphere(sample, radius), branching, leaf_size)
-        shared = broadcast(embeddings.sparkSession, tree)
+    def build(cls, embeddings: DataFrame, **shape: int) -> "VectorIndex":
+        """Index all rows of ``vec_id`` and ``embedding``, in a tree of the given :class:`Shape`.
 
-        def file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                yield *batch.columns, shared.value.leaves_of(_on_sphere(_matrix(batch["vector"], dimension), radius))
-
-        return cls(stage(map_batches(vectors.frame, file, "vec_id BIGINT, vector ARRAY<DOUBLE>, leaf INT")).frame, tree)
+        A row takes no part if its id is null, or its vector is null, empty, zero or holds a null or non-finite
+        component. Vectors of different lengths have no inner product, so each length gets a tree of its own. Rows with
+        the same id count once, with the smallest of their vectors. No rows give an empty index, and other columns
+        are ignored.
+        """
+        rows, given = _one_per_id(embeddings)
+        distinct, stats = stage(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n")))
+        copies = None
+        if stats["rows"] < given["rows"]:
+            repeated = LookupTable(distinct.where("n > 1").drop("n"), "vector")
+            named = lookup(rows.withColumnRenamed("vec_id", "copy_id"), repeated, how="inner")
+            copies, _ = stage(named.where("copy_id > vec_id").drop("vector"))
+        forest = Forest.grow(distinct, Shape(**shape))
+        discard(rows, distinct)
+        return cls(forest, copies)
+
+    @property
+    def rows(self) -> DataFrame:
+        """Every indexed ``vec_id`` with its ``vector``, and the ``subtree`` and ``leaf`` in which that lies."""
+        filed = self.forest.shards.select("vec_id", "vector", "subtree", "leaf")
+        if self.copies is None:
+            return filed
+        return filed.union(lookup(self.copies, LookupTable(filed, "vec_id")).select("copy_id", *filed.columns[1:]))
 
     def search(
-        self,
-        queries: DataFrame,
-        count: int = 20,
-        recall: float = 0.95,
-        calibration_queries: int = 256,
-        shard_rows: int = SHARD_ROWS,
+        self, queries: DataFrame, count: int = 20, recall: float = 0.95, calibration_queries: int = 256
     ) -> Search:
         """The ``count`` best vectors found for each query, or all if there are fewer, best first and ties by id.
 
@@ -96,178 +93,110 @@ class VectorIndex:
         """
         if count < 1 or not 0 <= recall <= 1:
             raise ValueError("Ask for at least one neighbor, and for a recall from 0 to 1")
-        spark, dimension = queries.sparkSession, self.tree.centers.shape[1] - 1
-        asked = _one_per_id(queries, dimension)
-        # Equal vectors tie, so no query can get any but those with the smallest ids, however many there are.
-        candidates = stage(top_per_group(self.rows, ["leaf", "vector"], ["vec_id"], count + 1).drop("nr")).frame
-        layout = _Layout(self.tree, dict(candidates.groupBy("leaf").count().collect()), shard_rows, count)
-
-        sample = _sample(asked, calibration_queries)
-        brute_force = map_batches(candidates, partial(_scan_all, broadcast(spark, sample), count), LISTS_SCHEMA)
-        visits, measured = layout.calibrate(sample, _merged(brute_force, count).toArrow(), recall)
-
-        route = partial(_route, broadcast(spark, layout), visits)
-        schema = "shard BIGINT, vec_id BIGINT, vector ARRAY<DOUBLE>, leaves ARRAY<INT>"
-        routed = map_batches(asked.frame.repartition(task_count(spark), "vec_id"), route, schema)
-        # There is one row for each node of the tree.
-        filed = candidates.join(F.broadcast(spark.createDataFrame(layout.table())), "leaf")
-        filed = filed.selectExpr("first_shard + pmod(hash(vec_id), shards) AS shard", "vec_id", "vector", "leaf")
-        both = filed.unionByName(routed, allowMissingColumns=True)
-        lists = map_groups(both, "shard", partial(_scan_shard, count), LISTS_SCHEMA, order=[F.asc_nulls_last("leaf")])
-        return Search(_merged(lists, count).drop("leaf"), visits, measured)
-
-
-class _Layout:
-    """Which shards each leaf lies in. Small leaves share one, and a large leaf is dealt over several."""
-
-    def __init__(self, tree: KMeansTree, sizes: dict[int, int], shard_rows: int, count: int):
-        self.tree, self.sizes, self.count = tree, sizes, count
-        self.first_shard, self.shards = np.zeros((2, len(tree.children)), np.int64)
-        shard, filled = 0, 0
-        for leaf, size in sorted(sizes.items()):
-            if filled and filled + size > shard_rows:
-                shard, filled = shard + 1, 0
-            self.first_shard[leaf], self.shards[leaf] = shard, -(-size // shard_rows)
-            shard, filled = shard + self.shards[leaf] - 1, filled + size
-
-    def table(self) -> pa.Table:
-        leaves = np.arange(len(self.shards), dtype=np.int32)
-        return pa.table({"leaf": leaves, "first_shard": self.first_shard, "shards": self.shards})
-
-    def leaves(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first leaves in a query's order, and more if they hold too few rows for a full answer."""
-        visited, rows = [], 0
-        for leaf in filter(self.sizes.get, self.tree.best_bins_first(np.append(query / np.linalg.norm(query), 0))):
-            visited.append(leaf)
-            if (rows := rows + self.sizes[leaf]) > self.count and len(visited) >= visits:
-                break
-        return visited
-
-    def calibrate(self, sample: pa.RecordBatch, truth: pa.Table, recall: float) -> tuple[int, float]:
-        """The number of visits with which the sample finds enough of its true neighbors, and the share it finds."""
-        needed = []
-        for query_id, vector in zip(sample["vec_id"], sample["vector"]):
-            order = {leaf: nr for nr, leaf in enumerate(self.leaves(vector.values.to_numpy(), len(self.sizes)), 1)}
-            true_leaves = truth["leaf"].filter(pc.equal(truth["query_id"], query_id))
-            needed.append([order[leaf] for leaf in true_leaves.to_pylist()])
-        needed, visits = [np.array(visits) for visits in needed if visits], 1
-        while needed:
-            found = np.array([np.mean(own <= visits) for own in needed])
-            if found.mean() - 2 * found.std() / math.sqrt(len(found)) >= recall:
-                return min(visits, len(self.sizes)), float(found.mean())
-            visits = math.ceil(visits * WIDENING)
-        return visits, 1.0
+        asked, stats = _one_per_id(queries)
+        asked, wanted = asked.toDF("query_id", "query"), count + 1
+        aliases = None
+        if self.copies is not None:
+            # Equal vectors tie, so no query can get any but those with the smallest ids, however many there are.
+            first_copies = top_per_group(self.copies, ["vec_id"], ["copy_id"], count).groupBy("vec_id")
+            aliases = LookupTable.stage(first_copies.agg(F.collect_list("copy_id").alias("aliases")), "vec_id")
+
+        sample, _ = stage(asked.orderBy(F.xxhash64("query_id")).limit(calibration_queries))
+        scan_all = partial(_scan_all, broadcast(queries.sparkSession, sample.toArrow()), wanted)
+        exact = map_batches(self.forest.shards.select("vec_id", "vector"), scan_all, LISTS_SCHEMA)
+        truth = _best(exact, aliases, count).groupBy("query_id", "vec_id").count()
+        truth, _ = stage(truth.join(F.broadcast(sample), "query_id"))
+        visits, measured = _widened(self.forest.visits_needed(truth).join(truth, ["query_id", "vec_id"]), recall)
+
+        cells, scan = self.forest.cells(asked, visits, wanted), partial(_scan_shard, wanted)
+        lists = map_groups(cells, "cell", scan, LISTS_SCHEMA, order=["is_visitor", "leaf"])
+        lists, work = stage(lists, scored="coalesce(sum(scored), 0)")
+        neighbors = _best(lists, aliases, count).selectExpr("query_id", "nr AS rank", "id AS vec_id", "score")
+        return Search(neighbors, visits, measured, work["scored"] / max(stats["rows"], 1))
 
 
 class _Shard:
-    """Vectors that one task holds."""
+    """Vectors of one length that one task holds. With a ``tree``, they are in the order of their leaves."""
 
-    def __init__(self, rows: pa.RecordBatch):
-        self.ids, self.leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-        self.vectors = _matrix(rows["vector"], len(rows["vector"][0]))
+    def __init__(self, rows: pa.RecordBatch, tree: KMeansTree | None = None):
+        self.rows, self.tree, self.ids, self.vectors = rows, tree, rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
         # Bounds the error of a matrix product, per unit of a query's length.
         self.slack = 4 * self.vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(self.vectors, axis=1).max()
 
     def answer(self, queries: pa.RecordBatch, count: int) -> Iterator[Columns]:
-        """The best vectors for each query, among those of its ``leaves`` if it names any."""
+        """The best vectors for each query: of the leaves that it visits if there is a tree, and else of all."""
         step = max(SCORES_PER_STEP // len(self.ids), 1)
         for some in (queries[first : first + step] for first in range(0, len(queries), step)):
-            vectors = _matrix(some["vector"], self.vectors.shape[1])
-            guided = "leaves" in some.schema.names
-            rough = self._leaf_scores(vectors, some["leaves"]) if guided else vectors @ self.vectors.T
-            rough[some["vec_id"].to_numpy()[:, None] == self.ids] = -np.inf
+            vectors = as_matrix(some["query"])
+            rough = self._leaf_scores(vectors, some["visits"], count) if self.tree else vectors @ self.vectors.T
             place = max(len(self.ids) - count, 0)
             floors = np.partition(rough, place, axis=1)[:, place] - self.slack * np.linalg.norm(vectors, axis=1)
             askers, rows = np.nonzero(rough > floors[:, None])
 
-            # Summed in a fixed order, equal vectors get equal scores in whichever task they lie.
+            # Summed in a fixed order, a vector gets the same score in whichever task it lies.
             scores = np.zeros(len(rows))
             for ours, theirs in zip(vectors.T, self.vectors.T):
                 scores += ours[askers] * theirs[rows]
             order = np.lexsort((self.ids[rows], -scores, askers))
             best = order[np.arange(len(order)) - askers.searchsorted(askers) < count]
-            columns = self.ids[rows[best]], scores[best], self.leaves[rows[best]]
-            yield some["vec_id"], *(list_array(values, askers[best], len(some)) for values in columns)
+            lists = (list_array(values, askers[best], len(some)) for values in (self.ids[rows[best]], scores[best]))
+            yield some["query_id"], np.count_nonzero(rough > -np.inf, axis=1), *lists
 
-    def _leaf_scores(self, queries: np.ndarray, leaves: pa.Array) -> np.ndarray:
-        """Needs the rows in the order of their leaves."""
-        scores = np.full((len(queries), len(self.ids)), -np.inf)
-        visited = leaves.flatten().to_numpy()
+    def _leaf_scores(self, queries: np.ndarray, visits: pa.Array, count: int) -> np.ndarray:
+        chosen = [self.tree.first_leaves(point, own.as_py(), count) for point, own in zip(as_points(queries), visits)]
+        visited, leaves = np.fromiter(chain.from_iterable(chosen), np.int32), self.rows["leaf"].to_numpy()
         order = np.argsort(visited)
-        visited, askers = visited[order], np.repeat(np.arange(len(queries)), leaves.value_lengths())[order]
+        visited, askers = visited[order], np.repeat(np.arange(len(queries)), list(map(len, chosen)))[order]
+        scores = np.full((len(queries), len(self.ids)), -np.inf)
         for first, end in pairwise(run_offsets(visited)):
-            rows = slice(*self.leaves.searchsorted([visited[first], visited[first] + 1]))
+            rows = slice(*leaves.searchsorted([visited[first], visited[first] + 1]))
             scores[askers[first:end], rows] = queries[askers[first:end]] @ self.vectors[rows].T
         return scores
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _one_per_id(embeddings: DataFrame) -> Materialized:
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
-    has_length = F.expr(SQUARED_LENGTH).between(sys.float_info.min, sys.float_info.max)
-    return rows.where(F.isnotnull("vec_id") & has_length)
-
-
-def _one_per_id(embeddings: DataFrame, dimension: int) -> Materialized:
-    rows = _usable(embeddings).where(F.size("vector") == dimension)
-    return stage(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")), squared_radius=f"max({SQUARED_LENGTH})")
-
+    usable = rows.where(F.isnotnull("vec_id") & F.expr(SQUARED_LENGTH).between(sys.float_info.min, sys.float_info.max))
+    return stage(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
-def _sample(vectors: Materialized, size: int) -> pa.RecordBatch:
-    """At most ``size`` rows, chosen by a hash of their ids."""
-    thinned = vectors.frame.where(F.pmod(F.xxhash64("vec_id"), max(vectors.stats["rows"] // (4 * size), 1)) == 0)
-    table = thinned.orderBy(F.hash("vec_id"), "vec_id").limit(size).toArrow()
-    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
 
+def _best(lists: DataFrame, aliases: LookupTable | None, count: int) -> DataFrame:
+    """Each query's best rows, as ``id`` and ``nr``, with the ``vec_id`` under which their vector is filed."""
+    found = lists.selectExpr("query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
+    named = found.withColumn("id", F.col("vec_id"))
+    if aliases:
+        vectors, _ = stage(top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count + 1))
+        named = lookup(vectors, aliases).selectExpr("*", "explode(array_append(nvl(aliases, array()), vec_id)) AS id")
+    return top_per_group(named.where("id != query_id"), ["query_id"], [F.desc("score"), "id"], count)
 
-def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(-1, dimension)
 
+def _widened(needs: DataFrame, recall: float) -> tuple[int, float]:
+    """The visits with which the sample finds enough of its true neighbors, and the share that it finds."""
+    queries, needed, rows = map(np.asarray, needs.select("query_id", "visits", "count").toArrow().columns)
+    askers, visits = np.unique(queries, return_inverse=True)[1], 1
+    while len(askers):
+        found = np.bincount(askers, rows * (needed <= visits)) / np.bincount(askers, rows)
+        if found.mean() - 2 * found.std() / math.sqrt(len(found)) >= recall:
+            return visits, float(found.mean())
+        visits = math.ceil(visits * WIDENING)
+    return visits, 1.0
 
-def _on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
-    scaled = vectors / radius
-    return np.column_stack((scaled, np.sqrt(np.maximum(1 - np.vecdot(scaled, scaled), 0))))
 
-
-def _route(shared: Broadcast, visits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One row for each query and shard, with the leaves to visit there."""
-
-    def destinations(layout: _Layout) -> Iterator[tuple]:
-        for batch in batches:
-            for query_id, vector in zip(batch["vec_id"].to_pylist(), batch["vector"].to_numpy(zero_copy_only=False)):
-                leaves = np.sort(np.array(layout.leaves(vector, visits), np.int32))
-                shards = expand_ranges(layout.first_shard[leaves], layout.shards[leaves])
-                leaves = np.repeat(leaves, layout.shards[leaves])
-                for first, end in pairwise(run_offsets(shards)):
-                    yield shards[first], query_id, vector, leaves[first:end]
-
-    return (list(zip(*some)) for some in batched(destinations(shared.value), ROUTED_PER_BATCH))
-
-
-def _scan_all(queries: Broadcast, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    return (lists for batch in batches if len(batch) for lists in _Shard(batch).answer(queries.value, count))
+def _scan_all(sample: Broadcast, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows, queries in ((rows, queries) for rows in batches for queries in sample.value.to_batches()):
+        ours, theirs = rows["vector"].value_lengths().to_numpy(), queries["query"].value_lengths().to_numpy()
+        for length in np.intersect1d(ours, theirs):
+            yield from _Shard(rows.filter(ours == length)).answer(queries.filter(theirs == length), count)
 
 
 def _scan_shard(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """The shard's own rows come first and are held; its queries follow and are streamed past them."""
     held, shard = [], None
     for batch in batches:
-        own = len(batch) - batch["leaf"].null_count
-        if own:
+        if own := batch["is_visitor"].false_count:
             held.append(batch[:own])
         if held and own < len(batch):
-            shard = shard or _Shard(pa.concat_batches(held))
+            if shard is None:
+                rows = pa.concat_batches(held)
+                shard = _Shard(rows, KMeansTree.from_bytes(rows["tree"].drop_null()[0].as_py()))
             yield from shard.answer(batch[own:], count)
-
-
-def _merged(lists: DataFrame, count: int) -> DataFrame:
-    """The best of all lists of each query, ranked."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        best = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32)
-        for batch in batches:
-            ids, scores, leaves = (np.append(kept, more.flatten()) for kept, more in zip(best, batch.columns[1:]))
-            order = np.lexsort((ids, -scores))[:count]
-            best, query_id = (ids[order], scores[order], leaves[order]), batch["query_id"][0].as_py()
-        yield np.full(len(best[0]), query_id), np.arange(1, len(best[0]) + 1), *best
-
-    return map_groups(lists, "query_id", merge, NEIGHBORS_SCHEMA)

@@ -37,13 +37,39 @@ def test_calibration_holds_for_other_queries_and_skips_most_leaves(spark):
     vectors *= chance.uniform(0.5, 2, size=(4000, 1))
     vectors[::3] = vectors[0]
     rows = frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
-    index = VectorIndex.build(rows, sample_size=1500, branching=6, leaf_size=10)
-    search = index.search(rows.where("vec_id % 10 = 0"), count=10, calibration_queries=100, shard_rows=8)
-    assert index.rows.count() == len(vectors)
-    assert search.recall >= 0.95 and search.visits < index.rows.select("leaf").distinct().count() / 4
+    index = VectorIndex.build(rows, sample_size=300, branching=6, leaf_size=10, shard_rows=80)
+    search = index.search(rows.where("vec_id % 10 = 0"), count=10, calibration_queries=100)
+    assert index.rows.count() == len(vectors) and len(index.forest.levels) > 1
+    assert index.forest.shards.groupBy("subtree").count().agg(F.max("count")).first()[0] <= 80
+    assert search.recall >= 0.95 and search.rows_scored < index.forest.shards.count() / 4
     assert recall(search.neighbors, vectors, range(0, 4000, 10), 10) >= 0.9
 
 
+def test_ten_times_the_rows_score_at_most_twice_as_many(spark):
+    chance, scored = np.random.default_rng(2), []
+    for clusters in (60, 600):
+        vectors = chance.normal(size=(clusters, 16)).repeat(50, axis=0) + chance.normal(0, 0.15, (clusters * 50, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
+        search = VectorIndex.build(rows, sample_size=2000, shard_rows=1000).search(rows.where("vec_id % 50 = 0"), 10)
+        assert recall(search.neighbors, vectors, range(0, len(vectors), 50), 10) >= 0.9
+        scored.append(search.rows_scored)
+    assert scored[1] <= 2 * scored[0]
+
+
+def test_vectors_that_look_alike_to_the_tree_are_dealt_out_and_all_found(spark):
+    vectors = np.append(np.random.default_rng(3).normal(size=(60, 2)) * 1e-100, [[1e100, 0]], axis=0)
+    rows = frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
+    found = VectorIndex.build(rows, leaf_size=2, shard_rows=20).search(rows.where("vec_id = 0"), 5).neighbors
+    assert [row.vec_id for row in sorted(found.collect())] == list(1 + np.argsort(-vectors[1:] @ vectors[0])[:5])
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    rows = frame(spark, list(enumerate([[1.0], [2.0], [3.0], [1.0, 2.0], [3.0, 4.0], [1.0] * 3])), EMBEDDINGS)
+    found = VectorIndex.build(rows.where("vec_id < 5")).search(rows, 1).neighbors
+    assert sorted(bag(found)) == [(0, 1, 2, 3), (1, 1, 2, 6), (2, 1, 1, 6), (3, 1, 4, 11), (4, 1, 3, 11)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 5000]
     usable = [(3, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (4, [-2.0, 5.0]), (4, [7.0, 7.0])]
