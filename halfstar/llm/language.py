@@ -5,6 +5,8 @@ dictionary makes it smallest, and is rejected if another does nearly as well.
 """
 
 import heapq
+import logging
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,17 +17,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Columns, broadcast, map_batches, sliced, with_computed
 from halfstar.operators.rows import top_per_group
+from halfstar.sources.store import read_table, write_table
+
+logger = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
 PASSAGE_CHARACTERS = 512
 # Bounds the sample that is collected, and so the dictionaries that are broadcast.
-MAX_SAMPLE_CHARACTERS = 64 * 1024 * 1024
+TOTAL_PASSAGES = 128 * 1024
+# The most compressed sizes, one per text and language, that a task holds at a time.
+SIZES_PER_STEP = 1 << 20
 
 # A long text would soon be its own best dictionary, so all of it is compressed in segments of this size.
 SEGMENT_BYTES = 2048
@@ -43,22 +50,46 @@ class LanguageModel:
     dictionaries: dict[str, bytes]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, passages: int = 512, text: str = "text", label: str = "lang") -> "LanguageModel":
+    def fit(
+        cls,
+        labelled: DataFrame,
+        passages: int = 512,
+        total_passages: int = TOTAL_PASSAGES,
+        text: str = "text",
+        label: str = "lang",
+    ) -> "LanguageModel":
         """Learn from a sample of at most ``passages`` distinct passages of 512 characters for each language.
 
-        All texts are cut into passages, and those with the smallest hashes are taken, so copies count once
-        and the partitioning does not matter. Rows without a label and passages without a letter teach nothing.
+        All languages share ``total_passages``: one with little text takes what it has, and the others get equal
+        parts of the rest. All texts are cut into passages, and those with the smallest hashes are taken, so copies
+        count once and the partitioning does not matter. Rows without a label and passages without a letter teach
+        nothing. If no row teaches anything, the model has no ``dictionaries``.
         """
-        rows = labelled.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
-        rows, most = rows.where(F.col("lang") != UNDETERMINED), MAX_SAMPLE_CHARACTERS // (passages * PASSAGE_CHARACTERS)
-        languages = [row.lang for row in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most + 1)]
-        if len(languages) > most:
-            raise ValueError(f"More than {most} languages do not fit a model with {passages} passages each")
+        if min(passages, total_passages) < 1:
+            raise ValueError("A language is learned from at least one passage")
+        rows = labelled.select(F.col(label).cast("string").alias("lang"), F.nvl(text, F.lit("")).alias("text"))
+        rows = rows.where(F.col("lang") != UNDETERMINED)
+        languages, share = _shared_budget(rows, passages, total_passages)
+        if len(languages) == total_passages:
+            learned = labelled.sparkSession.createDataFrame(pa.table({"lang": languages}))
+            rows = rows.join(F.broadcast(learned), "lang", "left_semi")
+
+        drawn = map_batches(rows, partial(_lowest_passages, share), "lang STRING, hash BINARY, passage STRING")
+        sample = top_per_group(drawn.distinct(), ["lang"], ["hash"], share).toArrow().sort_by("nr")
+        samples: dict[str, list[bytes]] = {lang: [] for lang in languages}
+        for lang, letters in zip(sample["lang"].to_pylist(), _letters(sample["passage"])):
+            samples[lang].append(letters)
+        return cls({lang: b"".join(texts) for lang, texts in samples.items() if texts})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that was last saved at ``path``."""
+        return cls({row.lang: bytes(row.dictionary) for row in sorted(read_table(spark, path).collect())})
 
-        drawn = map_batches(rows, partial(_lowest_passages, passages), "lang STRING, hash BINARY, passage STRING")
-        sample = top_per_group(drawn.distinct(), ["lang"], ["hash"], passages).toArrow().sort_by("nr")
-        samples = {lang: sample.filter(pc.field("lang") == lang)["passage"] for lang in languages}
-        return cls({lang: b"".join(_letters(texts)) for lang, texts in samples.items() if len(texts)})
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the model at ``path``, so that it can be applied to corpora that have no labels."""
+        rows = [(nr, *entry) for nr, entry in enumerate(self.dictionaries.items())]
+        write_table(spark.createDataFrame(rows, "nr INT, lang STRING, dictionary BINARY"), path)
 
     def predict(self, documents: DataFrame, min_margin: float = 0.01, text: str = "text") -> DataFrame:
         """Add ``lang_pred``, its ``score`` from 0 to 1, its ``margin`` and whether the text is ``rejected``.
@@ -75,6 +106,11 @@ class LanguageModel:
 
     def classify(self, texts: pa.Array, min_margin: float) -> Columns:
         """The columns of :meth:`predict` for texts that are not null."""
+        step = max(SIZES_PER_STEP // len(self._coders), 1)
+        names, *figures = zip(*(self._classify(texts[at : at + step], min_margin) for at in range(0, len(texts), step)))
+        return pa.concat_arrays(names), *map(np.concatenate, figures)
+
+    def _classify(self, texts: pa.Array, min_margin: float) -> Columns:
         sizes = self._compressed_sizes(_letters(texts))
         smallest, second = np.sort(sizes, axis=0)[:2]
         best = sizes[: max(len(self.dictionaries), 1)].argmin(axis=0)
@@ -99,6 +135,17 @@ class LanguageModel:
         return [zstandard.ZstdCompressor(COMPRESSION_LEVEL, dict_data=content) for content in contents]
 
 
+def _shared_budget(rows: DataFrame, passages: int, total: int) -> tuple[list[str], int]:
+    """The labels to learn, the most frequent first, and the most passages that any of them may have."""
+    present = F.least(F.sum(F.ceil(F.octet_length("text") / PASSAGE_CHARACTERS)), F.lit(passages)).alias("passages")
+    labels = rows.groupBy("lang").agg(F.count("*").alias("n"), present).orderBy(F.desc("n"), "lang").take(total + 1)
+    if len(labels) > total:
+        logger.warning("There are more labels than passages to learn from. The %d most frequent are learned.", total)
+    wanted = np.array([label.passages for label in labels[:total]])
+    share = bisect_right(range(1, passages + 1), total, key=lambda most: np.minimum(wanted, most).sum())
+    return [label.lang for label in labels[:total]], share
+
+
 def _lowest_passages(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     lowest: dict[str, dict[bytes, str]] = defaultdict(dict)
     for rows in sliced(batches, "text"):

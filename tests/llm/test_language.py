@@ -1,6 +1,8 @@
+import re
 import zlib
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from halfstar.llm.jobs import document_languages, read_corpus_table
@@ -53,3 +55,36 @@ def test_odd_rows(spark):
 def test_fewer_than_two_languages(spark, labelled, expected):
     predicted = LanguageModel.fit(frame(spark, labelled, LABELLED)).predict(documents(spark, [prose(30, 1)]))
     assert tuple(predicted.select("lang_pred", "rejected").first()) == expected
+
+
+def test_predictions_equal_plain_recompression(spark):
+    rows = read_corpus_table(spark, sample_dir("sf0.001"), "documents")
+    model = LanguageModel.fit(rows.where("doc_id % 2 = 0"), passages=20)
+
+    def size(text, sample):
+        plain = f" {re.sub('[^a-z\x80-\U0010ffff]+', ' ', text.lower()).strip(' ')} ".encode()
+        coder = zstandard.ZstdCompressor(7, zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT))
+        return sum(len(coder.compress(plain[at : at + 2048])) for at in range(0, len(plain), 2048))
+
+    for row in model.predict(rows).where("lang_pred != 'und'").collect():
+        sizes = {lang: size(row.text, sample) for lang, sample in model.dictionaries.items()}
+        smallest, second = sorted(sizes.values())[:2]
+        margin = (second - smallest) / second
+        assert (row.lang_pred, row.margin, row.rejected) == (min(sizes, key=sizes.get), margin, margin < 0.01)
+
+
+def test_hundreds_of_labels_share_the_sample(spark):
+    main = [(prose(200, seed), lang) for seed, lang in enumerate(["one", "two"] * 20)]
+    rows = frame(spark, main + [(prose(5, 100 + no), f"stray{no}") for no in range(300)], LABELLED)
+    model = LanguageModel.fit(rows)
+    assert len(model.dictionaries) == 302
+    assert model.predict(rows).where("lang_pred != lang").isEmpty()
+    tight = LanguageModel.fit(rows, total_passages=320).dictionaries
+    assert len(tight) == 302 and 2000 < len(tight["one"]) <= 10 * 514
+    assert list(LanguageModel.fit(rows, total_passages=3).dictionaries) == ["one", "two", "stray0"]
+
+
+def test_a_saved_model_is_the_same(spark, tmp_path):
+    model = LanguageModel({"b": b" one ", "a": b" two "})
+    model.save(spark, str(tmp_path))
+    assert list(LanguageModel.load(spark, str(tmp_path)).dictionaries.items()) == list(model.dictionaries.items())
