@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages built on ``halfstar.llm``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. In every stage, texts of any length
+count whole, and no rows give no rows.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,31 +20,60 @@ from halfstar.llm.packing import pack_documents
 from halfstar.llm.personal_data import mask_personal_data
 from halfstar.sources.scratch import discard, stage
 
+logger = logging.getLogger(__name__)
+
+
+def keep_clear_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that none of the ``languages`` compresses clearly best.
 
-def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language, as learned from the corpus's own labels, compresses clearly best."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return LanguageModel.fit(docs).predict(rows).where("NOT rejected").select("row.*")
+    Without a model, they are learned from the column ``lang``. If that teaches nothing, no document can be judged:
+    all stay, and a warning is logged. Otherwise a text goes if it is null, has no letter or ties between two
+    languages. A document is judged whether it has a label and an id or not, and repeated rows share their fate.
+    """
+    if languages is None and "lang" in docs.columns:
+        languages = LanguageModel.fit(docs)
+    if languages is None or not languages.dictionaries:
+        logger.warning("No language is known, so all documents pass. Label some of them, or pass a model.")
+        return docs
+    return languages.predict(docs.select(F.struct("*").alias("row"), "text")).where("NOT rejected").select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A similarity of exactly 0.8 is a link. A text that is null or has no word is a copy of nothing, and a row without
+    an id takes no part, so both stay. Of rows with the same id and text, one stays.
+    """
     return remove_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that quote ten words in a row of a benchmark item, or the whole of a shorter one.
+
+    Only the text counts, so repeated rows share their fate and ids may be null. A null or empty text quotes nothing
+    and stays, and a null or empty item hits nothing.
+    """
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date."""
+    """Replace personal data by tags, and bring ``n_chars`` up to date.
+
+    Every row stays, also one that is repeated or has no id. A null text stays null, as does then its ``n_chars``,
+    and an empty one stays empty. Identifiers that overlap become the tag of the first.
+    """
     masked = mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, in pieces that are placed in sequences of 1,024."""
+    """The token ids of all documents, in pieces that are placed in sequences of 1,024.
+
+    Every row is packed, also one that is repeated or has no id, and a null or empty text is the end id alone.
+    Pieces of equal length are placed in the order of the input. Columns but ``doc_id`` and ``text`` are ignored.
+    """
     return pack_documents(docs, vocabulary_file(), capacity=1024)
 
 
@@ -53,14 +86,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``.
+def run(spark: SparkSession, sf_dir: str, languages: LanguageModel | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. A corpus without labels needs ``languages`` to be filtered by them.
 
-    Each hands on its result as Parquet in the shared folder, where it stays until the next result is written.
+    Each stage hands on its result as Parquet in the shared folder, where it stays until the next result is written.
     """
-    *cleaning, (_, last) = STAGES
+    *cleaning, last = {**dict(STAGES), "language_id": partial(keep_clear_languages, languages=languages)}.values()
     docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
-    for _, step in cleaning:
+    for step in cleaning:
         docs = stage(step(spark, docs, sf_dir)).frame
         discard(*spent)
         spent = [docs]

@@ -1,14 +1,31 @@
+"""The texts and addresses here are made up for the tests."""
+
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from halfstar.llm.jobs import vocabulary_file
+from halfstar.llm.language import LanguageModel
 from tests.llm.support import prose
-from tests.support import frame
+from tests.support import bag, frame
 
 COLUMNS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-CLASHING = ("row", "rejected", "kept", "n", "n_hit", "spans", "length")
+CLASHING = ("row", "rejected", "kept", "n", "n_hit", "spans", "length", "_sought_doc_id", "_computed", "_masked")
+
+TEXT, LONG = prose(60, 1), f"{prose(60, 2)} " * 3000
+ODD_ROWS = [
+    (1, None, "en", "a", None),
+    (2, "", None, None, 0),
+    (3, LONG, "en", None, len(LONG)),
+    *[(4, TEXT, "en", "b", len(TEXT))] * 2,
+    (5, TEXT, None, "c", len(TEXT)),
+    (None, TEXT, None, None, len(TEXT)),
+    (None, None, None, None, None),
+]
 
 
 def write_corpus(spark, folder, rows):
@@ -19,7 +36,6 @@ def write_corpus(spark, folder, rows):
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
-    # The texts and the address are made up for the test.
     texts = {
         1: prose(60, 1),
         2: prose(61, 1),
@@ -49,3 +65,33 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name, dropped", [("language_id", {0, 1, 7}), ("near_dedup", {4, 5}), ("decontamination", ()), ("pii", ())]
+)
+def test_each_cleaning_stage_on_odd_rows(spark, tmp_path, name, dropped):
+    table, step = write_corpus(spark, tmp_path, ODD_ROWS), dict(corpus_pipeline.STAGES)[name]
+    result = step(spark, table, str(tmp_path))
+    assert result.dtypes == table.dtypes
+    assert bag(result) == Counter(row + CLASHING for no, row in enumerate(ODD_ROWS) if no not in dropped)
+
+
+def test_packing_odd_rows(spark, tmp_path):
+    pieces = corpus_pipeline.pack(spark, write_corpus(spark, tmp_path, ODD_ROWS), str(tmp_path))
+    encode, expected = Tokenizer.from_file(vocabulary_file()).encode, Counter()
+    for no, text, *_ in ODD_ROWS:
+        expected[no] += len(encode(text or "", add_special_tokens=False)) + 1
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected
+
+
+def test_a_corpus_without_labels_is_passed_on_or_judged_by_a_given_model(spark, tmp_path, caplog):
+    table = write_corpus(spark, tmp_path, [(1, TEXT, None, None, None), (2, "12345", None, None, None)])
+    for unlabelled in (table, table.drop("lang")):
+        caplog.clear()
+        assert corpus_pipeline.keep_clear_languages(spark, unlabelled, str(tmp_path)).count() == 2
+        assert "No language is known" in caplog.text
+    pieces = corpus_pipeline.run(spark, str(tmp_path), LanguageModel({"en": TEXT.encode()}))
+    assert {piece.doc_id for piece in pieces.collect()} == {1}
+    twins = LanguageModel({"en": TEXT.encode(), "de": TEXT.encode()})
+    assert corpus_pipeline.keep_clear_languages(spark, table, str(tmp_path), twins).isEmpty()
