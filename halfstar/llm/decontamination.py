@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.names import spare_name
-from halfstar.llm.arrays import expand_ranges, merge_ranges
+from halfstar.functions.ranges import expand_ranges
+from halfstar.llm.arrays import merge_ranges
 from halfstar.llm.batches import Columns, broadcast, list_array, map_texts, with_computed
 from halfstar.llm.suffix_index import SuffixIndex
 from halfstar.llm.words import ALPHANUMERIC, split_words
@@ -95,14 +96,16 @@ def longest_matches(documents: DataFrame, benchmark: DataFrame, block_bytes: int
     for suffixes in _one_at_a_time(_split_benchmark(benchmark, block_bytes)):
         local = map_texts(documents.select("doc_id", "text"), partial(_matches, suffixes), MATCHES_SCHEMA, SHARD_BYTES)
         parts.append(stage(local.groupBy("item_id", "item_start").agg(best)).frame)
-    return union_all(parts).select("item_id", "item_start", "best.length", "best.doc_id", "best.doc_start")
+    overall = union_all(parts).groupBy("item_id", "item_start").agg(F.min("best").alias("best"))
+    return overall.select("item_id", "item_start", "best.length", "best.doc_id", "best.doc_start")
 
 
 def _split_benchmark(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Only repeated rows, which count once, are bound to share a block. Items with one id are not."""
     items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text").where("text != ''")
     size = measure(items, size="coalesce(sum(octet_length(text) + octet_length(item_id)), 0)")["size"]
     count = 1 + size // block_bytes
-    return [items.where(F.pmod(F.xxhash64("item_id"), count) == block) for block in range(count)]
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block) for block in range(count)]
 
 
 def _broadcast(block: DataFrame) -> Broadcast:

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import decontamination
 from halfstar.llm.decontamination import BLOCK_BYTES, find_contamination, longest_matches, remove_contaminated
 from tests.llm.support import DOCUMENTS, documents, prose
 from tests.support import bag, frame
@@ -72,3 +73,9 @@ def test_odd_rows(spark):
     assert bag(remove_contaminated(clashing, benchmark)) == Counter((*row[:2], -1, -2) for row in rows if not row[3])
     assert remove_contaminated(clashing, benchmark.limit(0)).count() == len(rows)
     assert remove_contaminated(clashing.limit(0), benchmark).count() == 0
+
+
+def test_items_without_an_id_are_spread_over_the_blocks(spark):
+    items = frame(spark, [(None, prose(15, no)) for no in range(200)], "item_id STRING, text STRING")
+    sizes = [block.count() for block in decontamination._split_benchmark(items, 6000)]
+    assert sum(sizes) == 200 and max(sizes) < 100
