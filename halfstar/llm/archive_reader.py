@@ -23,8 +23,10 @@ from halfstar.llm.batches import Columns, map_batches, map_groups
 from halfstar.llm.warc import GZIP, decode_record, sha1_base32
 from halfstar.llm.zip_directory import STORED, data_offset, inflate, read_directory, stream_member
 from halfstar.session import task_count
+from halfstar.sources.store import current_version, read_table
 
 PAGE_ID_FIELD = "Page-ID"
+PACKAGE_LIST = "packages"
 
 INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 # The records that start in one stretch of a package are read together, in one request where they are close.
@@ -46,7 +48,12 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The location, as ``package``, of each ``.wacz`` file in or below a folder. None is opened."""
+    """The location, as ``package``, of each ``.wacz`` file in or below a folder. None is opened.
+
+    A folder that this library has written is read by its committed list, which leaves out what lost tasks wrote.
+    """
+    if current_version(spark, f"{folder}/{PACKAGE_LIST}"):
+        return read_table(spark, f"{folder}/{PACKAGE_LIST}").select("package")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
     return files.selectExpr("url_decode(replace(path, '+', '%2B')) AS package")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.archive_reader import PAGE_ID_FIELD, file_system
+from halfstar.llm.archive_reader import PACKAGE_LIST, PAGE_ID_FIELD, file_system
 from halfstar.llm.batches import Columns, map_batches, sliced
 from halfstar.llm.warc import encode_record, sha1_base32
 from halfstar.operators.lookup import LookupTable, lookup
@@ -51,8 +51,8 @@ def write_packages(
     are all responses. Null HTML is an empty payload, and pages of any length are stored whole. A null or empty
     URL becomes ``about:blank``; others are percent-encoded. No rows give no package; other columns are ignored.
 
-    The list is also stored as the table ``<folder>/packages``. Read by it: a task that was lost and
-    repeated may have left a further package, which is not listed.
+    The list is also stored as the table ``<folder>/packages``, and ``find_packages`` goes by it: a task that was
+    lost and repeated may have left a further package, which is not listed.
     """
     folder = qualified(pages.sparkSession, folder)
     rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
@@ -71,7 +71,7 @@ def write_packages(
         "first_url",
     )
     write = partial(_write_partition, folder, (captured_at or datetime.now(UTC)).astimezone(UTC), package_bytes)
-    return write_table(map_batches(judged, write, "package STRING, records BIGINT"), f"{folder}/packages")
+    return write_table(map_batches(judged, write, "package STRING, records BIGINT"), f"{folder}/{PACKAGE_LIST}")
 
 
 def _write_partition(

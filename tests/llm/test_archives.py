@@ -48,12 +48,12 @@ def test_job_reads_back_what_it_wrote(spark, tmp_path):
         *((no, f"http://example.org/{no}", "copy") for no in (203, 201, 201, 202, None)),
     ]
     frame(spark, rows, PAGES).withColumn("payload", F.lit(1)).write.parquet(f"{tmp_path}/pages.parquet")
-    firsts = {-1: -2, 202: 201, 203: 201, None: 201}
     expected = Counter()
     for no, _, html in rows:
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected[no, len(payload), digest, "revisit" if no in firsts else "response", firsts.get(no)] += 1
+        first = min(other for other, _, same in rows if (same or "") == (html or "") and other is not None)
+        expected[no, len(payload), digest, *(("response", None) if no == first else ("revisit", first))] += 1
     assert bag(archived_pages(spark, str(tmp_path))) == expected
 
 
@@ -66,6 +66,9 @@ def test_packages_are_whole_zip_files_and_small_payloads_are_not_revisited(spark
         with zipfile.ZipFile(path) as package:
             for resource in json.loads(package.read("datapackage.json"))["resources"]:
                 assert resource["hash"] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
+    assert bag(find_packages(spark, str(tmp_path))) == bag(packages.select("package"))
+    # This stands for what a lost task has left behind.
+    (tmp_path / "a b+c" / "lost.wacz").write_bytes(b"PK")
     records = read_records(read_index(find_packages(spark, folder)))
     expected = Counter((no, url, "" if no % 4 == 2 else html) for no, url, html in rows)
     assert bag(records.selectExpr("page_id", "url", "string(payload)")) == expected
