@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import expand_ranges, offsets_of
+from halfstar.functions.ranges import expand_ranges, offsets_of
 from halfstar.llm.batches import Columns, binary_array, broadcast, map_batches, sliced
 from halfstar.llm.tokens import ID_TYPE, TextEncoder
 from halfstar.operators.lookup import LookupTable, lookup
@@ -132,10 +132,15 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence of :func:`pack_documents`: its ``piece_lengths``, and its ``ids`` padded to the capacity."""
+    """One row per sequence of :func:`pack_documents`, with its ``piece_lengths`` and its ``ids``.
+
+    The ids are padded to the capacity, unless their number is a power of two and so a usable shape already.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece.ids))
-    padded = F.rpad(joined, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    length = F.aggregate("pieces.length", F.lit(0), lambda total, length: total + length.cast("int"))
+    shape = F.when(F.bit_count(length) == 1, length).otherwise(capacity)
+    padded = F.rpad(joined, shape * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     sequences = pieces.groupBy("sequence_id").agg(ordered)
     return sequences.select("sequence_id", F.col("pieces.length").alias("piece_lengths"), padded.alias("ids"))
 

@@ -103,7 +103,9 @@ def test_odd_rows_come_back_from_the_sequences(spark):
     clashing = frame(spark, rows, DOCUMENTS).withColumns({"length": F.lit(0), "part": F.lit(0)})
     pieces = pack_documents(clashing, vocabulary_file(), capacity=16, end_id=7, max_padding=0)
     assert set(sequence_lengths(pieces.toPandas())[:-1]) == {16}
-    sequences = np.array([np.frombuffer(row.ids, "<u4") for row in assemble_sequences(pieces, 16, 99_999).collect()])
+    assembled = assemble_sequences(pieces, 16, 99_999).orderBy("sequence_id").collect()
+    assert {len(row.ids) for row in assembled[:-1]} == {16 * 4}
+    sequences = np.frombuffer(b"".join(row.ids for row in assembled), "<u4")
     expected = Counter(no for _, text in rows for no in [*ids_of(text), 7])
     assert Counter(sequences[sequences != 99_999].tolist()) == expected
 
@@ -113,5 +115,11 @@ def test_documents_stay_whole_if_padding_is_allowed(spark):
     assert sequence_lengths(pieces.toPandas()) == [10, 10, 10]
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    rows = [(no, 0, length, bytes(4 * length)) for no, length in enumerate((3, 4, 15, 16))]
+    pieces = frame(spark, rows, "sequence_id BIGINT, offset BIGINT, length BIGINT, ids BINARY")
+    assert [len(row.ids) // 4 for row in sorted(assemble_sequences(pieces, 16).collect())] == [16, 4, 16, 16]
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), vocabulary_file()).collect() == []
