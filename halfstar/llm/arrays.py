@@ -1,24 +1,10 @@
-"""NumPy helpers for many ranges of one array at a time."""
-
-from collections.abc import Iterator
-from itertools import pairwise
+"""NumPy helpers for spans, common prefixes and hashes."""
 
 import numpy as np
 
 COMPARISONS_PER_STEP = 1 << 18
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each range starts if they are laid end to end, followed by where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
-
-
-def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of all ranges, range by range."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs, in order, that the half-open ranges cover. Ranges that touch are joined."""
     if not len(starts):
@@ -29,23 +15,6 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[np.append(True, gaps)], reach[np.append(gaps, True)]
 
 
-def run_heads(values: np.ndarray) -> np.ndarray:
-    """Which values differ from the one before them."""
-    heads = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=heads[1:])
-    return heads
-
-
-def run_offsets(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, followed by the length of the array."""
-    return np.append(np.flatnonzero(run_heads(values)), len(values))
-
-
-def slices_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices of all items, each less than ``limit`` in size apart from its last item."""
-    return (slice(*bounds) for bounds in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist()))
-
-
 def common_prefixes(
     left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, right_starts: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.functions.names import spare_name
-from halfstar.llm.arrays import offsets_of, run_offsets, slices_of_size
+from halfstar.functions.ranges import offsets_of, run_offsets, slices_of_size
 from halfstar.session import task_count
 
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"

@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import common_prefixes, expand_ranges, offsets_of, run_offsets
+from halfstar.functions.ranges import expand_ranges, offsets_of, run_offsets
+from halfstar.llm.arrays import common_prefixes
 from halfstar.llm.batches import binary_array, flat_bytes
 from halfstar.llm.external import SpillQueue, Workspace
 

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import expand_ranges, run_heads, run_offsets, scramble, slices_of_size
+from halfstar.functions.ranges import expand_ranges, run_heads, run_offsets, slices_of_size
+from halfstar.llm.arrays import scramble
 from halfstar.llm.batches import SLICE_BYTES, Columns, flat_bytes, map_batches, sliced
 from halfstar.llm.induced_sort import MAX_PREFIX
 from halfstar.llm.sieve import sieved_lookup

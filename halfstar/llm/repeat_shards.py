@@ -5,7 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from halfstar.llm.arrays import expand_ranges, merge_ranges, offsets_of, run_heads, slices_of_size
+from halfstar.functions.ranges import expand_ranges, offsets_of, run_heads, slices_of_size
+from halfstar.llm.arrays import merge_ranges
 from halfstar.llm.batches import Columns, flat_bytes
 from halfstar.llm.external import Workspace
 from halfstar.llm.induced_sort import descending_suffixes

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from halfstar.llm.arrays import expand_ranges, offsets_of, run_heads, scramble
+from halfstar.functions.ranges import expand_ranges, offsets_of, run_heads
+from halfstar.llm.arrays import scramble
 from halfstar.llm.batches import flat_bytes
 from halfstar.llm.words import NOT_SPACE, hash_words
 

@@ -3,7 +3,8 @@
 import numpy as np
 import pyarrow.compute as pc
 
-from halfstar.llm.arrays import common_prefixes, run_heads
+from halfstar.functions.ranges import run_heads
+from halfstar.llm.arrays import common_prefixes
 from halfstar.llm.words import Words
 
 # Symbols that are not words of the shard: the end of a text, and a word of a pattern that the shard lacks.
