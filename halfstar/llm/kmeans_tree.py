@@ -3,11 +3,15 @@
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from halfstar.functions.ranges import run_offsets
+
 # The tree only has to spread points well, which a few passes do; recall is set afterward by calibration.
-LLOYD_PASSES = 10
+LLOYD_PASSES = 8
+DISTANCES_PER_STEP = 1 << 19
 
 
 @dataclass
@@ -20,22 +24,31 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, points: np.ndarray, branching: int, leaf_size: int, seed: int = 1) -> "KMeansTree":
-        """Split the points into up to ``branching`` clusters, and those again, down to ``leaf_size``."""
+        """Split the points into up to ``branching`` clusters, and those again, down to about ``leaf_size``.
+
+        Coarse splits cut through fine clusters. A few passes over all leaves together put those back in one place.
+        """
         random = np.random.default_rng(seed)
-        centers, children, sizes, pending = [points[0]], [range(0)], [len(points)], [(0, points)]
+        centers, children, pending = [points[0]], [range(0)], [(0, points)]
         while pending:
             node, own = pending.pop()
             if len(own) <= leaf_size:
                 continue
-            means = _cluster(own, min(branching, -(-3 * len(own) // (2 * leaf_size)), len(own)), random)
-            used, labels = np.unique(_nearest(own, means), return_inverse=True)
-            if len(used) > 1:
+            count = min(branching, -(-3 * len(own) // (2 * leaf_size)), len(own))
+            means, nearest = _lloyd(own, random.choice(own, count, replace=False))
+            if len(used := np.unique(nearest)) > 1:
                 children[node] = range(len(centers), len(centers) + len(used))
-                pending.extend((child, own[labels == label]) for label, child in enumerate(children[node]))
+                pending.extend((child, own[nearest == label]) for child, label in zip(children[node], used))
                 centers.extend(means[used])
                 children.extend([range(0)] * len(used))
-                sizes.extend(np.bincount(labels).tolist())
-        return cls(np.array(centers), children, sizes)
+
+        centers, leaves = np.array(centers), np.flatnonzero([not below for below in children])
+        centers[leaves], nearest = _lloyd(points, centers[leaves])
+        sizes = np.bincount(leaves[nearest], minlength=len(centers))
+        for node, below in reversed(list(enumerate(children))):
+            if sizes[below].any():
+                centers[node], sizes[node] = np.average(centers[below], 0, sizes[below]), sizes[below].sum()
+        return cls(centers, children, sizes.tolist())
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "KMeansTree":
@@ -50,48 +63,51 @@ class KMeansTree:
         links = [(below.start, below.stop) for below in self.children]
         return np.append(len(links), np.column_stack((links, self.sizes, self.centers))).tobytes()
 
+    @cached_property
+    def leaves(self) -> np.ndarray:
+        """The leaves that have any points."""
+        return np.flatnonzero([size and not below for size, below in zip(self.sizes, self.children)])
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
-        """The leaf that each point reaches by always going to the nearest child."""
-        leaves, pending = np.zeros(len(points), np.int32), [(0, np.arange(len(points)))]
-        while pending:
-            node, rows = pending.pop()
-            leaves[rows] = node
-            if below := self.children[node]:
-                nearest = below.start + _nearest(points[rows], self.centers[below.start : below.stop])
-                pending.extend((child, rows[nearest == child]) for child in np.unique(nearest))
-        return leaves
+        """The leaf whose center is nearest to each point."""
+        return self.leaves[_nearest(points, self.centers[self.leaves])]
 
-    def best_bins_first(self, point: np.ndarray) -> Iterator[int]:
-        """All leaves, by always opening the queued node whose center is nearest. Stop reading to stop the search."""
-        queue = [(0.0, 0)]
+    def best_bins_first(self, point: np.ndarray) -> Iterator[tuple[float, int]]:
+        """Each leaf's squared distance and number, by always opening the queued node whose center is nearest."""
+        queue = [(float(np.square(self.centers[0] - point).sum()), 0)]
         while queue:
-            _, node = heapq.heappop(queue)
+            distance, node = heapq.heappop(queue)
             if below := self.children[node]:
                 gaps = self.centers[below.start : below.stop] - point
                 for entry in zip(np.vecdot(gaps, gaps).tolist(), below):
                     heapq.heappush(queue, entry)
-            else:
-                yield node
-
-    def first_leaves(self, point: np.ndarray, count: int, points: int) -> list[int]:
-        """The ``count`` best leaves, and more if those hold fewer than so many ``points``."""
-        leaves = []
-        for leaf in self.best_bins_first(point):
-            leaves.append(leaf)
-            if (points := points - self.sizes[leaf]) <= 0 and len(leaves) >= count:
+            elif self.sizes[node]:
+                yield distance, node
+
+    def first_bins(self, point: np.ndarray, count: float, points: int) -> tuple[tuple[float, ...], tuple[int, ...]]:
+        """The distances and numbers of the first ``count`` leaves, and of more if those hold fewer ``points``."""
+        bins = []
+        for distance, leaf in self.best_bins_first(point):
+            bins.append((distance, leaf))
+            if (points := points - self.sizes[leaf]) <= 0 and len(bins) >= count:
                 break
-        return leaves
+        return tuple(zip(*bins))
 
 
-def _cluster(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centers = random.choice(points, count, replace=False)
+def _lloyd(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centers after a few passes, and the nearest of them to each point."""
+    nearest = _nearest(points, centers)
     for _ in range(LLOYD_PASSES):
-        members = (nearest := _nearest(points, centers)) == np.unique(nearest)[:, None]
-        centers = members.astype(float) @ points / members.sum(axis=1, keepdims=True)
-    return centers
+        order = np.argsort(nearest)
+        borders = run_offsets(nearest[order])
+        centers[nearest[order[borders[:-1]]]] = np.add.reduceat(points[order], borders[:-1]) / np.diff(borders)[:, None]
+        if np.array_equal(nearest, nearest := _nearest(points, centers)):
+            break
+    return centers, nearest
 
 
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Measured from one of the centers, points that lie very close together can still be told apart."""
-    spokes = centers - centers[0]
-    return (np.vecdot(spokes, spokes) - 2 * (points - centers[0]) @ spokes.T).argmin(axis=1)
+    spokes, step = centers - centers[0], max(DISTANCES_PER_STEP // len(centers), 1)
+    products = ((points[first : first + step] - centers[0]) @ spokes.T for first in range(0, len(points), step))
+    return np.concatenate([(some - np.vecdot(spokes, spokes) / 2).argmax(axis=1) for some in products])

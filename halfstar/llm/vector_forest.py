@@ -4,9 +4,10 @@ The vectors of one length start in one subtree. While a subtree has too many for
 sample, all its vectors are filed in its leaves, and each leaf becomes a subtree of its own. The last subtrees are
 the *shards*: they are fitted on all their vectors and stored with them. So leaves stay small however large the table.
 
-A query carries a number of visits. In each subtree it takes that many leaves best bin first, and enters the second
-with half of its visits, the third with a third, and so on. It therefore reaches a vector exactly if the product of
-the ranks on the way there is within its visits, and no task needs to know what another has found.
+On its way down, a query has a *reach*. In each subtree it takes that many leaves best bin first, and enters the second
+with half of its reach, the third with a third, and so on. So it gets to a shard exactly if the product of the ranks on
+the way there is within its reach. The shards offer their best leaves, these offers are merged into one queue, and only
+the vectors of the first leaves in that are scored.
 
 One added coordinate gives all vectors the same length, which makes the largest inner product the smallest
 distance (Bachrach and others, RecSys 2014).
@@ -22,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.ranges import expand_ranges, offsets_of
 from halfstar.llm.arrays import scramble
-from halfstar.llm.batches import Columns, map_groups
+from halfstar.llm.batches import Columns, list_array, map_groups
 from halfstar.llm.kmeans_tree import KMeansTree
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import union_all
+from halfstar.operators.vectors import from_lists
 from halfstar.operators.visits import meet
 from halfstar.sources.scratch import discard, stage
 
@@ -40,7 +43,10 @@ TREES_SCHEMA = "subtree BIGINT, tree BINARY"
 FILED = ("subtree", "vec_id", "vector", "radius", "path")
 FILED_SCHEMA = f"subtree BIGINT, vec_id BIGINT, vector ARRAY<DOUBLE>, radius DOUBLE, path {PATH_TYPE}, leaf INT"
 VISITORS = ("subtree", "query_id", "query")
-VISITORS_SCHEMA = "subtree BIGINT, query_id BIGINT, query ARRAY<DOUBLE>, visits BIGINT, leaf INT"
+VISITORS_SCHEMA = "subtree BIGINT, query_id BIGINT, query ARRAY<DOUBLE>, reach BIGINT, leaf INT"
+RANKS_SCHEMA = "query_id BIGINT, vec_id BIGINT, rank INT"
+OFFERS_SCHEMA = "query_id BIGINT, subtree BIGINT, leaves ARRAY<INT>, distances ARRAY<DOUBLE>, sizes ARRAY<INT>"
+CHOICES_SCHEMA = "query_id BIGINT, subtree BIGINT, leaves ARRAY<INT>, turns ARRAY<INT>"
 
 
 @dataclass(frozen=True)
@@ -88,38 +94,37 @@ class Forest:
         discard(*spent)
         return cls(levels, shards)
 
-    def cells(self, queries: DataFrame, visits: int, least_rows: int) -> DataFrame:
-        """Each ``cell`` has a shard's rows, and some of the rows of ``query_id`` and ``query`` that reach it.
+    def reach_needed(self, wanted: DataFrame) -> DataFrame:
+        """For a bounded number of ``query_id``, ``query`` and ``vec_id``: its ``subtree``, ``leaf`` and ``reach``."""
+        located, _ = stage(self.shards.select("vec_id", "subtree", "leaf", "path").join(F.broadcast(wanted), "vec_id"))
+        if not self.levels:
+            return located.withColumn("reach", F.lit(1.0))
+        steps = located.select("query_id", "query", "vec_id", F.inline("path"))
+        ranks = _visit(meet(union_all(self.levels), steps, "subtree", "query_id"), _rank, RANKS_SCHEMA)
+        products = ranks.groupBy("query_id", "vec_id").agg(F.product("rank").alias("reach"))
+        return stage(located.join(products, ["query_id", "vec_id"], "left").fillna({"reach": 1.0})).frame
 
-        A query has the ``visits`` that are left of its own. It goes beyond those until it is sure of ``least_rows``.
+    def best_leaves(self, queries: DataFrame, reach: int, visits: float, least_rows: int) -> DataFrame:
+        """By ``query_id`` and ``subtree``: the first ``visits`` of all ``leaves`` in reach, with their ``turns``.
+
+        A query goes beyond its reach and its visits until it is sure of ``least_rows``.
         """
-        visitors = queries.selectExpr("bigint(size(query)) AS subtree", "query_id", "query", f"{visits}L AS visits")
+        visitors = queries.selectExpr("bigint(size(query)) AS subtree", "query_id", "query", f"{reach}L AS reach")
         for trees in self.levels:
             cells = meet(trees, visitors, "subtree", "query_id")
             visitors, _ = stage(_entered(_visit(cells, partial(_descend, least_rows), VISITORS_SCHEMA)))
-        return meet(self.shards.drop("path"), visitors, "subtree", "query_id")
-
-    def visits_needed(self, pairs: DataFrame) -> DataFrame:
-        """The ``visits`` that lead to a ``vec_id``, for a bounded number of rows with ``query_id`` and ``query``."""
-        paths = self.shards.join(F.broadcast(pairs), "vec_id")
-        steps, _ = stage(paths.select("query_id", "query", "vec_id", F.inline(_whole_path())))
-        trees = union_all([*self.levels, self.shards.where("tree IS NOT NULL").select("subtree", "tree")])
-        ranks = _visit(meet(trees, steps, "subtree", "query_id"), _rank, "query_id BIGINT, vec_id BIGINT, rank INT")
-        return ranks.groupBy("query_id", "vec_id").agg(F.product("rank").alias("visits"))
-
-
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """One or more vectors of the same length as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        cells = meet(self.shards.where("tree IS NOT NULL").select("subtree", "tree"), visitors, "subtree", "query_id")
+        offers = _visit(cells, partial(_offer, visits, least_rows), OFFERS_SCHEMA)
+        return map_groups(offers, "query_id", partial(_merge_offers, visits, least_rows), CHOICES_SCHEMA, ["subtree"])
 
 
-def as_points(queries: np.ndarray) -> np.ndarray:
-    """Queries in the space of the trees."""
+def _query_points(visitors: pa.RecordBatch) -> np.ndarray:
+    queries = from_lists(visitors["query"])
     return np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), ((0, 0), (0, 1)))
 
 
 def _on_sphere(rows: pa.RecordBatch) -> np.ndarray:
-    scaled = as_matrix(rows["vector"]) / rows["radius"][0].as_py()
+    scaled = from_lists(rows["vector"]) / rows["radius"][0].as_py()
     return np.column_stack((scaled, np.sqrt(np.maximum(1 - np.vecdot(scaled, scaled), 0))))
 
 
@@ -162,7 +167,7 @@ def _fit_shard(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
 
 
 def _file(tree: KMeansTree, rows: pa.RecordBatch) -> Iterator[Columns]:
-    if tree.children[0]:
+    if len(tree.leaves) > 1:
         leaves = tree.leaves_of(_on_sphere(rows))
     else:
         leaves = scramble((rows["vec_id"].to_numpy() ^ rows["subtree"].to_numpy()).view(np.uint64)) % BLIND_WAYS
@@ -172,18 +177,39 @@ def _file(tree: KMeansTree, rows: pa.RecordBatch) -> Iterator[Columns]:
 def _descend(least_rows: int, tree: KMeansTree | None, visitors: pa.RecordBatch) -> Iterator[Columns]:
     """Visitors who find no tree have arrived at a shard already."""
     if tree is None:
-        yield *visitors.select([*VISITORS, "visits"]).columns, pa.nulls(len(visitors))
+        yield *visitors.select([*VISITORS, "reach"]).columns, pa.nulls(len(visitors))
         return
-    for row, (point, visits) in enumerate(zip(as_points(as_matrix(visitors["query"])), visitors["visits"].to_pylist())):
-        leaves, shares = np.arange(BLIND_WAYS), np.full(BLIND_WAYS, visits)
-        if tree.children[0]:
-            leaves = tree.first_leaves(point, visits, least_rows)
-            shares = visits // np.arange(1, len(leaves) + 1)
+    for row, (point, reach) in enumerate(zip(_query_points(visitors), visitors["reach"].to_pylist())):
+        leaves, shares = np.arange(BLIND_WAYS), np.full(BLIND_WAYS, reach)
+        if len(tree.leaves) > 1:
+            _, leaves = tree.first_bins(point, reach, least_rows)
+            shares = reach // np.arange(1, len(leaves) + 1)
         yield *visitors.select(VISITORS).take(np.full(len(leaves), row)).columns, shares, leaves
 
 
 def _rank(tree: KMeansTree, steps: pa.RecordBatch) -> Iterator[Columns]:
-    askers, points = steps["query_id"].to_pylist(), as_points(as_matrix(steps["query"]))
-    orders = {asker: list(tree.best_bins_first(point)) for asker, point in dict(zip(askers, points)).items()}
-    leaves = steps["leaf"].to_pylist() if tree.children[0] else [0] * len(steps)
-    yield askers, steps["vec_id"], [orders[asker].index(leaf) + 1 for asker, leaf in zip(askers, leaves)]
+    askers, ranks = steps["query_id"].to_pylist(), [1] * len(steps)
+    if len(tree.leaves) > 1:
+        points = dict(zip(askers, _query_points(steps)))
+        orders = {asker: [leaf for _, leaf in tree.best_bins_first(point)] for asker, point in points.items()}
+        ranks = [orders[asker].index(leaf) + 1 for asker, leaf in zip(askers, steps["leaf"].to_pylist())]
+    yield askers, steps["vec_id"], ranks
+
+
+def _offer(visits: float, least_rows: int, tree: KMeansTree | None, visitors: pa.RecordBatch) -> Iterator[Columns]:
+    if tree:
+        distances, leaves = zip(*(tree.first_bins(point, visits, least_rows) for point in _query_points(visitors)))
+        sizes = [[tree.sizes[leaf] for leaf in own] for own in leaves]
+        yield visitors["query_id"], visitors["subtree"], leaves, distances, sizes
+
+
+def _merge_offers(visits: float, least_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A leaf's turn is the number of visits with which its shard would offer it and the query would take it."""
+    offers = pa.concat_batches(list(batches))
+    leaves, distances, sizes = (offers[name].flatten().to_numpy() for name in ("leaves", "distances", "sizes"))
+    order, counts = np.argsort(distances, kind="stable"), offers["leaves"].value_lengths().to_numpy()
+    turns = np.maximum(np.argsort(order), expand_ranges(0, counts)) + 1
+    taken = np.sort(order[(np.arange(len(order)) < visits) | (offsets_of(sizes[order])[:-1] < least_rows)])
+    shards, owners = np.unique(np.arange(len(offers)).repeat(counts)[taken], return_inverse=True)
+    lists = (list_array(values[taken], owners, len(shards)) for values in (leaves, turns))
+    yield *offers.select(["query_id", "subtree"]).take(shards).columns, *lists

@@ -11,7 +11,7 @@ import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ranges import run_offsets
 from halfstar.llm.batches import Columns, broadcast, list_array, map_batches, map_groups
-from halfstar.llm.kmeans_tree import KMeansTree
-from halfstar.llm.vector_forest import SQUARED_LENGTH, Forest, Shape, as_matrix, as_points
+from halfstar.llm.vector_forest import SQUARED_LENGTH, Forest, Shape
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import top_per_group
+from halfstar.operators.vectors import from_lists
+from halfstar.operators.visits import meet
 from halfstar.sources.scratch import Materialized, discard, stage
 
 # The most scores that a task holds at a time.
@@ -38,10 +39,12 @@ LISTS_SCHEMA = "query_id BIGINT, scored BIGINT, ids ARRAY<BIGINT>, scores ARRAY<
 class Search(NamedTuple):
     """``neighbors`` has ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Each query had so many ``visits``, which gave this ``recall`` in calibration, and scored ``rows_scored`` on average.
+    Each query had this ``reach`` and so many leaf ``visits``, which gave this ``recall`` in calibration. On average,
+    it scored ``rows_scored`` vectors.
     """
 
     neighbors: DataFrame
+    reach: int
     visits: int
     recall: float
     rows_scored: float
@@ -105,30 +108,39 @@ class VectorIndex:
         scan_all = partial(_scan_all, broadcast(queries.sparkSession, sample.toArrow()), wanted)
         exact = map_batches(self.forest.shards.select("vec_id", "vector"), scan_all, LISTS_SCHEMA)
         truth = _best(exact, aliases, count).groupBy("query_id", "vec_id").count()
-        truth, _ = stage(truth.join(F.broadcast(sample), "query_id"))
-        visits, measured = _widened(self.forest.visits_needed(truth).join(truth, ["query_id", "vec_id"]), recall)
-
-        cells, scan = self.forest.cells(asked, visits, wanted), partial(_scan_shard, wanted)
-        lists = map_groups(cells, "cell", scan, LISTS_SCHEMA, order=["is_visitor", "leaf"])
+        truth = self.forest.reach_needed(truth.join(F.broadcast(sample), "query_id"))
+        # A third of what may be missed is allowed for on the way to the shards.
+        reach, _ = _widened(truth.select("query_id", "reach", "count"), recall ** (1 / 3))
+        queues = self.forest.best_leaves(sample, reach, math.inf, wanted)
+        turns = truth.join(queues, ["query_id", "subtree"], "left")
+        turn = "nvl(get(turns, int(array_position(leaves, leaf)) - 1), double('inf'))"
+        visits, measured = _widened(turns.selectExpr("query_id", turn, "count"), recall)
+
+        chosen, _ = stage(self.forest.best_leaves(asked, reach, visits, wanted).drop("turns"))
+        shards, visitors = self.forest.shards.drop("path", "tree"), chosen.join(asked, "query_id")
+        cells = meet(shards, visitors, "subtree", "query_id", like=chosen)
+        lists = map_groups(cells, "cell", partial(_scan_shard, wanted), LISTS_SCHEMA, order=["is_visitor", "leaf"])
         lists, work = stage(lists, scored="coalesce(sum(scored), 0)")
+        discard(chosen)
         neighbors = _best(lists, aliases, count).selectExpr("query_id", "nr AS rank", "id AS vec_id", "score")
-        return Search(neighbors, visits, measured, work["scored"] / max(stats["rows"], 1))
+        return Search(neighbors, reach, visits, measured, work["scored"] / max(stats["rows"], 1))
 
 
 class _Shard:
-    """Vectors of one length that one task holds. With a ``tree``, they are in the order of their leaves."""
+    """Vectors of one length that one task holds."""
 
-    def __init__(self, rows: pa.RecordBatch, tree: KMeansTree | None = None):
-        self.rows, self.tree, self.ids, self.vectors = rows, tree, rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
+    def __init__(self, rows: pa.RecordBatch):
+        self.rows, self.ids, self.vectors = rows, rows["vec_id"].to_numpy(), from_lists(rows["vector"])
         # Bounds the error of a matrix product, per unit of a query's length.
         self.slack = 4 * self.vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(self.vectors, axis=1).max()
 
     def answer(self, queries: pa.RecordBatch, count: int) -> Iterator[Columns]:
-        """The best vectors for each query: of the leaves that it visits if there is a tree, and else of all."""
+        """The best vectors for each query, among those of its ``leaves`` if it names any."""
         step = max(SCORES_PER_STEP // len(self.ids), 1)
         for some in (queries[first : first + step] for first in range(0, len(queries), step)):
-            vectors = as_matrix(some["query"])
-            rough = self._leaf_scores(vectors, some["visits"], count) if self.tree else vectors @ self.vectors.T
+            vectors = from_lists(some["query"])
+            guided = "leaves" in some.schema.names
+            rough = self._leaf_scores(vectors, some["leaves"]) if guided else vectors @ self.vectors.T
             place = max(len(self.ids) - count, 0)
             floors = np.partition(rough, place, axis=1)[:, place] - self.slack * np.linalg.norm(vectors, axis=1)
             askers, rows = np.nonzero(rough > floors[:, None])
@@ -142,11 +154,11 @@ class _Shard:
             lists = (list_array(values, askers[best], len(some)) for values in (self.ids[rows[best]], scores[best]))
             yield some["query_id"], np.count_nonzero(rough > -np.inf, axis=1), *lists
 
-    def _leaf_scores(self, queries: np.ndarray, visits: pa.Array, count: int) -> np.ndarray:
-        chosen = [self.tree.first_leaves(point, own.as_py(), count) for point, own in zip(as_points(queries), visits)]
-        visited, leaves = np.fromiter(chain.from_iterable(chosen), np.int32), self.rows["leaf"].to_numpy()
+    def _leaf_scores(self, queries: np.ndarray, chosen: pa.Array) -> np.ndarray:
+        """Needs the rows in the order of their leaves."""
+        visited, leaves = chosen.flatten().to_numpy(), self.rows["leaf"].to_numpy()
         order = np.argsort(visited)
-        visited, askers = visited[order], np.repeat(np.arange(len(queries)), list(map(len, chosen)))[order]
+        visited, askers = visited[order], np.repeat(np.arange(len(queries)), chosen.value_lengths())[order]
         scores = np.full((len(queries), len(self.ids)), -np.inf)
         for first, end in pairwise(run_offsets(visited)):
             rows = slice(*leaves.searchsorted([visited[first], visited[first] + 1]))
@@ -171,15 +183,19 @@ def _best(lists: DataFrame, aliases: LookupTable | None, count: int) -> DataFram
 
 
 def _widened(needs: DataFrame, recall: float) -> tuple[int, float]:
-    """The visits with which the sample finds enough of its true neighbors, and the share that it finds."""
-    queries, needed, rows = map(np.asarray, needs.select("query_id", "visits", "count").toArrow().columns)
-    askers, visits = np.unique(queries, return_inverse=True)[1], 1
+    """The width with which the sample finds enough of its true neighbors, and the share that it finds.
+
+    ``needs`` has a query's id, the width that one of its true vectors needs, and the rows that this stands for.
+    """
+    queries, needed, rows = map(np.asarray, needs.toArrow().columns)
+    askers, width = np.unique(queries, return_inverse=True)[1], 1
     while len(askers):
-        found = np.bincount(askers, rows * (needed <= visits)) / np.bincount(askers, rows)
-        if found.mean() - 2 * found.std() / math.sqrt(len(found)) >= recall:
-            return visits, float(found.mean())
-        visits = math.ceil(visits * WIDENING)
-    return visits, 1.0
+        found = np.bincount(askers, rows * (needed <= width)) / np.bincount(askers, rows)
+        is_enough = found.mean() - 2 * found.std() / math.sqrt(len(found)) >= recall
+        if is_enough or np.isinf(needed[needed > width]).all():
+            return width, float(found.mean())
+        width = math.ceil(width * WIDENING)
+    return width, 1.0
 
 
 def _scan_all(sample: Broadcast, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -196,7 +212,5 @@ def _scan_shard(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Colum
         if own := batch["is_visitor"].false_count:
             held.append(batch[:own])
         if held and own < len(batch):
-            if shard is None:
-                rows = pa.concat_batches(held)
-                shard = _Shard(rows, KMeansTree.from_bytes(rows["tree"].drop_null()[0].as_py()))
+            shard = shard or _Shard(pa.concat_batches(held))
             yield from shard.answer(batch[own:], count)

@@ -48,8 +48,7 @@ def test_calibration_holds_for_other_queries_and_skips_most_leaves(spark):
 def test_ten_times_the_rows_score_at_most_twice_as_many(spark):
     chance, scored = np.random.default_rng(2), []
     for clusters in (60, 600):
-        vectors = chance.normal(size=(clusters, 16)).repeat(50, axis=0) + chance.normal(0, 0.15, (clusters * 50, 16))
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors = chance.normal(size=(clusters, 32)).repeat(50, axis=0) + chance.normal(0, 0.3, (clusters * 50, 32))
         rows = frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
         search = VectorIndex.build(rows, sample_size=2000, shard_rows=1000).search(rows.where("vec_id % 50 = 0"), 10)
         assert recall(search.neighbors, vectors, range(0, len(vectors), 50), 10) >= 0.9
