@@ -6,12 +6,14 @@
    Every link between different sets is found this way.
 3. So that no set has to visit all groups, the matrix has an index: under the keys of its rarest parts, each set
    is listed with its group. Two similar sets are always on one list, and a set that is on none is in no group.
+4. Where lists span many groups, as when texts come from one template, their sets are listed again under larger parts.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +25,26 @@ from halfstar.llm.batches import Columns, binary_array, list_array, map_batches,
 from halfstar.llm.components import connected_components
 from halfstar.llm.shingles import ShingleSets, shingle_sets
 from halfstar.llm.sieve import sieved_lookup
-from halfstar.llm.token_groups import TokenGroup, part_keys, reaches
+from halfstar.llm.token_groups import TokenGroup, covering_keys, part_keys, reaches
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.visits import meet
-from halfstar.sources.scratch import discard, stage
+from halfstar.sources.scratch import discard, measure, stage
 
 # A group holds about this many small sets. A large one counts as one more for each TOKENS_PER_PLACE.
 GROUP_PLACES = 256
 TOKENS_PER_PLACE = 2048
 # Before a set visits more groups of one list than this, it is bounded against all of them together.
 FEW_GROUPS = 4
+# What listing sets again costs, for each key and to begin with, in tokens of visitors.
+TOKENS_PER_KEY, TOKENS_PER_LISTING = 16, 1 << 22
 HASHED_BYTES = 256 * 1024
 
+MEMBER = ("set_id", "group", "size", "component")
+IS_STRAY = "component != main"
+
 SKETCHES_SCHEMA = """doc_id BIGINT, variant BIGINT, size BIGINT, fingerprint BINARY, family BIGINT,
     cuts ARRAY<STRUCT<needed: INT, parts: ARRAY<BIGINT>>>"""
+COVERING_SCHEMA = "set_id BIGINT, group BIGINT, size BIGINT, component BIGINT, parts ARRAY<BIGINT>"
 MATRIX_SCHEMA = "group BIGINT, members BINARY, union BINARY, bitmaps BINARY"
 VISITS_SCHEMA = "set_id BIGINT, opened BOOLEAN, n_linked BIGINT, others ARRAY<BIGINT>, similarities ARRAY<DOUBLE>"
 
@@ -139,20 +147,29 @@ class JaccardJoin:
 
     def _visits_across(self, roots: LookupTable) -> DataFrame:
         """Of two sets on a list that are not connected, one is a *stray*: it is not in the list's main component."""
-        listed = _with_components(self.index, roots)
-        lists = listed.groupBy("part", "component").count().groupBy("part")
-        lists = lists.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n"))
-        mixed, _ = stage(lookup(listed, LookupTable.stage(lists.where("n > 1").drop("n"), "part"), how="inner"))
-        strays = mixed.where("component != main")
-
+        mixed = _mixed_lists(_with_components(self.index, roots))
         extent = mixed.groupBy("part").agg(F.count_distinct("group").alias("groups"), F.min("size").alias("smallest"))
         crowded = LookupTable.stage(extent.where(f"groups > {FEW_GROUPS}"), "part")
-        if crowded.stats["rows"]:
-            bounded = lookup(strays, crowded, self._overlaps_with_others(lookup(mixed, crowded, how="left_semi")))
-            overlap = F.coalesce("overlap", F.lit(0))
-            has_chance = reaches(self.threshold, overlap, F.col("size"), F.greatest("smallest", overlap))
-            strays = bounded.where(F.isnull("groups") | has_chance)
-        return _visits(strays, mixed)
+        if not crowded.stats["rows"]:
+            return _stray_visits(mixed)
+        crowd, overlap = lookup(mixed, crowded, how="inner"), F.coalesce("overlap", F.lit(0))
+        has_chance = reaches(self.threshold, overlap, F.col("size"), F.greatest("smallest", overlap))
+        crowd = lookup(crowd, self._overlaps_with_others(crowd)).where(~F.expr(IS_STRAY) | has_chance)
+        thinned = self._thinned(_mixed_lists(crowd.select("part", *MEMBER)))
+        return _stray_visits(lookup(mixed, crowded, how="left_anti").select(*thinned.columns).union(thinned))
+
+    def _thinned(self, mixed: DataFrame) -> DataFrame:
+        """List the same sets under more and larger parts, again and again, while that costs less than their visits."""
+        for strength in count(3, 2):
+            members = LookupTable.stage(mixed.select(*MEMBER).distinct(), "set_id", tokens="coalesce(sum(size), 0)")
+            by_list = mixed.groupBy("part").agg(F.expr(f"count(DISTINCT group) * sum(size * double({IS_STRAY})) AS n"))
+            keys = members.stats["tokens"] * (1 / self.threshold - 1) * (2**strength - 1) / strength
+            if measure(by_list, n="coalesce(sum(n), 0)")["n"] <= TOKENS_PER_LISTING + TOKENS_PER_KEY * keys:
+                return mixed
+            sets = lookup(self.sets.select("set_id", "tokens"), members, how="inner", even=True)
+            listed, _ = stage(map_batches(sets, partial(_list_covering, self.threshold, strength), COVERING_SCHEMA))
+            mixed = _mixed_lists(listed.select(F.explode("parts").alias("part"), *MEMBER))
+            discard(listed)
 
     def _overlaps_with_others(self, listed: DataFrame) -> LookupTable:
         """The matrix one level up: each stray's ``overlap`` with the union of all listed sets of other components."""
@@ -240,6 +257,23 @@ def _with_components(sets: DataFrame, roots: LookupTable) -> DataFrame:
     return rooted.selectExpr(*(f"`{name}`" for name in sets.columns), "coalesce(root, node) AS component")
 
 
+def _list_covering(threshold: Fraction, strength: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in sliced(batches, "tokens", max(HASHED_BYTES * 64 >> strength, 1)):
+        owners, keys = covering_keys(ShingleSets.read(rows["tokens"]), threshold, strength)
+        yield *rows.select(MEMBER).columns, list_array(keys, owners, len(rows))
+
+
+def _mixed_lists(listed: DataFrame) -> DataFrame:
+    """The stored entries of the lists that hold several components, with the ``main`` one of each."""
+    lists = listed.groupBy("part", "component").count().groupBy("part")
+    lists = lists.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n"))
+    return stage(lookup(listed, LookupTable.stage(lists.where("n > 1").drop("n"), "part"), how="inner")).frame
+
+
+def _stray_visits(mixed: DataFrame) -> DataFrame:
+    return _visits(mixed.where(IS_STRAY), mixed)
+
+
 def _visits(visitors: DataFrame, listed: DataFrame) -> DataFrame:
     """Each visitor with each group on its lists, once."""
     groups = LookupTable(stage(listed.select("part", "group").distinct()).frame, "part", repeats=True)

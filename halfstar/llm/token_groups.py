@@ -54,11 +54,7 @@ def part_keys(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, np.nd
     Returns each cut's set and the number of parts that a partner has too, then all keys and the offsets of the cuts.
     """
     sizes = np.diff(sets.offsets)
-    slack = _slack(sizes, threshold)
-    coarsest = _depth(_slack(-(-sizes * threshold.numerator // threshold.denominator), threshold))
-    # A set without slack is similar to its copies only.
-    counts = np.where(slack > 0, _depth(slack) - coarsest + 1, 0)
-    owners, depths = np.repeat(np.arange(len(sizes)), counts), expand_ranges(coarsest, counts)
+    owners, depths = _cuts(sizes, threshold)
     parts = 1 << depths
     offsets = offsets_of(parts)
 
@@ -66,8 +62,46 @@ def part_keys(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, np.nd
     tokens = sets.hashes[expand_ranges(sets.offsets[owners], sizes[owners])]
     leading = tokens >> np.repeat(64 - depths, sizes[owners]).view(np.uint64)
     np.add.at(keys, np.repeat(offsets[:-1], sizes[owners]) + leading.view(np.int64), scramble(tokens))
-    most_spoiled = parts * PARTS_PER_PROBE.denominator // PARTS_PER_PROBE.numerator - 1
-    return owners, parts - np.minimum(slack[owners], most_spoiled), keys.view(np.int64), offsets
+    needed = parts - np.minimum(_slack(sizes, threshold)[owners], _most_spoiled(depths))
+    return owners, needed, keys.view(np.int64), offsets
+
+
+def covering_keys(sets: ShingleSets, threshold: Fraction, strength: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of larger, overlapping parts, of which similar sets still always share one (Pagh, SODA 2016).
+
+    Tokens are dealt into so many bins that in one of them two similar sets differ in fewer than ``strength``. Each
+    token also gets a vector of so many bits, and a bin has a part for every such vector: its tokens whose own is not
+    orthogonal to that. Some vector is orthogonal to all of the few that differ. Returns each key's set, and the keys.
+    """
+    sizes, vectors = np.diff(sets.offsets), np.arange(1, 1 << strength)
+    owners, depths = _cuts(sizes, threshold)
+    bins = _most_spoiled(depths) // strength + 1
+    offsets = offsets_of(counts := bins * len(vectors))
+
+    sums, lengths = np.zeros(offsets[-1], np.uint64), sizes[owners]
+    tokens = sets.hashes[expand_ranges(sets.offsets[owners], lengths)]
+    slots = (tokens >> 1).view(np.int64) % counts.repeat(lengths)
+    np.add.at(sums, offsets[:-1].repeat(lengths) + slots, scramble(tokens))
+    # The Walsh-Hadamard transform gives, for each vector, the sum of the orthogonal tokens less that of the others.
+    signed = np.pad(sums.reshape(-1, len(vectors)), ((0, 0), (1, 0)))
+    for _ in range(strength):
+        signed = np.hstack((signed[:, ::2] + signed[:, 1::2], signed[:, ::2] - signed[:, 1::2]))
+    names = scramble(expand_ranges(depths << 48, counts).view(np.uint64))
+    return owners.repeat(counts), (names + (signed[:, :1] - signed[:, 1:]).ravel()).view(np.int64)
+
+
+def _cuts(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Each cut's set, and the binary logarithm of its number of parts."""
+    slack = _slack(sizes, threshold)
+    coarsest = _depth(_slack(-(-sizes * threshold.numerator // threshold.denominator), threshold))
+    # A set without slack is similar to its copies only.
+    counts = np.where(slack > 0, _depth(slack) - coarsest + 1, 0)
+    return np.repeat(np.arange(len(sizes)), counts), expand_ranges(coarsest, counts)
+
+
+def _most_spoiled(depths: np.ndarray) -> np.ndarray:
+    """The most tokens in which two sets that meet in a cut can differ."""
+    return (1 << depths) * PARTS_PER_PROBE.denominator // PARTS_PER_PROBE.numerator - 1
 
 
 def _slack(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:

@@ -2,8 +2,11 @@
 
 import random
 import string
+from collections import Counter
 from collections.abc import Iterable
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +65,12 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
             united = group[one] | group[other]
             group.update(dict.fromkeys(united, united))
     return {node: min(members) for node, members in group.items()}
+
+
+def similar_pairs(texts: list[str], width: int, percent: int) -> list[list[int]]:
+    """The pairs of positions whose shingle sets are at least so similar, from the intersections of all pairs."""
+    sets = [shingles(text, width) for text in texts]
+    common = [shingle for shingle, count in Counter(chain.from_iterable(sets)).items() if count > 1]
+    marks = np.array([[shingle in own for shingle in common] for own in sets], np.float32)
+    sizes = np.array([len(own) for own in sets], np.float32)
+    return np.argwhere(np.triu((100 + percent) * marks @ marks.T >= percent * (sizes[:, None] + sizes), 1)).tolist()

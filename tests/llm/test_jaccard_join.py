@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.jaccard_join import JaccardJoin
 from halfstar.llm.shingles import shingle_sets
-from halfstar.llm.token_groups import TokenGroup, part_keys
+from halfstar.llm.token_groups import TokenGroup, covering_keys, part_keys
 from halfstar.llm.words import NOT_SPACE, hash_words
-from tests.llm.support import DOCUMENTS, documents, mutated, prose, shingles, smallest_reachable, words
+from tests.llm.support import (
+    DOCUMENTS,
+    documents,
+    mutated,
+    prose,
+    shingles,
+    similar_pairs,
+    smallest_reachable,
+    templated,
+    words,
+)
 from tests.support import NO_BROADCAST, bag, frame, settings
 
 
@@ -130,3 +140,30 @@ def test_no_documents(spark):
 def test_unusable_settings_are_refused(spark, options):
     with pytest.raises(ValueError):
         JaccardJoin.build(documents(spark, []), **options)
+
+
+@pytest.mark.parametrize("strength", [1, 3, 5])
+def test_similar_sets_always_share_a_covering_key(strength):
+    pairs = [(words(size, size), size // 10) for size in range(10, 700)]
+    texts = pa.array([" ".join(part) for whole, cut in pairs for part in (whole, whole[cut:])])
+    owners, keys = covering_keys(shingle_sets(texts, 1), Fraction(9, 10), strength)
+    own = [set(some) for some in np.split(keys, owners.searchsorted(range(1, len(texts))))]
+    assert all(whole & rest for whole, rest in zip(own[::2], own[1::2]))
+
+
+def test_twice_the_templated_documents_make_little_more_than_twice_the_visits(spark, monkeypatch):
+    visits, visit = [], JaccardJoin.visit
+
+    def counting(join, rows, reporter):
+        visits[-1] += rows.count()
+        return visit(join, rows, reporter)
+
+    monkeypatch.setattr(JaccardJoin, "visit", counting)
+    for count in (1000, 2000):
+        texts = templated(count)
+        texts += [" ".join(mutated(texts[no].split(), 3 + no % 2, no)) for no in range(count // 20)]
+        visits.append(0)
+        classes = JaccardJoin.build(documents(spark, texts), 3, 0.9, group_places=32).classes()
+        expected = smallest_reachable(range(len(texts)), similar_pairs(texts, 3, 90))
+        assert dict(classes.select("doc_id", "component_id").collect()) == expected
+    assert visits[1] <= 2.5 * visits[0]

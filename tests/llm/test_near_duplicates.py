@@ -11,7 +11,17 @@ from halfstar.llm import components, crowds, near_duplicates
 from halfstar.llm.minhash import MinHash
 from halfstar.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
 from halfstar.llm.shingles import shingle_sets
-from tests.llm.support import DOCUMENTS, documents, mutated, prose, shingles, smallest_reachable, templated, words
+from tests.llm.support import (
+    DOCUMENTS,
+    documents,
+    mutated,
+    prose,
+    shingles,
+    similar_pairs,
+    smallest_reachable,
+    templated,
+    words,
+)
 from tests.support import NO_BROADCAST, bag, frame, settings
 
 
@@ -79,16 +89,10 @@ def test_documents_that_only_share_boilerplate_do_not_meet_block_by_block(spark,
 def assert_templated_documents_equal_brute_force(spark, count, **options):
     texts = templated(count)
     texts += [" ".join(mutated(texts[no].split(), 5 + no % 2, no)) for no in range(count // 20)]
-    sets = [shingles(text, 3) for text in texts]
-    columns = {shingle: no for no, shingle in enumerate(set().union(*sets))}
-    marks = np.zeros((len(sets), len(columns)), np.float32)
-    for row, own in zip(marks, sets):
-        row[[columns[shingle] for shingle in own]] = 1
-    sizes, common = marks.sum(axis=1), marks[:, marks.sum(axis=0) > 1]
-    similar = np.argwhere(np.triu(185 * common @ common.T >= 85 * (sizes[:, None] + sizes), 1)).tolist()
+    similar = similar_pairs(texts, 3, 85)
     assert len(similar) >= count // 40
     classes = find_near_duplicates(documents(spark, texts), MinHash(3, 0.85), **options).classes
-    assert dict(classes.select("doc_id", "component_id").collect()) == smallest_reachable(range(len(sets)), similar)
+    assert dict(classes.select("doc_id", "component_id").collect()) == smallest_reachable(range(len(texts)), similar)
 
 
 def test_twice_the_templated_documents_take_little_more_than_twice_the_tile_rows(spark, monkeypatch):
