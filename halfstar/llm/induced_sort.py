@@ -9,9 +9,8 @@ symbol, the rank of its successor, its position and its common prefix with its n
 The queues spill sorted runs to disk. The text and the tables by position are mapped files once they are large.
 """
 
-import heapq
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +28,7 @@ MAX_SYMBOLS, MAX_PREFIX = 2**31 - 1, 2**PREFIX_BITS - 2
 NOWHERE = 2**62
 
 LOOKAHEAD = range(512, 32_768)
-STRINGS_PER_READ = 256
+MIN_STRINGS_PER_READ = 256
 
 
 class Neighbors(NamedTuple):
@@ -105,7 +104,7 @@ class _Level:
     def falling_only(self, blocks: Iterator[Neighbors]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The falling suffixes of a symbol are neighbors, so leaving out the valleys changes none of their prefixes."""
         for positions, _, shared in blocks:
-            falling = np.flatnonzero(~self.rising[positions])
+            falling = np.flatnonzero(~self.rising.take(positions))
             yield positions[falling], shared[falling]
 
     def seed(self, queue: SpillQueue, blocks: Iterator[tuple[np.ndarray, np.ndarray]], downward: bool) -> None:
@@ -205,7 +204,7 @@ class _Level:
 
     def _symbols(self, positions: np.ndarray, downward: bool) -> np.ndarray:
         """The downward sweep is the upward one over the reversed alphabet."""
-        symbols = self.text[positions].astype(np.int64)
+        symbols = self.text.take(positions).astype(np.int64)
         return self.alphabet - 1 - symbols if downward else symbols
 
     def _name_stretches(self) -> tuple[np.ndarray, int]:
@@ -225,13 +224,13 @@ class _Level:
             entries[first:end] = places[encoded.indices.to_numpy()]
             strings[offsets[stored] : offsets[stored] + len(data)] = data
             offsets[stored : stored + len(ends)] = offsets[stored] + ends
-            runs.append(zip(_read_strings(strings, offsets[stored : stored + len(ends)]), count(stored)))
+            runs.append(range(stored, stored + len(order)))
             stored += len(order)
 
-        ranks, alphabet, previous = space.zeros(stored, np.int32), 0, None
-        for string, entry in heapq.merge(*runs):
-            alphabet += string != previous
-            ranks[entry], previous = alphabet - 1, string
+        ranks, alphabet = space.zeros(stored, np.int32), 0
+        for places, smallest in _merge_strings(strings, offsets, runs, space.block // 4):
+            ranked = pc.rank(smallest, tiebreaker="dense").to_numpy()
+            ranks[places], alphabet = alphabet + ranked - 1, alphabet + int(ranked.max())
         names = space.zeros(len(valleys), np.min_scalar_type(alphabet - 1))
         for first, end in blocks:
             names[first:end] = ranks[entries[first:end]]
@@ -297,6 +296,16 @@ def _items(buckets: np.ndarray, ranks: np.ndarray | int, positions: np.ndarray,
     return items
 
 
-def _read_strings(strings: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
-    for first in range(0, len(offsets) - 1, STRINGS_PER_READ):
-        yield from binary_array(strings, offsets[first : first + STRINGS_PER_READ + 1]).to_numpy(zero_copy_only=False)
+def _merge_strings(
+    strings: np.ndarray, offsets: np.ndarray, runs: list[range], count: int
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The places and strings of sorted runs, about ``count`` at a time, each lot wholly below the next."""
+    step = max(count // len(runs), MIN_STRINGS_PER_READ)
+    while runs:
+        heads = [binary_array(strings, offsets[run.start : run[:step].stop + 1]) for run in runs]
+        if lasts := [head[-1].as_py() for head, run in zip(heads, runs) if len(run) > step]:
+            bound = pa.scalar(min(lasts), pa.large_binary())
+            heads = [head[: pc.less_equal(head, bound).true_count] for head in heads]
+        sizes = np.array([len(head) for head in heads])
+        yield expand_ranges(np.array([run.start for run in runs]), sizes), pa.concat_arrays(heads)
+        runs = [run[size:] for run, size in zip(runs, sizes) if size < len(run)]
