@@ -27,12 +27,13 @@ from halfstar.llm.repeat_routes import Routing, Rule, packed_sql, routed_pieces,
 from halfstar.llm.repeat_shards import FINDINGS_SCHEMA, Shard
 from halfstar.llm.sieve import sieved_lookup
 from halfstar.operators.lookup import LookupTable, lookup
+from halfstar.session import task_count
 from halfstar.sources.scratch import discard, stage
 
 SHARD_BYTES = 4 * 1024 * 1024
 MEMORY_BYTES = 8 * 1024 * 1024
-# A route may fill this share of a shard before it is spread.
-ROUTE_SHARE = 0.5
+# A route is spread if it outweighs the mean task, within these shares of a shard.
+ROUTE_SHARES = (1 / 8, 1 / 2)
 
 SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
@@ -111,7 +112,9 @@ def _sort_shards(pieces: DataFrame, routing: Routing, shard_bytes: int, memory_b
     sized = distinct.withColumn("size", (F.length("text") / symbol_bytes).cast("long"))
     distinct, stats = stage(sized, symbols="coalesce(sum(size), 0)")
 
-    routes = distinct.groupBy("route").agg(F.ceil(F.sum("size") / (ROUTE_SHARE * shard_bytes)).alias("ways"))
+    mean_task = stats["symbols"] / task_count(pieces.sparkSession)
+    heaviest = shard_bytes * float(np.clip(mean_task / shard_bytes, *ROUTE_SHARES))
+    routes = distinct.groupBy("route").agg(F.ceil(F.sum("size") / heaviest).alias("ways"))
     dealt = lookup(distinct, LookupTable.stage(routes.where("ways > 1"), "route"))
     dealt = dealt.withColumn("is_spread", F.isnotnull("ways") & F.lit(not routing.is_last))
     shard_count = max(-(-stats["symbols"] // shard_bytes), pieces.sparkSession.sparkContext.defaultParallelism)
