@@ -34,6 +34,7 @@ SCORES_PER_STEP = 1 << 20
 WIDENING = 1.1
 
 LISTS_SCHEMA = "query_id BIGINT, scored BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
+FOUND_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
 class Search(NamedTuple):
@@ -174,14 +175,24 @@ def _one_per_id(embeddings: DataFrame) -> Materialized:
 
 def _best(lists: DataFrame, aliases: LookupTable | None, count: int) -> DataFrame:
     """Each query's best rows, as ``id`` and ``nr``, with the ``vec_id`` under which their vector is filed."""
-    found = lists.selectExpr("query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
-    named = found.withColumn("id", F.col("vec_id"))
+    vectors = map_groups(lists.drop("scored"), "query_id", partial(_merge_lists, count + 1), FOUND_SCHEMA)
+    named = vectors.withColumn("id", F.col("vec_id"))
     if aliases:
-        vectors, _ = stage(top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count + 1))
-        named = lookup(vectors, aliases).selectExpr("*", "explode(array_append(nvl(aliases, array()), vec_id)) AS id")
+        all_ids = F.expr("explode(array_append(nvl(aliases, array()), vec_id))")
+        named = lookup(stage(vectors).frame, aliases).withColumn("id", all_ids)
     return top_per_group(named.where("id != query_id"), ["query_id"], [F.desc("score"), "id"], count)
 
 
+def _merge_lists(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A query's lists are folded into one as they arrive, so that no candidate becomes a row."""
+    ids, scores = np.empty(0, np.int64), np.empty(0)
+    for batch in batches:
+        ids, scores = np.append(ids, batch["ids"].flatten()), np.append(scores, batch["scores"].flatten())
+        best = np.lexsort((ids, -scores))[:count]
+        ids, scores = ids[best], scores[best]
+    yield np.full(len(ids), batch["query_id"][0].as_py()), ids, scores
+
+
 def _widened(needs: DataFrame, recall: float) -> tuple[int, float]:
     """The width with which the sample finds enough of its true neighbors, and the share that it finds.
 
