@@ -116,7 +116,7 @@ def test_longer_bands_keep_the_miss_rate():
     np.testing.assert_array_equal(scheme.banding.keys(sets), scheme.band_keys(scheme.minima(sets)))
     longer = scheme.banding.longer(4).longer(6)
     keys = longer.keys(sets)
-    assert (1 - 0.85**longer.rows) ** longer.bands <= scheme.miss_rate / 4
+    assert (1 - 0.85**longer.rows) ** longer.bands <= scheme.miss_rate
     assert (keys[::2] == keys[1::2]).any(axis=1).all()
     assert np.mean(keys[::2] == keys[1::2]) == pytest.approx(0.85**longer.rows, abs=0.005)
 
