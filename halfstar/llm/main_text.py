@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from halfstar.llm.batches import Columns, with_computed
 from halfstar.llm.dom import BLOCKS, CONTAINERS, HEADINGS, LISTS, TEXT_BLOCKS, Element, Tree
 from halfstar.llm.page_labels import LEAST_TRUST, trust_by_element
+from halfstar.llm.page_structure import is_prompt
 from halfstar.llm.text_density import Densities
 
 # Characters of prose: fewer than a line are no sign of an article, and more than a story are no better sign.
@@ -193,9 +194,9 @@ class _Article:
         return margins if 2 * sum(map(self.densities.unlinked, margins)) < self.densities.unlinked(self.core) else set()
 
     def _is_margin(self, part: Element) -> bool:
-        """A notice, or a box of bare text beside an article that is written in paragraphs."""
+        """A notice, a prompt, or a box of bare text beside an article that is written in paragraphs."""
         is_bare = part.tag in BLOCKS and not self.writing[part.number] and self.writing[self.core.number] > 1
-        return part not in self.on_path and (is_bare or self._is_notice(part))
+        return part not in self.on_path and (is_bare or is_prompt(part) or self._is_notice(part))
 
     def _is_notice(self, part: Element) -> bool:
         return bool(COPYRIGHT_NOTICE.search(self.tree.short_text(part)))

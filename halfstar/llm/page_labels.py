@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 
 from halfstar.llm.dom import BLOCKS, HEADINGS, Element, Tree
+from halfstar.llm.page_structure import comment_threads, loose_forms, outside_main
 
 # Tags, ARIA roles, and words of class names and ids, by which pages label what surrounds an article.
 CLUTTER_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
@@ -42,16 +43,18 @@ def trust_by_element(tree: Tree) -> list[float]:
         element.tag == "main" or element.tag == "article" and any(part.tag == "h1" for part in element.children())
         for element in tree.elements
     )
-    comments = {*_headed_comments(tree), *_inner_articles(tree)}
+    mains = [one for one in tree.elements if "main" in (one.tag, one.attributes.get("role")) and not _is_hidden(one)]
+    apart = {*_headed_comments(tree), *_inner_articles(tree), *comment_threads(tree), *outside_main(tree, mains)}
+    forms = set(loose_forms(tree))
 
     def trust(element: Element) -> float:
         outside = not in_main[element.number]
-        if _is_hidden(element) or element in comments:
+        if _is_hidden(element) or element in apart:
             return 0.0
         declared = element.tag in CLUTTER_TAGS or element.attributes.get("role") in CLUTTER_ROLES
         if declared or element.tag == "header" and outside:
             return LEAST_TRUST if swallowed[element.number] else 0.0
-        if element.tag == "form":
+        if element.tag == "form" or element in forms:
             return LEAST_TRUST
         words = _name_words(tree, element) if element.attributes else []
         pointing = sum(word in CLUTTER_WORDS or word == "header" and outside for word in words)

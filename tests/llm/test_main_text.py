@@ -22,6 +22,8 @@ STORY, OTHER = f"<h1>Title</h1>{FIRST}{SECOND}", prose(12, 1)
 LINKS = "<ul>" + "".join(f"<li><a href='/'>{word}</a>" for word in words(30, 2)) + "</ul>"
 REMARKS = f"<p>{prose(400, 3)}</p>" * 2
 TEXT, SUBTITLED = FIRST + SECOND, f"<h2>Title</h2>{FIRST}{SECOND}"
+POSTS = [f"<a href=u>user {no}</a> <time>2 May</time><p>{prose(70, 20 + no)}</p><a href=r>Svar</a>" for no in range(5)]
+THREAD, LISTED_THREAD = ("".join(f"<{tag}>{post}</{tag}>" for post in POSTS) for tag in ("div", "li"))
 
 LAYOUTS = {
     "without any label": f"<div>{LINKS}</div><div>{OTHER}</div><div>{STORY}</div><div>{OTHER}{LINKS}</div>",
@@ -67,6 +69,17 @@ LAYOUTS = {
     "teasers first": f"{f'<article><h2><a href=x>More</a></h2><p>{OTHER}</article>' * 3}<div>{STORY}</div>",
     "headline above the article": f"<h1>Title</h1><article>{TEXT}</article>",
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
+    "longer text beside the main element": f"<main>{STORY}</main><div class=rail>{REMARKS}</div>",
+    "longer text before the main role": f"<div><div>{REMARKS}</div><div role=main>{STORY}</div></div>",
+    "headline above the main element": f"<h1>Title</h1><main>{TEXT}</main><div>{REMARKS}</div>",
+    "empty main element": f"<main></main><div>{STORY}</div>",
+    "hidden main element": f"<main hidden>{REMARKS}</main><div>{SUBTITLED}</div>",
+    "article beside the main element": f"<article>{STORY}</article><main>{REMARKS}</main>",
+    "unnamed thread": f"<div>{STORY}</div><div>{THREAD}</div>",
+    "unnamed thread in a list": f"<div>{STORY}<h2>Ord</h2><ol>{LISTED_THREAD}</ol></div>",
+    "unnamed thread in the article": f"<article>{STORY}<section><h2>Ord</h2>{THREAD}</section></article>",
+    "form without its tag": f"<article><h1>Title</h1>{FIRST}<div><p>{OTHER}</p><input></div>{SECOND}</article>",
+    "prompt": f"<div>{STORY}</div><div><p>{prose(50, 9)}</p><button>Yes</button><button>No</button></div>",
 }
 
 
@@ -95,6 +108,25 @@ def test_long_comments_do_not_stand_in_for_a_short_article(box):
     assert Page(source).main_text() == f"Title\n{BLOCKS[1]}"
 
 
+@pytest.mark.parametrize(
+    "opening, entry",
+    [
+        ("", "<div><a href=u>reader</a><p>{}</p><a href=r>Reply</a></div>"),
+        (TEXT, "<div><h2><a href=x>Thing</a></h2><p>{}</p><a href=x>Buy</a></div>"),
+        (TEXT, "<div><a href=x><time>10:00</time></a><p>{}</p><button>Send</button></div>"),
+        (TEXT, "<li><a href=x>Term</a><p>{} <a href=x>source</a></p></li>"),
+        (TEXT, "<div><pre>{}</pre><button>Copy</button></div>"),
+        (TEXT, "<div><button>Question</button><p>{}</p></div>"),
+        (TEXT, "<li><input type=checkbox>{}</li>"),
+    ],
+    ids=["forum", "list of things", "live report", "glossary", "code", "questions", "checklist"],
+)
+def test_entries_that_only_resemble_comments_or_forms_stay(opening, entry):
+    texts = [prose(20, 30 + no) for no in range(4)]
+    found = Page(f"{LINKS}<div><h1>Title</h1>{opening}{''.join(map(entry.format, texts))}</div>").main_text()
+    assert all(text in found for text in texts)
+
+
 def test_a_page_of_notices_has_no_article():
     assert Page(f"{LINKS}<div class=cookie-bar>{OTHER}</div><div class=ad>{OTHER}</div>").main_text() == ""
 
@@ -150,7 +182,7 @@ def test_references_with_thousands_of_digits():
     assert Page(source).main_text() == "A \N{REPLACEMENT CHARACTER}"
 
 
-@given(st.lists(st.sampled_from("<|</|>|/>|p|a href|div|li|td|h1|svg|body|![|&#| ".split("|"))))
+@given(st.lists(st.sampled_from("<|</|>|/>|p|a href|div|li|td|h1|main|input|button|svg|body|![|&#| ".split("|"))))
 def test_any_markup_can_be_read(parts):
     assert "\n\n" not in Page("".join(parts)).main_text()
 
