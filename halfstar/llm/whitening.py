@@ -14,13 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ranges import expand_ranges
 from halfstar.llm.batches import Columns, broadcast, map_batches, map_groups
 from halfstar.llm.spectrum import TOLERANCE, Spectrum
 from halfstar.sources.scratch import discard, measure, stage
+from halfstar.sources.store import read_table, write_table
 
 # The most numbers that a task unpacks at a time, and the most spectra that are combined in one place.
 BLOCK_CELLS = 1 << 21
@@ -31,6 +32,7 @@ SPARE_AXES = 8
 MAX_ENTRY = 1e140
 
 SPECTRA_SCHEMA = "count BIGINT, mean ARRAY<DOUBLE>, values ARRAY<DOUBLE>, axes ARRAY<DOUBLE>"
+MODEL_SCHEMA = f"{SPECTRA_SCHEMA}, trace DOUBLE"
 
 
 class _Moments(NamedTuple):
@@ -78,6 +80,18 @@ class Whitening:
             axes[:, no], variances[no] = axis * np.sign(axis[np.abs(axis).argmax()]), values[best[no]]
         return cls(spectrum.count, spectrum.mean + moments.mean, axes, variances, moments.trace)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that was last saved at ``path``."""
+        count, *arrays, trace = read_table(spark, path).first()
+        mean, variances, axes = map(np.array, arrays)
+        return cls(count, mean, axes.reshape(len(mean), len(variances)), variances, trace)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the model at ``path``, so that later vectors and queries can be brought into the same space."""
+        row = int(self.count), self.mean.tolist(), self.variances.tolist(), self.axes.ravel().tolist(), self.trace
+        write_table(spark.createDataFrame([row], MODEL_SCHEMA), path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance, or zeros if nothing varies."""

@@ -127,3 +127,13 @@ def test_other_vectors_are_transformed_by_the_fitted_dimensions(spark):
 )
 def test_too_few_vectors(spark, tmp_path, rows, expected):
     assert run_job(spark, tmp_path, rows).collect() == expected
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_stored_model_whitens_new_vectors_exactly_as_before(spark, tmp_path, count):
+    vectors = list(enumerate(CLOUDS["flat"](np.random.default_rng(1)).tolist()))
+    model, later = Whitening.fit(frame(spark, vectors[:count], EMBEDDINGS), 4), frame(spark, vectors[40:], EMBEDDINGS)
+    model.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert (loaded.count, list(loaded.explained)) == (count, list(model.explained))
+    assert sorted(loaded.transform(later).collect()) == sorted(model.transform(later).collect())
