@@ -7,6 +7,7 @@ downward the rising from the falling. A sweep empties a priority queue whose tup
 symbol, the rank of its successor, its position and its common prefix with its neighbor.
 
 The queues spill sorted runs to disk. The text and the tables by position are mapped files once they are large.
+The recursion ends at a string of names that fits in memory, which is sorted there by prefix doubling.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.functions.ranges import expand_ranges, offsets_of, run_offsets
+from halfstar.functions.ranges import expand_ranges, offsets_of, run_heads, run_offsets
 from halfstar.llm.arrays import common_prefixes
 from halfstar.llm.batches import binary_array, flat_bytes
 from halfstar.llm.external import SpillQueue, Workspace
@@ -29,6 +30,8 @@ NOWHERE = 2**62
 
 LOOKAHEAD = range(512, 32_768)
 MIN_STRINGS_PER_READ = 256
+# A key of prefix doubling is one long that holds two ranks and a position.
+DOUBLED_BITS, DOUBLED_KEY_BYTES = 21, 8
 
 
 class Neighbors(NamedTuple):
@@ -64,6 +67,30 @@ def descending_suffixes(text: np.ndarray, cap: int, workspace: Workspace, alphab
     yield from level.sweep(downward, downward=True)
 
 
+def _doubled_suffixes(names: np.ndarray, cap: int, workspace: Workspace) -> Iterator[Neighbors]:
+    """The same for a short string, from the ranks of its substrings of 1, 2, 4, ... names (Manber and Myers, 1993)."""
+    size, tables = len(names), []
+    ranks = np.pad(names.astype(np.int32) + 1, (0, 1))
+    for width in (1 << level for level in range(DOUBLED_BITS)):
+        if width <= cap:
+            tables.append((width, ranks))
+        keys = ranks[:size].astype(np.int64) << DOUBLED_BITS
+        keys[: size - width] |= ranks[width:size]
+        keys = np.sort(keys << DOUBLED_BITS | np.arange(size))
+        order, heads = keys & (2**DOUBLED_BITS - 1), run_heads(keys >> DOUBLED_BITS)
+        if heads.all():
+            break
+        ranks = np.zeros(size + 1, np.int32)
+        ranks[order] = heads.cumsum(dtype=np.int32)
+
+    for end in range(size, 0, -workspace.block):
+        places = np.arange(end - 1, max(end - workspace.block, 0) - 1, -1)
+        ours, theirs, shared = order[places], order.take(places - 1, mode="clip"), np.zeros(len(places), np.int64)
+        for width, table in reversed(tables):
+            shared += width * ((table.take(ours + shared) == table.take(theirs + shared)) & (places > 0))
+        yield Neighbors(ours, theirs, np.minimum(shared, cap))
+
+
 class _Level:
     """One string of the recursion, with its valleys and, by position, its direction and the length of its run."""
 
@@ -93,8 +120,10 @@ class _Level:
         """The valleys in order. A common prefix of names is turned into symbols and extended into the next name."""
         if not len(self.valleys):
             return
-        names, alphabet = self._name_stretches()
-        for ours, theirs, names_shared in descending_suffixes(names, -(-self.cap // 2), self.workspace, alphabet):
+        (names, alphabet), cap, space = self._name_stretches(), -(-self.cap // 2), self.workspace
+        fits = len(names) < min(space.memory_bytes // DOUBLED_KEY_BYTES, 2**DOUBLED_BITS)
+        blocks = _doubled_suffixes(names, cap, space) if fits else descending_suffixes(names, cap, space, alphabet)
+        for ours, theirs, names_shared in blocks:
             positions = self.valleys[ours].astype(np.int64)
             our_rest, their_rest = self.valleys[ours + names_shared], self.valleys[theirs + names_shared]
             known = np.minimum(our_rest - positions, self.cap)

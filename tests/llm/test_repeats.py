@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 from operator import mul
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm import repeat_shards, repeats
+from halfstar.llm import induced_sort, repeat_shards, repeats
 from halfstar.llm.external import SpillQueue, Workspace
 from halfstar.llm.induced_sort import descending_suffixes
 from halfstar.llm.jobs import repeated_passages
@@ -65,7 +66,7 @@ def assert_equals_brute_force(rows, width, shared_words, **options):
     st.binary(max_size=80) | st.lists(st.sampled_from([0, 1, 255]), max_size=150).map(bytes) | RUNS,
     st.integers(1, 4),
     st.sampled_from([1, 2, 7, 1000]),
-    st.sampled_from([256, 1 << 20]),
+    st.sampled_from([8, 256, 1 << 20]),
 )
 def test_induced_sort_equals_sorting_the_suffixes(part, copies, cap, memory):
     text = part * copies
@@ -75,6 +76,20 @@ def test_induced_sort_equals_sorting_the_suffixes(part, copies, cap, memory):
     assert [pair for block in blocks for pair in zip(block.positions, block.shared)] == list(zip(order, shared))
 
 
+@pytest.mark.parametrize("cap", [3, 400])
+@pytest.mark.parametrize("memory", [1 << 14, 1 << 20])
+def test_finishing_in_memory_equals_inducing_down_to_the_last_level(monkeypatch, cap, memory):
+    quoting = " ".join(f"{prose(30, seed)} {prose(150, seed % 3)} {'ab' * seed}" for seed in range(30))
+
+    def sort():
+        blocks = descending_suffixes(np.frombuffer(quoting.encode(), np.uint8), cap, Workspace(memory))
+        return np.hstack([np.stack(block) for block in blocks])
+
+    finished_early = sort()
+    monkeypatch.setattr(induced_sort, "DOUBLED_BITS", 0)
+    assert np.array_equal(finished_early, sort())
+
+
 def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array_takes():
     content = prose(100_000, 1).encode() * 2
     text, seen = np.frombuffer(content, np.uint8), 0
