@@ -9,10 +9,11 @@
 4. Where lists span many groups, as when texts come from one template, their sets are listed again under larger parts.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 
 import numpy as np
@@ -103,7 +104,7 @@ class JaccardJoin:
         offers = lookup(self.index.select("part", "set_id"), LookupTable.stage(centers, "part"))
         links = self._spanning_links(offers.groupBy("set_id").agg(most_central).select("set_id", "center.group"))
         roots = connected_components(links)
-        more = self._spanning_links(self._visits_across(roots))
+        more = self._spanning_links(_stray_visits(self._open_lists(_with_components(self.index, roots))))
         if not more.isEmpty():
             roots = connected_components(more.union(roots.frame))
 
@@ -118,7 +119,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Each link between different sets: their originals as ``doc_id`` and ``other_id``, and the ``similarity``."""
-        found = self.visit(_visits(self.index, self.index), _all_links)
+        found = self.visit(self._all_visits, _all_links)
         links = found.select("set_id", F.inline(F.arrays_zip("others", "similarities"))).where("set_id < others")
         names = self.rows.select("set_id", "original_id").distinct().join(self.sets.select("set_id"), "set_id", "semi")
         ours = LookupTable.stage(names, "set_id")
@@ -129,7 +130,7 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """For each row ``doc_id`` and ``n_links``, the other rows that it is linked with. No pair is written out."""
-        found = self.visit(_visits(self.index, self.index), _no_links)
+        found = self.visit(self._all_visits, _no_links)
         counts = LookupTable.stage(found.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked")), "set_id")
         return lookup(self.rows, counts).selectExpr("doc_id", "coalesce(n_linked, copies) - 1 AS n_links")
 
@@ -145,27 +146,44 @@ class JaccardJoin:
         found = self.visit(visits, _joining_links).selectExpr("set_id AS node", "explode(others) AS other")
         return stage(found.where("node != other")).frame
 
-    def _visits_across(self, roots: LookupTable) -> DataFrame:
-        """Of two sets on a list that are not connected, one is a *stray*: it is not in the list's main component."""
-        mixed = _mixed_lists(_with_components(self.index, roots))
+    @cached_property
+    def _all_visits(self) -> DataFrame:
+        """The visits that find every link from both its ends: those that are left if no set counts as connected."""
+        lists = self._open_lists(self.index.withColumn("component", F.col("set_id")))
+        return _visits(lists, lists)
+
+    def _open_lists(self, listed: DataFrame) -> DataFrame:
+        """Short lists, of which similar sets of different components always share one.
+
+        Of two such sets, one is a *stray*: it is not in the list's ``main`` component.
+        """
+        mixed = _mixed_lists(listed)
         extent = mixed.groupBy("part").agg(F.count_distinct("group").alias("groups"), F.min("size").alias("smallest"))
         crowded = LookupTable.stage(extent.where(f"groups > {FEW_GROUPS}"), "part")
         if not crowded.stats["rows"]:
-            return _stray_visits(mixed)
+            return mixed
         crowd, overlap = lookup(mixed, crowded, how="inner"), F.coalesce("overlap", F.lit(0))
         has_chance = reaches(self.threshold, overlap, F.col("size"), F.greatest("smallest", overlap))
         crowd = lookup(crowd, self._overlaps_with_others(crowd)).where(~F.expr(IS_STRAY) | has_chance)
         thinned = self._thinned(_mixed_lists(crowd.select("part", *MEMBER)))
-        return _stray_visits(lookup(mixed, crowded, how="left_anti").select(*thinned.columns).union(thinned))
+        return lookup(mixed, crowded, how="left_anti").select(*thinned.columns).union(thinned)
 
     def _thinned(self, mixed: DataFrame) -> DataFrame:
-        """List the same sets under more and larger parts, again and again, while that costs less than their visits."""
+        """List the same sets under more and larger parts, again and again, while that costs less than their visits.
+
+        Near copies only meet on ever more lists, so it is the cheapest listing so far that a further one has to beat.
+        """
+        best, least = mixed, math.inf
+        extent = {"tokens": "coalesce(sum(size), 0)", "groups": "approx_count_distinct(group)"}
         for strength in count(3, 2):
-            members = LookupTable.stage(mixed.select(*MEMBER).distinct(), "set_id", tokens="coalesce(sum(size), 0)")
+            members = LookupTable.stage(mixed.select(*MEMBER).distinct(), "set_id", **extent)
             by_list = mixed.groupBy("part").agg(F.expr(f"count(DISTINCT group) * sum(size * double({IS_STRAY})) AS n"))
             keys = members.stats["tokens"] * (1 / self.threshold - 1) * (2**strength - 1) / strength
-            if measure(by_list, n="coalesce(sum(n), 0)")["n"] <= TOKENS_PER_LISTING + TOKENS_PER_KEY * keys:
-                return mixed
+            if (cost := measure(by_list, n="coalesce(sum(n), 0)")["n"]) < least:
+                best, least = mixed, cost
+            visiting_all = members.stats["tokens"] * members.stats["groups"]
+            if min(least, visiting_all) <= TOKENS_PER_LISTING + TOKENS_PER_KEY * keys:
+                return best
             sets = lookup(self.sets.select("set_id", "tokens"), members, how="inner", even=True)
             listed, _ = stage(map_batches(sets, partial(_list_covering, self.threshold, strength), COVERING_SCHEMA))
             mixed = _mixed_lists(listed.select(F.explode("parts").alias("part"), *MEMBER))

@@ -167,3 +167,17 @@ def test_twice_the_templated_documents_make_little_more_than_twice_the_visits(sp
         expected = smallest_reachable(range(len(texts)), similar_pairs(texts, 3, 90))
         assert dict(classes.select("doc_id", "component_id").collect()) == expected
     assert visits[1] <= 2.5 * visits[0]
+
+
+def test_all_links_of_templated_documents_are_found_in_nearly_linear_work(spark):
+    visits = []
+    for count in (1000, 2000):
+        texts = templated(count)
+        texts += [" ".join(mutated(texts[no % 30].split(), 1 + no % 4, no)) for no in range(count // 10)]
+        similar = [tuple(pair) for pair in similar_pairs(texts, 3, 90)]
+        links = Counter(no for pair in similar for no in pair)
+        join = JaccardJoin.build(documents(spark, texts), 3, 0.9, group_places=32)
+        assert similar and bag(join.pairs().drop("similarity")) == Counter(similar)
+        assert dict(join.link_counts().collect()) == {no: links[no] for no in range(len(texts))}
+        visits.append(join._all_visits.count())
+    assert visits[1] <= 2.5 * visits[0]
