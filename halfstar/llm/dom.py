@@ -28,6 +28,7 @@ ENDED_BY = {
 
 # Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+OWN_PLACE = re.compile(r"#\w")
 
 # The most characters and elements of a heading or a notice.
 SHORT_CHARACTERS, SHORT_ELEMENTS = 200, 20
@@ -36,11 +37,12 @@ SHORT_CHARACTERS, SHORT_ELEMENTS = 200, 20
 class Element:
     """An element with its content: texts and elements in page order. One that is never shown has no number."""
 
-    __slots__ = ("number", "tag", "attributes", "parent", "block", "content")
+    __slots__ = ("number", "tag", "attributes", "parent", "block", "is_article", "content")
 
     def __init__(self, number: int | None, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
         self.number, self.tag, self.attributes, self.parent = number, tag, attributes, parent
         self.block: str = tag if tag in BLOCKS else parent.block
+        self.is_article = "article" in (tag, attributes.get("role"))
         self.content: list[Element | str] = []
 
     def children(self) -> Iterator["Element"]:
@@ -62,7 +64,8 @@ class Tree:
         self.elements = parse_html(html)
         self._parents = [element.parent.number for element in self.elements[1:]]
         self.ends = [no + size for no, size in enumerate(self.subtree_sums([1] * len(self.elements)))]
-        self.in_link = self.inherited(element.tag == "a" and "href" in element.attributes for element in self.elements)
+        self.in_link = self.inherited(map(_is_link, self.elements))
+        self.first_link = [*self.in_link, True].index(True)
         self.own_characters = [
             sum(len(part.strip()) for part in element.content if isinstance(part, str)) for element in self.elements
         ]
@@ -110,6 +113,13 @@ def parse_html(html: str) -> list[Element]:
     return builder.elements
 
 
+def _is_link(element: Element) -> bool:
+    """The anchor by which a heading points to its own place leads nowhere."""
+    if element.tag != "a" or "href" not in element.attributes:
+        return False
+    return element.block not in HEADINGS or not OWN_PLACE.match(element.attributes["href"] or "")
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

@@ -10,6 +10,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, takewhile
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from halfstar.llm.batches import Columns, with_computed
 from halfstar.llm.dom import BLOCKS, CONTAINERS, HEADINGS, LISTS, TEXT_BLOCKS, Element, Tree
 from halfstar.llm.page_labels import LEAST_TRUST, trust_by_element
-from halfstar.llm.page_structure import is_prompt
+from halfstar.llm.page_structure import is_prompt, is_teaser_box
 from halfstar.llm.text_density import Densities
 
 # Characters of prose: fewer than a line are no sign of an article, and more than a story are no better sign.
@@ -37,7 +38,10 @@ class Page:
         facts = zip(tree.own_characters, self.trust, tree.in_link, in_heading)
         self.prose = [count if trust and not link and not heading else 0 for count, trust, link, heading in facts]
         self.headings = [one for one in tree.elements if one.tag in HEADINGS and self.trust[one.number]]
-        self.headlines = [heading for heading in self.headings if heading.tag == "h1"]
+        self.weighed_before = list(accumulate(map(mul, self.prose, self.trust), initial=0))
+        headlines = [heading for heading in self.headings if heading.tag == "h1"]
+        plain = [one for one in headlines if tree.link_characters[one.number] < tree.characters[one.number]]
+        self.headlines = [one for one in headlines if not plain or not self._is_teaser_title(one, plain[0])]
 
         self.scope = self._marked_article() or tree.elements[0]
         self._overrule(list(self.scope.path()))
@@ -52,6 +56,11 @@ class Page:
         blocks = (" ".join(block.split()) for block in _Article(self, densest).blocks())
         return "\n".join(filter(None, blocks))
 
+    def _is_teaser_title(self, title: Element, headline: Element) -> bool:
+        """Whether a title is all link and comes after the story of the page's plain ``headline``."""
+        is_link = self.tree.link_characters[title.number] == self.tree.characters[title.number]
+        return is_link and 2 * (self.weighed_before[title.number] - self.weighed_before[headline.number]) > STORY
+
     def _overrule(self, elements: Sequence[Element]) -> None:
         for element in elements:
             self.labels[element.number] = 1.0
@@ -62,16 +71,16 @@ class Page:
 
     def _marked_article(self) -> Element | None:
         """The ``<article>`` that has the headline, or most of the prose, or is the first story after the headline."""
-        tree = self.tree
-        before = list(accumulate((count * trust for count, trust in zip(self.prose, self.trust)), initial=0))
-        articles = (one for one in tree.elements if one.tag == "article" and self.trust[one.number] > LEAST_TRUST)
+        tree, before, titles = self.tree, self.weighed_before, set(self.headlines)
+        articles = (one for one in tree.elements if one.is_article and self.trust[one.number] > LEAST_TRUST)
         sizes = {one: size for one in articles if (size := before[tree.ends[one.number]] - before[one.number])}
         if not sizes:
             return None
-        headlines = tree.subtree_sums(one.tag == "h1" and self.trust[one.number] > 0 for one in tree.elements)
+        headlines = tree.subtree_sums(one in titles for one in tree.elements)
         article = max(sizes, key=lambda one: (headlines[one.number] > 0, sizes[one]))
         if headlines[article.number]:
-            return article
+            inner = (one for one in reversed(sizes) if tree.holds(article, one) and 2 * sizes[one] > sizes[article])
+            return next(one for one in inner if headlines[one.number] == headlines[article.number])
         start = self.headlines[-1].number if self.headlines else 0
         if start > article.number or 2 * (before[article.number] - before[start]) > min(sizes[article], STORY):
             return None
@@ -81,7 +90,7 @@ class Page:
         return article if is_story or 2 * sizes[article] > before[-1] else None
 
     def _hidden_story(self) -> list[Element]:
-        """The elements whose names have hidden the article, and all others of those names.
+        """The elements whose names have hidden the article, all others of those names, and its fellow parts.
 
         Its density sum has to be the largest even after the penalty. Comments can be longer than any article, but
         come after it, so the same text also has to outweigh the prose between the headline and itself.
@@ -102,13 +111,21 @@ class Page:
                 unnamed = unnamed or Densities(tree, [not trust for trust in self.trust])
                 if (penalized := trust * max(unnamed.sum[no] for no in numbers)) > largest:
                     story, story_prose, largest = zone, prose, penalized
-        names = {_name(element) for element in story.path()} if story else ()
-        return [zone for zone in members if _name(zone) in names]
+        if not story:
+            return []
+        names = {_name(element) for element in story.path()}
+        return [zone for zone in members if _name(zone) in names or self._is_fellow(zone, story, tree.elements[start])]
+
+    def _is_fellow(self, zone: Element, story: Element, headline: Element) -> bool:
+        """Whether a box beside the story is a variant of its classes, or has one of them and the headline."""
+        shared = _classes(zone) & _classes(story)
+        is_variant = len(shared) > 1 and shared in (_classes(zone), _classes(story))
+        return bool(shared) and zone.parent is story.parent and (is_variant or self.tree.holds(zone, headline))
 
     def _hidden_passages(self) -> Iterator[Element]:
         """Half-named parts amid the prose of an ``<article>`` that are worth a paragraph even after the penalty."""
         tree, before = self.tree, self.prose_before
-        inside = tree.within(self.scope) if self.scope.tag == "article" else []
+        inside = tree.within(self.scope) if self.scope.is_article else []
         if doubted := [element for element in inside if LEAST_TRUST < self.labels[element.number] < 1]:
             first, last, sizes = before[self.scope.number], before[inside[-1].number + 1], tree.subtree_sums(self.prose)
             paragraph = (last - first) / max(sum(one.tag == "p" and self.trust[one.number] == 1 for one in inside), 1)
@@ -124,7 +141,7 @@ class _Article:
     def __init__(self, page: Page, densest: Element):
         self.page, self.tree, self.densities = page, page.tree, page.densities
         path, self.threshold = list(densest.path()), page.densities.threshold(densest)
-        marked = page.scope if page.scope.parent else next((one for one in path if one.tag == "article"), None)
+        marked = page.scope if page.scope.parent else next((one for one in path if one.is_article), None)
         self.on_path, self.core = set(path), marked or next(one for one in path if one.tag in CONTAINERS)
         self.writing = self.tree.subtree_sums(element.tag in WRITING for element in self.tree.elements)
 
@@ -159,7 +176,7 @@ class _Article:
         """The core, its headline, and those neighbors of its path that continue it, unless it is an ``<article>``."""
         yield self.core
         outside = self.headline and not self.tree.holds(self.core, self.headline)
-        if self.core.tag == "article":
+        if self.core.is_article:
             yield from [self.headline] if outside and not self.is_titled else []
             return
         frame, start = self.core, self.headline.number if self.headline else 0
@@ -176,6 +193,7 @@ class _Article:
         """Whether a part is dense enough and written like the core.
 
         Outside the ``frame`` around headline and core, a box of another kind that has a title is a text of its own.
+        So is a box of teasers, wherever it stands.
         """
         tag, kind, _ = _name(part)
         alike, in_one_box = (tag, kind) == _name(self.core)[:2], part.parent is self.core.parent and part.parent.parent
@@ -183,11 +201,13 @@ class _Article:
             return not self._is_notice(part)
         if self.densities.density[part.number] < self.threshold or self._is_margin(part):
             return False
+        if is_teaser_box(self.tree, part):
+            return False
         return alike or self.tree.holds(frame, part) or not any(one.tag in HEADINGS for one in self.tree.within(part))
 
     def _margins(self) -> set[Element]:
         """Where the core is all of the page, its first and last parts may be the page's and not the article's."""
-        if self.core.tag == "article" or self.tree.characters[self.core.number] < self.tree.characters[0]:
+        if self.core.is_article or self.tree.characters[self.core.number] < self.tree.characters[0]:
             return set()
         parts = [part for part in self.core.children() if self.densities.unlinked(part) and self._is_shown(part)]
         margins = {*takewhile(self._is_margin, parts), *takewhile(self._is_margin, reversed(parts))}
@@ -208,7 +228,9 @@ class _Article:
         no, boxed = element.number, element.tag in LISTS or element.tag in CONTAINERS and element.tag != "td"
         is_sparse = boxed and element not in self.on_path and self.densities.density[no] < self.threshold
         is_link_box = is_sparse and self.densities.unlinked(element) < self.tree.link_characters[no]
-        return self._is_trusted(element) and not is_link_box
+        has_headline = self.headline is not None and self.tree.holds(element, self.headline)
+        is_title = has_headline and self.tree.link_characters[no] == self.tree.link_characters[self.headline.number]
+        return self._is_trusted(element) and (not is_link_box or is_title and self.tree.holds(self.core, element))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -225,6 +247,10 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     return with_computed(pages, html, extract, "text STRING")
 
 
+def _classes(element: Element) -> set[str]:
+    return set((element.attributes.get("class") or "").split())
+
+
 def _name(element: Element) -> tuple[str, str | None, str | None]:
     """The tag and class, and the id if there is no class."""
     kind = element.attributes.get("class")

@@ -6,10 +6,12 @@ by how much of the name points to clutter, but never to zero.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 from halfstar.llm.dom import BLOCKS, HEADINGS, Element, Tree
-from halfstar.llm.page_structure import comment_threads, loose_forms, outside_main
+from halfstar.llm.page_structure import comment_threads, heads_a_story, loose_forms, outside_main
 
 # Tags, ARIA roles, and words of class names and ids, by which pages label what surrounds an article.
 CLUTTER_TAGS = frozenset("aside button dialog footer label menu nav select textarea".split())
@@ -36,11 +38,11 @@ LEAST_TRUST = 0.2
 
 def trust_by_element(tree: Tree) -> list[float]:
     """For each element, from 0 to 1, what its own labels leave of the trust in it."""
-    is_main = [element.tag in ("article", "main") for element in tree.elements]
+    is_main = [element.is_article or element.tag == "main" for element in tree.elements]
     in_main = tree.inherited(is_main)
     # A menu or header whose end tag is missing swallows all that follows it.
     swallowed = tree.subtree_sums(
-        element.tag == "main" or element.tag == "article" and any(part.tag == "h1" for part in element.children())
+        element.tag == "main" or element.is_article and any(part.tag == "h1" for part in element.children())
         for element in tree.elements
     )
     mains = [one for one in tree.elements if "main" in (one.tag, one.attributes.get("role")) and not _is_hidden(one)]
@@ -48,24 +50,26 @@ def trust_by_element(tree: Tree) -> list[float]:
     forms = set(loose_forms(tree))
 
     def trust(element: Element) -> float:
-        outside = not in_main[element.number]
         if _is_hidden(element) or element in apart:
             return 0.0
+        words = _name_words(tree, element) if element.attributes or "-" in element.tag else []
+        is_header = element.tag == "header" or "header" in words
+        of_site = is_header and not in_main[element.number] and not heads_a_story(tree, element)
         declared = element.tag in CLUTTER_TAGS or element.attributes.get("role") in CLUTTER_ROLES
-        if declared or element.tag == "header" and outside:
+        if declared or element.tag == "header" and of_site:
             return LEAST_TRUST if swallowed[element.number] else 0.0
         if element.tag == "form" or element in forms:
             return LEAST_TRUST
-        words = _name_words(tree, element) if element.attributes else []
-        pointing = sum(word in CLUTTER_WORDS or word == "header" and outside for word in words)
+        pointing = sum(word in CLUTTER_WORDS or word == "header" and of_site for word in words)
         return max(1 - pointing / len(words), LEAST_TRUST) if pointing else 1.0
 
     return [trust(element) for element in tree.elements]
 
 
 def _is_hidden(element: Element) -> bool:
-    style = element.attributes.get("style")
-    return "hidden" in element.attributes or bool(style and HIDING_STYLE.search(style))
+    """A section that is hidden until found is only folded up."""
+    style, hidden = element.attributes.get("style"), element.attributes.get("hidden", "until-found")
+    return hidden != "until-found" or bool(style and HIDING_STYLE.search(style))
 
 
 def _name_words(tree: Tree, element: Element) -> list[str]:
@@ -80,7 +84,8 @@ def _name_words(tree: Tree, element: Element) -> list[str]:
     label, anchor = (element.attributes.get("aria-label") or "").lower(), words_of("id")
     if anchor and _names_a_topic(tree, element, anchor):
         anchor = []
-    words = (word for word in (*words_of("class", "itemprop"), *anchor) if word != element.tag)
+    custom_tag = _words(element.tag) if "-" in element.tag else []
+    words = (word for word in (*words_of("class", "itemprop"), *anchor, *custom_tag) if word != element.tag)
     return [*words, label] if label in CLUTTER_WORDS else list(words)
 
 
@@ -123,9 +128,22 @@ def _headed_comments(tree: Tree) -> Iterator[Element]:
 
 
 def _inner_articles(tree: Tree) -> Iterator[Element]:
-    """Articles within one that has its own paragraphs, which is how the standard has comments marked up."""
+    """Articles within one that has its own paragraphs, which is how the standard has comments marked up.
+
+    One that has the outer one's headline is the story itself, and so is an only one directly after a single lead.
+    """
     around: list[Element | None] = [None]
     for element in tree.elements[1:]:
-        around.append(element.parent if element.parent.tag == "article" else around[element.parent.number])
-    stories = {around[element.number] for element in tree.elements if element.tag == "p"} - {None}
-    return (element for element in tree.elements if element.tag == "article" and around[element.number] in stories)
+        around.append(element.parent if element.parent.is_article else around[element.parent.number])
+    nested = {one: around[one.number] for one in tree.elements if one.is_article and around[one.number]}
+    if not nested:
+        return
+    paragraphs = Counter(around[element.number] for element in tree.elements if element.tag == "p")
+    headlines_before = list(accumulate((element.tag == "h1" for element in tree.elements), initial=0))
+    siblings = Counter(nested.values())
+    for inner, outer in nested.items():
+        has_headline = headlines_before[outer.number] == headlines_before[inner.number]
+        has_headline &= headlines_before[inner.number] < headlines_before[tree.ends[inner.number]]
+        is_body = inner.parent is outer and paragraphs[outer] == siblings[outer] == 1 < paragraphs[inner]
+        if paragraphs[outer] and not has_headline and not is_body:
+            yield inner

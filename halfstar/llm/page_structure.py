@@ -21,7 +21,7 @@ def outside_main(tree: Tree, shown: list[Element]) -> Iterator[Element]:
         return
     main, headlines = mains[0], tree.subtree_sums(element.tag == "h1" for element in tree.elements)
     if headlines[main.number]:
-        headlines = tree.subtree_sums(one.tag == "article" and headlines[one.number] > 0 for one in tree.elements)
+        headlines = tree.subtree_sums(one.is_article and headlines[one.number] > 0 for one in tree.elements)
     for inner, outer in pairwise(main.path()):
         yield from (part for part in outer.children() if part is not inner and not headlines[part.number])
 
@@ -29,11 +29,13 @@ def outside_main(tree: Tree, shown: list[Element]) -> Iterator[Element]:
 def comment_threads(tree: Tree) -> Iterator[Element]:
     """Boxes after a story that each open with a linked name and close with the same control, and their heading.
 
-    Where no story comes first, as in a forum, the posts are the text of the page.
+    Articles without titles are such posts too. Where no story comes first, as in a forum, the posts are the text.
     """
-    alike = defaultdict(list)
+    alike, titles = defaultdict(list), tree.subtree_sums(one.tag in HEADINGS for one in tree.elements)
     for box in tree.elements:
-        if box.tag in BOXES and (control := _closing_control(tree, box)) and _is_signed(tree, box):
+        if box.is_article and not titles[box.number]:
+            alike[box.parent, box.tag, None].append(box)
+        elif box.tag in BOXES and (control := _closing_control(tree, box)) and _is_signed(tree, box):
             alike[box.parent, box.tag, control].append(box)
     if not (threads := [posts for posts in alike.values() if len(posts) > 1]):
         return
@@ -57,12 +59,41 @@ def loose_forms(tree: Tree) -> Iterator[Element]:
     return (field.parent for field in fields if field.parent.tag in BOXES and tree.short_text(field.parent))
 
 
+def heads_a_story(tree: Tree, header: Element) -> bool:
+    """Whether a header is that of a story rather than of the site, which has links or stands at the top of the page.
+
+    It is a short one with a headline, opens a box that comes after some menu, and running text follows it at once.
+    """
+    box, no = header.parent, header.number
+    if tree.link_characters[no] or no != box.number + 1 or not tree.short_text(header):
+        return False
+    if not any(one.tag == "h1" for one in tree.within(header)) or tree.first_link > box.number:
+        return False
+    later = range(tree.ends[no], tree.ends[box.number])
+    opening = next((number for number in later if tree.own_characters[number]), None)
+    return opening is not None and tree.elements[opening].block == "p" and not tree.in_link[opening]
+
+
 def is_prompt(box: Element) -> bool:
     """Whether a box is one paragraph, with or without a title, that asks for a button to be pressed."""
     tags = [part.tag for part in box.children() if part.tag != "a" and part.tag not in HEADINGS]
     return tags[:1] == ["p"] and set(tags[1:]) == {"button"}
 
 
+def is_teaser_box(tree: Tree, box: Element) -> bool:
+    """Whether most of a box's text lies in articles that open with a link, which leads to their stories."""
+
+    def opens_with_link(article: Element) -> bool:
+        numbers = range(article.number, tree.ends[article.number])
+        return next((tree.in_link[no] for no in numbers if tree.own_characters[no]), False)
+
+    teased, seen_up_to = 0, 0
+    for one in tree.within(box):
+        if one.is_article and one.number >= seen_up_to:
+            teased, seen_up_to = teased + tree.characters[one.number] * opens_with_link(one), tree.ends[one.number]
+    return 2 * teased > tree.characters[box.number]
+
+
 def _closing_control(tree: Tree, box: Element) -> str:
     last = tree.elements[tree.ends[box.number] - 1]
     is_control = tree.in_link[last.number] or last.tag == "button"

@@ -42,6 +42,22 @@ LAYOUTS = {
     "comments as inner articles": f"<article>{STORY}<section><article>{REMARKS}</article></section></article>",
     "comments as microdata": f"<div>{STORY}</div><div itemprop=comment>{REMARKS}</div>",
     "text as an inner article": f"<article><article>{STORY}</article></article>",
+    "story within a labelled article": f"<article><p>News</p><article>{STORY}</article></article>",
+    "text after a lead": f"<article><h1>Title</h1><p>{BLOCKS[0]}<article><p>{BLOCKS[1]}{SECOND}</article></article>",
+    "comments as untitled articles": f"<div>{STORY}</div><section>{f'<article>{REMARKS}</article>' * 2}</section>",
+    "headed teasers": f"<div>{STORY}</div><div>{f'<article><h1><a href=x>Next</a></h1><p>{OTHER}</article>' * 2}",
+    "ending in an article": f"{LINKS}<div><div><h1>Title</h1>{FIRST}<p>{BLOCKS[2]}</div><article><p>{BLOCKS[3]}",
+    "article by its role": f"<div role=article>{STORY}</div><div id=thread>{REMARKS}</div>",
+    "header of a story": f"{LINKS}<div class=post><header><h1>Title</h1></header><div>{TEXT}</div></div>",
+    "named header of a story": f"{LINKS}<div><div class=entry-header><h1>Title</h1></div><div>{TEXT}</div></div>",
+    "header of a site in a wrapper": f"{LINKS}<div><header><h1>Site</h1></header><div>{SUBTITLED}</div></div>",
+    "linked headline": f"<article><header><h1><a href=/self>Title</a></h1></header>{TEXT}</article>",
+    "linked headline after the site's": f"<h1>Site</h1><article><h1><a href=x>Title</a></h1>{TEXT}</article>{REMARKS}",
+    "anchored heading": f"<div><h1>Title</h1><p>{BLOCKS[0]}<div><h2><a href=#b>{BLOCKS[1]}</a></h2></div>{SECOND}",
+    "folded section": f"<article><h1>Title</h1>{FIRST}<section hidden=until-found>{SECOND}</section></article>",
+    "custom elements": f"<app-root><app-story>{STORY}</app-story><app-footer><div>{OTHER}</div></app-footer>",
+    "widgets of several kinds": "<div><div class='widget w-title'><h1>Title</h1></div>"
+    f"<div class='widget w-text first'>{FIRST}</div><div class='widget w-text'>{SECOND}</div></div>",
     "labelled advert": f"<article>{STORY}<div aria-label=Advertisement>{OTHER}</div></article>",
     "unclosed icon": f"<nav><a href='/'><svg><path d=x></a></nav><article>{STORY}</article>",
     "unclosed video": f"<article><div><video>{OTHER}</div>{STORY}</article>",
