@@ -6,13 +6,41 @@ are the roots of the *secular equation* ``1 + Σ z[j]² / (d[j] - x) = 0``, one
 eigenvectors come from weights that are recomputed from the roots, which keeps them orthogonal (Gu and Eisenstat, 1994).
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 TOLERANCE = 8 * np.finfo(float).eps
 # Interpolation takes about five steps. This many would do even if each had to fall back on halving.
 MAX_STEPS = 200
+# So many pairs of a root and a pole are worked on at a time, which stay in the processor's cache.
+SOLVER_CELLS = 1 << 14
+
+
+class Scatter(NamedTuple):
+    """Of ``count`` points: their ``mean``, and ``vectors`` (rows) whose outer products add up to their scatter."""
+
+    count: int
+    mean: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> "Scatter":
+        """That of some points, one per row."""
+        mean = points[0] + (points - points[0]).mean(axis=0)
+        return cls(len(points), mean, points - mean)
+
+    def joined(self, other: "Scatter") -> "Scatter":
+        """Each scatter is about its own mean, and one more vector accounts for the distance between the two."""
+        total, shift = self.count + other.count, other.mean - self.mean
+        vectors = np.vstack((self.vectors, other.vectors, shift * np.sqrt(self.count * other.count / total)))
+        return Scatter(total, self.mean + shift * (other.count / total), vectors)
+
+    def rotated(self) -> "Scatter":
+        """The same scatter in at most one vector per dimension."""
+        return self._replace(vectors=np.linalg.qr(self.vectors, mode="r"))
 
 
 @dataclass
@@ -33,18 +61,28 @@ class Spectrum:
         return cls(0, np.zeros(dimension), np.zeros(0), np.zeros((dimension, 0)))
 
     def add_points(self, points: np.ndarray) -> None:
-        """Take in a block of points, one per row.
+        """Take in a block of points, one per row."""
+        self.add_blocks([points])
+
+    def add_blocks(self, blocks: Iterable[np.ndarray]) -> None:
+        """Take in a stream of blocks, of which only one is held at a time.
 
-        Once centered, they are rotated into at most one vector per dimension, which have the same scatter.
-        So a block costs a bounded number of updates however many rows it has.
+        Once centered, points of ``d`` dimensions are rotated into at most ``d`` vectors, which have the same scatter.
+        The updates for those cost ``d⁴``, so they wait for ``d²`` points. That keeps the cost of a point at ``d²``.
         """
-        mean = points[0] + (points - points[0]).mean(axis=0)
-        self._absorb(len(points), mean, np.linalg.qr(points - mean, mode="r"))
+        waiting = None
+        for scatter in map(Scatter.of, blocks):
+            waiting = (waiting.joined(scatter) if waiting else scatter).rotated()
+            if waiting.count >= len(self.mean) ** 2:
+                self._absorb(waiting)
+                waiting = None
+        if waiting:
+            self._absorb(waiting)
 
     def merge(self, other: "Spectrum") -> None:
         """Take in the points of another spectrum, with one update for each of its eigenpairs."""
         if other.count:
-            self._absorb(other.count, other.mean, (other.axes * np.sqrt(other.values)).T)
+            self._absorb(Scatter(other.count, other.mean, (other.axes * np.sqrt(other.values)).T))
 
     def update(self, vector: np.ndarray) -> None:
         """Add the outer product of a vector to the scatter. What the axes do not span of it becomes a new axis."""
@@ -61,12 +99,10 @@ class Spectrum:
             order = np.argsort(self.values, kind="stable")
             self.values, self.axes = self.values[order], self.axes[:, order]
 
-    def _absorb(self, count: int, mean: np.ndarray, vectors: np.ndarray) -> None:
-        """Each scatter is about its own mean, and one more update accounts for the distance between the two."""
-        total, shift = self.count + count, mean - self.mean
-        for vector in (*vectors, shift * np.sqrt(self.count * count / total)):
+    def _absorb(self, scatter: Scatter) -> None:
+        self.count, self.mean, vectors = Scatter(self.count, self.mean, scatter.vectors[:0]).joined(scatter)
+        for vector in vectors:
             self.update(vector)
-        self.count, self.mean = total, self.mean + shift * (count / total)
 
     def _deflate(self, weights: np.ndarray) -> np.ndarray:
         """The axes that take part. Those of equal eigenvalues are turned so that only the last has any weight."""
@@ -86,25 +122,26 @@ def rank_one_eigenpairs(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndar
     """The eigenvalues and eigenvectors of ``diag(poles) + outer(weights)``, for ascending poles and no weight of 0."""
     scale = max(poles[-1], weights @ weights)
     poles, squares = poles / scale, weights**2 / scale
-    distances = _secular_roots(poles, squares)
+    shares = np.array_split(np.arange(len(poles)), -(-len(poles) ** 2 // SOLVER_CELLS))
+    distances = np.concatenate([_secular_roots(poles, squares, numbers) for numbers in shares])
     spacings = poles[:, None] - poles + np.eye(len(poles))
     consistent = np.copysign(np.sqrt(np.abs(np.prod(distances / spacings, axis=0))), weights)
     vectors = (consistent / distances).T
     return scale * (poles - distances.diagonal()), vectors / np.linalg.norm(vectors, axis=0)
 
 
-def _secular_roots(poles: np.ndarray, squares: np.ndarray) -> np.ndarray:
-    """Each pole (columns) less each root (rows), accurate even where a root all but touches a pole.
+def _secular_roots(poles: np.ndarray, squares: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Each pole (columns) less the roots of these ``numbers`` (rows), accurate even where one all but touches a pole.
 
     A root is sought as its distance from the nearer of its two poles. A step replaces all poles on either side
     by the nearest, matching value and slope (Li, 1993), and halves the bracket if that would leave it.
     """
-    numbers, gaps = np.arange(len(poles)), np.append(np.diff(poles), 4 * squares.sum())
-    in_upper_half = 1 + (squares / (poles - poles[:, None] - gaps[:, None] / 2)).sum(axis=1) < 0
+    gaps = np.append(np.diff(poles), 4 * squares.sum())[numbers]
+    in_upper_half = 1 + (squares / (poles - poles[numbers, None] - gaps[:, None] / 2)).sum(axis=1) < 0
     signs = np.where(in_upper_half, -1, 1)
     # Mirrored where need be, so that the nearer pole lies at 0 and the root above it.
     places = signs[:, None] * (poles - poles[numbers + in_upper_half, None])
-    behind, low, high = places <= 0, np.zeros(len(poles)), gaps / 2
+    behind, low, high = places <= 0, np.zeros(len(numbers)), gaps / 2
     roots = high
     for _ in range(MAX_STEPS):
         distances = places - roots[:, None]

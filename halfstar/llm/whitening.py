@@ -9,6 +9,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ from halfstar.sources.store import read_table, write_table
 # The most numbers that a task unpacks at a time, and the most spectra that are combined in one place.
 BLOCK_CELLS = 1 << 21
 FAN_IN = 16
+# Taking in a spectrum costs an update per dimension, so wide ones are combined in smaller teams and more levels.
+UPDATES_PER_TEAM = 1024
 # The refinement looks at this many axes beyond those asked for, so that close eigenvalues are told apart.
 SPARE_AXES = 8
 # Sums of squares of such entries are still finite. Every finite single-precision number is far smaller.
@@ -69,7 +72,7 @@ class Whitening:
         vectors = _usable_vectors(rows, vector)
         dimension = measure(vectors, longest="coalesce(max(size(vector)), 0)")["longest"]
         local = map_batches(vectors, partial(_partition_spectrum, dimension), SPECTRA_SCHEMA)
-        spectrum = _combined(local, dimension, fan_in)
+        spectrum = _combined(local, dimension, min(fan_in, 1 + max(UPDATES_PER_TEAM // (dimension + 1), 1)))
 
         basis, _ = np.linalg.qr(spectrum.axes[:, ::-1][:, : components + SPARE_AXES])
         moments = _moments(vectors, spectrum.mean, basis)
@@ -154,14 +157,8 @@ def _blocks(vectors: pa.Array, dimension: int) -> Iterator[np.ndarray]:
 
 
 def _partition_spectrum(dimension: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    spectrum, waiting = Spectrum.empty(dimension), []
-    for block in (block for batch in batches for block in _blocks(batch["vector"], dimension)):
-        waiting.append(block)
-        if sum(part.size for part in waiting) >= BLOCK_CELLS:
-            spectrum.add_points(np.concatenate(waiting))
-            waiting = []
-    if waiting:
-        spectrum.add_points(np.concatenate(waiting))
+    spectrum = Spectrum.empty(dimension)
+    spectrum.add_blocks(block for batch in batches for block in _blocks(batch["vector"], dimension))
     if spectrum.count:
         yield _as_row(spectrum)
 
@@ -178,11 +175,15 @@ def _combined(spectra: DataFrame, dimension: int, fan_in: int) -> Spectrum:
                 merged.merge(other)
         return merged or Spectrum.empty(dimension)
 
+    def merge_team(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        first = next(batches)
+        yield *_as_row(merge(chain([first], batches))), first["team"][:1]
+
     level, stats = stage(spectra.withColumn("origin", F.spark_partition_id()))
     while stats["rows"] > fan_in:
-        dealt = level.withColumn("team", F.pmod(F.xxhash64("origin"), -(-stats["rows"] // fan_in)))
-        merged = map_groups(dealt, "team", lambda batches: [_as_row(merge(batches))], SPECTRA_SCHEMA, ["origin"])
-        spent, (level, stats) = level, stage(merged.withColumn("origin", F.monotonically_increasing_id()))
+        dealt = level.withColumn("team", F.expr(f"origin DIV {fan_in}"))
+        merged = map_groups(dealt, "team", merge_team, f"{SPECTRA_SCHEMA}, origin BIGINT", ["origin"])
+        spent, (level, stats) = level, stage(merged)
         discard(spent)
     spectrum = merge(level.toArrow().sort_by("origin").to_batches())
     discard(level)

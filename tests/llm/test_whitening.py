@@ -76,6 +76,35 @@ def test_updated_and_merged_spectra_equal_the_scatter_matrix(cloud, block):
     np.testing.assert_allclose(merged.axes * merged.values @ merged.axes.T, scatter, atol=1e-11 * scatter.max())
 
 
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_a_stream_of_short_blocks_shares_its_updates(cloud, monkeypatch):
+    points, updates, update = np.tile(CLOUDS[cloud](np.random.default_rng(2)), (4, 1)), [], Spectrum.update
+    monkeypatch.setattr(Spectrum, "update", lambda own, vector: updates.append(update(own, vector)))
+    found = Spectrum.empty(12)
+    found.add_blocks(points[first : first + 6] for first in range(0, len(points), 6))
+    scatter = np.cov((points - points[0]).T, bias=True) * len(points)
+    assert found.count == len(points) and len(updates) <= 13 * math.ceil(len(points) / 12**2)
+    np.testing.assert_allclose(found.axes * found.values @ found.axes.T, scatter, atol=1e-11 * scatter.max())
+
+
+def test_roots_that_are_found_in_several_shares_fit_together():
+    chance = np.random.default_rng(3)
+    poles, weights = np.cumsum(10.0 ** chance.uniform(-10, 0, 300)), chance.normal(size=300)
+    values, vectors = rank_one_eigenpairs(poles, weights)
+    expected = np.linalg.eigvalsh(np.diag(poles) + np.outer(weights, weights))
+    np.testing.assert_allclose(values, expected, atol=1e-13 * values.max())
+    np.testing.assert_allclose(vectors.T @ vectors, np.eye(300), atol=1e-13)
+
+
+def test_wide_spectra_are_combined_in_pairs_across_empty_partitions(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "UPDATES_PER_TEAM", 8)
+    points = np.random.default_rng(4).normal(size=(100, 14))
+    rows = frame(spark, list(enumerate(points.tolist())), EMBEDDINGS).repartition(9, F.col("vec_id") % 6)
+    model = Whitening.fit(rows, components=3)
+    assert model.count == 100
+    np.testing.assert_allclose(model.variances, np.linalg.eigvalsh(np.cov(points.T, bias=True))[:-4:-1], rtol=1e-12)
+
+
 def test_job_equals_a_direct_decomposition(spark):
     table = sample_table("embeddings", "sf0.01").sort_values("vec_id")
     found = whitened_embeddings(spark, sample_dir("sf0.01"))
