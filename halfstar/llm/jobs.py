@@ -69,7 +69,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that recur anywhere, and the rest with its digest.
 
     A passage of over 50 words often has fewer bytes. ``n_shared_words`` counts the words in such passages that
-    another document has too. In ``cleaned_text``, what a cut has left of a character is the replacement character.
+    another document has too, and a document is ``duplicated`` if it has a repeat of either kind. In ``cleaned_text``,
+    what a cut has left of a character is the replacement character.
     """
     return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400, shared_words=51).selectExpr(
         "doc_id",
@@ -78,6 +79,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
         "aggregate(shared_spans, 0L, (total, span) -> total + span.end - span.start) AS n_shared_words",
+        "size(removed_spans) + size(shared_spans) > 0 AS duplicated",
         "make_valid_utf8(string(kept)) AS cleaned_text",
     )
 

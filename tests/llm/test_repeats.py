@@ -128,8 +128,9 @@ def test_job_equals_brute_force(spark):
     assert [row[:5] for row in found] == expected
     cleaned = [kept.decode(errors="replace") for _, kept in brute_force(table.text, 400)]
     assert [row.cleaned_text for row in found] == cleaned
-    shared = shared_by_brute_force(list(zip(table.doc_id, table.text)), 51)
+    shared = list(shared_by_brute_force(list(zip(table.doc_id, table.text)), 51))
     assert [row.n_shared_words for row in found] == [sum(end - start for start, end in spans) for spans in shared]
+    assert [row.duplicated for row in found] == [bool(row[3] or spans) for row, spans in zip(expected, shared)]
 
 
 def test_without_the_suffix_sort_not_even_copies_are_removed(spark, monkeypatch):
