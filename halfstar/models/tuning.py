@@ -7,11 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import struct_array
-from halfstar.functions.metrics import rmse, row_count, squared_error
+from halfstar.functions.metrics import rmse
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import by_error, score_recipes
 from halfstar.models.family import EFFECT_ORDER, ModelFamily, Recipe
+from halfstar.models.held_out import held_out_errors
 from halfstar.operators.lookup import LookupTable
 from halfstar.operators.rows import stack
 from halfstar.sources.scratch import materialize
@@ -119,14 +119,11 @@ def cross_validate(
 
     A row's fold is its time modulo ``folds``, so that copies of a row cannot predict each other.
     """
-    folded = ratings.selectExpr("*", f"int(coalesce(pmod(rated_at, {folds}), 0)) AS fold")
-    size = len(penalties)
-    recipes = [Recipe.of(EFFECT_ORDER, penalty, f"fold != {fold}") for fold in range(folds) for penalty in penalties]
-    family = ModelFamily.fit(folded, recipes, genres)
-    scored = family.predict_each(folded, recipes, genres, first=f"fold * {size}", count=size)
-    per_fold = scored.groupBy("model_no").agg(row_count(), F.sum(squared_error()).alias("loss"))
-    label = F.get(struct_array([(recipe.penalty,) for recipe in recipes], "penalty DOUBLE"), "model_no")
-    return per_fold.groupBy(label["penalty"].alias("penalty")).agg(
+    folded = ratings.withColumn("part", F.expr(f"int(coalesce(pmod(rated_at, {folds}), 0))"))
+    per_fold = held_out_errors(folded, ~np.eye(folds, dtype=bool), penalties, genres)
+    # A fold that has all the rows leaves nothing to learn from.
+    per_fold = per_fold.withColumn("loss", F.expr("if(n_train > 0, loss, NULL)"))
+    return per_fold.groupBy("penalty").agg(
         F.expr("sqrt(sum(loss) / sum(n)) AS rmse"),
         F.expr("sqrt(min(loss / n)) AS min_fold_rmse"),
         F.expr("sqrt(max(loss / n)) AS max_fold_rmse"),
