@@ -1,56 +1,60 @@
 """Totals of all that came before each row, exactly, without sorting any key's whole history in one task.
 
-Time is cut into *eras* of about equally many rows. An ordinary key's rows are sorted together. A hot key's rows are
-sorted era by era, and a small table gives each era the totals of the earlier ones. An instant on which a cut falls is
-an era of its own. Its rows do not see each other, so they can be dealt out freely, however many they are.
+Time is cut into *eras* of about equally many rows, and the rows are dealt out by era, once for all keys. Only each
+key's totals per era travel, to give every era those of the earlier ones. An instant on which a cut falls is an era of
+its own. Its rows do not see each other, so they can be dealt out freely, however many they are.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.names import spare_name
-from halfstar.operators.lookup import LookupTable, lookup, ways_sql
-from halfstar.session import concurrently, shuffle_partitions
+from halfstar.operators.lookup import LookupTable, join_in_buckets
+from halfstar.sources.scratch import bucket_labels, label_sql, stage_in_buckets
 
-ERAS_PER_PARTITION = 4
+ERA_ROWS = 500_000
+MIN_ERAS = 8
 
 
-def with_past_totals(rows: DataFrame, time: str, value: str, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+def with_past_totals(
+    rows: DataFrame, time: str, value: str, groups: Mapping[str, Sequence[str]], like: DataFrame | None = None
+) -> DataFrame:
     """Add ``<name>_n`` and ``<name>_total``: the number and the sum of ``value`` of the rows with a smaller ``time``.
 
     ``groups`` names the lists of keys in which those rows must agree; an empty list means all rows, and null is a key
-    like any other. Times are integers, and neither they nor the values are null. The rows are read several times.
+    like any other. Times are integers, and neither they nor the values are null. Eras are cut by the times of ``like``,
+    a cheaper DataFrame with as many rows, or else of ``rows``. If the result is computed within
+    :func:`halfstar.session.sparing_disk`, no row is shuffled a second time.
     """
-    era, lane, lot = (spare_name(rows, name) for name in ("era", "lane", "lot"))
-    timed = rows.withColumns({era: _era(rows, time), lot: F.spark_partition_id()})
+    spark, like = rows.sparkSession, rows if like is None else like
+    era, bucket = (spare_name(rows, name) for name in ("era", "bucket"))
+    eras = max(math.ceil(like.count() / ERA_ROWS), spark.sparkContext.defaultParallelism, MIN_ERAS)
+    own_bucket = label_sql(bucket_labels(spark, eras), f"`{era}` DIV 2 + `{era}` % 2 * spark_partition_id()")
+    timed = rows.withColumn(era, _era(like, time, eras)).withColumn(bucket, F.expr(own_bucket))
+    result = timed = stage_in_buckets(timed, bucket, eras)
 
-    def earlier_eras(name: str, keys: Sequence[str]) -> tuple[Column, LookupTable]:
-        own_lane = F.when(F.expr(f"{ways_sql(rows, keys)} > 1"), F.col(era)) if keys else F.col(era)
-        hot = timed.withColumn(lane, own_lane).where(F.isnotnull(lane))
-        sums = hot.groupBy(*keys, lane).agg(F.count("*").alias(f"{name}_n"), F.sum(value).alias(f"{name}_total"))
-        # A key has a few eras for each partition, so this window is small.
-        before = Window.partitionBy(F.lit(0), *keys).orderBy(lane).rowsBetween(Window.unboundedPreceding, -1)
-        carried = sums.withColumns({column: F.sum(column).over(before) for column in sums.columns[-2:]})
-        return own_lane, LookupTable.stage(carried, *keys, lane)
-
-    result = timed
-    plans = concurrently(rows.sparkSession, (partial(earlier_eras, *group) for group in groups.items()))
-    for (name, keys), (own_lane, carried) in zip(groups.items(), plans):
-        result = lookup(result.withColumn(lane, own_lane), carried, like=timed.withColumn(lane, own_lane))
-        in_order = Window.partitionBy(*keys, lane, F.col(lane) % 2 * F.col(lot)).orderBy(time)
+    for name, keys in groups.items():
         terms = {f"{name}_n": F.lit(1), f"{name}_total": F.col(value)}
+        sums = timed.groupBy(bucket, era, *keys).agg(*(F.sum(term).alias(total) for total, term in terms.items()))
+        # A key has a few rows for each bucket, so this window is small.
+        before = Window.partitionBy(F.lit(0), *keys).orderBy(era).rangeBetween(Window.unboundedPreceding, -1)
+        carried = sums.withColumns({total: F.sum(total).over(before) for total in terms}).dropna(subset=list(terms))
+        result = join_in_buckets(result, LookupTable(carried, era, *keys), bucket, eras)
+        if spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true":
+            # The join has then scattered the few eras unevenly.
+            result = result.repartition(eras, bucket)
+        in_order = Window.partitionBy(*keys, era, bucket).orderBy(time)
         totals = {total: F.nvl(total, F.lit(0)) + _sum_before(term, time, in_order) for total, term in terms.items()}
         result = result.withColumns(totals)
-    return result.drop(era, lane, lot)
+    return result.drop(era, bucket)
 
 
-def _era(rows: DataFrame, time: str) -> Column:
+def _era(rows: DataFrame, time: str, eras: int) -> Column:
     """Twice the number of cuts before a row's time, found by bisection, and one more if it lies on a cut."""
-    eras = ERAS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shares = (np.arange(1, eras) / eras).tolist()
     cuts = sorted(set(rows.agg(F.percentile_approx(time, shares, 10 * eras)).first()[0] or [0]))
     listed = f"array({', '.join(f'{cut}L' for cut in cuts)})"

@@ -14,6 +14,7 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.profile import DIMENSIONS, stack_dimensions
 from halfstar.operators.rows import number_rows, top_rows
 from halfstar.operators.running import with_past_totals
+from halfstar.session import sparing_disk
 from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import RATING_COLUMNS, Site
@@ -92,12 +93,14 @@ def point_in_time_effects(spark: SparkSession, data_dir: str, output_dir: str |
     that past mean by itself, and is 0 where a movie, user or genres string has no past.
     """
     site = Site(spark, data_dir)
-    dated = lookup(site.train.where("rated_at IS NOT NULL"), site.genres)
-    # The genres go first, so that their strings take no part in the later shuffles.
+    dated = site.train.where("rated_at IS NOT NULL")
+    # The genres go first, so that their strings take no part in the later sorts.
     groups = {"genres": ["genres"], "movie": ["movie_id"], "user": ["user_id"], "all": []}
     columns = ["try_divide(all_total, all_n) AS past_mean"]
     for name in DIMENSIONS:
         surplus = f"{name}_total - {name}_n * coalesce(past_mean, 0D)"
         columns += [f"{name}_n", f"({surplus}) / ({name}_n + {double_sql(PENALTY)}) AS {name}_effect"]
-    rows = with_past_totals(dated, "rated_at", "rating", groups).selectExpr(*RATING_COLUMNS, *columns)
-    return write_table(rows, f"{output_folder(spark, output_dir)}/point_in_time_effects")
+    with sparing_disk(spark):
+        totals = with_past_totals(lookup(dated, site.genres), "rated_at", "rating", groups, like=dated)
+        rows = totals.selectExpr(*RATING_COLUMNS, *columns)
+        return write_table(rows, f"{output_folder(spark, output_dir)}/point_in_time_effects")

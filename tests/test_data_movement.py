@@ -85,3 +85,7 @@ def test_cross_validation_with_split_users_equals_fitting_each_fold(spark, skewe
 
 def test_cross_validation_shuffles_no_effects_of_users(spark):
     assert per_rating(spark, "cross_validated_penalty").bytes < 100
+
+
+def test_ratings_move_once_for_all_their_pasts(spark):
+    assert per_rating(spark, "point_in_time_effects").rows < 3.5
