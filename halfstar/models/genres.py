@@ -10,6 +10,7 @@ from halfstar.functions.metrics import row_count
 from halfstar.functions.stars import clamp
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import PENALTY
+from halfstar.operators.blocks import in_user_blocks, user_keys
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import number_rows
 from halfstar.operators.vectors import Points
@@ -49,13 +50,18 @@ def genre_tastes(ratings: DataFrame, tags: LookupTable, min_ratings: int = 1, pe
     names = number_rows(tags.frame.select("genre").distinct(), ["genre"])
     by_movie = lookup(tags.frame, LookupTable(names, "genre")).groupBy("movie_id")
     axes = LookupTable.materialize(by_movie.agg(F.expr("collect_list(int(nr - 1)) AS axes")), "movie_id")
+    with in_user_blocks(ratings.where("user_id IS NOT NULL").select("user_id", "movie_id", "rating")) as known:
+        return _tastes(known, axes, min_ratings, penalty)
 
+
+def _tastes(ratings: DataFrame, axes: LookupTable, min_ratings: int, penalty: float) -> Points:
+    user = user_keys(ratings)
     # Every rating also counts on axis -1, which gives the user's own mean in the same pass.
-    rows = lookup(ratings.where("user_id IS NOT NULL"), axes).selectExpr(
-        "user_id", "rating", "explode(coalesce(array_prepend(axes, -1), array(-1))) AS axis"
+    rows = lookup(ratings, axes).selectExpr(
+        *user, "rating", "explode(coalesce(array_prepend(axes, -1), array(-1))) AS axis"
     )
-    cells = rows.groupBy("user_id", "axis").agg(row_count(), F.sum("rating").alias("total"))
-    users = cells.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(axis, n, total))) AS cells"))
+    cells = rows.groupBy(*user, "axis").agg(row_count(), F.sum("rating").alias("total"))
+    users = cells.groupBy(*user).agg(F.expr("sort_array(collect_list(struct(axis, n, total))) AS cells"))
     tastes = users.selectExpr(
         "user_id AS id", "cells[0].n AS n", "cells[0].total AS total", "slice(cells, 2, size(cells)) AS genres"
     )

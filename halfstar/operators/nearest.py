@@ -4,6 +4,8 @@ Space is cut into cells by k-means, level by level, until a cell holds about ``C
 searches its own cell, which gives it a radius within which its neighbors lie. It then follows every cell whose
 center is farther than its own cell's by at most a share of that radius, the *reach*. The reach is measured on
 the data, as what a sample of points needs to find enough of its true neighbors, so recall holds at every size.
+
+A point follows hundreds of the lowest cells, but travels only to their parents. There one task searches them all.
 """
 
 import math
@@ -11,14 +13,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double_sql
+from halfstar.functions.ranges import run_offsets
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.rows import top_per_group, union_all
-from halfstar.operators.vectors import Points, local_kmeans, to_lists, to_matrix
-from halfstar.session import task_count
+from halfstar.operators.vectors import Points, best_per_group, local_kmeans, to_lists, to_matrix
+from halfstar.session import sparing_disk, task_count
 from halfstar.sources.scratch import materialize, stage
 
 CELL_SIZE = 256
@@ -32,8 +36,11 @@ ROUNDING_SLACK = 1e-3
 TILE_SEEKERS = 8_000
 TILE_MEMBERS = 3_000
 SEEKERS_PER_PRODUCT = 128
+# In a parent of the lowest cells a seeker meets only a few of the members, so its tiles are this many times as long.
+PARENT_TILE_SCALE = 24
 
 VECTOR = ("id", "axes", "coordinates")
+PAIR = ["id", "other_id", "distance"]
 # The cells that a point lies in, from the top level down, and its distances to their centers.
 HOME = ("homes", "gaps")
 
@@ -43,6 +50,11 @@ def nearest_neighbors(points: Points, count: int = 10, recall: float = 0.93) ->
 
     About the share ``recall`` of them are among the truly nearest.
     """
+    with sparing_disk(points.frame.sparkSession):
+        return stage(_search(points, count, recall)).frame
+
+
+def _search(points: Points, count: int, recall: float) -> DataFrame:
     width, (levels, placed) = points.width, _build_cells(points)
     # One more than asked for is sought, as a point finds itself. So many of a set of equal points are enough.
     members, _ = stage(top_per_group(placed, ["cell", "axes", "coordinates"], ["id"], count + 1))
@@ -52,12 +64,12 @@ def nearest_neighbors(points: Points, count: int = 10, recall: float = 0.93) ->
 
     reach = double_sql(_needed_reach(seekers, members, levels, width, count, recall))
     visits = seekers.where("bound > 0").withColumn("cell", F.lit(0).cast("long"))
-    for depth, centers in enumerate(levels):
+    for depth, centers in enumerate(levels[:-1]):
         radius = F.expr(f"nanvl(gaps[{depth}] + {reach} * bound, bound)")
         reached = _compare(visits.withColumn("radius", radius), centers, width, MAX_BRANCHES, [*VECTOR, *HOME, "bound"])
         visits, _ = stage(reached.drop("distance").withColumnRenamed("other_id", "cell"))
-    away = visits.where("cell != element_at(homes, -1)").withColumnRenamed("bound", "radius")
-    found = at_home.drop("nr").union(_compare(away, members, width, count, ["id"])).where("id != other_id")
+    visits = visits.withColumn("radius", F.expr(f"nanvl(element_at(gaps, -1) + {reach} * bound, bound)"))
+    found = at_home.drop("nr").union(_search_away(visits, members, levels[-1], width, count)).where("id != other_id")
     return _closest(found, count).select("id", "nr", "other_id", "distance")
 
 
@@ -75,8 +87,10 @@ def _build_cells(points: Points) -> tuple[list[DataFrame], DataFrame]:
     depth, levels = math.ceil(math.log(cells, MAX_BRANCHES)), []
     empty = ("CAST(array() AS ARRAY<BIGINT>) AS homes", "CAST(array() AS ARRAY<DOUBLE>) AS gaps")
     placed = points.frame.selectExpr(*VECTOR, "0L AS cell", *empty)
-    for _ in range(depth):
-        levels.append(materialize(_split_cells(placed, math.ceil(cells ** (1 / depth)), points.width)).frame)
+    # The lowest level branches widely, which leaves few parents to travel to.
+    lowest = max(cells ** (1 / depth), min(cells, MAX_BRANCHES / 2))
+    for branches in [*((cells / lowest) ** (1 / (depth - 1)) for _ in range(depth - 1)), lowest]:
+        levels.append(materialize(_split_cells(placed, math.ceil(branches), points.width)).frame)
         nearest = _compare(_unbounded(placed), levels[-1], points.width, 1, [*VECTOR, *HOME])
         deeper = ("other_id AS cell", "array_append(homes, other_id) AS homes", "array_append(gaps, distance) AS gaps")
         placed, _ = stage(nearest.selectExpr(*VECTOR, *deeper))
@@ -133,15 +147,6 @@ def _compare(seekers: DataFrame, members: DataFrame, width: int, count: int, kep
     """
     both = seekers.select(*dict.fromkeys(["cell", *VECTOR, "radius", *kept]))
     both = both.unionByName(members.select("cell", *VECTOR), allowMissingColumns=True)
-    shapes = both.groupBy("cell").agg(
-        F.expr(f"greatest(1, ceil(count(radius) / {TILE_SEEKERS})) AS lanes"),
-        F.expr(f"greatest(1, ceil(count_if(radius IS NULL) / {TILE_MEMBERS})) AS shards"),
-    )
-    along = "sequence(pmod(hash(id), lanes) * shards, (pmod(hash(id), lanes) + 1) * shards - 1)"
-    down = "sequence(pmod(hash(id), shards), lanes * shards - 1, shards)"
-    grids = LookupTable.materialize(shapes, "cell", tiles="coalesce(sum(lanes * shards), 0)")
-    tiled = lookup(both, grids).selectExpr(*both.columns, f"explode(if(radius IS NULL, {down}, {along})) AS tile")
-    dealt = tiled.repartition(task_count(both.sparkSession, grids.stats["tiles"]), "cell", "tile")
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         ours, theirs = tile.filter(tile["radius"].is_valid()), tile.filter(tile["radius"].is_null())
@@ -151,16 +156,97 @@ def _compare(seekers: DataFrame, members: DataFrame, width: int, count: int, kep
         return pa.table(columns, [*kept, "other_id", "distance"])
 
     schema = f"{both.select(*kept).schema.toNullable().toDDL()}, other_id BIGINT, distance DOUBLE"
-    return dealt.groupBy("cell", "tile").applyInArrow(compare_tile, schema)
+    return _in_tiles(both).applyInArrow(compare_tile, schema)
+
+
+def _in_tiles(both: DataFrame, scale: int = 1, everywhere: str = "false") -> GroupedData:
+    """Seekers, which have a ``radius``, and members, so that any two of a ``cell`` meet in exactly one group.
+
+    Rows that meet the condition ``everywhere`` are in all groups of their cell.
+    """
+    shapes = both.groupBy("cell").agg(
+        F.expr(f"greatest(1, ceil(count(radius) / {scale * TILE_SEEKERS})) AS lanes"),
+        F.expr(f"greatest(1, ceil(count_if(radius IS NULL) / {scale * TILE_MEMBERS})) AS shards"),
+    )
+    along = "sequence(pmod(hash(id), lanes) * shards, (pmod(hash(id), lanes) + 1) * shards - 1)"
+    down = "sequence(pmod(hash(id), shards), lanes * shards - 1, shards)"
+    tiles = f"if({everywhere}, sequence(0, lanes * shards - 1), if(radius IS NULL, {down}, {along}))"
+    grids = LookupTable.materialize(shapes, "cell", tiles="coalesce(sum(lanes * shards), 0)")
+    tiled = lookup(both, grids).selectExpr(*both.columns, f"explode({tiles}) AS tile")
+    dealt = tiled.repartition(task_count(both.sparkSession, grids.stats["tiles"]), "cell", "tile")
+    return dealt.groupBy("cell", "tile")
+
+
+def _search_away(visits: DataFrame, members: DataFrame, centers: DataFrame, width: int, count: int) -> DataFrame:
+    """Pairs that include each visitor's ``count`` nearest members within its ``bound``, of the sub-cells it follows.
+
+    Those are the sub-cells of the visited ``cell`` whose ``centers`` lie within its ``radius``, except its own.
+    """
+    leaf, parent = "element_at(homes, -1) AS leaf", "coalesce(try_element_at(homes, -2), 0L) AS cell"
+    both = visits.selectExpr("cell", *VECTOR, leaf, "radius", "bound")
+    for others in (members.selectExpr(parent, *VECTOR, leaf), centers):
+        both = both.unionByName(others, allowMissingColumns=True)
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        ours, middles = tile.filter(tile["radius"].is_valid()), tile.filter(tile["leaf"].is_null())
+        theirs = tile.filter(pc.and_(tile["radius"].is_null(), tile["leaf"].is_valid()))
+        theirs = theirs.sort_by([("leaf", "ascending"), ("id", "ascending")])
+        borders, vectors = run_offsets(theirs["leaf"].to_numpy()), to_matrix(theirs, width)
+        middles = to_matrix(middles.take(pc.index_in(theirs["leaf"].take(borders[:-1]), middles["id"])), width)
+        found = []
+        for start in range(0, max(len(ours), 1), TILE_SEEKERS):
+            some = ours.slice(start, TILE_SEEKERS)
+            seekers = to_matrix(some, width)
+            follows = _as_targets(middles) @ _as_seekers(seekers).T <= _limits(seekers, some["radius"].to_numpy())
+            follows &= theirs["leaf"].to_numpy()[borders[:-1], None] != some["leaf"].to_numpy()
+            own, other = _nearest_in_cells(seekers, some["bound"].to_numpy(), follows, vectors, borders, count)
+            distances = np.linalg.norm(seekers[own] - vectors[other], axis=1)
+            found.append(pa.table([some["id"].take(own), theirs["id"].take(other), distances], PAIR))
+        return pa.concat_tables(found)
+
+    # Tiles stay short while there are too few visits to give every core a long one.
+    per_core = visits.count() / visits.sparkSession.sparkContext.defaultParallelism
+    tiles = _in_tiles(both, min(math.ceil((per_core + 1) / TILE_MEMBERS), PARENT_TILE_SCALE), "leaf IS NULL")
+    return tiles.applyInArrow(search_tile, "id BIGINT, other_id BIGINT, distance DOUBLE")
+
+
+def _nearest_in_cells(
+    seekers: np.ndarray, radii: np.ndarray, follows: np.ndarray, members: np.ndarray, borders: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each seeker's nearest members within its radius. ``follows[cell]`` tells who searches between two ``borders``."""
+    left, right, limits = _as_seekers(seekers), _as_targets(members), _limits(seekers, radii)
+    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))]
+    for followers, start, end in zip(map(np.flatnonzero, follows), borders, borders[1:]):
+        step = max(SEEKERS_PER_PRODUCT * TILE_MEMBERS // (end - start), 1)
+        for own in (followers[first : first + step] for first in range(0, len(followers), step)):
+            products = left[own] @ right[start:end].T
+            hopeful = products.min(axis=1) <= limits[own]
+            own, products, most = own[hopeful], products[hopeful], min(count, end - start)
+            nearest = np.argpartition(products, most - 1)[:, :most]
+            products = np.take_along_axis(products, nearest, axis=1)
+            rows, places = np.nonzero(products <= limits[own, None])
+            pairs.append((own[rows], start + nearest[rows, places], products[rows, places]))
+    own, other, products = map(np.concatenate, zip(*pairs))
+    best = best_per_group(own, -products, other, count)
+    return own[best], other[best]
+
+
+def _as_seekers(vectors: np.ndarray) -> np.ndarray:
+    """A product of these with :func:`_as_targets` is the squared distance less the seeker's squared length."""
+    return np.column_stack([vectors, np.ones(len(vectors))]).astype(np.float32)
+
+
+def _as_targets(vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([-2 * vectors, np.square(vectors).sum(axis=1)]).astype(np.float32)
+
+
+def _limits(seekers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    return (np.square(radii) - np.square(seekers).sum(axis=1)).astype(np.float32)
 
 
 def _near_pairs(seekers: np.ndarray, radii: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """Pairs are chosen in single precision, and their distances then taken in double precision."""
-    # A product of these is the squared distance less the seeker's squared length.
-    left = np.column_stack([seekers, np.ones(len(seekers))]).astype(np.float32)
-    right = np.column_stack([-2 * members, np.square(members).sum(axis=1)]).T.astype(np.float32)
-    limits = (np.square(radii) - np.square(seekers).sum(axis=1)).astype(np.float32)
-
+    left, right, limits = _as_seekers(seekers), _as_targets(members).T, _limits(seekers, radii)
     pairs, count = [(np.empty(0, int), np.empty(0, int))], min(count, len(members))
     for start in range(0, len(seekers) if count else 0, SEEKERS_PER_PRODUCT):
         own = slice(start, start + SEEKERS_PER_PRODUCT)

@@ -52,6 +52,15 @@ def per_rating(spark, name: str) -> Traffic:
     return Traffic(moved.bytes / ratings, moved.rows / ratings, moved.jobs)
 
 
+def random_vectors(spark, count: int, width: int, seed: int):
+    draws = F.array(*(F.randn(seed + 100 * axis) for axis in range(width)))
+    return spark.range(0, count, numPartitions=2).withColumn("coordinates", draws)
+
+
+def random_points(spark, count: int, width: int) -> Points:
+    return Points.store(random_vectors(spark, count, width, 1).selectExpr("*", f"sequence(0, {width - 1}) AS axes"))
+
+
 @pytest.fixture
 def skewed(spark, monkeypatch):
     """User 0 and the null user each have a third of the ratings."""
@@ -89,3 +98,9 @@ def test_cross_validation_shuffles_no_effects_of_users(spark):
 
 def test_ratings_move_once_for_all_their_pasts(spark):
     assert per_rating(spark, "point_in_time_effects").rows < 3.5
+
+
+def test_seekers_travel_to_parents_and_not_to_every_cell(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_SIZE", 10)
+    points = random_points(spark, 2000, 24)
+    assert traffic(spark, lambda: nearest.nearest_neighbors(points, count=2).count()).rows < 25 * 2000
