@@ -104,3 +104,7 @@ def test_seekers_travel_to_parents_and_not_to_every_cell(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_SIZE", 10)
     points = random_points(spark, 2000, 24)
     assert traffic(spark, lambda: nearest.nearest_neighbors(points, count=2).count()).rows < 25 * 2000
+
+
+def test_factors_of_users_do_not_travel_to_popular_movies(spark):
+    assert per_rating(spark, "factor_model").bytes < 280
