@@ -106,5 +106,9 @@ def test_seekers_travel_to_parents_and_not_to_every_cell(spark, monkeypatch):
     assert traffic(spark, lambda: nearest.nearest_neighbors(points, count=2).count()).rows < 25 * 2000
 
 
+def test_blend_shuffles_little(spark):
+    assert per_rating(spark, "blended_model").bytes < 550
+
+
 def test_factors_of_users_do_not_travel_to_popular_movies(spark):
     assert per_rating(spark, "factor_model").bytes < 280
