@@ -112,3 +112,20 @@ def test_blend_shuffles_little(spark):
 
 def test_factors_of_users_do_not_travel_to_popular_movies(spark):
     assert per_rating(spark, "factor_model").bytes < 280
+
+
+def test_users_travel_once_however_many_cones_they_search(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "PAGE_MOVIES", 10)
+    monkeypatch.setattr(cones, "CONE_MOVIES", 10)
+    users = random_vectors(spark, 3000, 4, 1).selectExpr("id AS user_id", "0D AS offset", "coordinates AS factors")
+    movies = random_vectors(spark, 200, 4, 7).selectExpr("id AS movie_id", "0D AS offset", "coordinates AS factors")
+    rated = frame(spark, [(user, user % 200) for user in range(300)], "user_id BIGINT, movie_id BIGINT")
+    found = []
+
+    def search():
+        found.append(bag(inner_product.top_inner_products(users, movies, rated, 3).lists.drop("score")))
+
+    assert traffic(spark, search).rows < 3 * 3000
+    monkeypatch.setattr(inner_product, "SHELF_MOVIES", 70)
+    search()
+    assert found[0] == found[1]
