@@ -129,3 +129,7 @@ def test_users_travel_once_however_many_cones_they_search(spark, monkeypatch):
     monkeypatch.setattr(inner_product, "SHELF_MOVIES", 70)
     search()
     assert found[0] == found[1]
+
+
+def test_neighbor_model_forms_residuals_in_place(spark):
+    assert per_rating(spark, "neighbor_model").rows < 6
