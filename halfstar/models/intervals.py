@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import double_sql
 from halfstar.functions.stars import STAR_RANGE, clamp, is_whole
 from halfstar.models.additive import AdditiveModel
+from halfstar.operators.blocks import user_keys
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.session import concurrently
 
@@ -90,7 +91,9 @@ def _noise(scored: DataFrame, key: str, penalty: float) -> LookupTable:
     # A rating pulls its own effects toward itself, the more so the fewer others they have.
     unflattered = " / ".join(f"(1 - 1 / ({other}_n + {double_sql(max(penalty, 1))}))" for other in PRIOR_RATINGS)
     squares = F.expr(f"sum(pow(rating - prediction, 2) / {unflattered}) AS squares")
-    sums = scored.groupBy(key).agg(F.count("*").alias("n"), squares, F.bool_and(is_whole()).alias("whole"))
+    by_key = scored.groupBy(user_keys(scored) if key == "user_id" else [key])
+    sums = by_key.agg(F.count("*").alias("n"), squares, F.bool_and(is_whole()).alias("whole"))
+    sums = sums.select(key, "n", "squares", "whole")
     table, prior = LookupTable.materialize(sums, key, usual="sum(squares) / sum(n)"), PRIOR_RATINGS[key]
     relative = f"(squares / {double_sql(table.stats['usual'] or 1)} + {prior}) / (n + {prior})"
     return table.select(f"{relative} AS {key}_noise", f"whole AS {key}_whole")

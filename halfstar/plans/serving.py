@@ -12,6 +12,7 @@ from halfstar.functions.stars import half_stars
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.intervals import IntervalModel, interval_quality
 from halfstar.models.tuning import fit_tuned
+from halfstar.operators.blocks import in_user_blocks
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.operators.merge import counted_events
 from halfstar.session import concurrently
@@ -60,8 +61,11 @@ def prediction_intervals(spark: SparkSession, data_dir: str, output_dir: str | N
     ``prediction_intervals``, and their share of holdout ratings, width and loss as ``interval_quality``.
     """
     site, folder = Site(spark, data_dir), output_folder(spark, output_dir)
-    model = IntervalModel.fit(AdditiveModel.fit(site.train, site.genres), site.train, site.test, site.genres)
-    ranges = write_table(model.predict(site.holdout, site.genres), f"{folder}/prediction_intervals")
+    with site.train_in_blocks() as train, in_user_blocks(site.test.drop("rated_at")) as test:
+        model = IntervalModel.fit(AdditiveModel.fit(train, site.genres), train, test, site.genres)
+    with in_user_blocks(site.holdout) as holdout:
+        ranges = model.predict(holdout, site.genres).select(*RATING_COLUMNS, "prediction", "lower_bound", "upper_bound")
+        ranges = write_table(ranges, f"{folder}/prediction_intervals")
     quality = write_table(interval_quality(ranges), f"{folder}/interval_quality").first()
     logger.info("Share of holdout ratings within their bounds: %s", quality.share_within)
     return ranges

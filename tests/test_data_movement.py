@@ -133,3 +133,7 @@ def test_users_travel_once_however_many_cones_they_search(spark, monkeypatch):
 
 def test_neighbor_model_forms_residuals_in_place(spark):
     assert per_rating(spark, "neighbor_model").rows < 6
+
+
+def test_intervals_move_the_history_once(spark):
+    assert per_rating(spark, "prediction_intervals").rows < 3.5
