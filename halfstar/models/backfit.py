@@ -7,6 +7,7 @@ from halfstar.functions.literals import double_sql
 from halfstar.functions.metrics import row_count
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import PENALTY
+from halfstar.operators.blocks import in_user_blocks, user_keys
 from halfstar.operators.lookup import LookupTable, lookup
 from halfstar.sources.scratch import discard
 
@@ -27,8 +28,16 @@ def backfit(
         genres effect = sum(w * total) / (1 + sum(w * n))
         movie effect = w * (total - n * genres effect)
     """
+    with in_user_blocks(ratings.select("user_id", "movie_id", "rating")) as rows:
+        return _settle(rows, genres, penalty, tolerance, max_sweeps)
+
+
+def _settle(
+    ratings: DataFrame, genres: LookupTable, penalty: float, tolerance: float, max_sweeps: int
+) -> AdditiveModel:
+    """The users' effects are worked out in their blocks, and only the last ones are stored."""
     start = AdditiveModel.fit(ratings, keys=["movie_id"], penalty=penalty)
-    centered = ratings.selectExpr("user_id", "movie_id", f"rating - {double_sql(start.mean)} AS residual")
+    centered = ratings.selectExpr("*", f"rating - {double_sql(start.mean)} AS residual")
     listed = lookup(start.effects["movie_id"].frame, genres, even=True)
     movies = LookupTable.materialize(listed.selectExpr("*", "0D AS genres_effect"), "movie_id")
     catalog, groups, totals, shrink = movies.frame, None, None, double_sql(penalty)
@@ -38,6 +47,7 @@ def backfit(
         earlier, totals = totals, _movie_totals(centered, users, movies, shrink)
         refitted = _fit_genres(totals, shrink)
         if groups and max(totals.stats["drift"] or 0, refitted.stats["drift"] or 0) <= tolerance:
+            users = LookupTable.stage(users.frame.select("user_id", "effect", "n"), "user_id")
             tables = {"movie_id": movies, "user_id": users, "genres": groups}
             effects = {key: table.select("effect", "n") for key, table in tables.items()}
             return AdditiveModel(start.mean, start.n, effects, penalty)
@@ -50,12 +60,12 @@ def backfit(
 def _fit_users(centered: DataFrame, movies: LookupTable, shrink: str) -> LookupTable:
     rows = lookup(centered, movies.select("effect + genres_effect AS offset"))
     effect = F.expr(f"sum(residual - offset) / (count(1) + {shrink}) AS effect")
-    return LookupTable.materialize(rows.groupBy("user_id").agg(effect, row_count()), "user_id")
+    return LookupTable(rows.groupBy(*user_keys(rows)).agg(effect, row_count()), "user_id")
 
 
 def _movie_totals(centered: DataFrame, users: LookupTable, movies: LookupTable, shrink: str) -> LookupTable:
     """``movies`` with each one's ``total``. ``drift`` is the most that refitting one movie alone would move it."""
-    rows = lookup(centered, users.select("effect"))
+    rows = lookup(centered, users)
     totals = lookup(rows.groupBy("movie_id").agg(F.expr("sum(residual - effect) AS total")), movies, even=True)
     drift = f"max(abs({UNEXPLAINED} - {shrink} * effect) / (n + {shrink}))"
     return LookupTable.stage(totals, "movie_id", drift=drift)

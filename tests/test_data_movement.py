@@ -137,3 +137,7 @@ def test_neighbor_model_forms_residuals_in_place(spark):
 
 def test_intervals_move_the_history_once(spark):
     assert per_rating(spark, "prediction_intervals").rows < 3.5
+
+
+def test_sweeps_of_converged_effects_move_no_ratings(spark):
+    assert per_rating(spark, "converged_effects").rows < 3
