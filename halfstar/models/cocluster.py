@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import row_count
-from halfstar.operators.block_matrix import BlockMatrix, Update, Vectors
+from halfstar.operators.block_matrix import TALLY, BlockMatrix, Update, Vectors
+from halfstar.operators.blocks import user_keys
 from halfstar.operators.matrix import stack_sides, with_both_ids
+from halfstar.operators.vectors import cluster_sums
 from halfstar.session import concurrently
 from halfstar.sources.scratch import discard, measure
 
@@ -26,19 +28,25 @@ class Coclustering(NamedTuple):
     meets_target: bool
 
 
-def cocluster(residuals: DataFrame, clusters: int = 8, tolerance: float = 0.03, target: float = 0.1) -> Coclustering:
+def cocluster(
+    residuals: DataFrame, clusters: int = 8, tolerance: float = 0.03, target: float = 0.1, like: DataFrame | None = None
+) -> Coclustering:
     """Cluster the users and movies of rows with a ``residual``.
 
     In turn, every user and every movie moves to the cluster whose block means fit its rows best
     (Banerjee et al., JMLR 2007). No move can add to the squared error, so the search always comes to rest.
     It ends when the blocks explain the ``target`` share of the squares and a sweep has raised that part by less
     than ``tolerance`` of itself. Below the target it goes on until nothing improves, and then warns.
+    ``like`` is as in :meth:`BlockMatrix.store`.
     """
     rows = with_both_ids(residuals)
-    cells = rows.groupBy("user_id", "movie_id").agg(row_count(), F.sum("residual").alias("total"))
+    cells = rows.groupBy(*user_keys(rows), "movie_id").agg(row_count(), F.sum("residual").alias("total"))
     stats, matrix = concurrently(
         residuals.sparkSession,
-        [lambda: measure(rows, squares="coalesce(sum(residual * residual), 0D)"), lambda: BlockMatrix.store(cells)],
+        [
+            lambda: measure(rows, squares="coalesce(sum(residual * residual), 0D)"),
+            lambda: BlockMatrix.store(cells, like),
+        ],
     )
     # To start with, each cluster likes or dislikes a few traits, and movies are dealt out at random.
     traits = 2 * (np.arange(clusters)[:, None] >> np.arange(max(clusters - 1, 1).bit_length()) & 1) - 1
@@ -59,7 +67,7 @@ def cocluster(residuals: DataFrame, clusters: int = 8, tolerance: float = 0.03,
     if not meets_target:
         warnings.warn(f"The blocks explain only {share:.1%} of the squares, not {target:.0%}", RuntimeWarning, 2)
 
-    members = {side.key: _members(side, clusters).select(side.key, "n", "cluster_no") for side in (users, movies)}
+    members = {side.key: _members(side) for side in (users, movies)}
     blocks = _block_totals(movies, clusters).selectExpr(
         "other AS user_cluster", "cluster_no AS movie_cluster", "n", "total / n AS mean_residual"
     )
@@ -71,7 +79,7 @@ def _reassign(
 ) -> tuple[Vectors, np.ndarray, float]:
     """Move each key to the best row of ``means``; also give the new means and the squares they explain.
 
-    A key's vector is its cluster, followed by the number and then the sum of its rows in each of the other side's.
+    A key's vector is its cluster and its rows, then their number and their sum in each of the other side's.
     """
     clusters = len(means)
 
@@ -81,9 +89,12 @@ def _reassign(
 
     def choose(sums: np.ndarray) -> np.ndarray:
         changes_of_squares = sums @ np.hstack((means**2, -2 * means)).T
-        return np.column_stack((changes_of_squares.argmin(axis=1), sums))
+        return np.column_stack((changes_of_squares.argmin(axis=1), sums[:, :clusters].sum(axis=1), sums))
 
-    side = matrix.sweep(key, others, Update(terms, 2 * clusters, choose, sent=1))
+    def tally(vectors: np.ndarray) -> np.ndarray:
+        return cluster_sums(vectors[:, 2:], vectors[:, 0].astype(int), clusters)[1]
+
+    side = matrix.sweep(key, others, Update(terms, 2 * clusters, choose, sent=1, kept=2, tally=tally))
     new_means, explained = np.zeros_like(means), 0.0
     for block in _block_totals(side, clusters).collect():
         new_means[block.cluster_no, block.other] = block.total / block.n
@@ -91,17 +102,15 @@ def _reassign(
     return side, new_means, explained
 
 
-def _members(side: Vectors, clusters: int) -> DataFrame:
-    return side.table().selectExpr(
-        side.key,
-        "int(vector[0]) AS cluster_no",
-        f"bigint({' + '.join(f'vector[{1 + no}]' for no in range(clusters))}) AS n",
-        f"CAST(slice(vector, 2, {clusters}) AS ARRAY<BIGINT>) AS counts",
-        f"slice(vector, {2 + clusters}, {clusters}) AS totals",
-    )
+def _members(side: Vectors) -> DataFrame:
+    return side.table().selectExpr(side.key, "bigint(vector[1]) AS n", "int(vector[0]) AS cluster_no")
 
 
 def _block_totals(side: Vectors, clusters: int) -> DataFrame:
-    cells = _members(side, clusters).selectExpr("cluster_no", "totals", "posexplode(counts) AS (other, n)")
+    cells = side.table(TALLY).selectExpr(
+        f"int({side.key}) AS cluster_no",
+        f"slice(vector, {1 + clusters}, {clusters}) AS totals",
+        f"posexplode(CAST(slice(vector, 1, {clusters}) AS ARRAY<BIGINT>)) AS (other, n)",
+    )
     by_block = cells.where("n > 0").groupBy("cluster_no", "other")
     return by_block.agg(F.expr("sum(n) AS n"), F.expr("sum(totals[other]) AS total"))

@@ -43,8 +43,9 @@ def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def cocluster_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster users and movies together by what the final model misses; store the 8 by 8 ``blocks``."""
     site = Site(spark, data_dir)
-    base = AdditiveModel.fit(site.train, site.genres)
-    result = cocluster(base.residuals(site.train, site.genres), CLUSTERS)
+    with site.train_in_blocks() as train:
+        base = AdditiveModel.fit(train, site.genres)
+        result = cocluster(base.residuals(train, site.genres), CLUSTERS, like=train)
     path = f"{output_folder(spark, output_dir)}/blocks"
     write_table(result.blocks, path, explained_share=result.explained, meets_target=result.meets_target)
     return result.members

@@ -141,3 +141,7 @@ def test_intervals_move_the_history_once(spark):
 
 def test_sweeps_of_converged_effects_move_no_ratings(spark):
     assert per_rating(spark, "converged_effects").rows < 3
+
+
+def test_coclustering_leaves_most_cells_with_their_users(spark):
+    assert per_rating(spark, "cocluster_model").rows < 3
