@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.functions.literals import double_sql, struct_array
 from halfstar.functions.metrics import accuracy, rmse, row_count, squared_error
-from halfstar.functions.stars import clamp
+from halfstar.functions.stars import STAR_RANGE, clamp
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import EFFECT_ORDER, PENALTY, ModelFamily, Recipe
-from halfstar.operators.lookup import LookupTable
+from halfstar.models.held_out import held_out_errors
+from halfstar.operators.lookup import LookupTable, blocks_of
 from halfstar.operators.profile import summarize
 from halfstar.operators.rows import aggregate_rows, top_rows
 from halfstar.operators.ties import with_tiers
@@ -68,7 +70,9 @@ def score_recipes(
     one empty row is added, so that every recipe is listed even if there is nothing to score.
     """
     padded = test.unionByName(test.sparkSession.sql("SELECT double(NULL) AS rating"), allowMissingColumns=True)
-    scored = family.predict_each(padded, list(recipes.values()), genres)
+    # A further row would take the others out of their blocks.
+    rows = test if blocks_of(test) and not test.isEmpty() else padded
+    scored = family.predict_each(rows, list(recipes.values()), genres)
     if adjusted is not None:
         scored = scored.withColumn("prediction", adjusted)
     scores = scored.groupBy("model_no").agg(*metrics)

@@ -9,9 +9,10 @@ from halfstar.functions.metrics import accuracy
 from halfstar.models import tuning
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.family import EFFECT_ORDER, PENALTY, Recipe
+from halfstar.operators.blocks import in_user_blocks
 from halfstar.operators.profile import DIMENSIONS
 from halfstar.operators.rows import stack
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import output_folder, stage
 from halfstar.sources.store import write_table
 from halfstar.sources.tables import Site
 
@@ -77,4 +78,5 @@ def effect_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
         for order, penalty in product(orders, (0.0, PENALTY))
     }
     labels = "effect_order STRING, penalty DOUBLE"
-    return tuning.try_recipes(site.train, site.test, recipes, labels, site.genres, [accuracy()])
+    with site.train_in_blocks() as train, in_user_blocks(site.test.drop("rated_at")) as test:
+        return stage(tuning.try_recipes(train, test, recipes, labels, site.genres, [accuracy()])).frame

@@ -145,3 +145,7 @@ def test_sweeps_of_converged_effects_move_no_ratings(spark):
 
 def test_coclustering_leaves_most_cells_with_their_users(spark):
     assert per_rating(spark, "cocluster_model").rows < 3
+
+
+def test_all_orders_of_effects_move_the_history_once(spark):
+    assert per_rating(spark, "effect_order_search").rows < 4
