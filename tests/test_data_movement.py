@@ -149,3 +149,7 @@ def test_coclustering_leaves_most_cells_with_their_users(spark):
 
 def test_all_orders_of_effects_move_the_history_once(spark):
     assert per_rating(spark, "effect_order_search").rows < 4
+
+
+def test_backtest_moves_the_history_once(spark):
+    assert per_rating(spark, "yearly_backtest").rows < 2.5
