@@ -153,3 +153,7 @@ def test_all_orders_of_effects_move_the_history_once(spark):
 
 def test_backtest_moves_the_history_once(spark):
     assert per_rating(spark, "yearly_backtest").rows < 2.5
+
+
+def test_month_effects_move_the_history_once(spark):
+    assert per_rating(spark, "time_effect_model").rows < 2.5
