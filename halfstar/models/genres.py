@@ -37,9 +37,11 @@ def predict_with_genres(base: AdditiveModel, effects: LookupTable, rows: DataFra
 def genre_affinities(base: AdditiveModel, ratings: DataFrame, tags: LookupTable) -> DataFrame:
     """Per user and genre, the rows ``n`` and the shrunk mean ``affinity`` of what ``base`` leaves of them."""
     known = ratings.where("user_id IS NOT NULL")
-    tagged = lookup(base.residuals(known), tags, how="inner", like=known)
+    lists = LookupTable.stage(tags.frame.groupBy("movie_id").agg(F.collect_list("genre").alias("genre")), "movie_id")
+    tagged = lookup(base.residuals(known), lists, how="inner", like=known).withColumn("genre", F.explode("genre"))
     affinity = F.expr(f"sum(residual) / (count(1) + {base.penalty}D) AS affinity")
-    return tagged.groupBy("user_id", "genre").agg(row_count(), affinity)
+    affinities = tagged.groupBy(*user_keys(tagged), "genre").agg(row_count(), affinity)
+    return affinities.select("user_id", "genre", "n", "affinity")
 
 
 def genre_tastes(ratings: DataFrame, tags: LookupTable, min_ratings: int = 1, penalty: float = PENALTY) -> Points:

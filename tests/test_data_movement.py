@@ -157,3 +157,7 @@ def test_backtest_moves_the_history_once(spark):
 
 def test_month_effects_move_the_history_once(spark):
     assert per_rating(spark, "time_effect_model").rows < 2.5
+
+
+def test_affinities_are_summed_in_place(spark):
+    assert per_rating(spark, "user_genre_affinity").rows < 2
