@@ -26,13 +26,15 @@ def score_lists(lists: DataFrame, liked: LookupTable, catalog_size: int) -> Data
     the share of the catalog that is on anybody's list.
     """
     entries, _ = stage(lists.select(*PAIR))
-    listed = entries.select("movie_id").distinct().count()
-    hits = lookup(entries, liked, how="left_semi", even=True).groupBy("user_id").agg(row_count("hits"))
+    movies = LookupTable.stage(entries.select("movie_id").distinct(), "movie_id")
+    # Only a liked movie that is on some list can be a hit. Mostly so few are that the entries need not be shuffled.
+    possible = LookupTable.stage(lookup(liked.frame, movies, how="left_semi"), *PAIR)
+    hits = lookup(entries, possible, how="left_semi", even=True).groupBy("user_id").agg(row_count("hits"))
     users = liked.frame.groupBy("user_id").agg(row_count("likes")).join(hits, "user_id", "left").fillna({"hits": 0})
     return users.selectExpr(
         "count(1) AS n_users",
         "coalesce(sum(hits), 0) AS n_hits",
         "avg(double(hits > 0)) AS hit_rate",
         "avg(hits / likes) AS mean_recall",
-        f"try_divide({listed}D, {catalog_size}D) AS coverage",
+        f"try_divide({movies.stats['rows']}D, {catalog_size}D) AS coverage",
     )

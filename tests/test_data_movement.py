@@ -161,3 +161,7 @@ def test_month_effects_move_the_history_once(spark):
 
 def test_affinities_are_summed_in_place(spark):
     assert per_rating(spark, "user_genre_affinity").rows < 2
+
+
+def test_hit_rate_moves_the_history_once(spark):
+    assert per_rating(spark, "recommendation_hit_rate").rows < 3.5
