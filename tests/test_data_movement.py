@@ -165,3 +165,7 @@ def test_affinities_are_summed_in_place(spark):
 
 def test_hit_rate_moves_the_history_once(spark):
     assert per_rating(spark, "recommendation_hit_rate").rows < 3.5
+
+
+def test_audiences_are_listed_in_place(spark):
+    assert per_rating(spark, "similar_movies").bytes < 30
