@@ -11,6 +11,7 @@ from halfstar.models.recommend import ndcg_by_user
 from halfstar.operators.lookup import lookup
 from halfstar.operators.rows import aggregate_rows
 from halfstar.operators.sketches import approximate_percentiles
+from halfstar.sources.scratch import stage
 from halfstar.sources.tables import Site
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -96,6 +97,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_prediction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the unlimited predictions and of their absolute errors over the history."""
     site = Site(spark, data_dir)
-    scored = AdditiveModel.fit(site.train, site.genres, bounds=None).predict(site.train, site.genres)
-    measures = scored.selectExpr("prediction", "abs(prediction - rating) AS absolute_error")
-    return approximate_percentiles(measures, measures.columns, PERCENTS)
+    with site.train_in_blocks() as train:
+        scored = AdditiveModel.fit(train, site.genres, bounds=None).predict(train, site.genres)
+        measures = scored.selectExpr("prediction", "abs(prediction - rating) AS absolute_error")
+        return stage(approximate_percentiles(measures, measures.columns, PERCENTS)).frame

@@ -169,3 +169,7 @@ def test_hit_rate_moves_the_history_once(spark):
 
 def test_audiences_are_listed_in_place(spark):
     assert per_rating(spark, "similar_movies").bytes < 30
+
+
+def test_prediction_quantiles_move_the_history_once(spark):
+    assert per_rating(spark, "approx_prediction_quantiles").rows < 2
