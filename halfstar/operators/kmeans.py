@@ -1,11 +1,15 @@
-"""K-means over all points, with each point's exact distance to the mean of its cluster."""
+"""K-means over all points, with each point's exact distance to the mean of its cluster.
+
+The points stay sparse and are not cached. One pass over them serves all restarts, and shuffles only sums per cluster.
+"""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,56 +18,124 @@ from halfstar.operators.vectors import Points, remoteness, to_lists, to_matrix
 from halfstar.session import concurrently
 from halfstar.sources.scratch import stage
 
+# The most points on which the starting centers are chosen. They only decide where the passes over all points begin.
+SEEDING_POINTS = 20_000
+POINTS_PER_STEP = 2_048
+
 
 def kmeans(
     points: Points, clusters: int, restarts: int = 4, tolerance: float = 0.01, max_passes: int = 1000, seed: int = 1
 ) -> DataFrame:
     """The points' other columns with ``cluster_no`` and the ``distance`` to the mean of that cluster.
 
-    Each restart is seeded from all points by k-means|| and runs until no center moves by more than
+    Each restart is seeded by k-means|| and then passes over all points until no center moves by more than
     ``tolerance`` times the points' standard deviation; the tightest wins. One that has not come to rest
     after ``max_passes`` is an error. There are fewer clusters if there are fewer distinct points.
     """
-    width = points.width
+    width, centers = points.width, np.zeros((1, points.width))
+    variance = " + ".join(f"var_pop(vector[{axis}])" for axis in range(width))
+    seeding, stats = stage(_seeding_points(points, clusters), variance=variance)
+    if stats["variance"] and clusters > 1:
+        learner = KMeans(k=clusters, tol=tolerance * math.sqrt(stats["variance"]), maxIter=max_passes)
+        models = _restarts(seeding, learner, range(seed, seed + restarts))
+        starts = [np.array(model.clusterCenters()) for model in models]
+        if points.count > SEEDING_POINTS:
+            centers, is_at_rest = _best_centers(points, starts, tolerance, max_passes)
+        else:
+            centers, is_at_rest = starts[0], models[0].summary.numIter < max_passes
+        if not is_at_rest:
+            raise RuntimeError(f"The centers did not come to rest in {max_passes} passes")
+    means = _means(_cluster_totals(points, [centers])[0], centers)
+
+    @F.arrow_udf("STRUCT<cluster_no: INT, distance: DOUBLE>")
+    def assign(axes: pa.Array, coordinates: pa.Array) -> pa.Array:
+        vectors = to_matrix(pa.record_batch({"axes": axes, "coordinates": coordinates}), width)
+        labels = _nearest(vectors, centers).astype(np.int32)
+        distances = np.linalg.norm(vectors - means[labels], axis=1)
+        return pa.StructArray.from_arrays([labels, distances], ["cluster_no", "distance"])
 
-    def matrix(vectors: pa.Array) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(-1, width)
+    others = points.frame.drop("axes", "coordinates").columns
+    return points.frame.withColumn("axes", assign("axes", "coordinates")).select(*others, "axes.*")
+
+
+def _seeding_points(points: Points, clusters: int) -> DataFrame:
+    """The dense ``vector`` of all points, or of a sample if there are more than ``SEEDING_POINTS``."""
+    width, drawn = points.width, points.frame
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def dense(axes: pa.Array, coordinates: pa.Array) -> pa.Array:
         return to_lists(to_matrix(pa.record_batch({"axes": axes, "coordinates": coordinates}), width))
 
-    variance = " + ".join(f"var_pop(vector[{axis}])" for axis in range(width))
-    vectors = points.frame.withColumn("vector", dense("axes", "coordinates")).drop("axes", "coordinates")
-    vectors, stats = stage(vectors, variance=variance)
-    centers = np.zeros((1, width))
-    if stats["variance"] and clusters > 1:
-        learner = KMeans(k=clusters, tol=tolerance * math.sqrt(stats["variance"]), maxIter=max_passes)
-        centers = _best_centers(vectors, learner, range(seed, seed + restarts))
+    def draw(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.orderBy(F.xxhash64(*by), *by).limit(SEEDING_POINTS).orderBy(*by)
 
-    @F.arrow_udf("INT")
-    def nearest(rows: pa.Array) -> pa.Array:
-        # Near-ties go to the first center, so that rounding cannot part equal points.
-        distances = remoteness(matrix(rows), centers)
-        return pa.array((distances <= distances.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1), pa.int32())
+    # Drawing also undoes the way in which the points were dealt out to files, on which the seeds would depend.
+    if points.count > SEEDING_POINTS or len(drawn.inputFiles()) > 1:
+        drawn, _ = stage(draw(drawn, "id"))
+        if drawn.select("axes", "coordinates").distinct().count() < clusters:
+            # Copies may have crowded the other points out.
+            drawn = draw(points.frame.select("axes", "coordinates").distinct(), "axes", "coordinates")
+    return drawn.select(dense("axes", "coordinates").alias("vector"))
 
-    assigned, means = vectors.withColumn("cluster_no", nearest("vector")), np.zeros_like(centers)
-    averages = (F.avg(F.col("vector")[axis]) for axis in range(width))
-    for cluster_no, *mean in assigned.groupBy("cluster_no").agg(*averages).collect():
-        means[cluster_no] = mean
 
-    @F.arrow_udf("DOUBLE")
-    def distance(rows: pa.Array, labels: pa.Array) -> pa.Array:
-        return pa.array(np.linalg.norm(matrix(rows) - means[labels.to_numpy()], axis=1))
+def _restarts(vectors: DataFrame, learner: KMeans, seeds: range) -> list[KMeansModel]:
+    """A model for each seed, the tightest first."""
+    features = vectors.select(array_to_vector("vector").alias("features"))
+    fits = (partial(learner.fit, features, {learner.seed: seed}) for seed in seeds)
+    return sorted(concurrently(vectors.sparkSession, fits), key=lambda model: model.summary.trainingCost)
 
-    return assigned.withColumn("distance", distance("vector", "cluster_no")).drop("vector")
 
+def _best_centers(
+    points: Points, moving: list[np.ndarray], tolerance: float, max_passes: int
+) -> tuple[np.ndarray, bool]:
+    """The tightest centers after Lloyd's steps for all restarts side by side, and whether they have come to rest."""
+    origin = np.zeros((1, points.width))
+    [overall] = _cluster_totals(points, [origin])
+    variance = overall[0, 1] / points.count - np.square(_means(overall, origin)).sum()
+    least_move = tolerance * math.sqrt(max(variance, 0)) + 1e-12
+    rested, restless = [], [(math.inf, centers) for centers in moving]
+    for _ in range(max_passes):
+        moving, restless = [centers for _, centers in restless], []
+        for centers, totals in zip(moving, _cluster_totals(points, moving)):
+            means = _means(totals, centers)
+            squares = totals[:, 1].sum() - totals[:, 0] @ np.square(means).sum(axis=1)
+            is_at_rest = np.linalg.norm(means - centers, axis=1).max() <= least_move
+            (rested if is_at_rest else restless).append((squares, means))
+        if not restless:
+            break
+    best = min(rested + restless, key=lambda result: result[0])
+    return best[1], any(result is best for result in rested)
 
-def _best_centers(vectors: DataFrame, learner: KMeans, seeds: range) -> np.ndarray:
-    features = vectors.select(array_to_vector("vector").alias("features"))
-    fits = (partial(learner.fit, features, {learner.seed: seed}) for seed in seeds)
-    models = concurrently(vectors.sparkSession, fits)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    if best.summary.numIter >= learner.getMaxIter():
-        raise RuntimeError(f"The centers did not come to rest in {learner.getMaxIter()} passes")
-    return np.array(best.clusterCenters())
+
+def _cluster_totals(points: Points, choices: list[np.ndarray]) -> list[np.ndarray]:
+    """For each choice of centers, a row per cluster: its points' number, squared lengths and sums along each axis."""
+    width, ends = points.width, np.cumsum([len(centers) for centers in choices])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((ends[-1], 2 + width))
+        for batch in batches:
+            for start in range(0, len(batch), POINTS_PER_STEP):
+                vectors = to_matrix(batch.slice(start, POINTS_PER_STEP), width)
+                belongs = [np.arange(len(centers))[:, None] == _nearest(vectors, centers) for centers in choices]
+                belongs = np.concatenate(belongs, dtype=float)
+                totals[:, 0] += belongs.sum(axis=1)
+                totals[:, 1] += belongs @ np.einsum("ij,ij->i", vectors, vectors)
+                totals[:, 2:] += belongs @ vectors
+        yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
+
+    shares = points.frame.select("axes", "coordinates").mapInArrow(add_up, "slot BIGINT, total DOUBLE")
+    totals = np.zeros((ends[-1], 2 + width))
+    for slot, total in shares.groupBy("slot").sum("total").collect():
+        totals.flat[slot] = total
+    return np.split(totals, ends[:-1])
+
+
+def _nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Near-ties go to the first center, so that rounding cannot part equal points."""
+    distances = np.ascontiguousarray(remoteness(vectors, centers).T)
+    return (distances <= distances.min(axis=0) + 1e-12).argmax(axis=0)
+
+
+def _means(totals: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """An empty cluster keeps its center."""
+    return np.divide(totals[:, 2:], totals[:, :1], out=centers.copy(), where=totals[:, :1] > 0)

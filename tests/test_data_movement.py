@@ -131,6 +131,22 @@ def test_users_travel_once_however_many_cones_they_search(spark, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_only_the_seeding_points_are_cached_but_all_points_move_the_centers(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 20)
+    sizes, fit = [], kmeans.KMeans.fit
+    monkeypatch.setattr(kmeans.KMeans, "fit", lambda *given: sizes.append(given[1].count()) or fit(*given))
+    line = spark.range(1000).selectExpr("id", "array(0) AS axes", "array(double(id)) AS coordinates")
+    halves = bag(kmeans.kmeans(Points.store(line), 2, restarts=2, tolerance=0).select("cluster_no"))
+    assert sizes == [20, 20] and list(halves.values()) == pytest.approx([500, 500], abs=1)
+
+
+def test_rare_points_get_clusters_even_if_copies_fill_the_seeding_sample(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 5)
+    rows = spark.range(500).selectExpr("id", "array(0) AS axes", "array(double(least(id, 2))) AS coordinates")
+    clustered = kmeans.kmeans(Points.store(rows), 3)
+    assert sorted(bag(clustered.where("distance = 0").select("cluster_no")).values()) == [1, 1, 498]
+
+
 def test_neighbor_model_forms_residuals_in_place(spark):
     assert per_rating(spark, "neighbor_model").rows < 6
 
